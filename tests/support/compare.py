@@ -1,11 +1,11 @@
 """Comparing rows regardless of their order, with a tolerance for floating-point noise."""
 
-import datetime
 import math
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -19,35 +19,38 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 0.0:.6f}" for value in row if isinstance(value, float)]
 
 
-def _agree(left, right, slack: datetime.timedelta) -> bool:
+def _agree(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, int | float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-8)
-    if isinstance(left, datetime.datetime) and isinstance(right, datetime.datetime):
-        return abs(left - right) <= slack
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(_agree(a, b, slack) for a, b in zip(left, right))
+        return len(left) == len(right) and all(_agree(a, b) for a, b in zip(left, right))
     return left == right
 
 
 def assert_same_rows(
-    actual: DataFrame | Iterable[tuple],
-    expected: DataFrame | Iterable[tuple],
-    slack: datetime.timedelta = datetime.timedelta(0),
+    actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
 ) -> None:
     actual, expected = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else map(tuple, side), key=_sort_key)
         for side in (actual, expected)
     )
     for found, wanted in zip(actual, expected):
-        assert _agree(found, wanted, slack), f"found {found}, expected {wanted}"
+        assert _agree(found, wanted), f"found {found}, expected {wanted}"
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a DuckDB statement over the tables in ``folder``."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            # Through Arrow, because DuckDB would trust Parquet statistics that leave NaN out.
+            connection.register(path.stem, pq.read_table(path))
         result = connection.sql(sql)
-        assert frame.columns == result.columns
-        assert_same_rows(frame, result.fetchall())
+        return result.columns, result.fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+    columns, rows = run_sql(sql, folder)
+    assert frame.columns == columns
+    assert_same_rows(frame, rows)
