@@ -1 +1,5 @@
-"""Column expressions. Everything here is made of Spark built-ins and runs in the JVM."""
+"""Expressions made of Spark built-ins, which run in the JVM.
+
+``text`` and ``dates`` take and return columns. The longer formulas of ``frequencies``, ``vectors``
+and ``statistics`` take and return Spark SQL text, which is parsed in a single call to the JVM.
+"""

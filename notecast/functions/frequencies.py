@@ -1,11 +1,12 @@
-"""The time steps that a regular series can have, and calendar arithmetic in those steps."""
+"""The time steps that a regular series can have, and calendar arithmetic in those steps.
+
+The formulas are SQL text over a row whose ``frequency`` names the step. They are null for an
+unknown name.
+"""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 class Frequency(NamedTuple):
     """A step of ``days`` days or ``months`` calendar months, with ``period`` steps per season."""
@@ -24,39 +25,37 @@ FREQUENCIES = (
     Frequency("quarter", shortest_days=89, months=3, period=4),
     Frequency("year", shortest_days=365, months=12),
 )
-FREQUENCY_NAMES = [frequency.name for frequency in FREQUENCIES]
+FREQUENCY_NAMES = tuple(step.name for step in FREQUENCIES)
 
 
-def by_frequency(name: Column, value: Callable[[Frequency], Column | int | None]) -> Column:
-    """``value`` of the frequency that ``name`` names; null for an unknown name."""
-    cases = [(frequency.name, value(frequency)) for frequency in FREQUENCIES]
-    return F.coalesce(*[F.when(name == key, case) for key, case in cases if case is not None])
+def by_frequency(formula: Callable[[Frequency], str | int | None]) -> str:
+    """``formula`` of the row's frequency; null where it gives None."""
+    cases = [f"WHEN '{step.name}' THEN {formula(step)}" for step in FREQUENCIES if formula(step)]
+    return f"CASE frequency {' '.join(cases)} END"
 
 
-def frequency_for(spacing: Column) -> Column:
+def frequency_for(spacing: str) -> str:
     """The name of the longest step that fits into ``spacing`` days."""
-    fitting = [F.when(spacing >= step.shortest_days, step.name) for step in reversed(FREQUENCIES)]
-    return F.coalesce(*fitting)
-
-
-def season_period(frequency: Column) -> Column:
-    """Steps per seasonal cycle; null for yearly series, which have none."""
-    return by_frequency(frequency, lambda step: step.period)
+    cases = [f"WHEN {spacing} >= {step.shortest_days} THEN '{step.name}'" for step in FREQUENCIES]
+    return f"CASE {' '.join(reversed(cases))} END"
 
 
-def steps_between(origin: Column, date: Column, frequency: Column) -> Column:
-    """Whole steps from ``origin`` to ``date``. Steps of months ignore the day of the month."""
-    months = (F.year(date) - F.year(origin)) * 12 + F.month(date) - F.month(origin)
-    steps = F.coalesce(
-        F.datediff(date, origin) / by_frequency(frequency, lambda step: step.days),
-        months / by_frequency(frequency, lambda step: step.months),
+def steps_between(origin: str, date: str) -> str:
+    """Whole steps from ``origin`` to a later ``date``. Steps of months ignore the day."""
+    days = f"datediff({date}, {origin})"
+    months = f"(12 * (year({date}) - year({origin})) + month({date}) - month({origin}))"
+    steps = by_frequency(
+        lambda step: f"{days} div {step.days}" if step.days else f"{months} div {step.months}"
     )
-    return F.floor(steps).cast("int")
+    return f"int({steps})"
 
 
-def add_steps(origin: Column, steps: Column, frequency: Column) -> Column:
+def add_steps(origin: str, steps: str) -> str:
     """The date ``steps`` steps after ``origin``, clamped to the end of a shorter month."""
-    return F.coalesce(
-        F.date_add(origin, steps * by_frequency(frequency, lambda step: step.days)),
-        F.add_months(origin, steps * by_frequency(frequency, lambda step: step.months)),
-    )
+
+    def later(step: Frequency) -> str:
+        if step.days:
+            return f"date_add({origin}, ({steps}) * {step.days})"
+        return f"add_months({origin}, ({steps}) * {step.months})"
+
+    return by_frequency(later)

@@ -1,9 +1,6 @@
-"""Time-series statistics of one series held as an array, oldest value first."""
+"""Time-series statistics of one series held as an array, oldest value first, as SQL text."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from notecast.functions.vectors import centred, dot, empty, let, skip, total
+from notecast.functions.vectors import EMPTY, centred, dot, let, skip, total
 
 # A series whose variance is below this counts as constant.
 FLAT_VARIANCE = 1e-9
@@ -11,73 +8,60 @@ FLAT_VARIANCE = 1e-9
 KPSS_CRITICAL_VALUE = 0.463
 
 
-def _autocovariances(deviations: Column, last_lag: Column) -> Column:
+def _autocovariances(deviations: str, last_lag: str) -> str:
     """Autocovariances at lags 0 to ``last_lag``."""
-    return F.transform(
-        F.sequence(F.lit(0), last_lag),
-        lambda lag: dot(deviations, skip(deviations, lag)) / F.size(deviations),
-    )
-
-
-def _squared_running_sums(deviations: Column) -> Column:
-    def advance(state: Column, deviation: Column) -> Column:
-        running = state[0] + deviation
-        return F.array(running, state[1] + running * running)
-
-    return F.aggregate(deviations, F.lit([0.0, 0.0]), advance)[1]
+    products = dot(skip(deviations, "_lag"), deviations)
+    return f"transform(sequence(0, {last_lag}), _lag -> {products} / size({deviations}))"
 
 
-def kpss(values: Column) -> Column:
+def kpss(values: str) -> str:
     """The KPSS statistic, with Bartlett weights; 0 for a constant series or under three values."""
-
-    def statistic(deviations: Column) -> Column:
-        length = F.size(deviations).cast("double")
-        last_lag = F.floor(3 * F.sqrt(length) / 13).cast("int")
-
-        def scaled(covariances: Column) -> Column:
-            weighted = F.transform(covariances, lambda c, lag: (1 - lag / (last_lag + 1)) * c)
-            long_run_variance = 2 * total(weighted) - covariances[0]
-            ratio = _squared_running_sums(deviations) / (length * length * long_run_variance)
-            return F.when(covariances[0] >= FLAT_VARIANCE, ratio)
-
-        return F.when(length >= 3, let(_autocovariances(deviations, last_lag), scaled))
-
-    deviations = let(values, centred)
-    return F.coalesce(let(deviations, statistic), F.lit(0.0))
+    squared_running_sums = """aggregate(
+        _deviations,
+        struct(0D AS running, 0D AS squares),
+        (_s, _e) -> struct(_s.running + _e, _s.squares + (_s.running + _e) * (_s.running + _e))
+    ).squares"""
+    weighted = total("transform(_covariances, (_c, _lag) -> (1 - _lag / size(_covariances)) * _c)")
+    statistic = let(
+        _deviations=centred("_values"),
+        _covariances=_autocovariances("_deviations", "int(3 * sqrt(size(_values)) / 13)"),
+        _long_run_variance=f"2 * {weighted} - _covariances[0]",
+        then=f"""if(
+            _covariances[0] < {FLAT_VARIANCE},
+            0D,
+            {squared_running_sums} / (pow(size(_values), 2) * _long_run_variance)
+        )""",
+    )
+    return let(_values=values, then=f"if(size(_values) < 3, 0D, {statistic})")
 
 
-def differences_needed(kpss_level: Column, kpss_differenced: Column) -> Column:
+def differences_needed(kpss_level: str, kpss_differenced: str) -> str:
     """How often, up to twice, a series must be differenced to pass as stationary."""
-    return (
-        F.when(kpss_level <= KPSS_CRITICAL_VALUE, 0)
-        .when(kpss_differenced <= KPSS_CRITICAL_VALUE, 1)
-        .otherwise(2)
-    )
+    return f"""CASE WHEN {kpss_level} <= {KPSS_CRITICAL_VALUE} THEN 0
+                    WHEN {kpss_differenced} <= {KPSS_CRITICAL_VALUE} THEN 1
+                    ELSE 2 END"""
 
 
-def autocorrelations(values: Column, max_lag: int) -> Column:
+def autocorrelations(values: str, max_lag: int) -> str:
     """Autocorrelations from lag 1 to ``max_lag`` or the series' end; null if it is constant."""
-    last_lag = F.least(F.lit(max_lag), F.size(values) - 1)
+    scaled = f"transform({skip('_covariances', 1)}, _c -> _c / _covariances[0])"
     return let(
-        let(centred(values), lambda deviations: _autocovariances(deviations, last_lag)),
-        lambda covariances: F.when(
-            covariances[0] >= FLAT_VARIANCE,
-            F.transform(skip(covariances, 1), lambda c: c / covariances[0]),
-        ),
+        _values=values,
+        _deviations=centred("_values"),
+        _covariances=_autocovariances("_deviations", f"least({max_lag}, size(_values) - 1)"),
+        then=f"CASE WHEN _covariances[0] >= {FLAT_VARIANCE} THEN {scaled} END",
     )
 
 
-def partial_autocorrelations(acf: Column) -> Column:
+def partial_autocorrelations(acf: str) -> str:
     """Partial autocorrelations from autocorrelations, by the Durbin-Levinson recursion."""
-
-    def raise_order(state: Column, correlation: Column) -> Column:
-        weights, partials = state[0], state[1]
-
-        def extend(partial: Column) -> Column:
-            updated = F.zip_with(weights, F.reverse(weights), lambda a, b: a - partial * b)
-            return F.array(F.array_append(updated, partial), F.array_append(partials, partial))
-
-        unexplained = correlation - dot(F.reverse(weights), acf)
-        return let(unexplained / (1 - dot(weights, acf)), extend)
-
-    return F.aggregate(acf, F.array(empty(), empty()), raise_order)[1]
+    explained, shared = dot("reverse(_s.weights)", "_acf"), dot("_s.weights", "_acf")
+    updated = "zip_with(_s.weights, reverse(_s.weights), (_a, _b) -> _a - _partial * _b)"
+    next_order = let(
+        _partial=f"(_correlation - {explained}) / (1 - {shared})",
+        then=f"struct(array_append({updated}, _partial), array_append(_s.partials, _partial))",
+    )
+    order_zero = f"struct({EMPTY} AS weights, {EMPTY} AS partials)"
+    return let(
+        _acf=acf, then=f"aggregate(_acf, {order_zero}, (_s, _correlation) -> {next_order}).partials"
+    )

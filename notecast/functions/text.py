@@ -14,15 +14,10 @@ TYPE_LABELS = {
     "release-announcement": "Announcement",
 }
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = "\t\n\v\f\r " + "".join(
-    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-
 
 def strip(text: Column | str) -> Column:
     """``text`` without outer white space. Spark's ``trim`` would leave tabs and line breaks."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
 
 
 def is_blank(text: Column | str) -> Column:

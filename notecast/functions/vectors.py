@@ -1,72 +1,66 @@
-"""Arithmetic on arrays of doubles."""
+"""Arithmetic on arrays of doubles, as SQL text.
 
-from collections.abc import Callable
+Spark evaluates an expression inside a lambda anew for every element. An argument described as a
+*name* ends up inside one, so it must be a column or be bound by ``let``.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+EMPTY = "CAST(array() AS ARRAY<DOUBLE>)"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``.
-
-    Spark evaluates an expression inside a lambda anew for every element, which makes
-    ``transform(xs, lambda x: x - mean(xs))`` quadratic.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def empty() -> Column:
-    """An array of no doubles."""
-    return F.array().cast("array<double>")
+def let(*, then: str, **bindings: str) -> str:
+    """Evaluate each binding once and in order, and ``then`` with their names in scope."""
+    for name, value in reversed(bindings.items()):
+        then = f"transform(array({value}), {name} -> {then})[0]"
+    return then
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> str:
     """Whether ``value`` is neither null, NaN nor infinite. Never null."""
-    return F.coalesce(F.abs(value) < float("inf"), F.lit(False))
+    return f"(abs({value}) < double('inf')) IS TRUE"
 
 
-def collect_in_order(position: str, value: Column | str, where: Column | None = None) -> Column:
+def collect_in_order(value: str, position: str, where: str = "true") -> str:
     """Aggregate: the values of a group of bounded size, ordered by ``position``."""
-    entry = F.named_struct(F.lit("position"), position, F.lit("value"), value)
-    return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["value"]
+    entry = f"CASE WHEN {where} THEN struct({position} AS position, {value} AS value) END"
+    return f"sort_array(collect_list({entry})).value"
 
 
-def total(values: Column) -> Column:
+def total(values: str) -> str:
     """The sum of ``values``."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    return f"aggregate({values}, 0D, (_sum, _term) -> _sum + _term)"
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The sum of products over the length of the shorter array."""
-    return total(F.zip_with(left, right, lambda x, y: F.coalesce(x * y, F.lit(0.0))))
+def dot(weights: str, name: str) -> str:
+    """The sum of each weight times the element of ``name`` at its index, or 0 beyond the end."""
+    return total(f"transform({weights}, (_weight, _at) -> _weight * nvl(get({name}, _at), 0D))")
 
 
-def skip(values: Column, count: Column | int) -> Column:
-    """``values`` without the first ``count``."""
-    return F.slice(values, F.lit(count) + 1, F.size(values))
+def skip(name: str, count: str | int) -> str:
+    """An array without its first ``count`` elements."""
+    return f"slice({name}, {count} + 1, size({name}))"
 
 
-def centred(values: Column) -> Column:
-    """``values`` minus their mean."""
-    mean = F.try_divide(total(values), F.size(values))
-    return let(mean, lambda centre: F.transform(values, lambda value: value - centre))
+def centred(name: str) -> str:
+    """An array minus its mean."""
+    mean = f"try_divide({total(name)}, size({name}))"
+    return let(_mean=mean, then=f"transform({name}, _value -> _value - _mean)")
 
 
-def differences(values: Column) -> Column:
-    """Each value but the first minus the one before it."""
-    return F.transform(skip(values, 1), lambda value, index: value - values[index])
+def differences(name: str) -> str:
+    """Each element but the first minus the one before it."""
+    return f"transform({skip(name, 1)}, (_value, _at) -> _value - {name}[_at])"
 
 
-def recurrence(weights: Column, history: Column, inputs: Column) -> Column:
+def recurrence(weights: str, history: str, inputs: str) -> str:
     """Continue ``y(t) = input(t) + sum(weights[i] * y(t - 1 - i))``, one value per input.
 
-    ``history`` lists the earlier values oldest first; values before it count as 0.
+    ``weights`` and ``inputs`` are names. ``history`` lists the earlier values, oldest first.
     """
-    return F.aggregate(
-        inputs,
-        F.reverse(history),
-        lambda newest_first, push: F.concat(
-            F.array(push + dot(weights, newest_first)), newest_first
+    return f"""aggregate(
+        {inputs},
+        reverse({history}),
+        (_newest_first, _input) -> concat(
+            array(_input + {dot(weights, "_newest_first")}), _newest_first
         ),
-        lambda newest_first: F.reverse(F.slice(newest_first, 1, F.size(inputs))),
-    )
+        _newest_first -> reverse(slice(_newest_first, 1, size({inputs})))
+    )"""

@@ -1,6 +1,7 @@
 """A forgiving, linear-time scan of one HTML page for its ``h2``, ``div`` and ``p`` elements."""
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -15,20 +16,22 @@ BLOCK_TAGS = HEADING_TAGS | frozenset(
 )
 LISTED_TAGS = frozenset(["h2", "div", "p"])
 
-# Splitting at this gives text, slash, tag name, attributes, text, ... Whatever is unterminated
-# runs to the end of the page, so nothing is matched twice.
+# Splitting at this gives text, tag, text, ...; the tag is None for markup that is no element.
+# Whatever is unterminated runs to the end of the page, so nothing is scanned more than twice.
 MARKUP = re.compile(
     r"""<(?:
         script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
       | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
-      | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>
+      | (/?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+)>
       | /?[a-z].*
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+REMEMBERED_TAGS = 10_000
 
 
 @dataclass(slots=True)
@@ -50,15 +53,20 @@ class Element:
         return "".join(texts[self.first_text : self.last_text])
 
 
-class _Attributes(dict):
-    """The id and class in a tag's attribute text, remembered because pages repeat their tags."""
+class _Tags(dict):
+    """``(name, is_end, id, classes)`` by a tag's text, remembered because pages repeat tags."""
 
-    def __missing__(self, text: str) -> tuple[str | None, str | None]:
-        found = {}
-        for name, double_quoted, single_quoted, bare in ATTRIBUTE.findall(text):
+    def __missing__(self, text: str) -> tuple[str, bool, str | None, str | None]:
+        head, found = TAG_NAME.match(text), {}
+        for name, double_quoted, single_quoted, bare in ATTRIBUTE.findall(text, head.end()):
             found.setdefault(name.lower(), unescape(double_quoted or single_quoted or bare))
-        self[text] = found.get("id"), found.get("class")
-        return self[text]
+        if len(self) >= REMEMBERED_TAGS:
+            self.clear()
+        tag = self[text] = head[2].lower(), bool(head[1]), found.get("id"), found.get("class")
+        return tag
+
+
+_TAGS = _Tags()
 
 
 def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]:
@@ -68,53 +76,46 @@ def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]
     there is none. A block also closes an open paragraph, and a heading the heading it starts in.
     """
     parts = MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in parts[::4]]
-    attributes = _Attributes()
+    texts = [unescape(text) if "&" in text else text for text in parts[::2]]
     elements: list[Element] = []
     stack: list[tuple[str, Element | None]] = []
-    open_count: dict[str, int] = {}
+    open_count: dict[str, int] = defaultdict(int)
     has_section = False
     section_depth = None
 
     def close(name: str | None, at: int, reason: str) -> None:
         nonlocal section_depth
-        while stack:
+        popped = ""
+        while stack and popped != name:
             popped, element = stack.pop()
             open_count[popped] -= 1
-            if element:
+            if element is not None:
                 element.last_text, element.end = at, len(elements)
-                element.closed_by = reason if name in (popped, None) else "parent_end"
+                element.closed_by = reason if name is None or popped == name else "parent_end"
             elif len(stack) == section_depth:
                 section_depth = None
-            if popped == name:
-                return
 
-    for at, (slash, name, raw) in enumerate(zip(parts[1::4], parts[2::4], parts[3::4]), 1):
-        if name is None:
+    for at, tag in enumerate(parts[1::2], 1):
+        if tag is None:
             continue
-        name = name.lower()
-        if slash:
-            if open_count.get(name):
-                close(name, at, "end_tag")
-            elif name in HEADING_TAGS and stack and stack[-1][0] in HEADING_TAGS:
-                close(stack[-1][0], at, "other_heading")
+        name, is_end, anchor, classes = _TAGS[tag]
+        if is_end and open_count[name]:
+            close(name, at, "end_tag")
+            continue
+        if open_count["p"] and name in BLOCK_TAGS and not is_end:
+            close("p", at, "next_block")
+        if name in HEADING_TAGS and stack and stack[-1][0] in HEADING_TAGS:
+            close(stack[-1][0], at, "other_heading")
+        if is_end or name in VOID_TAGS:
             continue
-        if name in BLOCK_TAGS:
-            if open_count.get("p"):
-                close("p", at, "next_block")
-            if name in HEADING_TAGS and stack and stack[-1][0] in HEADING_TAGS:
-                close(stack[-1][0], at, "other_heading")
         element = None
         if name in LISTED_TAGS:
-            element = Element(len(elements), name, *attributes[raw], section_depth is not None, at)
+            element = Element(len(elements), name, anchor, classes, section_depth is not None, at)
             elements.append(element)
-        elif name in VOID_TAGS:
-            continue
-        elif name == "section" and not has_section:
-            has_section = section_class in (attributes[raw][1] or "").split()
-            section_depth = len(stack) if has_section else None
+        elif name == "section" and not has_section and section_class in (classes or "").split():
+            has_section, section_depth = True, len(stack)
         stack.append((name, element))
-        open_count[name] = open_count.get(name, 0) + 1
+        open_count[name] += 1
     close(None, len(texts), "page_end")
     return has_section, elements, texts
 

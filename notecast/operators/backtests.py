@@ -1,62 +1,70 @@
 """Replaying forecasts on the past, to learn how far they can be trusted."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from notecast.operators.cadence import in_date_order
 from notecast.operators.forecasting import forecast
-from notecast.operators.models import FORECAST_HORIZON, ModelOptions, fit_models
-from notecast.operators.series import in_bucket_order, whole_series
+from notecast.operators.formulas import derive, named
+from notecast.operators.models import AUTOMATIC, FORECAST_HORIZON, ModelOptions, fit_models
+from notecast.operators.series import BY_DATE, buckets
+
+
+def _earlier(count: int | str) -> str:
+    return f"OVER (PARTITION BY product ORDER BY date ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
+
+
+BASELINES = {
+    "last": f"lag(value) {BY_DATE}",
+    "mean": f"avg(value) {_earlier('UNBOUNDED')}",
+    "median7": f"percentile(value, 0.5) {_earlier(7)}",
+}
 
 
 def backtest_models(
     grid: DataFrame,
     steps: int = FORECAST_HORIZON,
     min_length: int = 30,
-    options: ModelOptions = ModelOptions(),
+    options: ModelOptions = AUTOMATIC,
 ) -> DataFrame:
     """Forecast the last ``steps`` values of each long enough series from the earlier ones alone.
 
-    ``naive``, the last value trained on, is the forecast to beat.
+    ``naive``, the last value trained on, is the forecast to beat. It and the held-out values
+    bypass the fit as ``truth``, an array on the last training row.
     """
-    length, h = F.col("length"), F.col("h")
-    split = (
-        grid.withColumn("length", F.count("*").over(whole_series()).cast("int"))
-        .where(length >= min_length)
-        .withColumn("h", F.col("bucket") - (length - steps) + 1)
+    everything = buckets(None, None)
+    split = derive(
+        grid,
+        {"length": f"count(*) {everything}"},
+        {"ahead": f"bucket - (length - {steps} - 1)"},
+        {"truth": f"if(ahead = 0, collect_list(if(ahead >= 0, value, NULL)) {everything}, NULL)"},
     )
-    held_out = split.where(h >= 0).select(
+    training = split.where(f"length >= {min_length} AND ahead <= 0")
+    models = fit_models(training, options, truth="any_value(truth, true)")
+    return forecast(models, steps).selectExpr(
         "product",
         "h",
-        F.col("value").alias("actual"),
-        F.first("value").over(in_bucket_order()).alias("naive"),
-    )
-    predicted = forecast(fit_models(split.where(h <= 0), options), steps).select(
-        "product", "h", F.col("gap").alias("predicted"), "gap_lower", "gap_upper"
+        "truth[h] AS actual",
+        "truth[0] AS naive",
+        "gap AS predicted",
+        "gap_lower",
+        "gap_upper",
     )
-    return held_out.join(predicted, ["product", "h"])
 
 
 def backtest_baselines(points: DataFrame, warm_up: int = 3) -> DataFrame:
-    """Score three simple rules per product, each predicting every gap from the earlier ones."""
-    ordered = in_date_order()
-    rules = {
-        "last": F.lag("value").over(ordered),
-        "mean": F.avg("value").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
-        "median7": F.percentile("value", 0.5).over(ordered.rowsBetween(-7, -1)),
-    }
-    error = F.col("prediction") - F.col("value")
-    # Unlike ``unpivot``, exploding keeps the partitioning by product.
-    predictions = F.create_map(*[part for name in rules for part in (F.lit(name), F.col(name))])
+    """Score simple rules per product, each predicting every gap from the earlier ones."""
+    errors = ", ".join(f"'{method}', {rule} - value" for method, rule in BASELINES.items())
     return (
-        points.withColumns({**rules, "gap_no": F.row_number().over(ordered)})
-        .where(F.col("gap_no") > warm_up)
-        .select("product", "value", F.explode(predictions).alias("method", "prediction"))
+        derive(points, {"errors": f"map({errors})", "gap_no": f"row_number() {BY_DATE}"})
+        .where(f"gap_no > {warm_up}")
+        # Unlike unpivoting, exploding keeps the partitioning by product.
+        .selectExpr("product", "explode_outer(errors) AS (method, error)")
         .groupBy("product", "method")
         .agg(
-            F.count("*").alias("trials"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
-            F.avg(error).alias("bias"),
+            *named(
+                trials="count(*)",
+                mae="avg(abs(error))",
+                rmse="sqrt(avg(error * error))",
+                bias="avg(error)",
+            )
         )
     )

@@ -1,13 +1,13 @@
 """Separating spikes, level shifts and seasons from regular series, with windows alone."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from notecast.functions.frequencies import Frequency, by_frequency, season_period
+from notecast.functions.frequencies import Frequency, by_frequency
 from notecast.functions.statistics import FLAT_VARIANCE
-from notecast.operators.series import in_bucket_order, whole_series
+from notecast.operators.formulas import derive
+from notecast.operators.series import BY_BUCKET, WHOLE_SERIES, buckets
 
-# Differences below this are rounding noise.
+# Differences below this are floating-point noise.
 TOLERANCE = 1e-6
 MIN_CYCLES = 3
 
@@ -17,20 +17,16 @@ def clean_spikes(
 ) -> DataFrame:
     """Split ``value`` into ``spike`` and ``cleaned``.
 
-    A spike or dip is the distance from the median of the ``reach`` buckets on either side and
-    the bucket itself, where it exceeds ``deviations`` standard deviations of all such distances.
+    A spike or dip is a value's distance from the median of the values within ``reach`` buckets,
+    where it exceeds ``deviations`` standard deviations of all the series' distances.
     """
-    around = [F.lag(value, lag).over(in_bucket_order()) for lag in range(-reach, reach + 1)]
-    ranked, distance = F.col("_ranked"), F.col("_distance")
-    # Nulls sort first, so the first element tells whether the neighbourhood is complete.
-    from_median = F.when(ranked[0].isNotNull(), F.col(value) - ranked[reach]).otherwise(0.0)
-    limit = deviations * F.stddev_pop(distance).over(whole_series()) + TOLERANCE
-    return (
-        grid.withColumn("_ranked", F.sort_array(F.array(*around)))
-        .withColumn("_distance", from_median)
-        .withColumn("spike", F.when(F.abs(distance) > limit, distance).otherwise(0.0))
-        .withColumn("cleaned", F.col(value) - F.col("spike"))
-        .drop("_ranked", "_distance")
+    limit = f"{deviations} * stddev_pop(_distance) {WHOLE_SERIES} + {TOLERANCE}"
+    return derive(
+        grid,
+        {"_ranked": f"sort_array(collect_list({value}) {buckets(-reach, reach)})"},
+        {"_distance": f"if(size(_ranked) = {2 * reach + 1}, {value} - _ranked[{reach}], 0D)"},
+        {"spike": f"if(abs(_distance) > {limit}, _distance, 0D)"},
+        {"cleaned": f"{value} - spike"},
     )
 
 
@@ -42,33 +38,23 @@ def adjust_steps(
     A jump is a difference between the means of ``width`` buckets before and after that exceeds
     ``deviations`` pooled standard deviations and is the largest nearby, the earliest of equals.
     """
-    ordered = in_bucket_order()
-    after = ordered.rowsBetween(0, width - 1)
-    mean, variance, delta, change = map(F.col, ("_mean", "_variance", "_delta", "step_change"))
-    size = F.abs(delta)
-    beaten = (F.max(size).over(ordered.rowsBetween(1 - width, -1)) >= size - TOLERANCE) | (
-        F.max(size).over(ordered.rowsBetween(1, width - 1)) > size + TOLERANCE
-    )
-    is_jump = (size > deviations * F.col("_noise") + TOLERANCE) & ~beaten.eqNullSafe(True)
-    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    later_changes = F.sum(change).over(everything) - F.sum(change).over(so_far)
-    return (
-        grid.withColumns(
-            {
-                "_mean": F.when(F.count("*").over(after) == width, F.avg(value).over(after)),
-                "_variance": F.var_pop(value).over(after),
-            }
-        )
-        .withColumns(
-            {
-                "_delta": mean - F.lag(mean, width).over(ordered),
-                "_noise": F.sqrt((variance + F.lag(variance, width).over(ordered)) / 2),
-            }
-        )
-        .withColumn("step_change", F.when(is_jump, delta).otherwise(0.0))
-        .withColumn("levelled", F.col(value) + later_changes)
-        .drop("_mean", "_variance", "_delta", "_noise")
+    onwards = buckets(0, width - 1)
+    is_jump = f"""abs(_delta) > {deviations} * _noise + {TOLERANCE}
+        AND (max(abs(_delta)) {buckets(1 - width, -1)} >= abs(_delta) - {TOLERANCE}) IS NOT TRUE
+        AND (max(abs(_delta)) {buckets(1, width - 1)} > abs(_delta) + {TOLERANCE}) IS NOT TRUE"""
+    later_jumps = f"sum(step_change) {buckets(None, None)} - sum(step_change) {buckets(None, 0)}"
+    return derive(
+        grid,
+        {
+            "_mean": f"if(count(*) {onwards} = {width}, sum({value}) {onwards} / {width}, NULL)",
+            "_variance": f"var_pop({value}) {onwards}",
+        },
+        {
+            "_delta": f"_mean - lag(_mean, {width}) {BY_BUCKET}",
+            "_noise": f"sqrt((_variance + lag(_variance, {width}) {BY_BUCKET}) / 2)",
+        },
+        {"step_change": f"if({is_jump}, _delta, 0D)"},
+        {"levelled": f"{value} + ({later_jumps})"},
     )
 
 
@@ -78,36 +64,27 @@ def with_trend(grid: DataFrame, value: str = "value") -> DataFrame:
     ``period`` is null for a series too short to show a season, and ``trend`` is null then and
     near either end. The mean is a difference of running sums, so long periods cost no more.
     """
-    ordered = in_bucket_order()
-    period, running = F.col("period"), F.col("_running")
-    # An even period has no middle, so it spans one value more and both ends count half.
-    end_weight = F.when(period % 2 == 0, 0.5).otherwise(1.0)
+    period = by_frequency(lambda step: step.period)
 
-    def spanned(step: Frequency) -> Column | None:
+    def spanned(step: Frequency) -> str | None:
         if step.period is None:
             return None
         half = step.period // 2
-        return F.lead("_through", half).over(ordered) - F.lag("_before", half).over(ordered)
-
-    return (
-        grid.withColumns(
-            {
-                "period": season_period(F.col("frequency")),
-                "_length": F.count("*").over(
-                    ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-                ),
-                "_running": F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-            }
-        )
-        .withColumns(
-            {
-                "period": F.when(F.col("_length") >= MIN_CYCLES * period, period),
-                "_through": running - (1 - end_weight) * F.col(value),
-                "_before": running - end_weight * F.col(value),
-            }
-        )
-        .withColumn("trend", by_frequency(F.col("frequency"), spanned) / period)
-        .drop("_length", "_running", "_through", "_before")
+        return f"lead(_through, {half}) {BY_BUCKET} - lag(_before, {half}) {BY_BUCKET}"
+
+    return derive(
+        grid,
+        {
+            "_length": f"count(*) {buckets(None, None)}",
+            "_running": f"sum({value}) {buckets(None, 0)}",
+        },
+        {
+            "period": f"if(_length >= {MIN_CYCLES} * {period}, {period}, NULL)",
+            # An even period has no middle, so it spans one value more and both ends count half.
+            "_through": f"_running - if({period} % 2 = 0, {value} / 2, 0D)",
+            "_before": f"_running - if({period} % 2 = 0, {value} / 2, {value})",
+        },
+        {"trend": f"{by_frequency(spanned)} / period"},
     )
 
 
@@ -119,30 +96,24 @@ def decompose_seasonal(
     ``strength`` is the share of the detrended variance that the phase explains (Wang, Smith and
     Hyndman, 2006). Below ``min_strength`` the series is taken to have no season.
     """
-    phase = Window.partitionBy("product", F.col("bucket") % F.col("period"))
-    detrended, phase_mean = F.col(value) - F.col("trend"), F.col("_phase_mean")
-    explained = F.greatest(F.lit(0.0), 1 - F.col("_noise") / F.col("_spread"))
-    strength = F.when(F.col("_spread") >= FLAT_VARIANCE, explained).otherwise(0.0)
-    effect = phase_mean - F.col("_sum_of_means") / F.col("period")
-    return (
-        with_trend(grid, value)
-        .withColumns(
-            {
-                "_phase_mean": F.avg(detrended).over(phase),
-                "_phase_size": F.count(detrended).over(phase),
-            }
-        )
-        .withColumns(
-            {
-                "_sum_of_means": F.sum(F.try_divide(detrended, "_phase_size")).over(whole_series()),
-                "_spread": F.var_pop(detrended).over(whole_series()),
-                "_noise": F.var_pop(detrended - phase_mean).over(whole_series()),
-            }
-        )
-        .withColumn("strength", F.when(F.col("period").isNotNull(), strength))
-        .withColumn("seasonal", F.when(F.col("strength") >= min_strength, effect).otherwise(0.0))
-        .withColumn("adjusted", F.col(value) - F.col("seasonal"))
-        .drop("_phase_mean", "_phase_size", "_sum_of_means", "_spread", "_noise")
+    same_phase = "OVER (PARTITION BY product, bucket % period)"
+    strength = f"""CASE WHEN _spread < {FLAT_VARIANCE} THEN 0D
+                        WHEN _spread IS NOT NULL THEN greatest(0D, 1 - _noise / _spread) END"""
+    return derive(
+        with_trend(grid, value),
+        {"_detrended": f"{value} - trend"},
+        {
+            "_phase_mean": f"avg(_detrended) {same_phase}",
+            "_phase_size": f"count(_detrended) {same_phase}",
+        },
+        {
+            "_mean_of_phases": f"sum(_detrended / nullif(_phase_size, 0)) {WHOLE_SERIES} / period",
+            "_spread": f"var_pop(_detrended) {WHOLE_SERIES}",
+            "_noise": f"var_pop(_detrended - _phase_mean) {WHOLE_SERIES}",
+        },
+        {"strength": strength},
+        {"seasonal": f"if(strength >= {min_strength}, _phase_mean - _mean_of_phases, 0D)"},
+        {"adjusted": f"{value} - seasonal"},
     )
 
 
@@ -152,9 +123,9 @@ def decompose(grid: DataFrame) -> DataFrame:
     Shifts come out only where that steadies the series. The gaps of a product that releases in
     bursts jump up and slide down again, and removing just the jumps would leave a steep slope.
     """
-    variance = {name: F.var_pop(name).over(whole_series()) for name in ("levelled", "cleaned")}
-    steadier = F.when(variance["levelled"] < variance["cleaned"], F.col("levelled"))
-    levelled = adjust_steps(clean_spikes(grid), "cleaned").withColumn(
-        "levelled", steadier.otherwise(F.col("cleaned"))
+    steadier = f"var_pop(levelled) {WHOLE_SERIES} < var_pop(cleaned) {WHOLE_SERIES}"
+    levelled = derive(
+        adjust_steps(clean_spikes(grid), "cleaned").drop("step_change"),
+        {"levelled": f"if({steadier}, levelled, cleaned)"},
     )
-    return decompose_seasonal(levelled.drop("step_change"), "levelled")
+    return decompose_seasonal(levelled, "levelled")

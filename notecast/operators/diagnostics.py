@@ -1,8 +1,8 @@
 """Tests and fixed-order models that show what kind of series a product's gaps are."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from notecast import schemas
 from notecast.functions.statistics import (
     FLAT_VARIANCE,
     autocorrelations,
@@ -10,79 +10,72 @@ from notecast.functions.statistics import (
     kpss,
     partial_autocorrelations,
 )
-from notecast.functions.vectors import differences, empty, let
+from notecast.functions.vectors import EMPTY, differences, let
 from notecast.kernels.arma import tune_smoothing
-from notecast.operators.models import TRAINING_HORIZON, UNIT_ROOT, per_series
-from notecast.operators.series import in_bucket_order, pack_series, whole_series
+from notecast.operators.formulas import derive, named
+from notecast.operators.model_checks import UNIT_ROOT
+from notecast.operators.models import TRAINING_HORIZON, per_series
+from notecast.operators.series import BY_BUCKET, WHOLE_SERIES, pack_series
 from notecast.schemas import DOUBLE, struct
 
 MIN_FIXED_ORDER_VALUES = 5
 
 
 def differencing_order(grid: DataFrame) -> DataFrame:
-    """Per series, the KPSS statistics of its values and their differences, and the resulting ``d``."""
-    values = F.col("values")
-    tested = pack_series(grid).select(
-        "product",
-        "n",
-        kpss(values).alias("kpss_level"),
-        kpss(differences(values)).alias("kpss_diff"),
-    )
-    return tested.withColumn("d", differences_needed(F.col("kpss_level"), F.col("kpss_diff")))
+    """Per series, the KPSS statistics of its values and their differences, and so its ``d``."""
+    return derive(
+        pack_series(grid),
+        {"kpss_level": kpss("series"), "kpss_diff": kpss(differences("series"))},
+        {"d": differences_needed("kpss_level", "kpss_diff")},
+    ).select("product", "n", "kpss_level", "kpss_diff", "d")
 
 
 def autocorrelation(grid: DataFrame, max_lag: int = 10) -> DataFrame:
     """``acf`` and ``pacf`` per series and lag. Constant series have neither."""
-    both = let(
-        autocorrelations(F.col("values"), max_lag),
-        lambda acf: F.arrays_zip(acf.alias("acf"), partial_autocorrelations(acf).alias("pacf")),
+    lags = let(
+        acf=autocorrelations("series", max_lag),
+        pacf=partial_autocorrelations("acf"),
+        then="transform(acf, (r, index) -> struct(index + 1 AS lag, r AS acf, pacf[index] AS pacf))",
     )
-    lags = pack_series(grid).select("product", F.posexplode(both).alias("index", "at"))
-    return lags.select("product", (F.col("index") + 1).alias("lag"), "at.acf", "at.pacf")
+    return pack_series(grid).selectExpr("product", f"inline({lags})")
 
 
 def fit_autoregression(grid: DataFrame) -> DataFrame:
     """One AR(1) model row per series, by least squares; the mean alone if the slope is unusable."""
-    x, y, phi = F.col("previous"), F.col("value"), F.col("phi")
-    spread, covariance = F.var_pop(x).over(whole_series()), F.covar_pop(x, y).over(whole_series())
-    # The variance comes from the residuals; from moments, a perfect fit would leave rounding noise.
-    residual = y - phi * x
-    fitted = (
-        grid.withColumn("previous", F.lag(y).over(in_bucket_order()))
-        .withColumn("slope", F.when(spread >= FLAT_VARIANCE, covariance / spread))
-        .withColumn("phi", F.when(F.abs("slope") < UNIT_ROOT, F.col("slope")).otherwise(0.0))
-        .groupBy("product", "frequency", "phi")
-        .agg(
-            F.min("step_date").alias("origin"),
-            F.count("*").cast("int").alias("n"),
-            F.max_by(y, "bucket").alias("last"),
-            F.avg(residual).alias("constant"),
-            F.var_pop(residual).alias("sigma2"),
-        )
+    sloped = derive(
+        grid,
+        {"previous": f"lag(value) {BY_BUCKET}"},
+        {
+            "_spread": f"var_pop(previous) {WHOLE_SERIES}",
+            "_covariance": f"covar_pop(previous, value) {WHOLE_SERIES}",
+        },
+        {"_slope": f"if(_spread < {FLAT_VARIANCE}, 0D, _covariance / _spread)"},
+        {"phi": f"if(abs(_slope) < {UNIT_ROOT}, _slope, 0D)"},
     )
-    return fitted.where(F.col("n") >= MIN_FIXED_ORDER_VALUES).select(
-        "product",
-        F.lit("ok").alias("status"),
-        "frequency",
-        "origin",
-        F.lit(TRAINING_HORIZON).alias("horizon"),
-        "n",
-        F.lit(1).alias("p"),
-        F.lit(0).alias("d"),
-        F.lit(0).alias("q"),
-        F.array(phi).alias("ar"),
-        empty().alias("ma"),
-        "constant",
-        "sigma2",
-        F.lit(None).cast("double").alias("aicc"),
-        empty().alias("seasonal"),
-        F.array("last").alias("tail_values"),
-        empty().alias("tail_residuals"),
+    fitted = sloped.groupBy("product", "frequency", "phi").agg(
+        *named(
+            status="'ok'",
+            origin="min(step_date)",
+            horizon=str(TRAINING_HORIZON),
+            n="int(count(*))",
+            p="1",
+            d="0",
+            q="0",
+            ar="array(phi)",
+            ma=EMPTY,
+            constant="avg(value - phi * previous)",
+            sigma2="var_pop(value - phi * previous)",
+            aicc="double(NULL)",
+            seasonal=EMPTY,
+            tail_values="array(max_by(value, bucket))",
+            tail_residuals=EMPTY,
+        )
     )
+    return fitted.where(f"n >= {MIN_FIXED_ORDER_VALUES}").selectExpr(*schemas.MODELS.names)
 
 
 def fit_moving_average(grid: DataFrame) -> DataFrame:
     """Per series, the ARIMA(0, 1, 1) coefficient with the least squared one-step errors."""
-    tuned = per_series(tune_smoothing, struct(theta=DOUBLE, sse=DOUBLE, next_gap=DOUBLE), "values")
-    long_enough = pack_series(grid).where(F.col("n") >= MIN_FIXED_ORDER_VALUES)
+    tuned = per_series(tune_smoothing, struct(theta=DOUBLE, sse=DOUBLE, next_gap=DOUBLE), "series")
+    long_enough = pack_series(grid).where(f"n >= {MIN_FIXED_ORDER_VALUES}")
     return long_enough.withColumn("fit", tuned).select("product", "n", "fit.*")

@@ -5,7 +5,7 @@ make a note, is decided by Spark within the page's own row, so extraction needs
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from typing import Literal
 
 import pyarrow as pa
@@ -16,7 +16,6 @@ from pyspark.sql.types import ArrayType, DataType
 
 from notecast.functions.dates import parse_heading_date
 from notecast.functions.text import TYPE_LABELS, class_tokens, first_class, permalink, recode_type
-from notecast.functions.vectors import let
 from notecast.kernels.markup import outline
 from notecast.schemas import BOOLEAN, INT, STRING, struct
 
@@ -62,12 +61,14 @@ def outline_pages(pages: DataFrame, section_class: str = SECTION_CLASS) -> DataF
     return parse_html(pages, "outline", OUTLINE, lambda html: outline(html, section_class))
 
 
+@cache
 def _headings() -> Column:
     return F.transform(
         "outline.headings", lambda h: h.withField("date", parse_heading_date(h["text"]))
     )
 
 
+@cache
 def _blocks() -> Column:
     """The page's blocks, each with the nearest earlier heading and the next paragraph."""
 
@@ -84,38 +85,43 @@ def _blocks() -> Column:
             (paragraph["pos"] >= block["end"]).eqNullSafe(True).alias("borrowed"),
         )
 
-    return let(
-        _headings(),
-        lambda headings: F.transform("outline.blocks", lambda block: complete(block, headings)),
-    )
+    def all_blocks(headings: Column) -> Column:
+        return F.transform("outline.blocks", lambda block: complete(block, headings))
+
+    # As a lambda's argument the headings are parsed once per page, not once per block.
+    return F.transform(F.array(_headings()), all_blocks)[0]
 
 
 def _fault(block: Column) -> Column:
     return F.coalesce(*[F.when(block[part].isNull(), fault) for part, fault in BLOCK_FAULTS.items()])
 
 
+@cache
 def good_blocks() -> Column:
     """The blocks of a page's ``outline`` that make notes; null without html."""
     return F.filter(_blocks(), lambda block: _fault(block).isNull())
 
 
-def note_columns(block: Column, labels: Mapping[str, str] = TYPE_LABELS) -> list[Column]:
-    """The five columns of the note that ``block`` makes, on a row with ``url`` and ``product``."""
-    return [
-        block["date"].alias("date"),
-        recode_type(block["raw_type"], labels).alias("release_type"),
-        block["description"].alias("description"),
-        permalink("url", block["heading_id"]).alias("hyperlink"),
-        F.col("product"),
-    ]
+def explode_notes(
+    pages: DataFrame, blocks: Column, *carried: str, labels: Mapping[str, str] = TYPE_LABELS
+) -> DataFrame:
+    """One note per element of each page's ``blocks``, followed by the page's ``carried`` columns."""
+    linked = pages.withColumn("link", permalink("url", F.lit("")))
+    return linked.withColumn("block", F.explode(blocks)).select(
+        "block.date",
+        recode_type(F.col("block.raw_type"), labels).alias("release_type"),
+        "block.description",
+        F.concat("link", "block.heading_id").alias("hyperlink"),
+        "product",
+        *carried,
+    )
 
 
 def outline_notes(
     outlines: DataFrame, *carried: str, labels: Mapping[str, str] = TYPE_LABELS
 ) -> DataFrame:
     """One note per good block, followed by the page's ``carried`` columns."""
-    blocks = outlines.withColumn("block", F.explode(good_blocks()))
-    return blocks.select(*note_columns(F.col("block"), labels), *carried)
+    return explode_notes(outlines, good_blocks(), *carried, labels=labels)
 
 
 def note_blocks(outlines: DataFrame) -> DataFrame:
@@ -159,6 +165,17 @@ def with_page_status(outlines: DataFrame) -> DataFrame:
     return counted.select(*outlines.columns, status.alias("status"), *counts)
 
 
+def _notes_and_faults(checked: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    block, status = F.col("block"), F.col("status")
+    page_fault = F.when(status.isin("no_html", "no_section"), status)
+    one_each = (
+        checked.withColumn("block", F.explode_outer(_blocks()))
+        .where(block.isNotNull() | page_fault.isNotNull())
+        .withColumn("error", F.coalesce(page_fault, _fault(block)))
+    )
+    return explode_notes(one_each, F.array(block), "error", labels=labels)
+
+
 def extract_notes(
     pages: DataFrame,
     on_error: Literal["raise", "drop", "keep"] = "raise",
@@ -173,7 +190,7 @@ def extract_notes(
     outlines = outline_pages(pages.select("product", "url", "html"), section_class)
     if on_error == "drop":
         return outline_notes(outlines, labels=labels)
-    checked, status, block = with_page_status(outlines), F.col("status"), F.col("block")
+    checked, status = with_page_status(outlines), F.col("status")
     if on_error == "raise":
         # The check is a filter because an unused column would be optimised away.
         complaint = F.format_string("cannot load page %s: %s", "url", status)
@@ -181,12 +198,7 @@ def extract_notes(
             checked.where(F.assert_true(status == "ok", complaint).isNull()), labels=labels
         )
     if on_error == "keep":
-        page_fault = F.when(status.isin("no_html", "no_section"), status)
-        return (
-            checked.withColumn("block", F.explode_outer(_blocks()))
-            .where(block.isNotNull() | page_fault.isNotNull())
-            .select(*note_columns(block, labels), F.coalesce(page_fault, _fault(block)).alias("error"))
-        )
+        return _notes_and_faults(checked, labels)
     raise ValueError(f"on_error must be 'raise', 'drop' or 'keep', not {on_error!r}")
 
 

@@ -3,14 +3,20 @@
 import datetime
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast.functions.dates import add_fractional_days, cutoff_date, midnight
 from notecast.functions.frequencies import add_steps
-from notecast.functions.vectors import dot, empty, recurrence, skip
-from notecast.operators.decomposition import decompose
-from notecast.operators.models import FORECAST_HORIZON, ModelOptions, fit_models, model_defect
+from notecast.functions.vectors import EMPTY, dot, let, recurrence, skip
+from notecast.operators.formulas import derive
+from notecast.operators.models import (
+    AUTOMATIC,
+    FORECAST_HORIZON,
+    TRAINING_HORIZON,
+    ModelOptions,
+    fit_models,
+)
 from notecast.operators.series import gap_series
 
 CONFIDENCE_LEVEL = 0.8
@@ -18,31 +24,27 @@ CONFIDENCE_LEVEL = 0.8
 TARGET_GAPS = {"target": "gap", "target_lower": "gap_lower", "target_upper": "gap_upper"}
 
 
-def usable_models(models: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """The model rows that are whole and may forecast ``horizon`` steps."""
-    return models.where(model_defect().isNull() & (F.col("horizon") >= horizon))
-
-
-def _with_unit_root(weights: Column) -> Column:
+def _with_unit_root(weights: str) -> str:
     """The weights of an autoregression on a series, given those on its differences."""
-    shifted = F.array_prepend(weights, -1.0)
-    return F.zip_with(weights, shifted, lambda weight, earlier: F.zeroifnull(weight) - earlier)
-
-
-def _paths(horizon: int) -> dict[str, Column]:
-    """A model's next ``levels``, and the ``responses`` of those levels to one shock."""
-    ar, d = F.col("ar"), F.col("d")
-    once = _with_unit_root(ar)
-    weights = F.when(d == 0, ar).when(d == 1, once).otherwise(_with_unit_root(once))
-    ahead = F.sequence(F.lit(0), F.lit(horizon - 1))
-    known = F.transform(
-        ahead, lambda k: F.col("constant") + dot(skip(F.col("ma"), k), F.reverse("tail_residuals"))
+    return f"zip_with({weights}, array_prepend({weights}, -1D), (_a, _b) -> nvl(_a, 0D) - _b)"
+
+
+def _steps_ahead(horizon: int) -> str:
+    """A model's next steps: ``h``, the ``level`` without season, and its ``standard_error``."""
+    once = _with_unit_root("ar")
+    ahead = f"sequence(0, {horizon - 1})"
+    spread = dot("slice(_responses, 1, _k + 1)", "_responses")
+    return let(
+        _weights=f"CASE d WHEN 0 THEN ar WHEN 1 THEN {once} ELSE {_with_unit_root(once)} END",
+        _errors="reverse(tail_residuals)",
+        _known=f"transform({ahead}, _k -> constant + {dot(skip('ma', '_k'), '_errors')})",
+        _shock=f"transform({ahead}, _k -> if(_k = 0, 1D, nvl(get(ma, _k - 1), 0D)))",
+        _levels=recurrence("_weights", "tail_values", "_known"),
+        _responses=recurrence("_weights", EMPTY, "_shock"),
+        then=f"""transform(_levels, (_level, _k) -> struct(
+            _k + 1 AS h, _level AS level, sqrt(sigma2 * {spread}) AS standard_error
+        ))""",
     )
-    impulse = F.transform(ahead, lambda k: F.zeroifnull(F.get(F.array_prepend("ma", 1.0), k)))
-    return {
-        "levels": recurrence(weights, F.col("tail_values"), known),
-        "responses": recurrence(weights, empty(), impulse),
-    }
 
 
 def forecast(
@@ -56,29 +58,20 @@ def forecast(
     if horizon < 1 or not 0 < confidence_level < 1:
         raise ValueError("horizon must be positive and confidence_level between 0 and 1")
     quantile = round(NormalDist().inv_cdf((1 + confidence_level) / 2), 10)
-    refusal = F.format_string(
-        f"{horizon} steps exceed the horizon of %d of the model of %s", "horizon", "product"
-    )
-    allowed = F.assert_true(F.col("horizon") >= horizon, refusal).isNull()
-    h, gap, margin = F.col("h"), F.col("gap"), quantile * F.col("standard_error")
-    bucket = F.col("n") - 1 + h
-    phase = F.pmod(bucket, F.nullifzero(F.size("seasonal")))
-    season = F.zeroifnull(F.get("seasonal", phase))
-    responses = F.slice("responses", 1, h)
-    return (
-        models.where(F.when(F.col("status") == "ok", allowed))
-        .withColumns(_paths(horizon))
-        .withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumns(
-            {
-                "step_date": add_steps(F.col("origin"), bucket, F.col("frequency")),
-                "season": season,
-                "gap": F.col("levels")[h - 1] + season,
-                "standard_error": F.sqrt(F.col("sigma2") * dot(responses, responses)),
-            }
-        )
-        .withColumns({"gap_lower": gap - margin, "gap_upper": gap + margin})
-        .drop("levels", "responses")
+    refusal = f"'{horizon} steps exceed the horizon of ' || horizon || ' set for ' || product"
+    return derive(
+        models.where("status = 'ok'").selectExpr(
+            "*", f"inline(if(horizon < {horizon}, raise_error({refusal}), {_steps_ahead(horizon)}))"
+        ),
+        {
+            "step_date": add_steps("origin", "n - 1 + h"),
+            "season": "if(size(seasonal) = 0, 0D, seasonal[pmod(n - 1 + h, size(seasonal))])",
+        },
+        {
+            "gap": "level + season",
+            "gap_lower": f"level + season - {quantile} * standard_error",
+            "gap_upper": f"level + season + {quantile} * standard_error",
+        },
     )
 
 
@@ -93,53 +86,67 @@ def next_releases(
     The current step is the latest before the cutoff, however long ago; a product whose steps all
     lie beyond has none. A target is that step's time, not the last release's, plus a gap.
     """
-    cutoff = cutoff_date(today)
-    following = add_steps(F.col("origin"), F.col("n") + F.col("h"), F.col("frequency"))
+    is_last = f"h = {horizon} OR {add_steps('origin', 'n + h')} >= cutoff"
     start = midnight(F.col("match_date"))
+    targets = {name: add_fractional_days(start, F.col(gap)) for name, gap in TARGET_GAPS.items()}
     return (
         forecast(models, horizon, confidence_level)
-        .where((F.col("step_date") < cutoff) & ((F.col("h") == horizon) | (following >= cutoff)))
-        .select("product", "h", F.col("step_date").alias("match_date"), *TARGET_GAPS.values())
-        .withColumns({name: add_fractional_days(start, F.col(gap)) for name, gap in TARGET_GAPS.items()})
+        .withColumn("cutoff", cutoff_date(today))
+        .where(f"step_date < cutoff AND ({is_last})")
+        .selectExpr("product", "h", "step_date AS match_date", *TARGET_GAPS.values())
+        .withColumns(targets)
     )
 
 
 def next_release_forecast(
-    notes: DataFrame, today: datetime.date | None = None, options: ModelOptions = ModelOptions()
+    notes: DataFrame, today: datetime.date | None = None, options: ModelOptions = AUTOMATIC
 ) -> DataFrame:
     """The whole forecast as one plan, from notes to each product's next release."""
     return next_releases(fit_models(gap_series(notes), options), today)
 
 
+def fit_explainable_models(grid: DataFrame, horizon: int = TRAINING_HORIZON) -> DataFrame:
+    """Automatic models that also keep their series' ``history``, split into components."""
+    history = """collect_list(struct(
+        step_date,
+        value,
+        nvl(trend, adjusted) AS trend,
+        seasonal,
+        spike AS spikes_and_dips,
+        cleaned - levelled AS step_changes,
+        adjusted - nvl(trend, adjusted) AS residual
+    ))"""
+    return fit_models(grid, ModelOptions(horizon), history=history)
+
+
 def explain_forecast(
-    models: DataFrame,
-    grid: DataFrame,
-    horizon: int = FORECAST_HORIZON,
-    confidence_level: float = CONFIDENCE_LEVEL,
+    models: DataFrame, horizon: int = FORECAST_HORIZON, confidence_level: float = CONFIDENCE_LEVEL
 ) -> DataFrame:
-    """Each series as ``history`` rows whose five components sum to it, then ``forecast`` rows."""
-    timestamp = midnight(F.col("step_date")).alias("time_series_timestamp")
-    trend = F.coalesce("trend", "adjusted")
-    history = decompose(grid).select(
+    """Each series as ``history`` rows whose five components sum to it, then ``forecast`` rows.
+
+    ``models`` come from ``fit_explainable_models``. They are read twice, so store them first.
+    """
+    timestamp = "CAST(step_date AS TIMESTAMP_NTZ) AS time_series_timestamp"
+    history = models.selectExpr("product", "inline(history)").selectExpr(
         "product",
         timestamp,
-        F.lit("history").alias("time_series_type"),
-        F.col("value").alias("time_series_data"),
-        trend.alias("trend"),
+        "'history' AS time_series_type",
+        "value AS time_series_data",
+        "trend",
         "seasonal",
-        F.col("spike").alias("spikes_and_dips"),
-        (F.col("cleaned") - F.col("levelled")).alias("step_changes"),
-        (F.col("adjusted") - trend).alias("residual"),
+        "spikes_and_dips",
+        "step_changes",
+        "residual",
     )
-    future = forecast(models, horizon, confidence_level).select(
+    future = forecast(models, horizon, confidence_level).selectExpr(
         "product",
         timestamp,
-        F.lit("forecast").alias("time_series_type"),
-        F.col("gap").alias("time_series_data"),
-        (F.col("gap") - F.col("season")).alias("trend"),
-        F.col("season").alias("seasonal"),
+        "'forecast' AS time_series_type",
+        "gap AS time_series_data",
+        "level AS trend",
+        "season AS seasonal",
         "standard_error",
-        F.col("gap_lower").alias("prediction_interval_lower_bound"),
-        F.col("gap_upper").alias("prediction_interval_upper_bound"),
+        "gap_lower AS prediction_interval_lower_bound",
+        "gap_upper AS prediction_interval_upper_bound",
     )
     return history.unionByName(future, allowMissingColumns=True)

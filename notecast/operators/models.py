@@ -1,9 +1,10 @@
-"""Fitting one ARIMA model per product, and checking stored models.
+"""Fitting one ARIMA model per product.
 
 Spark cleans, tests and differences the series. Only the estimation of coefficients runs in NumPy,
 on Arrow batches that hold one row per product.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,19 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
 from notecast import schemas
-from notecast.functions.frequencies import FREQUENCY_NAMES, add_steps
+from notecast.functions.frequencies import add_steps
 from notecast.functions.statistics import differences_needed, kpss
-from notecast.functions.vectors import collect_in_order, differences, empty, is_finite, skip
+from notecast.functions.vectors import EMPTY, collect_in_order, differences, skip
 from notecast.kernels import arma
 from notecast.operators.decomposition import decompose
-from notecast.operators.series import pack_series, whole_series
+from notecast.operators.formulas import derive
+from notecast.operators.series import WHOLE_SERIES, pack_series
 from notecast.schemas import BOOLEAN, DOUBLE, DOUBLES, INT, STRING, struct
 
 # The most steps that a model may forecast, and the steps that a run asks of it.
 TRAINING_HORIZON = 20
 FORECAST_HORIZON = 10
-# A root this close to the unit circle counts as lying on it.
-UNIT_ROOT = 0.999999
 
 FIT = struct(
     p=INT,
@@ -61,8 +61,11 @@ class ModelOptions:
             raise ValueError(f"order needs d <= 2 and p + q <= {arma.MAX_TERMS}: {self.order}")
 
 
-def per_series(function, result: DataType, values: Column | str, *arguments: Column | str) -> Column:
-    """``function(values as a NumPy array, *arguments)`` for each row; null for null ``values``."""
+AUTOMATIC = ModelOptions()
+
+
+def per_series(function: Callable, result: DataType, values: Column | str, *more: str) -> Column:
+    """``function(values as a NumPy array, *more)`` for each row; null for null ``values``."""
     arrow_type = to_arrow_type(result)
 
     def apply(series: pa.Array, *columns: pa.Array) -> pa.Array:
@@ -70,34 +73,38 @@ def per_series(function, result: DataType, values: Column | str, *arguments: Col
         return pa.array([None if row[0] is None else function(*row) for row in rows], arrow_type)
 
     # Marked non-deterministic only so that the optimiser never copies the call into a filter.
-    return F.arrow_udf(apply, result).asNondeterministic()(values, *arguments)
+    return F.arrow_udf(apply, result).asNondeterministic()(values, *more)
 
 
-def _prepare(grid: DataFrame, options: ModelOptions) -> DataFrame:
-    """One row per product with its ``values`` to model, their ``seasonal`` effects and ``d``."""
-    values, d = F.col("values"), F.col("d")
+def _prepare(grid: DataFrame, options: ModelOptions, **carried: str) -> DataFrame:
+    """One row per product: its ``series`` to model, ``seasonal``, ``d`` and ``differenced``."""
     if options.clean:
-        first_cycle = collect_in_order("bucket", "seasonal", F.col("bucket") < F.col("period"))
-        season = F.when(F.bool_or(F.col("seasonal") != 0), first_cycle).otherwise(empty())
-        packed = pack_series(decompose(grid), "adjusted", seasonal=season)
+        first_cycle = collect_in_order("seasonal", "bucket", where="bucket < period")
+        season = f"if(any(seasonal != 0), {first_cycle}, {EMPTY})"
+        packed = pack_series(decompose(grid), "adjusted", **carried, seasonal=season)
     else:
-        packed = pack_series(grid).withColumn("seasonal", empty())
-    tested = differences_needed(kpss(values), kpss(F.col("changes")))
-    stationary = F.when(d == 0, values).when(d == 1, F.col("changes"))
-    return (
-        packed.withColumn("changes", differences(values))
-        .withColumn("d", tested if options.order is None else F.lit(options.order[1]))
-        .withColumn("differenced", stationary.otherwise(differences(F.col("changes"))))
+        packed = pack_series(grid, **carried, seasonal=EMPTY)
+    tested = differences_needed(kpss("series"), kpss("_once"))
+    twice = differences("_once")
+    return derive(
+        packed,
+        {"_once": differences("series")},
+        {"d": tested if options.order is None else str(options.order[1])},
+        {"differenced": f"CASE d WHEN 0 THEN series WHEN 1 THEN _once ELSE {twice} END"},
     )
 
 
 def _constant_choices(d: int, allowed: bool) -> tuple[bool, ...]:
-    """A level always needs its mean; a drift has to earn its place; a curved trend never does."""
+    """A level always gets its mean, a drift has to earn its place, and a curve gets neither."""
     return ((True,), (False, True), (False,))[d] if allowed else (False,)
 
 
-def fit_models(grid: DataFrame, options: ModelOptions = ModelOptions()) -> DataFrame:
-    """One model row per series of ``grid``, holding all that a later forecast needs."""
+def fit_models(grid: DataFrame, options: ModelOptions = AUTOMATIC, **carried: str) -> DataFrame:
+    """One model row per series of ``grid``, holding all that a later forecast needs.
+
+    ``carried`` names SQL aggregates over each series' rows and components, to be kept with its
+    model. That saves a caller who needs both from a second pass.
+    """
     order, constant = options.order, options.constant
 
     def fit(values: np.ndarray, d: int) -> arma.Fit:
@@ -106,18 +113,15 @@ def fit_models(grid: DataFrame, options: ModelOptions = ModelOptions()) -> DataF
             return arma.best_fit(arma.search_orders(values, choices))
         return arma.fit_order(values, order[0], order[2], any(choices))
 
-    fitted = _prepare(grid, options).withColumn("fit", per_series(fit, FIT, "differenced", "d"))
-    return (
-        fitted.select("*", "fit.*")
-        .withColumns(
-            {
-                "status": F.lit("ok"),
-                "horizon": F.lit(options.horizon),
-                "tail_values": skip(F.col("values"), F.col("n") - F.col("p") - F.col("d")),
-            }
-        )
-        .select(*schemas.MODELS.names)
+    prepared = _prepare(grid, options, **carried)
+    fitted = prepared.withColumn("fit", per_series(fit, FIT, "differenced", "d")).selectExpr(
+        "*",
+        "fit.*",
+        "'ok' AS status",
+        f"{options.horizon} AS horizon",
+        f"{skip('series', 'n - fit.p - d')} AS tail_values",
     )
+    return fitted.selectExpr(*schemas.MODELS.names, *carried)
 
 
 def with_short_series(
@@ -140,15 +144,14 @@ def order_search(grid: DataFrame) -> DataFrame:
         return fits, fits.index(arma.best_fit(fits))
 
     found = per_series(search, struct(fits=ArrayType(FIT), best=INT), "differenced", "d")
-    lost = F.coalesce("fit.flaw", F.lit("outscored"))
     return (
-        _prepare(grid, ModelOptions())
-        .select("product", "n", "d", found.alias("search"))
-        .withColumn("best_aicc", F.col("search.fits")[F.col("search.best")]["aicc"])
-        .select("*", F.posexplode("search.fits").alias("index", "fit"))
-        .select(
+        _prepare(grid, AUTOMATIC)
+        .withColumn("found", found)
+        .selectExpr("product", "n", "d", "found.*", "found.fits[found.best].aicc AS best_aicc")
+        .selectExpr("*", "posexplode(fits) AS (index, fit)")
+        .selectExpr(
             "product",
-            (F.col("index") + 1).alias("candidate_no"),
+            "index + 1 AS candidate_no",
             "n",
             "fit.p",
             "d",
@@ -156,64 +159,19 @@ def order_search(grid: DataFrame) -> DataFrame:
             "fit.has_constant",
             "fit.sigma2",
             "fit.aicc",
-            (F.col("fit.aicc") - F.col("best_aicc")).alias("aicc_above_best"),
-            F.when(F.col("index") == F.col("search.best"), "chosen").otherwise(lost).alias("verdict"),
+            "fit.aicc - best_aicc AS aicc_above_best",
+            "if(index = best, 'chosen', nvl(fit.flaw, 'outscored')) AS verdict",
         )
     )
 
 
 def stale_series(grid: DataFrame, models: DataFrame) -> DataFrame:
     """The series whose product has no fitted model that reaches their last step."""
-    reach = add_steps(F.col("origin"), F.col("n") - 1, F.col("frequency"))
-    fitted = models.where(F.col("status") == "ok").select("product", reach.alias("_reach"))
+    reach = add_steps("origin", "n - 1")
+    fitted = models.where("status = 'ok'").selectExpr("product", f"{reach} AS reach")
     return (
-        grid.withColumn("_last_step", F.max("step_date").over(whole_series()))
+        derive(grid, {"last_step": f"max(step_date) {WHOLE_SERIES}"})
         .join(fitted, "product", "left")
-        .where(F.col("_reach").isNull() | (F.col("_reach") < F.col("_last_step")))
-        .drop("_last_step", "_reach")
-    )
-
-
-def model_defect() -> Column:
-    """Why a model row cannot be computed with: ``not_fitted``, ``incomplete``, ``malformed``."""
-
-    def is_filled(name: str, kind: DataType) -> Column:
-        if kind == DOUBLES:
-            return F.col(name).isNotNull() & F.forall(name, is_finite)
-        return is_finite(F.col(name)) if kind == DOUBLE else F.col(name).isNotNull()
-
-    filled = [is_filled(f.name, f.dataType) for f in schemas.MODELS if f.name != "aicc"]
-    p, d, q = F.col("p"), F.col("d"), F.col("q")
-    well_formed = (
-        F.col("frequency").isin(FREQUENCY_NAMES)
-        & d.between(0, 2)
-        & (F.col("sigma2") >= 0)
-        & (F.size("ar") == p)
-        & (F.size("ma") == q)
-        & (F.size("tail_values") >= p + d)
-        & (F.size("tail_residuals") >= q)
-    )
-    return (
-        F.when(F.col("status") != "ok", "not_fitted")
-        .when(~F.least(*filled), "incomplete")
-        .when(~well_formed, "malformed")
-    )
-
-
-def validate_models(models: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Each model's ``verdict``, with the largest moduli of its AR and MA roots."""
-    sound = F.col("defect").isNull()
-    weights = {"ar_radius": F.col("ar"), "ma_radius": F.transform("ma", lambda weight: -weight)}
-    verdict = (
-        F.when(~sound, F.col("defect"))
-        .when(F.col("horizon") < horizon, "short_horizon")
-        .when(F.col("ar_radius") >= UNIT_ROOT, "not_stationary")
-        .when(F.col("ma_radius") >= UNIT_ROOT, "not_invertible")
-        .otherwise("ok")
+        .where("reach IS NULL OR reach < last_step")
+        .drop("last_step", "reach")
     )
-    radii = {
-        name: per_series(arma.root_radius, DOUBLE, F.when(sound, column))
-        for name, column in weights.items()
-    }
-    checked = models.withColumn("defect", model_defect()).withColumns(radii)
-    return checked.select("product", verdict.alias("verdict"), *radii)

@@ -5,33 +5,29 @@ into a task. The points are shuffled by product once; every later window and agg
 model fitting, reuses that partitioning.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast.functions.frequencies import FREQUENCY_NAMES, add_steps, frequency_for, steps_between
 from notecast.functions.vectors import collect_in_order
-from notecast.operators.cadence import daily_counts, in_date_order, release_gaps
-from notecast.session import shuffle_partitions
+from notecast.operators.cadence import daily_counts, release_gaps
+from notecast.operators.formulas import derive, named
+from notecast.session import heavy_width
 
 MIN_POINTS = 3
 
+# Windows over one product's points or grid rows, for use in formulas.
+WHOLE_SERIES = "OVER (PARTITION BY product)"
+BY_DATE = "OVER (PARTITION BY product ORDER BY date)"
+BY_BUCKET = "OVER (PARTITION BY product ORDER BY bucket)"
+SPACING = f"datediff(date, lag(date) {BY_DATE})"
 
-def whole_series() -> WindowSpec:
-    """All rows of a product."""
-    return Window.partitionBy("product")
 
-
-def in_bucket_order() -> WindowSpec:
-    """Each product's grid rows, oldest first."""
-    return whole_series().orderBy("bucket")
-
-
-def by_product(rows: DataFrame) -> DataFrame:
-    """Partition by product at full width.
-
-    Series are few bytes but much work, so adaptive execution must not merge their partitions.
-    """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "product")
+def buckets(first: int | None, last: int | None) -> str:
+    """The window from ``first`` to ``last`` buckets after a row; None is the series' end."""
+    start = "UNBOUNDED PRECEDING" if first is None else f"{first} FOLLOWING"
+    end = "UNBOUNDED FOLLOWING" if last is None else f"{last} FOLLOWING"
+    return f"OVER (PARTITION BY product ORDER BY bucket ROWS BETWEEN {start} AND {end})"
 
 
 def training_series(
@@ -41,57 +37,50 @@ def training_series(
     value_col: str = "days_until_next_release",
 ) -> DataFrame:
     """The points to model. A product's last release day has no gap yet and is no point."""
-    return cadence.select(
-        F.col(id_col).alias("product"),
-        F.col(time_col).alias("date"),
-        F.col(value_col).cast("double").alias("value"),
-    ).where(F.col("date").isNotNull() & F.col("value").isNotNull())
+    points = cadence.select(id_col, time_col, F.col(value_col).cast("double"))
+    return points.toDF("product", "date", "value").dropna()
 
 
 def gap_points(notes: DataFrame) -> DataFrame:
     """Each product's release days, valued by the days until the next."""
-    return training_series(release_gaps(by_product(daily_counts(notes))))
-
-
-def _with_spacing(points: DataFrame) -> DataFrame:
-    return points.withColumn("spacing", F.datediff("date", F.lag("date").over(in_date_order())))
+    # Series are few bytes but much work, so adaptive execution must not merge their partitions.
+    daily = daily_counts(notes).repartition(heavy_width(notes), "product")
+    return training_series(release_gaps(daily))
 
 
 def infer_frequency(points: DataFrame, products: DataFrame) -> DataFrame:
     """For each of ``products``, the time step that its median spacing suggests, if it has one."""
     spacings = (
-        _with_spacing(points)
+        derive(points, {"spacing": SPACING})
         .groupBy("product")
-        .agg(F.count("*").alias("points"), F.median("spacing").alias("spacing"))
+        .agg(*named(points="count(*)", spacing=f"if(count(*) < {MIN_POINTS}, NULL, median(spacing))"))
     )
-    long_enough = F.col("points") >= MIN_POINTS
-    spacing = F.when(long_enough, F.col("spacing"))
-    return products.join(spacings, "product", "left").select(
+    return products.join(spacings, "product", "left").selectExpr(
         "product",
-        F.when(long_enough, "ok").otherwise("too_short").alias("status"),
-        F.zeroifnull("points").alias("points"),
-        spacing.alias("median_spacing"),
-        frequency_for(spacing).alias("frequency"),
+        "if(spacing IS NULL, 'too_short', 'ok') AS status",
+        "nvl(points, 0) AS points",
+        "spacing AS median_spacing",
+        f"{frequency_for('spacing')} AS frequency",
     )
 
 
 def _filled_buckets(points: DataFrame, frequency: str | None) -> DataFrame:
     """The mean of the points in each bucket that has any."""
-    inferred = frequency_for(F.col("spacing"))
-    bucket = steps_between(F.col("origin"), F.col("date"), F.col("frequency"))
+    placed = derive(
+        points,
+        {"_spacing": SPACING},
+        {
+            "points": f"count(*) {WHOLE_SERIES}",
+            "origin": f"min(date) {WHOLE_SERIES}",
+            "_spacing": f"median(_spacing) {WHOLE_SERIES}",
+        },
+        {"frequency": frequency_for("_spacing") if frequency is None else f"'{frequency}'"},
+        {"bucket": steps_between("origin", "date")},
+    )
     return (
-        _with_spacing(points)
-        .withColumns(
-            {
-                "points": F.count("*").over(whole_series()),
-                "origin": F.min("date").over(whole_series()),
-                "spacing": F.median("spacing").over(whole_series()),
-            }
-        )
-        .where(F.col("points") >= MIN_POINTS)
-        .withColumn("frequency", inferred if frequency is None else F.lit(frequency))
-        .groupBy("product", "frequency", "origin", bucket.alias("bucket"))
-        .agg(F.avg("value").alias("value"))
+        placed.where(f"points >= {MIN_POINTS}")
+        .groupBy("product", "frequency", "origin", "bucket")
+        .agg(*named(value="avg(value)"))
     )
 
 
@@ -103,24 +92,21 @@ def regularize_series(points: DataFrame, frequency: str | None = None) -> DataFr
     """
     if frequency is not None and frequency not in FREQUENCY_NAMES:
         raise ValueError(f"frequency must be one of {FREQUENCY_NAMES}, not {frequency!r}")
-    bucket, value, offset, span = map(F.col, ("bucket", "value", "offset", "span"))
-    return (
-        _filled_buckets(points, frequency)
-        .withColumns(
-            {
-                "span": F.coalesce(F.lead(bucket).over(in_bucket_order()) - bucket, F.lit(1)),
-                "rise": F.coalesce(F.lead(value).over(in_bucket_order()) - value, F.lit(0.0)),
-            }
-        )
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), span - 1)))
-        .select(
-            "product",
-            (bucket + offset).alias("bucket"),
-            "frequency",
-            add_steps(F.col("origin"), bucket + offset, F.col("frequency")).alias("step_date"),
-            (value + F.col("rise") * offset / span).alias("value"),
-            (offset > 0).alias("interpolated"),
-        )
+    bridged = derive(
+        _filled_buckets(points, frequency),
+        {
+            "span": f"nvl(lead(bucket) {BY_BUCKET} - bucket, 1)",
+            "rise": f"nvl(lead(value) {BY_BUCKET} - value, 0D)",
+        },
+        {"ahead": "explode(sequence(0, span - 1))"},
+    )
+    return bridged.selectExpr(
+        "product",
+        "bucket + ahead AS bucket",
+        "frequency",
+        f"{add_steps('origin', 'bucket + ahead')} AS step_date",
+        "value + rise * ahead / span AS value",
+        "ahead > 0 AS interpolated",
     )
 
 
@@ -129,11 +115,9 @@ def gap_series(notes: DataFrame) -> DataFrame:
     return regularize_series(gap_points(notes))
 
 
-def pack_series(grid: DataFrame, value: str = "value", **extra) -> DataFrame:
-    """One row per product: ``frequency``, ``origin``, ``n``, ``values`` and ``extra`` aggregates."""
+def pack_series(grid: DataFrame, value: str = "value", **aggregates: str) -> DataFrame:
+    """One row per product: ``frequency``, ``origin``, ``n``, ``series`` and any ``aggregates``."""
+    series = collect_in_order(value, "bucket")
     return grid.groupBy("product", "frequency").agg(
-        F.min("step_date").alias("origin"),
-        F.count("*").cast("int").alias("n"),
-        collect_in_order("bucket", value).alias("values"),
-        *[aggregate.alias(name) for name, aggregate in extra.items()],
+        *named(origin="min(step_date)", n="int(count(*))", series=series, **aggregates)
     )

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from notecast import schemas
 from notecast.functions.dates import day_gap, step_date
 from notecast.functions.text import strip
-from notecast.operators.extraction import good_blocks, note_columns, outline_pages
+from notecast.operators.extraction import explode_notes, good_blocks, outline_pages
 from notecast.operators.ordering import count_after, greatest_before, least_after, with_running
+from notecast.session import run_together
 from notecast.sources.files import materialize
 
 PAGE = ("product", "url")
@@ -53,25 +54,27 @@ def latest_outlines(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _contents(snapshots: DataFrame) -> DataFrame:
+def _distinct_fetches(snapshots: DataFrame) -> DataFrame:
+    """One narrow row per fetch, with its body's ``digest`` and the ``copies`` delivered."""
+    return materialize(
+        with_page_url(snapshots)
+        .groupBy(*PAGE, "snapshot_id", "fetched_at", "received_at", digest().alias("digest"))
+        .agg(F.count("*").alias("copies"))
+    )
+
+
+def _distinct_contents(snapshots: DataFrame) -> DataFrame:
     """``digest`` and good ``blocks`` of each distinct body that has the releases section."""
-    bodies = snapshots.where(F.col("html").isNotNull()).select("html").distinct()
-    bodies = bodies.withColumn("digest", digest())
+    bodies = snapshots.select("html").dropna().distinct().withColumn("digest", digest())
     outlines = outline_pages(bodies).where(F.col("outline.has_section"))
     return materialize(outlines.select("digest", good_blocks().alias("blocks")))
 
 
-def _revisions(snapshots: DataFrame, contents: DataFrame) -> DataFrame:
-    """Each page's versions whose body differs from the ``previous`` version's, or that have none.
+def _revisions(versions: DataFrame) -> DataFrame:
+    """The versions that are their page's first or differ from the ``previous`` one.
 
-    A version is a distinct fetch with the releases section; ``later`` counts those that follow.
+    ``later`` counts all the page's versions that follow.
     """
-    versions = (
-        successful(snapshots)
-        .select(*PAGE, "snapshot_id", "fetched_at", digest().alias("digest"))
-        .distinct()
-        .join(contents, "digest", "left_semi")
-    )
     linked = with_running(
         versions,
         PAGE,
@@ -83,22 +86,28 @@ def _revisions(snapshots: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def note_transitions(snapshots: DataFrame) -> DataFrame:
-    """One row per version and note whose number of copies went from ``before`` to ``after``."""
-    contents = _contents(snapshots)
-    sides = F.posexplode(F.array("previous.digest", "digest")).alias("is_after", "digest")
-    version = ["url", "snapshot_id", "fetched_at", "later"]
+    """One row per version and note whose number of copies went from ``before`` to ``after``.
+
+    A page's versions are its distinct fetches that have the releases section.
+    """
+    fetches, contents = run_together(
+        snapshots.sparkSession,
+        fetches=lambda: _distinct_fetches(snapshots),
+        contents=lambda: _distinct_contents(snapshots),
+    ).values()
+    both_sides = _revisions(fetches.join(contents, "digest", "left_semi")).select(
+        *PAGE,
+        "snapshot_id",
+        "fetched_at",
+        "later",
+        F.col("previous.snapshot_id").alias("previous_id"),
+        F.col("previous.fetched_at").alias("previous_fetched_at"),
+        F.posexplode(F.array("previous.digest", "digest")).alias("is_after", "digest"),
+    )
+    version = ["url", "snapshot_id", "fetched_at", "later", "previous_id", "previous_fetched_at"]
     return (
-        _revisions(snapshots, contents)
-        .select(
-            "product",
-            *version,
-            F.col("previous.snapshot_id").alias("previous_id"),
-            F.col("previous.fetched_at").alias("previous_fetched_at"),
-            sides,
-        )
-        .join(contents, "digest")
-        .withColumn("block", F.explode("blocks"))
-        .groupBy(*version, "previous_id", "previous_fetched_at", *note_columns(F.col("block")))
+        explode_notes(both_sides.join(contents, "digest"), F.col("blocks"), *version, "is_after")
+        .groupBy(*version, *schemas.NOTES.names)
         .agg(F.sum(1 - F.col("is_after")).alias("before"), F.sum("is_after").alias("after"))
         .where(F.col("before") != F.col("after"))
     )
@@ -113,7 +122,8 @@ def note_changes(snapshots: DataFrame) -> DataFrame:
 
 def note_history(snapshots: DataFrame) -> DataFrame:
     """One row per page, note and unbroken run of versions that hold the note."""
-    comings_and_goings = note_transitions(snapshots).where(F.least("before", "after") == 0)
+    transitions = note_transitions(snapshots).drop("previous_id", "previous_fetched_at")
+    comings_and_goings = materialize(transitions.where(F.least("before", "after") == 0))
     ending = least_after(F.struct("fetched_at", "snapshot_id", "later"), "snapshot_id")
     note = ["url", *schemas.NOTES.names]
     runs = with_running(comings_and_goings, note, "fetched_at", ending=ending)
@@ -155,13 +165,8 @@ def crawl_health(snapshots: DataFrame) -> DataFrame:
     """Per page, how often fetches failed, brought nothing new, came twice or were overtaken."""
     succeeded = F.col("digest").isNotNull()
     success = F.when(succeeded, F.struct("fetched_at", "snapshot_id", "digest"))
-    fetches = materialize(
-        with_page_url(snapshots)
-        .groupBy(*PAGE, "snapshot_id", "fetched_at", "received_at", digest().alias("digest"))
-        .agg(F.count("*").alias("copies"))
-    )
     linked = with_running(
-        fetches,
+        _distinct_fetches(snapshots),
         PAGE,
         "fetched_at",
         previous=greatest_before(success, "snapshot_id"),

@@ -8,13 +8,14 @@ from notecast import schemas
 from notecast.operators import charts
 from notecast.operators.forecast_steps import faulty_steps, step_report
 from notecast.operators.forecasting import next_releases
-from notecast.operators.series import by_product, regularize_series, training_series
+from notecast.operators.series import regularize_series, training_series
 from notecast.plans.notes import NOTES_TABLE
 from notecast.plans.publishing import require_known_products, set_aside_unknown_products
 from notecast.plans.timeline import run_timeline, timeline_finished
 from notecast.plans.training import ensure_cadence_view, train_models
 from notecast.session import run_together
 from notecast.sources.exports import Export
+from notecast.sources.tables import read_parquet
 from notecast.sources.warehouse import Warehouse
 
 
@@ -35,13 +36,13 @@ def run_forecast(
     """
     spark = warehouse.spark
     notes = spark.table(notes_table)
-    catalog = spark.read.schema(schemas.CATALOG).parquet(catalog_path)
+    catalog = read_parquet(spark, catalog_path, schemas.CATALOG)
     if strict:
         require_known_products(notes, catalog)
 
     def train_and_publish() -> dict[str, DataFrame]:
         cadence = ensure_cadence_view(warehouse, notes_table)
-        models = train_models(regularize_series(by_product(training_series(cadence))), notes, warehouse)
+        models = train_models(regularize_series(training_series(cadence)), notes, warehouse)
         targets = warehouse.replace("next_releases", next_releases(models, today))
         points = charts.forecast_points(targets, catalog, "match_date", link=link)
         return {"models": models, "next_releases": targets} | run_together(
@@ -69,6 +70,7 @@ def run_timeline_then_forecast(
     forecast_export: Export,
     run_id: str,
     today: datetime.date | None = None,
+    link: str = charts.HELP_LINK,
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """Both runs in turn; return what the forecast wrote.
@@ -79,7 +81,7 @@ def run_timeline_then_forecast(
     if not timeline_finished(warehouse, run_id):
         run_timeline(pages_path, catalog_path, warehouse, timeline_export, strict, run_id)
     notes_table = warehouse.finished(NOTES_TABLE, schemas.NOTES)
-    return run_forecast(notes_table, catalog_path, warehouse, forecast_export, today, strict=strict)
+    return run_forecast(notes_table, catalog_path, warehouse, forecast_export, today, link, strict)
 
 
 def validate_forecast_steps(steps: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from notecast.plans.publishing import require_known_products, set_aside_unknown_
 from notecast.session import run_together, spread
 from notecast.sources.exports import Export
 from notecast.sources.files import materialize
+from notecast.sources.tables import read_parquet
 from notecast.sources.warehouse import Warehouse
 
 
@@ -37,8 +38,8 @@ def run_timeline(
     forecast may start is given last.
     """
     spark = warehouse.spark
-    pages = spread(spark.read.schema(schemas.PAGES).parquet(pages_path))
-    catalog = spark.read.schema(schemas.CATALOG).parquet(catalog_path)
+    pages = spread(read_parquet(spark, pages_path, schemas.PAGES))
+    catalog = read_parquet(spark, catalog_path, schemas.CATALOG)
 
     outlines = materialize(with_page_status(outline_pages(pages)))
     faulty = outlines.where(F.col("status") != "ok")

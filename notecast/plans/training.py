@@ -4,8 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast import schemas
-from notecast.operators.models import ModelOptions, fit_models, stale_series, with_short_series
+from notecast.operators.models import (
+    AUTOMATIC,
+    ModelOptions,
+    fit_models,
+    stale_series,
+    with_short_series,
+)
 from notecast.operators.series import gap_series
+from notecast.session import default_settings
 from notecast.sources.files import materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.warehouse import Warehouse
@@ -19,6 +26,8 @@ CADENCE_VIEW = """
     WHERE date IS NOT NULL
     GROUP BY date, product
 """
+# Series are few bytes but much work, so even small partitions of them deserve a core each.
+FITTING_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16KB"}
 
 
 def ensure_cadence_view(warehouse: Warehouse, notes_table: str) -> DataFrame:
@@ -27,11 +36,12 @@ def ensure_cadence_view(warehouse: Warehouse, notes_table: str) -> DataFrame:
 
 
 def train_models(
-    grid: DataFrame, products: DataFrame, warehouse: Warehouse, options: ModelOptions = ModelOptions()
+    grid: DataFrame, products: DataFrame, warehouse: Warehouse, options: ModelOptions = AUTOMATIC
 ) -> DataFrame:
     """Replace the table ``models``: a fit of each series, and ``too_short`` for other products."""
     models = with_short_series(fit_models(grid, options), products, options.horizon)
-    return warehouse.replace("models", models)
+    with default_settings(warehouse.spark, FITTING_SETTINGS):
+        return warehouse.replace("models", models)
 
 
 def model_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -40,7 +50,7 @@ def model_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def retrain_changed_products(
-    notes: DataFrame, table: KeyedTable, options: ModelOptions = ModelOptions()
+    notes: DataFrame, table: KeyedTable, options: ModelOptions = AUTOMATIC
 ) -> DataFrame:
     """Fit and upsert just the products whose model is missing or behind their notes.
 

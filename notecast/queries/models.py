@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notecast.operators import backtests, diagnostics, models, pooled_model
+from notecast.operators import backtests, diagnostics, model_checks, models, pooled_model
 from notecast.operators.cadence import release_cadence
 from notecast.operators.forecasting import TARGET_GAPS, forecast
 from notecast.operators.series import gap_points, gap_series
@@ -52,7 +52,7 @@ def fit_moving_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_stored_models(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each imported model is complete, stationary and invertible."""
-    return models.validate_models(read_table(spark, folder, "gap_models"))
+    return model_checks.validate_models(read_table(spark, folder, "gap_models"))
 
 
 def backtest_models(spark: SparkSession, folder: str) -> DataFrame:

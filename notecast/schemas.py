@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from notecast.errors import DataFault
+
 STRING = T.StringType()
 BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
@@ -67,11 +69,11 @@ TRIGGERS = struct(message_id=LONG, topic=STRING, published_at=TIMESTAMP, payload
 
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """``rows`` in the column order of ``schema``; ValueError if their names or types differ."""
+    """``rows`` in the column order of ``schema``; DataFault if their names or types differ."""
     declared = {(field.name, field.dataType.simpleString()) for field in schema}
     found = set(rows.dtypes)
     if found != declared:
-        raise ValueError(
+        raise DataFault(
             f"schema mismatch: missing {sorted(declared - found)}, "
             f"unexpected {sorted(found - declared)}"
         )

@@ -1,7 +1,8 @@
 """Session settings, and helpers for keeping a cluster busy."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Parsing and fitting cost far more per stored byte than Spark's partition sizes assume.
+HEAVY_SHARE_BYTES = 16 << 20
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -25,15 +28,40 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session has not chosen itself."""
+    applied = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    try:
+        for key, value in applied.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that is too small to split that far by itself."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def _shares(rows: DataFrame) -> int:
+    """How many shares of heavy work ``rows`` make, by the planner's estimate of their size."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) // HEAVY_SHARE_BYTES + 1
+
+
+def heavy_width(rows: DataFrame) -> int:
+    """A partition count for heavy work on ``rows``: all cores, and more as the input grows."""
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, min(_shares(rows), shuffle_partitions(spark)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small input. A large one is split by its files, unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _shares(rows) <= cores else rows
 
 
 def run_together(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:

@@ -84,6 +84,8 @@ class KeyedTable:
             .parquet(self.path, "overwrite", ["bucket", "slot"])
         )
 
-        kept = [(bucket, slot) for bucket, slot in live.items() if bucket not in touched]
-        fresh = [(bucket, int(bucket in in_first_slot)) for bucket in written.get["buckets"]]
-        self._ledger.write(version + 1, {"buckets": buckets, "live": sorted(kept + fresh)})
+        kept = {bucket: slot for bucket, slot in live.items() if bucket not in touched}
+        fresh = {bucket: int(bucket in in_first_slot) for bucket in written.get["buckets"]}
+        if kept.keys() & fresh.keys():
+            raise ValueError("the new rows have keys that were not among the changed ones")
+        self._ledger.write(version + 1, {"buckets": buckets, "live": sorted((kept | fresh).items())})

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast import schemas
+from notecast.session import heavy_width
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -16,7 +17,8 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     # Spark reports names percent-encoded, but leaves a plus sign as it is.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(
+    # Spark would give a task only a few dozen files, too few to pay for starting it.
+    return files.coalesce(heavy_width(files)).select(
         name.alias("file"),
         F.col("_metadata.file_size").alias("n_bytes"),
         F.make_valid_utf8("value").alias("html"),

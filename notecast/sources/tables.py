@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from notecast import schemas
 from notecast.session import spread
@@ -18,6 +19,11 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet files, read with a declared schema."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def table_path(folder: str, table: str) -> str:
     """Where an input table lies."""
     return f"{folder}/{table}.parquet"
@@ -25,7 +31,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(folder, table))
+    return read_parquet(spark, table_path(folder, table), INPUT_SCHEMAS[table])
 
 
 def scan_notes(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,9 @@ class Warehouse:
         """The name of a table written by ``replace``; NotReady if that write did not finish."""
         if not exists(self.spark, f"{self.path(table)}/_SUCCESS"):
             raise NotReady(f"{self.name(table)} is missing or only partly written")
-        return self.attach(table, self.path(table), schema)
+        name = self.attach(table, self.path(table), schema)
+        self.spark.catalog.refreshTable(name)
+        return name
 
     def ensure_view(self, view: str, query: str) -> DataFrame:
         """Define a view unless it exists, in which case its definition stays; return its rows."""

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from notecast.functions.text import strip
 from notecast.kernels.download import download
 from notecast.schemas import LONG, STRING, struct
-from notecast.session import shuffle_partitions
+from notecast.session import heavy_width
 
 RESPONSE = struct(error=STRING, html=STRING, n_bytes=LONG, sha256=STRING)
 # Bodies are handed to Spark in groups of this many, which bounds a task's memory.
@@ -53,7 +53,7 @@ def fetch_pages(
     requests = (
         sources.withColumn("url", strip(url))
         .withColumn("address", address)
-        .repartition(shuffle_partitions(sources.sparkSession))
+        .repartition(heavy_width(sources))
         .sortWithinPartitions("address")
     )
     fetched = requests.mapInArrow(fetch, struct(requests.drop("address").schema, response=RESPONSE))

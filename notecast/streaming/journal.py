@@ -9,6 +9,7 @@ finds the same number, adds what has arrived since and folds all of it once.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notecast.session import default_settings
 from notecast.sources.keyed_table import KeyedTable
 
 # Nothing is dropped for lateness, so state only grows and must not live on the heap.
@@ -23,15 +24,9 @@ STATE_SETTINGS = {
 def drain(stream: DataFrame, path: str, checkpoint: str, *partition_by: str) -> DataFrame:
     """Append all that the stream has so far to ``path``, exactly once; return the whole of it."""
     spark = stream.sparkSession
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-    try:
-        for key, value in defaults.items():
-            spark.conf.set(key, value)
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.start(path, "parquet", "append", list(partition_by) or None)
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
