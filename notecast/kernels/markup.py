@@ -31,6 +31,8 @@ MARKUP = re.compile(
 )
 TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# No character has so long a number, and Python refuses to convert a few thousand digits.
+OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
 REMEMBERED_TAGS = 10_000
 
 
@@ -53,13 +55,17 @@ class Element:
         return "".join(texts[self.first_text : self.last_text])
 
 
+def _decode(text: str) -> str:
+    return unescape(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 class _Tags(dict):
     """``(name, is_end, id, classes)`` by a tag's text, remembered because pages repeat tags."""
 
     def __missing__(self, text: str) -> tuple[str, bool, str | None, str | None]:
         head, found = TAG_NAME.match(text), {}
         for name, double_quoted, single_quoted, bare in ATTRIBUTE.findall(text, head.end()):
-            found.setdefault(name.lower(), unescape(double_quoted or single_quoted or bare))
+            found.setdefault(name.lower(), _decode(double_quoted or single_quoted or bare))
         if len(self) >= REMEMBERED_TAGS:
             self.clear()
         tag = self[text] = head[2].lower(), bool(head[1]), found.get("id"), found.get("class")
@@ -76,7 +82,7 @@ def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]
     there is none. A block also closes an open paragraph, and a heading the heading it starts in.
     """
     parts = MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in parts[::2]]
+    texts = [_decode(text) if "&" in text else text for text in parts[::2]]
     elements: list[Element] = []
     stack: list[tuple[str, Element | None]] = []
     open_count: dict[str, int] = defaultdict(int)

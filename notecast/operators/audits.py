@@ -24,15 +24,12 @@ def audit_notes(notes: DataFrame, today: datetime.date | None = None) -> DataFra
         "unlinked": link_anchor(F.col("hyperlink")).isNull(),
     }
     copies = F.col("copies")
+    counts = [F.sum(F.when(bad, copies).otherwise(0)).alias(name) for name, bad in faults.items()]
     return (
         notes.groupBy(*schemas.NOTES.names)
         .agg(F.count("*").alias("copies"))
         .groupBy("product")
-        .agg(
-            F.sum(copies).alias("notes"),
-            *[F.sum(F.when(found, copies).otherwise(0)).alias(name) for name, found in faults.items()],
-            F.sum(copies - 1).alias("repeated"),
-        )
+        .agg(F.sum(copies).alias("notes"), *counts, F.sum(copies - 1).alias("repeated"))
     )
 
 
@@ -51,7 +48,7 @@ def cross_posted_notes(notes: DataFrame) -> DataFrame:
 
 
 def check_permalinks(notes: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each distinct link with its ``status``: ``ok``, ``no_anchor``, ``no_page`` or ``no_heading``."""
+    """Each distinct link with its ``status``: ok, no_anchor, no_page or no_heading."""
     fetched = pages.where(F.col("html").isNotNull()).select(strip("url").alias("address"), "html")
     # A null anchor stands for the page itself.
     anchors = F.array_append("outline.headings.id", F.lit(None).cast("string"))
@@ -59,7 +56,8 @@ def check_permalinks(notes: DataFrame, pages: DataFrame) -> DataFrame:
         outline_pages(fetched).select("address", F.explode(anchors).alias("anchor")).distinct()
     )
     addresses = targets.where(F.col("anchor").isNull()).drop("anchor")
-    hyperlink = F.col("hyperlink")
+    link = F.col("hyperlink")
+    address, anchor = F.coalesce(link_address(link), link), link_anchor(link)
     status = (
         F.when(F.col("anchor").isNull(), "no_anchor")
         .when(F.col("has_heading"), "ok")
@@ -67,13 +65,13 @@ def check_permalinks(notes: DataFrame, pages: DataFrame) -> DataFrame:
         .otherwise("no_page")
     )
     return (
-        notes.where(hyperlink.isNotNull())
-        .groupBy(hyperlink)
+        notes.where(link.isNotNull())
+        .groupBy(address.alias("address"), anchor.alias("anchor"))
         .agg(F.count("*").alias("notes"))
-        .withColumns({"address": link_address(hyperlink), "anchor": link_anchor(hyperlink)})
         .join(targets.withColumn("has_heading", F.lit(True)), ["address", "anchor"], "left")
         .join(addresses.withColumn("has_page", F.lit(True)), "address", "left")
-        .select(hyperlink, "notes", status.alias("status"))
+        .withColumn("hyperlink", F.concat_ws("#", "address", "anchor"))
+        .select("hyperlink", "notes", status.alias("status"))
     )
 
 

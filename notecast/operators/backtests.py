@@ -1,15 +1,20 @@
 """Replaying forecasts on the past, to learn how far they can be trusted."""
 
+import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from notecast.operators.forecasting import forecast
+from notecast.operators.forecast_steps import as_run, forecast_accuracy
+from notecast.operators.forecasting import forecast, next_release_forecast
 from notecast.operators.formulas import derive, named
 from notecast.operators.models import AUTOMATIC, FORECAST_HORIZON, ModelOptions, fit_models
 from notecast.operators.series import BY_DATE, buckets
 
 
 def _earlier(count: int | str) -> str:
-    return f"OVER (PARTITION BY product ORDER BY date ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING)"
+    frame = f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY product ORDER BY date {frame})"
 
 
 BASELINES = {
@@ -50,6 +55,14 @@ def backtest_models(
     )
 
 
+def backtest_next_release(
+    notes: DataFrame, run_date: datetime.date, options: ModelOptions = AUTOMATIC
+) -> DataFrame:
+    """Score what a run on ``run_date`` would have published, from the notes dated up to then."""
+    targets = next_release_forecast(notes.where(F.col("date") <= run_date), run_date, options)
+    return forecast_accuracy(as_run(targets, run_date), notes)
+
+
 def backtest_baselines(points: DataFrame, warm_up: int = 3) -> DataFrame:
     """Score simple rules per product, each predicting every gap from the earlier ones."""
     errors = ", ".join(f"'{method}', {rule} - value" for method, rule in BASELINES.items())

@@ -133,7 +133,7 @@ def forecast_extent(targets: DataFrame) -> DataFrame:
 
 
 def chart_ranges(notes: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """The opening range of the ``timeline`` chart and, given ``targets``, the ``forecast`` chart."""
+    """The opening range of the timeline chart and, given ``targets``, of the forecast chart."""
     ends = [F.lit("timeline"), midnight(F.col("range_end"))]
     if targets is not None:
         ends += [F.lit("forecast"), forecast_extent(targets).scalar()]
@@ -161,7 +161,11 @@ def product_layer(notes: DataFrame, targets: DataFrame, product: Column | str) -
         midnight(F.col("date")).alias("shown_at"),
     )
     future = annotate_forecast(targets).select(
-        "product", F.lit("forecast").alias("layer"), "release", "tip", F.col("target").alias("shown_at")
+        "product",
+        F.lit("forecast").alias("layer"),
+        "release",
+        "tip",
+        F.col("target").alias("shown_at"),
     )
     points = select_product(history.unionByName(future), product)
     return points.withColumn("date_pretty", pretty_date("shown_at"))

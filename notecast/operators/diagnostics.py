@@ -35,7 +35,7 @@ def autocorrelation(grid: DataFrame, max_lag: int = 10) -> DataFrame:
     lags = let(
         acf=autocorrelations("series", max_lag),
         pacf=partial_autocorrelations("acf"),
-        then="transform(acf, (r, index) -> struct(index + 1 AS lag, r AS acf, pacf[index] AS pacf))",
+        then="transform(acf, (r, at) -> struct(at + 1 AS lag, r AS acf, pacf[at] AS pacf))",
     )
     return pack_series(grid).selectExpr("product", f"inline({lags})")
 

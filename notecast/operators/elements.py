@@ -1,5 +1,7 @@
 """Pages as flat tables of elements, and windows for writing custom extraction rules over them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -28,13 +30,14 @@ def extract_elements(pages: DataFrame, section_class: str = SECTION_CLASS) -> Da
     ``closed_by`` is ``end_tag`` for well-formed markup and otherwise names the repair:
     ``next_block``, ``other_heading``, ``parent_end`` or ``page_end``.
     """
-    parsed = parse_html(pages, "elements", ELEMENTS, lambda html: list_elements(html, section_class))
+    parse = partial(list_elements, section_class=section_class)
+    parsed = parse_html(pages, "elements", ELEMENTS, parse)
     flat = parsed.select(*pages.drop("html").columns, F.inline("elements"))
     return flat.withColumn("classes", class_tokens("classes"))
 
 
 def carry_heading(elements: DataFrame, page: str = "page_id") -> DataFrame:
-    """Add ``heading_text`` and ``heading_id`` of the section's nearest ``h2`` up to each element."""
+    """Add ``heading_text`` and ``heading_id`` of the section's last ``h2`` up to each element."""
     so_far = Window.partitionBy(page).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     # Text and id travel together, so that a missing id is not filled from an older heading.
     heading = F.when(F.col("in_section") & (F.col("tag") == "h2"), F.struct("text", "id"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notecast.operators.cadence import dated
@@ -29,22 +29,22 @@ def gap_quantiles(cadence: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)
     )
 
 
+def _distinct_sketch(column: str) -> Column:
+    # Hashed first, because the sketch would skip an empty string.
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_PRECISION)
+
+
 def active_products(notes: DataFrame) -> DataFrame:
     """Distinct products and links per month, per year and overall, from the months' sketches."""
     counted = {"products": "product", "links": "hyperlink"}
-    # Hashed first, because the sketch would skip an empty string.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_PRECISION)
-        .alias(name)
-        for name, column in counted.items()
-    ]
+    sketches = [_distinct_sketch(column).alias(name) for name, column in counted.items()]
     months = dated(notes).groupBy(F.trunc("date", "month").alias("month"))
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = [F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all")]
     # The overall period is reported even when there are no notes.
     overall = notes.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("period"))
     return (
         months.agg(F.count("*").alias("notes"), *sketches)
-        .withColumn("period", F.explode(periods))
+        .withColumn("period", F.explode(F.array(*periods)))
         .unionByName(overall, allowMissingColumns=True)
         .groupBy("period")
         .agg(

@@ -5,7 +5,7 @@ make a note, is decided by Spark within the page's own row, so extraction needs
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from typing import Literal
 
 import pyarrow as pa
@@ -42,23 +42,28 @@ BLOCK_FAULTS = {
 
 
 def parse_html(
-    pages: DataFrame, column: str, kind: DataType, parse: Callable[[str], object]
+    pages: DataFrame, column: str, kind: DataType, parse: Callable, keep_html: bool = False
 ) -> DataFrame:
-    """Replace ``html`` by ``column``, its ``parse`` result; equal pages of a batch are parsed once."""
+    """Replace ``html`` by ``column``, its ``parse`` result. Copies in a batch are parsed once."""
     arrow_type = to_arrow_type(kind)
+    dropped = [] if keep_html else ["html"]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = batch["html"].dictionary_encode()
-            parsed = pa.array((parse(html.as_py()) for html in bodies.dictionary), arrow_type)
-            yield batch.append_column(column, parsed.take(bodies.indices)).drop_columns("html")
+            texts = (str(body.as_buffer(), "utf-8", "replace") for body in bodies.dictionary)
+            parsed = pa.array(map(parse, texts), arrow_type)
+            yield batch.append_column(column, parsed.take(bodies.indices)).drop_columns(dropped)
 
-    return pages.mapInArrow(parse_batches, struct(pages.drop("html").schema, **{column: kind}))
+    return pages.mapInArrow(parse_batches, struct(pages.drop(*dropped).schema, **{column: kind}))
 
 
-def outline_pages(pages: DataFrame, section_class: str = SECTION_CLASS) -> DataFrame:
+def outline_pages(
+    pages: DataFrame, section_class: str = SECTION_CLASS, keep_html: bool = False
+) -> DataFrame:
     """Replace ``html`` by ``outline``, null for null. The rest of this module works on outlines."""
-    return parse_html(pages, "outline", OUTLINE, lambda html: outline(html, section_class))
+    parse = partial(outline, section_class=section_class)
+    return parse_html(pages, "outline", OUTLINE, parse, keep_html)
 
 
 @cache
@@ -93,7 +98,8 @@ def _blocks() -> Column:
 
 
 def _fault(block: Column) -> Column:
-    return F.coalesce(*[F.when(block[part].isNull(), fault) for part, fault in BLOCK_FAULTS.items()])
+    faults = [F.when(block[part].isNull(), fault) for part, fault in BLOCK_FAULTS.items()]
+    return F.coalesce(*faults)
 
 
 @cache
@@ -105,7 +111,7 @@ def good_blocks() -> Column:
 def explode_notes(
     pages: DataFrame, blocks: Column, *carried: str, labels: Mapping[str, str] = TYPE_LABELS
 ) -> DataFrame:
-    """One note per element of each page's ``blocks``, followed by the page's ``carried`` columns."""
+    """One note per element of each page's ``blocks``, with the page's ``carried`` columns."""
     linked = pages.withColumn("link", permalink("url", F.lit("")))
     return linked.withColumn("block", F.explode(blocks)).select(
         "block.date",

@@ -1,11 +1,14 @@
 """Working with archived forecast runs: one row per run, product and time step."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notecast.functions.dates import (
     LOOKAHEAD_DAYS,
     add_fractional_days,
+    as_of_date,
     cutoff_date,
     day_gap,
     fractional_days,
@@ -36,6 +39,11 @@ def is_usable() -> Column:
     return F.least(*[usable_days(F.col(name)).isNotNull() for name in TARGET_VALUES.values()])
 
 
+def as_run(steps: DataFrame, today: Column | datetime.date | None = None) -> DataFrame:
+    """Mark steps, such as those of ``explain_forecast``, as the run of ``today``."""
+    return steps.withColumn("run_date", as_of_date(today))
+
+
 def newest_run(steps: DataFrame) -> DataFrame:
     """The rows of the greatest ``run_date``."""
     return steps.where(F.col("run_date") == steps.agg(F.max("run_date")).scalar())
@@ -97,11 +105,10 @@ def forecast_revisions(steps: DataFrame) -> DataFrame:
     )
 
 
-def predicted_dates(steps: DataFrame) -> DataFrame:
-    """Per run and product, ``target_date`` and the widest interval that its current steps give."""
+def predicted_dates(targets: DataFrame) -> DataFrame:
+    """Per run and product, ``target_date`` and the widest interval among its complete targets."""
     return (
-        choose_steps(steps)
-        .where(is_usable())
+        targets.dropna(subset=list(TARGET_VALUES))
         .groupBy(*RUN)
         .agg(
             step_date(F.max("target")).alias("target_date"),
@@ -111,12 +118,25 @@ def predicted_dates(steps: DataFrame) -> DataFrame:
     )
 
 
-def forecast_accuracy(steps: DataFrame, notes: DataFrame) -> DataFrame:
+def compare_targets(own: DataFrame, service: DataFrame) -> DataFrame:
+    """Two sources' predicted dates per run and product, side by side; either may be missing."""
+    ours, theirs = [
+        predicted_dates(targets).toDF(*RUN, f"{name}_target", f"{name}_lower", f"{name}_upper")
+        for name, targets in {"own": own, "service": service}.items()
+    ]
+    return ours.join(theirs, RUN, "full").selectExpr(
+        "*",
+        "bigint(datediff(own_target, service_target)) AS days_apart",
+        "own_lower <= service_upper AND service_lower <= own_upper AS intervals_overlap",
+    )
+
+
+def forecast_accuracy(targets: DataFrame, notes: DataFrame) -> DataFrame:
     """Each run's predicted dates against the product's first release after the run.
 
     Runs and release days are merged into one timeline per product, so no pairs are formed.
     """
-    runs = predicted_dates(steps)
+    runs = predicted_dates(targets)
     days = dated(notes).select("product", "date").distinct()
     # Newest first, and a run ahead of a release on its own day, which does not count for it.
     newest_first = Window.partitionBy("product").orderBy(
@@ -139,48 +159,47 @@ def forecast_accuracy(steps: DataFrame, notes: DataFrame) -> DataFrame:
     )
 
 
-def _disjoint_spans(spans: DataFrame) -> DataFrame:
-    """Move each span's ``first`` day past those of its product that start earlier."""
-    earlier = Window.partitionBy("product").orderBy("first")
-    covered = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return spans.withColumn("first", F.greatest("first", F.date_add(covered, 1)))
+def _disjoint_spans(targets: DataFrame) -> DataFrame:
+    """The days that each product's intervals cover, as spans that share no day."""
+    first, last = F.col("first"), F.col("last")
+    earlier = Window.partitionBy("product").orderBy(first)
+    covered = F.max(last).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        targets.groupBy("product", step_date("target_lower").alias("first"))
+        .agg(step_date(F.max("target_upper")).alias("last"))
+        .withColumn("first", F.greatest(first, F.date_add(covered, 1)))
+        .where(first <= last)
+    )
+
+
+def _cover_changes(spans: DataFrame) -> DataFrame:
+    """Per span and ``year`` that it touches, a ``change`` of +1 at its start and -1 after it."""
+    edges = """stack(
+        2, 1, greatest(first, make_date(year, 1, 1)), -1, least(last, make_date(year, 12, 31)) + 1
+    ) AS (change, day)"""
+    years = spans.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
+    return years.selectExpr("year", edges)
 
 
-def release_calendar(chosen: DataFrame) -> DataFrame:
+def release_calendar(targets: DataFrame) -> DataFrame:
     """Per day, how many products are ``expected`` to release and for how many it is ``possible``.
 
-    An interval is never expanded into its days. It adds 1 where it starts and takes 1 away after
-    its end, within each year that it touches, and a running sum over the year counts the cover.
+    An interval is never expanded into its days. A running sum over the starts and ends within
+    each year counts the cover, and only that one sequence is filled in.
     """
-    day, first, last, year = map(F.col, ("day", "first", "last", "year"))
-    usable = chosen.where(is_usable())
-    targets = usable.select("product", step_date("target").alias("day")).distinct()
-    spans = usable.groupBy("product", step_date("target_lower").alias("first")).agg(
-        step_date(F.max("target_upper")).alias("last")
-    )
-    edges = F.create_map(
-        F.lit(1),
-        F.greatest(first, F.make_date(year, F.lit(1), F.lit(1))),
-        F.lit(-1),
-        F.date_add(F.least(last, F.make_date(year, F.lit(12), F.lit(31))), 1),
-    )
-    changes = (
-        _disjoint_spans(spans)
-        .where(first <= last)
-        .withColumn("year", F.explode(F.sequence(F.year(first), F.year(last))))
-        .select("year", F.explode(edges).alias("change", "day"))
-    )
+    complete = targets.dropna(subset=list(TARGET_VALUES))
+    expected = complete.select("product", step_date("target").alias("day")).distinct()
     in_year = Window.partitionBy("year").orderBy("day")
-    until = F.coalesce(F.date_sub(F.lead(day).over(in_year), 1), day)
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_year), 1), "day")
     return (
-        targets.withColumn("year", F.year(day))
-        .unionByName(changes, allowMissingColumns=True)
+        expected.withColumn("year", F.year("day"))
+        .unionByName(_cover_changes(_disjoint_spans(complete)), allowMissingColumns=True)
         .groupBy("year", "day")
         .agg(F.count("product").alias("expected"), F.zeroifnull(F.sum("change")).alias("change"))
-        .withColumns({"possible": F.sum("change").over(in_year), "first": day, "last": until})
-        .withColumn("day", F.explode(F.sequence(first, last)))
-        .select(day, F.when(day == first, F.col("expected")).otherwise(0).alias("expected"), "possible")
-        .where(F.greatest("expected", "possible") > 0)
+        .withColumns({"possible": F.sum("change").over(in_year), "until": until})
+        .selectExpr("posexplode(sequence(day, until)) AS (since, day)", "expected", "possible")
+        .selectExpr("day", "if(since = 0, expected, 0) AS expected", "possible")
+        .where("expected > 0 OR possible > 0")
     )
 
 

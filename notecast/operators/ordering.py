@@ -33,7 +33,7 @@ def number_rows(rows: DataFrame, *order: Column) -> DataFrame:
     for index, count, first_serial in sorted(sizes):
         shifts[index] = start - first_serial
         start += count
-    position = F.col("_serial") + F.lit(shifts)[F.col("_range")]
+    position = F.expr(f"_serial + array({', '.join(map(str, shifts))})[_range]")
     return ranges.select(position.alias("position"), *rows.columns)
 
 

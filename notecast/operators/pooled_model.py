@@ -70,4 +70,5 @@ def predict(features: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted`` gap after each release day, at least one day."""
     weights = model.first()
     logarithm = sum(weights[name] * F.col(name) for name in FEATURES)
-    return features.withColumn("predicted", F.greatest(F.lit(1.0), F.exp(logarithm))).drop(*FEATURES)
+    predicted = F.greatest(F.lit(1.0), F.exp(logarithm))
+    return features.withColumn("predicted", predicted).drop(*FEATURES)

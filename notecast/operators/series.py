@@ -50,10 +50,11 @@ def gap_points(notes: DataFrame) -> DataFrame:
 
 def infer_frequency(points: DataFrame, products: DataFrame) -> DataFrame:
     """For each of ``products``, the time step that its median spacing suggests, if it has one."""
+    median = f"if(count(*) < {MIN_POINTS}, NULL, median(spacing))"
     spacings = (
         derive(points, {"spacing": SPACING})
         .groupBy("product")
-        .agg(*named(points="count(*)", spacing=f"if(count(*) < {MIN_POINTS}, NULL, median(spacing))"))
+        .agg(*named(points="count(*)", spacing=median))
     )
     return products.join(spacings, "product", "left").selectExpr(
         "product",

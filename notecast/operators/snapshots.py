@@ -48,10 +48,10 @@ def latest_outlines(snapshots: DataFrame) -> DataFrame:
     """
     fetches, has_section = successful(snapshots), F.col("outline.has_section")
     newest = materialize(outline_pages(latest_per_page(fetches)))
-    older = outline_pages(fetches.join(newest.where(~has_section), list(PAGE), "left_semi"))
-    return newest.where(has_section).unionByName(
-        materialize(latest_per_page(older.where(has_section)))
-    )
+    # Stored on their own, these few pages are small enough to broadcast, and no body is shuffled.
+    lacking = materialize(newest.where(~has_section).select(*PAGE))
+    older = outline_pages(fetches.join(lacking, list(PAGE), "left_semi")).where(has_section)
+    return newest.where(has_section).unionByName(materialize(latest_per_page(older)))
 
 
 def _distinct_fetches(snapshots: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from notecast.errors import require_empty
 from notecast.operators.extraction import outline_pages, with_page_status
+from notecast.session import run_together
+from notecast.sources.files import materialize
 from notecast.sources.warehouse import Warehouse
 from notecast.sources.web import fetch_pages
 
@@ -26,10 +28,19 @@ def validate_pages(pages: DataFrame, warehouse: Warehouse, strict: bool = False)
 
     With ``strict``, any such page then raises DataFault.
     """
-    checked = with_page_status(outline_pages(pages.select("page_id", "product", "html")))
-    report = warehouse.replace("page_report", checked.drop("outline"))
-    faulty = report.where(F.col("status") != "ok").select("page_id", "status")
-    quarantine = warehouse.replace("page_quarantine", pages.join(faulty, "page_id"))
+    is_faulty = F.col("status") != "ok"
+    # Faulty pages keep their bodies here, so that the crawl need not be read and joined again.
+    checked = materialize(
+        with_page_status(outline_pages(pages, keep_html=True))
+        .withColumn("html", F.when(is_faulty, F.col("html")))
+        .drop("outline")
+    )
+    faulty = checked.where(is_faulty).select(*pages.columns, "status")
+    written = run_together(
+        warehouse.spark,
+        report=lambda: warehouse.replace("page_report", checked.drop("url", "html")),
+        quarantine=lambda: warehouse.replace("page_quarantine", faulty),
+    )
     if strict:
-        require_empty(quarantine.drop("html"), "faulty page")
-    return report
+        require_empty(faulty.drop("html"), "faulty page")
+    return written["report"]

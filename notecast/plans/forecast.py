@@ -56,7 +56,9 @@ def run_forecast(
         spark,
         forecast=train_and_publish,
         points=lambda: export.publish("points", charts.timeline_points(notes, catalog)),
-        product_order=lambda: export.publish("product_order", charts.product_domain(notes, catalog)),
+        product_order=lambda: export.publish(
+            "product_order", charts.product_domain(notes, catalog)
+        ),
         unknown_products=lambda: set_aside_unknown_products(notes, catalog, warehouse),
     )
     return written.pop("forecast") | written

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from notecast import schemas
 from notecast.errors import require_empty
 from notecast.operators import charts
-from notecast.operators.extraction import note_blocks, outline_notes, outline_pages, with_page_status
+from notecast.operators.extraction import (
+    note_blocks,
+    outline_notes,
+    outline_pages,
+    with_page_status,
+)
 from notecast.plans.notes import NOTES_TABLE
 from notecast.plans.publishing import require_known_products, set_aside_unknown_products
 from notecast.session import run_together, spread
@@ -56,7 +61,9 @@ def run_timeline(
         spark,
         points=lambda: export.publish("points", points),
         type_order=lambda: export.publish("type_order", charts.type_domain(notes)),
-        product_order=lambda: export.publish("product_order", charts.product_domain(notes, catalog)),
+        product_order=lambda: export.publish(
+            "product_order", charts.product_domain(notes, catalog)
+        ),
         ranges=lambda: export.publish("ranges", charts.chart_ranges(notes)),
         faulty_pages=lambda: warehouse.replace("faulty_pages", faulty.drop("outline")),
         faulty_notes=lambda: warehouse.replace("faulty_notes", blocks.dropna(subset="error")),

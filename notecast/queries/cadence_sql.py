@@ -110,5 +110,6 @@ WITH days AS (
 SELECT i.product, i.date AS issue_date, i.notes AS issues, f.date AS fix_date,
        coalesce(f.notes, 0) AS fixes, f.date - i.date AS days_to_fix
 FROM (FROM days WHERE release_type = 'Issue') i
-ASOF LEFT JOIN (FROM days WHERE release_type = 'Fix') f ON i.product = f.product AND i.date <= f.date
+ASOF LEFT JOIN (FROM days WHERE release_type = 'Fix') f
+    ON i.product = f.product AND i.date <= f.date
 """

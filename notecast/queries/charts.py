@@ -33,10 +33,14 @@ def timeline_job(spark: SparkSession, folder: str) -> DataFrame:
 def export_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """The stored notes as chart points, published as JSON and read back."""
     notes, catalog = scan_notes(spark, folder), _catalog(spark, folder)
-    return publishing.export_timeline(notes, catalog, Warehouse.scratch(spark), scratch_export(spark))
+    return publishing.export_timeline(
+        notes, catalog, Warehouse.scratch(spark), scratch_export(spark)
+    )
 
 
-def export_forecast_points(spark: SparkSession, folder: str, link: str = charts.HELP_LINK) -> DataFrame:
+def export_forecast_points(
+    spark: SparkSession, folder: str, link: str = charts.HELP_LINK
+) -> DataFrame:
     """The newest run's forecasts as chart points, published as JSON and read back."""
     targets, catalog = choose_steps(_newest_run(spark, folder)), _catalog(spark, folder)
     return publishing.export_forecast_points(

@@ -57,7 +57,8 @@ filled AS (
 ), grid AS (
     SELECT slots.product, slots.bucket, frequency, origin, {stepped("slots.bucket")} AS step_date,
            CASE WHEN a.bucket = b.bucket THEN a.value
-                ELSE a.value + (b.value - a.value) * (slots.bucket - a.bucket) / (b.bucket - a.bucket)
+                ELSE a.value + (b.value - a.value)
+                     * (slots.bucket - a.bucket) / (b.bucket - a.bucket)
            END AS value,
            a.bucket < b.bucket AS interpolated
     FROM slots

@@ -32,7 +32,8 @@ WITH steps AS (
     SELECT run_date, product, time_series_type AS kind, time_series_timestamp AS moment,
            time_series_data AS value, prediction_interval_lower_bound AS low,
            prediction_interval_upper_bound AS high,
-           coalesce(abs(value) <= 36500 AND abs(low) <= 36500 AND abs(high) <= 36500, false) AS usable
+           coalesce(abs(value) <= 36500 AND abs(low) <= 36500 AND abs(high) <= 36500, false)
+               AS usable
     FROM forecast_steps
 )
 SELECT run_date, product,
@@ -42,7 +43,8 @@ SELECT run_date, product,
        count(*) - count(DISTINCT row(kind, moment, value, low, high)) AS repeated,
        count(*) FILTER (kind = 'forecast' AND moment IS NULL) AS undated,
        count(*) FILTER (kind = 'forecast' AND NOT usable) AS unusable,
-       count(*) FILTER (kind = 'forecast' AND usable AND value NOT BETWEEN low AND high) AS disordered,
+       count(*) FILTER (kind = 'forecast' AND usable AND value NOT BETWEEN low AND high)
+           AS disordered,
        CASE WHEN undated = forecast_rows THEN 'no_forecast'
             WHEN min(moment::DATE) FILTER (kind = 'forecast') >= run_date + 7 THEN 'after_cutoff'
             ELSE 'chosen' END AS outcome

@@ -70,5 +70,6 @@ def pooled_gap_model(
 ) -> DataFrame:
     """The gaps from ``training_end`` on, as predicted by one stored model for all products."""
     features = pooled_model.gap_features(release_cadence(scan_notes(spark, folder)))
-    model = Warehouse.scratch(spark).replace("pooled_model", pooled_model.train(features, training_end))
+    weights = pooled_model.train(features, training_end)
+    model = Warehouse.scratch(spark).replace("pooled_model", weights)
     return pooled_model.predict(features.where(F.col("date") >= training_end), model)

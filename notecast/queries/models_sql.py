@@ -17,7 +17,8 @@ WITH {GRID}, pairs AS (
            avg(pow(y - constant - phi * x, 2)) AS sigma2
     FROM pairs JOIN slopes USING (product) GROUP BY product, phi, constant, last_value
 ), paths AS (
-    SELECT *, constant * list_sum([pow(phi, k) FOR k IN range(h)]) + pow(phi, h) * last_value AS gap,
+    SELECT *,
+           constant * list_sum([pow(phi, k) FOR k IN range(h)]) + pow(phi, h) * last_value AS gap,
            1.2815515655 * sqrt(sigma2 * list_sum([pow(phi, 2 * k) FOR k IN range(h)])) AS margin
     FROM steps
 )

@@ -62,7 +62,9 @@ def note_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def note_history(spark: SparkSession, folder: str) -> DataFrame:
     """When each note appeared on its page and when it vanished."""
-    return record_note_history(read_table(spark, folder, "page_snapshots"), Warehouse.scratch(spark))
+    return record_note_history(
+        read_table(spark, folder, "page_snapshots"), Warehouse.scratch(spark)
+    )
 
 
 def publication_lag(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,8 +36,9 @@ WITH {GRID}, deltas AS (
                 THEN avg(value) OVER later - avg(value) OVER earlier END AS delta,
            sqrt((var_pop(value) OVER earlier + var_pop(value) OVER later) / 2) AS s
     FROM grid
-    WINDOW earlier AS (PARTITION BY product ORDER BY bucket ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
-           later AS (PARTITION BY product ORDER BY bucket ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)
+    WINDOW in_order AS (PARTITION BY product ORDER BY bucket),
+           earlier AS (in_order ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+           later AS (in_order ROWS BETWEEN CURRENT ROW AND 6 FOLLOWING)
 ), shifts AS (
     SELECT product, bucket, value,
            CASE WHEN abs(delta) > 5 * s + 1e-6
@@ -45,8 +46,9 @@ WITH {GRID}, deltas AS (
                  AND coalesce(max(abs(delta)) OVER later <= abs(delta) + 1e-6, true)
                 THEN delta ELSE 0 END AS step_change
     FROM deltas
-    WINDOW earlier AS (PARTITION BY product ORDER BY bucket ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
-           later AS (PARTITION BY product ORDER BY bucket ROWS BETWEEN 1 FOLLOWING AND 6 FOLLOWING)
+    WINDOW in_order AS (PARTITION BY product ORDER BY bucket),
+           earlier AS (in_order ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING),
+           later AS (in_order ROWS BETWEEN 1 FOLLOWING AND 6 FOLLOWING)
 )
 SELECT *, value + sum(step_change) OVER (PARTITION BY product ORDER BY bucket DESC) - step_change
     AS adjusted

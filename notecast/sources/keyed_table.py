@@ -88,4 +88,5 @@ class KeyedTable:
         fresh = {bucket: int(bucket in in_first_slot) for bucket in written.get["buckets"]}
         if kept.keys() & fresh.keys():
             raise ValueError("the new rows have keys that were not among the changed ones")
-        self._ledger.write(version + 1, {"buckets": buckets, "live": sorted((kept | fresh).items())})
+        live = sorted((kept | fresh).items())
+        self._ledger.write(version + 1, {"buckets": buckets, "live": live})

@@ -39,15 +39,17 @@ def fetch_pages(
         address = F.concat(F.lit(f"{mirror}/"), mirror_name(url))
     response_type = to_arrow_type(RESPONSE)
 
+    def fetch_group(group: pa.RecordBatch, pool: ThreadPoolExecutor) -> pa.RecordBatch:
+        wanted = group["address"].dictionary_encode("encode")
+        answers = pool.map(lambda at: download(at, timeout), wanted.dictionary.to_pylist())
+        responses = pa.array(answers, response_type).take(wanted.indices)
+        return group.append_column("response", responses).drop_columns("address")
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(connections) as pool:
             for batch in batches:
                 for start in range(0, len(batch), ROWS_PER_GROUP):
-                    group = batch.slice(start, ROWS_PER_GROUP)
-                    wanted = group["address"].dictionary_encode("encode")
-                    answers = pool.map(lambda at: download(at, timeout), wanted.dictionary.to_pylist())
-                    responses = pa.array(answers, response_type).take(wanted.indices)
-                    yield group.append_column("response", responses).drop_columns("address")
+                    yield fetch_group(batch.slice(start, ROWS_PER_GROUP), pool)
 
     # Dealt out evenly, whatever their host; sorted, so that a task fetches a repeated url once.
     requests = (

@@ -62,5 +62,6 @@ def refresh_next_release(steps: DataFrame, folder: str) -> DataFrame:
     """
     table = KeyedTable(steps.sparkSession, f"{folder}/next_release", CURRENT_STEPS, ("product",))
     qualifying = before_cutoff(forecast_rows(steps)).where(is_usable())
-    table.merge(arrivals_for(table, qualifying.select("product", *PRECEDENCE), folder), _most_current)
+    arrived = arrivals_for(table, qualifying.select("product", *PRECEDENCE), folder)
+    table.merge(arrived, _most_current)
     return table.read()

@@ -40,8 +40,9 @@ def refresh_notes(snapshots: DataFrame, folder: str) -> DataFrame:
     arrived = arrivals_for(notes, successful(snapshots), folder)
     # Merging the same arrivals again changes nothing, so a stop between the tables is harmless.
     versions.merge(arrived.drop("html"), latest_per_page)
-    winners = latest_per_page(arrived.join(versions.read(), "snapshot_id", "left_semi"))
-    notes.upsert(outline_notes(outline_pages(winners), "url"), changed=winners)
+    changed = versions.read().join(arrived.select("snapshot_id").distinct(), "snapshot_id", "semi")
+    winners = latest_per_page(arrived).join(changed, list(PAGE), "semi")
+    notes.upsert(outline_notes(outline_pages(winners), "url"), changed)
     return notes.read().select(*schemas.NOTES.names)
 
 

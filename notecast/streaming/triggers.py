@@ -28,11 +28,11 @@ def replay_runs(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
     All runs share one plan, in which a snapshot is parsed once however many runs use it.
     """
     used = materialize(current_at(snapshots, messages.drop("message"), "published_at"))
-    pages = snapshots.join(used, "snapshot_id", "left_semi").select("snapshot_id", "product", "html")
+    pages = snapshots.select("snapshot_id", "product", "html").dropDuplicates(["snapshot_id"])
     contents = (
-        outline_pages(pages.distinct())
+        outline_pages(pages.join(used, "snapshot_id", "left_semi"))
         .withColumn("dates", good_blocks()["date"])
-        .select("snapshot_id", "product", F.size("dates").alias("notes"), F.array_max("dates").alias("newest"))
+        .selectExpr("snapshot_id", "product", "size(dates) AS notes", "array_max(dates) AS newest")
     )
     runs = (
         used.join(contents, "snapshot_id")

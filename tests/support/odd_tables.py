@@ -45,7 +45,9 @@ def days_after(start: date, gaps: list[int]) -> list[date]:
 
 
 def notes_on(product: str, days: list[date], kind: str = "Fix") -> list[tuple]:
-    return [(day, kind, f"Note of {day}.", f"https://{product}.example#{day}", product) for day in days]
+    return [
+        (day, kind, f"Note of {day}.", f"https://{product}.example#{day}", product) for day in days
+    ]
 
 
 SHOWCASE = """<html><body>
@@ -56,7 +58,8 @@ SHOWCASE = """<html><body>
     <p>Second.</p></div>
   <div class="release-fixed"><ul><li>List only.</li></ul></div>
   <h2 id="may5">May 5, 2021</h2>
-  <div class="release-deprecated"><p>Old API retired.</p><div class="note"><p>Nested.</p></div></div>
+  <div class="release-deprecated"><p>Old API retired.</p>
+    <div class="note"><p>Nested.</p></div></div>
   <div class="release-issue"></div>
 </section>
 <p>Footer.</p>
@@ -80,7 +83,10 @@ ODD_PAGES = [
     section(""),
     section("<h2>No id and no notes</h2>"),
     section(f'<h2 id="older">Not a date</h2>{HEADING}{NOTE}{HEADING}{NOTE}'),
-    section(f'<h2 id="">MAY&nbsp;1,\n2021</h2>{NOTE}<h2 id="x">?</h2><h2 id="a#b">May 2, 2021</h2>{NOTE}'),
+    section(
+        f'<h2 id="">MAY&nbsp;1,\n2021</h2>{NOTE}<h2 id="x">?</h2>'
+        f'<h2 id="a#b">May 2, 2021</h2>{NOTE}'
+    ),
     f"<SECTION CLASS=releases>{HEADING}<DIV title='a > b' CLASS=x><P>Open<ul><li>item</ul></DIV>",
     f'<section class="releases"><section></section>{HEADING}<div class="x"><p>Cut <b>o',
     section(f'{HEADING}<!-- {NOTE} --><script>"{NOTE}"</script><div class="x"><p></p></div>'),
@@ -94,7 +100,12 @@ UNEVEN = days_after(date(2019, 1, 1), [_random.randint(1, 25) for _ in range(70)
 PAGES = [
     (1, "a", " https://a.example\n", SHOWCASE),
     (2, "weekly", "https://weekly.example", page_of(*[(day, "Weekly.") for day in WEEKLY[:20]])),
-    (3, "weekly", "\xa0https://weekly.example", page_of(*[(day, "Weekly.") for day in WEEKLY[15:]])),
+    (
+        3,
+        "weekly",
+        "\xa0https://weekly.example",
+        page_of(*[(day, "Weekly.") for day in WEEKLY[15:]]),
+    ),
     (4, "unlisted", "https://uneven.example", page_of(*[(day, "Uneven.") for day in UNEVEN])),
 ] + [
     (10 + index, "a", f"https://a.example/{index}", html)
@@ -154,7 +165,9 @@ def snapshot(number: int, page: str, hours: float, html: str | None, delay: floa
     return number, page, url, html, fetched_at, fetched_at + timedelta(hours=delay), 200
 
 
-ONE, TWO, AHEAD = (date(2021, 3, 1), "One."), (date(2021, 3, 15), "Two."), (date(2021, 7, 1), "Soon.")
+ONE = date(2021, 3, 1), "One."
+TWO = date(2021, 3, 15), "Two."
+AHEAD = date(2021, 7, 1), "Soon."
 SNAPSHOTS = [
     snapshot(1, "a", 0, page_of(ONE)),
     snapshot(2, "a", 0.1, page_of(ONE)),
@@ -188,7 +201,9 @@ TRIGGERS = [
 ]
 
 
-def step(product, run_day, days_ahead, value=2.5, lower=-0.25, upper=5.25, kind="forecast") -> tuple:
+def step(
+    product, run_day, days_ahead, value=2.5, lower=-0.25, upper=5.25, kind="forecast"
+) -> tuple:
     """A step ``days_ahead`` days after the run of ``run_day`` June 2021."""
     moment = None if days_ahead is None else datetime(2021, 6, run_day) + timedelta(days_ahead)
     return product, date(2021, 6, run_day), moment, kind, value, lower, upper
@@ -221,7 +236,9 @@ STEPS = [
 
 def model(product: str, **changes) -> tuple:
     """A sound ARIMA(1, 1, 1) model, but for ``changes``."""
-    sound = dict(product=product, status="ok", frequency="month", origin=date(2020, 1, 31), horizon=20)
+    sound = dict(
+        product=product, status="ok", frequency="month", origin=date(2020, 1, 31), horizon=20
+    )
     sound |= dict(n=13, p=1, d=1, q=1, ar=[0.5], ma=[0.3], constant=0.1, sigma2=2.0, aicc=None)
     sound |= dict(seasonal=[1.0, -2.0, 1.0], tail_values=[9.0, 5.0, 7.0], tail_residuals=[4.0, 1.0])
     return tuple((sound | changes).values())
@@ -261,5 +278,8 @@ TABLES = {
     "forecast_steps": STEPS,
     "gap_models": MODELS,
     "run_triggers": TRIGGERS,
-    "pages": [(1, "https://web.example", "</p><div><p>One<p><b>two</div><h2>Three</h3>"), (2, None, None)],
+    "pages": [
+        (1, "https://web.example", "</p><div><p>One<p><b>two</div><h2>Three</h3>"),
+        (2, None, None),
+    ],
 }

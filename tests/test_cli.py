@@ -29,7 +29,9 @@ def run(spark, odd_folder, warehouse, tmp_path, capsys):
     } | {f"--{name}": str(tmp_path / name) for name in ("export", "output", "state", "table")}
 
     def run_line(line: str) -> tuple[int, str]:
-        status = main([f"{word}={values[word]}" if word in values else word for word in line.split()])
+        status = main(
+            [f"{word}={values[word]}" if word in values else word for word in line.split()]
+        )
         return status, "".join(capsys.readouterr())
 
     return run_line
@@ -46,7 +48,8 @@ def test_the_forecast_waits_for_a_timeline_run(run, tmp_path):
     assert run(f"forecast {options} --today")[0] == 0
     files = (tmp_path / "export" / "forecast_points").glob("*.json")
     points = [json.loads(line) for path in files for line in path.read_text().splitlines()]
-    assert {point["product"]: point["date_pretty_target"] for point in points}["weekly"] == "06/17/2021"
+    shown = {point["product"]: point["date_pretty_target"] for point in points}
+    assert shown["weekly"] == "06/17/2021"
 
 
 @pytest.mark.parametrize(
@@ -82,7 +85,12 @@ print(stream_new_notes(spark, {odd_folder!r}).count())
 """
     environment = {key: value for key, value in os.environ.items() if key != "PYTHONPATH"}
     done = subprocess.run(
-        [sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=600
+        [
+            sys.executable,
+            "-c",
+            script,
+        ], cwd=tmp_path, env=environment, capture_output=True, timeout=600
     )
     assert done.returncode == 0, done.stderr.decode()[-2000:]
-    assert int(done.stdout) == len(set(by_hand.all_notes(by_hand.table(odd_folder, "page_snapshots"))))
+    notes = by_hand.all_notes(by_hand.table(odd_folder, "page_snapshots"))
+    assert int(done.stdout) == len(set(notes))

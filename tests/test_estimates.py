@@ -19,7 +19,9 @@ def test_gap_quantiles(spark, folder):
         if gap:
             gaps[day.year].append(gap)
     rows = cadence.approx_gap_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == [(y, p) for y in sorted(gaps) for p in (10, 50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == [
+        (y, p) for y in sorted(gaps) for p in (10, 50, 90, 99)
+    ]
     for year, percent, count, estimate in rows:
         ranked = sorted(gaps[year])
         first, last = bisect_left(ranked, estimate) + 1, bisect_right(ranked, estimate)
@@ -34,7 +36,9 @@ def test_active_products(spark, folder):
         for period in (f"{row['date']:%Y-%m}", f"{row['date']:%Y}", "all"):
             periods[period].append(row)
     rows = cadence.approx_active_products(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == sorted((p, len(notes)) for p, notes in periods.items())
+    assert sorted(row[:2] for row in rows) == sorted(
+        (p, len(notes)) for p, notes in periods.items()
+    )
     for row in rows:
         for estimate, column in ((row.products, "product"), (row.links, "hyperlink")):
             exact = len({note[column] for note in periods[row.period]} - {None})

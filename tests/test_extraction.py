@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from notecast import schemas
 from notecast.operators import elements, extraction
@@ -42,6 +43,13 @@ def test_a_heading_without_id_stops_a_strict_load_even_without_notes(spark):
         extraction.extract_notes(one_page(spark, section("<h2>June 7, 2021</h2>"))).collect()
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_extraction(spark):
+    # The stray byte is made up for the test.
+    html = F.lit(SHOWCASE.encode().replace(b"Nested", b"Nest\xffd")).cast("string")
+    notes = extraction.extract_notes(one_page(spark, None).withColumn("html", html))
+    assert "Nest\ufffdd." in [row.description for row in notes.collect()]
+
+
 def test_section_and_labels_are_parameters(spark):
     page = one_page(spark, SHOWCASE)
     notes = extraction.extract_notes(page, labels={"note": "Aside"}, section_class="docs")
@@ -77,7 +85,9 @@ def test_repair_broken_markup(spark, folder):
         for row in by_hand.table(folder, source)
         for found in by_hand.elements(row["html"])
     ]
-    assert_same_rows(pages.repair_broken_markup(spark, folder).drop("closed_by", "repaired"), expected)
+    assert_same_rows(
+        pages.repair_broken_markup(spark, folder).drop("closed_by", "repaired"), expected
+    )
 
 
 def test_note_blocks(spark, folder):

@@ -34,21 +34,32 @@ def test_a_crawl_stores_bodies_and_reports_failures(spark, warehouse, tmp_path):
     site = {"https://a.example": "Grüße\r\n", "https://empty.example": ""}
     for url, body in site.items():
         (tmp_path / sha256(url)).write_bytes(body.encode())
-    urls = [" https://a.example\n", "https://a.example/", "https://empty.example", "https://A.example"]
+    urls = [
+        " https://a.example\n",
+        "https://a.example/",
+        "https://empty.example",
+        "https://A.example",
+    ]
     sources = [(number, "a", url) for number, url in enumerate(urls * 200)]
 
-    report = crawl(spark.createDataFrame(sources, schemas.SOURCES), warehouse, mirror=tmp_path.as_uri())
+    report = crawl(
+        spark.createDataFrame(sources, schemas.SOURCES), warehouse, mirror=tmp_path.as_uri()
+    )
 
     outcomes = {url: (None, len(body.encode()), sha256(body)) for url, body in site.items()}
     missing = ("not_found", None, None)
-    assert_same_rows(report, [(n, "a", u.strip(), *outcomes.get(u.strip(), missing)) for n, _, u in sources])
+    assert_same_rows(
+        report, [(n, "a", u.strip(), *outcomes.get(u.strip(), missing)) for n, _, u in sources]
+    )
     stored = spark.read.schema(schemas.PAGES).parquet(warehouse.path("pages"))
     assert_same_rows(stored, [(n, "a", u.strip(), site.get(u.strip())) for n, _, u in sources])
 
 
 def test_a_crawl_list_cannot_read_local_files(spark, tmp_path):
     (tmp_path / "private").write_text("Not a page.")
-    sources = spark.createDataFrame([((tmp_path / "private").as_uri(),), ("",), (None,)], "url string")
+    sources = spark.createDataFrame(
+        [((tmp_path / "private").as_uri(),), ("",), (None,)], "url string"
+    )
     assert_same_rows(fetch_pages(sources).select("error", "html"), [("bad_url", None)] * 3)
 
 
@@ -75,7 +86,7 @@ def test_a_body_that_never_ends_runs_out_of_time():
         assert download.download("https://a.example", 0.05).error == "timeout"
 
 
-@pytest.mark.parametrize(("charset", "html"), [("latin-1", "é"), ("unheard-of", "�")])
+@pytest.mark.parametrize(("charset", "html"), [("latin-1", "é"), ("unheard-of", "\ufffd")])
 def test_bodies_are_decoded_as_declared(charset, html):
     with patch.object(download, "urlopen", return_value=response(b"\xe9", charset)):
         assert download.download("https://a.example", 1)[:3] == (None, html, 1)
@@ -83,7 +94,10 @@ def test_bodies_are_decoded_as_declared(charset, html):
 
 def test_saved_pages_are_loaded_whole_and_reported(spark, warehouse, tmp_path):
     old, new = date(2021, 1, 1), date(2021, 2, 2)
-    files = {"a b+c%41.html": page_of((new, "two\r\nlines"), (old, "Grüße")), "plain.html": "Nothing."}
+    files = {
+        "a b+c%41.html": page_of((new, "two\r\nlines"), (old, "Grüße")),
+        "plain.html": "Nothing.",
+    }
     (tmp_path / "saved" / "deeper").mkdir(parents=True)
     for name, html in (files | {"unlisted.html": page_of((old, "Ignored."))}).items():
         (tmp_path / "saved" / "deeper" / name).write_bytes(html.encode())
@@ -98,7 +112,11 @@ def test_saved_pages_are_loaded_whole_and_reported(spark, warehouse, tmp_path):
     sizes = [len(html.encode()) for html in files.values()]
     assert_same_rows(
         report,
-        [(0, "a", sizes[0], 2, old, new), (1, "a", sizes[1], 0, None, None), (2, "a", None, 0, None, None)],
+        [
+            (0, "a", sizes[0], 2, old, new),
+            (1, "a", sizes[1], 0, None, None),
+            (2, "a", None, 0, None, None),
+        ],
     )
     assert_same_rows(
         spark.table(warehouse.name("notes")),

@@ -3,14 +3,18 @@ from datetime import date, datetime, time, timedelta
 import numpy as np
 import pytest
 
+from notecast.operators import forecasting
+from notecast.operators.forecast_steps import as_run, choose_steps
 from notecast.queries import forecasts, streams
+from notecast.queries.forecasts_sql import FORECAST_ACCURACY
+from notecast.sources.tables import scan_notes
 from tests.support import by_hand
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import write_tables
 from tests.support.series import model_defect, series_of, step_after
 
 Z = 1.2815515655
-CUTOFF = date(2021, 6, 17)
+TODAY, CUTOFF = date(2021, 6, 10), date(2021, 6, 17)
 PERIODS = {"day": 7, "week": 52, "month": 12, "quarter": 4}
 
 
@@ -29,13 +33,23 @@ def ten_steps(model: dict) -> list[tuple]:
     season = model["seasonal"] or [0.0]
     gaps += [season[(model["n"] + h) % len(season)] for h in range(10)]
     return [
-        (model["product"], h, step_after(model, model["n"] - 1 + h), gap, se, gap - Z * se, gap + Z * se)
+        (
+            model["product"],
+            h,
+            step_after(model, model["n"] - 1 + h),
+            gap,
+            se,
+            gap - Z * se,
+            gap + Z * se,
+        )
         for h, (gap, se) in enumerate(zip(gaps, errors), 1)
     ]
 
 
 def test_forecast_stored_models(spark, folder):
-    usable = [m for m in by_hand.table(folder, "gap_models") if not model_defect(m) and m["horizon"] >= 10]
+    usable = [
+        m for m in by_hand.table(folder, "gap_models") if not model_defect(m) and m["horizon"] >= 10
+    ]
     expected = [step for model in usable for step in ten_steps(model)]
     assert_same_rows(forecasts.forecast_stored_models(spark, folder), expected)
 
@@ -62,7 +76,9 @@ def test_explain_forecast(spark, folder):
         assert future[parts[2:]].isna().all(axis=None)
         assert future.standard_error.is_monotonic_increasing
         for bound, side in zip(bounds, (-Z, Z)):
-            assert np.allclose(future[bound], future.time_series_data + side * future.standard_error)
+            assert np.allclose(
+                future[bound], future.time_series_data + side * future.standard_error
+            )
 
         season, period = rows.seasonal.to_numpy(), PERIODS.get(frequency)
         assert np.allclose(season[period:], season[:-period]) if period else not season.any()
@@ -115,3 +131,44 @@ def test_refresh_forecast_stream(spark, folder, tmp_path):
     check_next_releases(rows, write_tables(tmp_path, {"release_notes": notes}))
     for row in rows:
         assert row.last_release == max(note[0] for note in notes if note[-1] == row.product)
+
+
+def test_choosing_among_explained_steps_gives_the_same_targets(spark, odd_folder):
+    columns = ["product", "match_date", "target", "target_lower", "target_upper"]
+    chosen = choose_steps(as_run(forecasts.explain_forecast(spark, odd_folder), TODAY))
+    direct = forecasting.next_release_forecast(scan_notes(spark, odd_folder), TODAY)
+    assert_same_rows(chosen.select(columns), direct.select(columns))
+
+
+def own_dates(spark, notes_folder: str, today: date) -> dict[str, list[date]]:
+    """Each product's target, lower and upper date."""
+    rows = forecasting.next_release_forecast(scan_notes(spark, notes_folder), today).collect()
+    return {row.product: [target.date() for target in row[-3:]] for row in rows}
+
+
+def test_backtest_next_release(spark, folder, tmp_path):
+    run_date = date(2021, 4, 8)
+    notes = [row for row in by_hand.table(folder, "release_notes") if row["date"]]
+    known = [tuple(row.values()) for row in notes if row["date"] <= run_date]
+    predicted = own_dates(spark, write_tables(tmp_path, {"release_notes": known}), run_date)
+    expected = []
+    for product, (target, lower, upper) in predicted.items():
+        later = [n["date"] for n in notes if n["product"] == product and n["date"] > run_date]
+        actual = min(later, default=None)
+        score = ((target - actual).days, lower <= actual <= upper) if actual else (None, None)
+        expected.append((run_date, product, target, lower, upper, actual, *score))
+    assert_same_rows(forecasts.backtest_next_release(spark, folder), expected)
+
+
+def test_compare_with_service(spark, folder):
+    own = own_dates(spark, folder, TODAY)
+    service = {row[1]: row[2:5] for row in run_sql(FORECAST_ACCURACY, folder)[1] if row[0] == TODAY}
+    expected = []
+    for product in own | service:
+        ours, theirs = (side.get(product, [None] * 3) for side in (own, service))
+        apart = overlap = None
+        if product in own and product in service:
+            apart = (ours[0] - theirs[0]).days
+            overlap = ours[1] <= theirs[2] and theirs[1] <= ours[2]
+        expected.append((TODAY, product, *ours, *theirs, apart, overlap))
+    assert_same_rows(forecasts.compare_with_service(spark, folder), expected)

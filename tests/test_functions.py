@@ -19,7 +19,7 @@ def evaluate(spark):
 
 
 def test_parse_heading_date(evaluate):
-    valid = ["June 07, 2021", "June 7, 2021", "JUNE 7, 2021", "june\xa07,\n　 2021"]
+    valid = ["June 07, 2021", "June 7, 2021", "JUNE 7, 2021", "june\xa07,\n\u3000 2021"]
     invalid = [
         *["Jun 7, 2021", "June 7,2021", "June 7 2021", "June 7 , 2021", "June 007, 2021"],
         *[" June 7, 2021", "June 7, 2021\n", "June 7, 21", "June 7, 20211", "June 7, 0000"],
@@ -31,7 +31,7 @@ def test_parse_heading_date(evaluate):
 
 
 def test_strip(evaluate):
-    evaluate(text.strip, "string", {"\t a  b\r\n": "a  b", "\xa0a ": "a", " ": "", None: None})
+    evaluate(text.strip, "string", {"\t a  b\r\n": "a  b", "\xa0a\u2003": "a", " ": "", None: None})
 
 
 def test_links_split_at_their_last_mark(evaluate):
@@ -56,7 +56,9 @@ def test_fractional_days_are_exact_to_the_microsecond(evaluate):
         0.1: datetime(2021, 3, 14, 2, 24),
         -0.25: datetime(2021, 3, 13, 18),
     } | dict.fromkeys([float("nan"), float("-inf"), 36500.5, 1e300, None])
-    evaluate(lambda days: dates.add_fractional_days(start, dates.usable_days(days)), "double", cases)
+    evaluate(
+        lambda days: dates.add_fractional_days(start, dates.usable_days(days)), "double", cases
+    )
 
 
 def test_hours_and_display_dates_ignore_daylight_saving(evaluate):
@@ -64,7 +66,9 @@ def test_hours_and_display_dates_ignore_daylight_saving(evaluate):
         moment = value.cast("timestamp_ntz")
         return F.array(dates.hour_start(moment).cast("string"), dates.pretty_date(moment))
 
-    evaluate(describe, "string", {"2021-03-14 02:59:59.999999": ["2021-03-14 02:00:00", "03/14/2021"]})
+    evaluate(
+        describe, "string", {"2021-03-14 02:59:59.999999": ["2021-03-14 02:00:00", "03/14/2021"]}
+    )
 
 
 def test_the_cutoff_follows_the_current_date_by_default(spark):

@@ -53,7 +53,9 @@ def test_the_timeline_run_stores_and_publishes_everything(folder, warehouse, exp
         for note in found
         if note[4] in catalog
     ]
-    faults = [by_hand.faults(block) for page in pages for block in by_hand.parse(page["html"]).blocks]
+    faults = [
+        by_hand.faults(block) for page in pages for block in by_hand.parse(page["html"]).blocks
+    ]
     products = {note[4] for note in found}
     assert_same_rows(written["notes"], found)
     assert_same_rows(written["points"], points)
@@ -66,10 +68,18 @@ def test_the_timeline_run_stores_and_publishes_everything(folder, warehouse, exp
     assert timeline_finished(warehouse)
 
 
-def test_a_timeline_run_leaves_nothing_of_the_last(odd_folder, catalog_path, warehouse, export, tmp_path):
+def test_a_timeline_run_leaves_nothing_of_the_last(
+    odd_folder, catalog_path, warehouse, export, tmp_path
+):
     first = run_timeline(table_path(odd_folder, "release_pages"), catalog_path, warehouse, export)
-    assert {row.status for row in first["faulty_pages"].collect()} == {"no_html", "no_section", "faulty"}
-    second = run_timeline(crawl_of(tmp_path, "a", [TODAY]), catalog_path, warehouse, export, strict=True)
+    assert {row.status for row in first["faulty_pages"].collect()} == {
+        "no_html",
+        "no_section",
+        "faulty",
+    }
+    second = run_timeline(
+        crawl_of(tmp_path, "a", [TODAY]), catalog_path, warehouse, export, strict=True
+    )
     sizes = {name: rows.count() for name, rows in second.items()}
     assert sizes == {name: 0 if name.startswith(("faulty", "unknown")) else 1 for name in first}
 
@@ -94,7 +104,9 @@ def test_the_chained_runs_resume_wherever_they_were_stopped(catalog_path, wareho
 
     def run(days: list[date], run_id: str):
         pages = crawl_of(tmp_path, "weekly", days)
-        return forecast.run_timeline_then_forecast(pages, catalog_path, warehouse, *exports, run_id, TODAY)
+        return forecast.run_timeline_then_forecast(
+            pages, catalog_path, warehouse, *exports, run_id, TODAY
+        )
 
     run(WEEKLY[::2], "earlier")
     with stopped_at(Export, "publish"):
@@ -107,9 +119,13 @@ def test_the_chained_runs_resume_wherever_they_were_stopped(catalog_path, wareho
 
     timeline_stage.assert_not_called()
     target = datetime(2021, 6, 17)
-    times = written["forecast_points"].select("match_date", "target", "target_lower", "target_upper")
+    times = written["forecast_points"].select(
+        "match_date", "target", "target_lower", "target_upper"
+    )
     assert rows_of(times) == [(TODAY, target, target, target)]
-    assert_same_rows(written["type_order"].select("position", "release_type"), [(0, "Fix"), (1, FORECAST_TYPE)])
+    assert_same_rows(
+        written["type_order"].select("position", "release_type"), [(0, "Fix"), (1, FORECAST_TYPE)]
+    )
     assert written["ranges"].where("chart = 'forecast'").first().range_end == target
     assert written["points"].count() == len(WEEKLY)
 
@@ -120,13 +136,15 @@ def test_the_forecast_run_sets_aside_short_series_and_unknown_products(
     table = warehouse.attach("notes", table_path(odd_folder, "release_notes"), schemas.NOTES)
     with pytest.raises(DataFault, match="catalog"):
         forecast.run_forecast(table, catalog_path, warehouse, export, TODAY, strict=True)
-    written = forecast.run_forecast(table, catalog_path, warehouse, export, TODAY, "https://why.example")
+    written = forecast.run_forecast(
+        table, catalog_path, warehouse, export, TODAY, "https://why.example"
+    )
     assert written["models"].where("product = 'three-days'").first().status == "too_short"
     assert written["next_releases"].where("product = 'slowing'").count() == 1
     assert written["unknown_products"].where("product = 'slowing'").count() == 1
     assert_same_rows(
         written["forecast_points"].select("product", "url"),
-        [(product, "https://why.example") for product in ("weekly", "stray")],
+        [(product, "https://why.example") for product in ("weekly", "uneven", "stray")],
     )
 
 
@@ -157,12 +175,18 @@ def test_faulty_pages_are_quarantined_whole(spark, odd_folder, warehouse, stored
     with pytest.raises(DataFault, match="page_id"):
         crawl.validate_pages(pages, warehouse, strict=True)
     statuses = {row.page_id: row.status for row in stored("page_report").collect()}
-    expected = [(*page, statuses[page[0]]) for page in odd_tables.PAGES if statuses[page[0]] != "ok"]
+    expected = [
+        (*page, statuses[page[0]]) for page in odd_tables.PAGES if statuses[page[0]] != "ok"
+    ]
     assert_same_rows(stored("page_quarantine"), expected)
 
 
-def test_exports_set_aside_what_they_leave_out_or_fail_on_it(spark, odd_folder, warehouse, export, stored):
-    all_notes, catalog = scan_notes(spark, odd_folder), read_table(spark, odd_folder, "product_catalog")
+def test_exports_set_aside_what_they_leave_out_or_fail_on_it(
+    spark, odd_folder, warehouse, export, stored
+):
+    all_notes, catalog = scan_notes(spark, odd_folder), read_table(
+        spark, odd_folder, "product_catalog"
+    )
     targets = choose_steps(read_table(spark, odd_folder, "forecast_steps"))
 
     points = publishing.export_timeline(all_notes, catalog, warehouse, export)
@@ -183,7 +207,12 @@ def test_exports_set_aside_what_they_leave_out_or_fail_on_it(spark, odd_folder,
 def test_faulty_forecast_steps_are_quarantined_with_reasons(spark, odd_folder, warehouse, stored):
     forecast.validate_forecast_steps(read_table(spark, odd_folder, "forecast_steps"), warehouse)
     reasons = stored("step_quarantine").select(F.explode("reasons")).groupBy("col").count()
-    assert dict(reasons.collect()) == {"other_type": 2, "undated": 1, "unusable": 4, "disordered": 3}
+    assert dict(reasons.collect()) == {
+        "other_type": 2,
+        "undated": 1,
+        "unusable": 4,
+        "disordered": 3,
+    }
 
 
 def test_merging_twice_or_after_a_stop_equals_merging_once(spark, odd_folder, tmp_path):
@@ -204,7 +233,9 @@ def test_only_products_with_new_notes_are_retrained(spark, odd_folder, tmp_path)
         return dict(result.where("action != 'kept'").select("product", "action").collect())
 
     known = scan_notes(spark, odd_folder)
-    newer = spark.createDataFrame(odd_tables.notes_on("weekly", [WEEKLY[-1] + timedelta(7)]), schemas.NOTES)
+    newer = spark.createDataFrame(
+        odd_tables.notes_on("weekly", [WEEKLY[-1] + timedelta(7)]), schemas.NOTES
+    )
     assert set(changes(known).values()) == {"inserted"}
     assert changes(known) == {}
     assert changes(known.union(newer)) == {"weekly": "refitted"}

@@ -55,6 +55,7 @@ def test_any_tag_soup_reads_like_a_tree(html):
         ('<p>a<div class="b><p>c', [("p", "a", "page_end")]),
         ("<p>a<di", [("p", "a", "page_end")]),
         ("<p title=it's>a</p>", [("p", "a", "end_tag")]),
+        pytest.param(f"<p>&#{'9' * 5000};", [("p", "\ufffd", "page_end")], id="overlong entity"),
         ("<p>&am<b></b>p;</p>", [("p", "&amp;", "end_tag")]),
     ],
 )
@@ -62,7 +63,9 @@ def test_repairs(html, expected):
     assert texts_and_repairs(html) == expected
 
 
-@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<", "<a b= "])
+@pytest.mark.parametrize(
+    "piece", ["<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<", "<a b= "]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
     outline('<section class="releases">' + piece * 200_000, "releases")

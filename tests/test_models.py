@@ -64,7 +64,9 @@ def test_the_frequency_can_be_given(spark):
 
 def test_only_true_spikes_and_steps_are_found(known_grid):
     spikes = clean_spikes(known_grid).where("spike != 0").select("product", "bucket", "spike")
-    steps = adjust_steps(known_grid).where("step_change != 0").select("product", "bucket", "step_change")
+    steps = adjust_steps(known_grid).where("step_change != 0").select(
+        "product", "bucket", "step_change"
+    )
     assert rows_of(spikes) == [("spike", 15, 45.0)]
     assert rows_of(steps) == [("step", 20, 10.0)]
 
@@ -88,12 +90,14 @@ def test_more_steps_than_trained_for_are_refused(known_grid):
         forecast(fitted, 21).count()
 
 
-@pytest.mark.parametrize(("ar", "ma"), [([0.6], []), ([], [0.5]), ([0.5, -0.3], []), ([0.7], [0.4])])
+@pytest.mark.parametrize(
+    ("ar", "ma"), [([0.6], []), ([], [0.5]), ([0.5, -0.3], []), ([0.7], [0.4])]
+)
 def test_coefficients_of_a_simulated_process_are_recovered(ar, ma):
     shocks, values = np.random.default_rng(1).normal(size=3000), np.zeros(3000)
     for t in range(2, 3000):
-        past = np.dot(ar, values[t - 1 :: -1][: len(ar)]) + np.dot(ma, shocks[t - 1 :: -1][: len(ma)])
-        values[t] = 1 + past + shocks[t]
+        terms = [*zip(ar, values[t - 1 :: -1]), *zip(ma, shocks[t - 1 :: -1])]
+        values[t] = 1 + sum(weight * past for weight, past in terms) + shocks[t]
     fit = arma.fit_order(values, len(ar), len(ma), True)
     assert [*fit.ar, *fit.ma, fit.constant, fit.sigma2] == pytest.approx([*ar, *ma, 1, 1], abs=0.15)
     assert arma.best_fit(arma.search_orders(values, (True,))).sigma2 == pytest.approx(1, abs=0.1)
@@ -110,7 +114,9 @@ def test_intervals_of_random_walks_cover_what_they_claim(spark):
 
 def test_held_out_values_do_not_reach_the_model(spark):
     past = np.random.default_rng(3).normal(10, 2, size=60).tolist()
-    result = backtests.backtest_models(daily_grid(spark, {"a": past + [0] * 10, "b": past + [999] * 10}))
+    result = backtests.backtest_models(
+        daily_grid(spark, {"a": past + [0] * 10, "b": past + [999] * 10})
+    )
     a, b = (result.where(F.col("product") == name).drop("product", "actual") for name in "ab")
     assert_same_rows(a, b)
 
@@ -131,7 +137,8 @@ def test_fit_models(spark, folder):
         assert root_radius(row.ar) < 1 and root_radius([-weight for weight in row.ma]) < 1
         assert row.d in (0, 1) or (row.d, row.constant) == (2, 0)
         assert 0 <= row.sigma2 < (math.inf if values.var() > 1e-12 else 1e-9)
-        if len(values) >= 30 and values.var() > 1e-9 and np.corrcoef(values[1:], values[:-1])[0, 1] > 0.7:
+        e = values - values.mean()
+        if len(values) >= 30 and values.var() > 1e-9 and e[1:] @ e[:-1] > 0.7 * (e @ e):
             gains.append(row.sigma2 < 0.7 * values.var())
     assert sum(gains) >= 0.8 * len(gains)
 
@@ -155,7 +162,8 @@ def test_retrain_changed_products(spark, folder):
         old = stored.get(product, {"status": None})
         reach = old["status"] == "ok" and old["n"] and step_after(old, old["n"] - 1)
         if not reach or reach < dates[-1]:
-            expected[product] = fitted[product] | {"action": "refitted" if old["status"] else "inserted"}
+            action = "refitted" if old["status"] else "inserted"
+            expected[product] = fitted[product] | {"action": action}
     assert_same_rows(result, [[row[name] for name in result.columns] for row in expected.values()])
 
 
@@ -200,8 +208,11 @@ def test_fit_moving_average(spark, folder):
         values = grids[product]
         errors = errors_at(theta, values)
         assert abs(theta) <= 0.99
-        assert (n, sse, next_gap) == pytest.approx((len(values), errors @ errors, values[-1] + theta * errors[-1]))
-        assert sse <= min((errors_at(t / 100, values) ** 2).sum() for t in range(-99, 100)) * 1.000001
+        assert (n, sse, next_gap) == pytest.approx(
+            (len(values), errors @ errors, values[-1] + theta * errors[-1])
+        )
+        least = min((errors_at(t / 100, values) ** 2).sum() for t in range(-99, 100))
+        assert sse <= least * 1.000001
 
 
 def test_backtest_models(spark, sample_folder):
@@ -214,8 +225,10 @@ def test_backtest_models(spark, sample_folder):
     ]
     assert_same_rows(result[["product", "h", "actual", "naive"]].itertuples(index=False), expected)
     assert result.predicted.between(result.gap_lower, result.gap_upper).all()
-    assert 0.7 < result.actual.between(result.gap_lower - 1e-6, result.gap_upper + 1e-6).mean() < 0.9
-    assert (result.predicted - result.actual).abs().mean() < (result.naive - result.actual).abs().mean()
+    covered = result.actual.between(result.gap_lower - 1e-6, result.gap_upper + 1e-6)
+    model, naive = ((result[name] - result.actual).abs() for name in ("predicted", "naive"))
+    assert 0.7 < covered.mean() < 0.9
+    assert model.mean() < naive.mean()
 
 
 def test_pooled_gap_model_covers_every_later_release_day(spark, folder):

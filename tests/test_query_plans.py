@@ -65,8 +65,12 @@ def test_stored_models_forecast_without_python_or_shuffle(spark, sample_folder):
 
 
 def test_filters_reach_the_scan(spark, sample_folder):
-    assert "LessThanOrEqual(date,2021-06-10)" in plan_of(cadence.overdue_products(spark, sample_folder))
-    assert "In(release_type, [Fix,Issue])" in plan_of(cadence.issue_to_fix_lag(spark, sample_folder))
+    assert "LessThanOrEqual(date,2021-06-10)" in plan_of(
+        cadence.overdue_products(spark, sample_folder)
+    )
+    assert "In(release_type, [Fix,Issue])" in plan_of(
+        cadence.issue_to_fix_lag(spark, sample_folder)
+    )
 
 
 def test_the_opening_range_needs_no_full_sort(spark, sample_folder):
@@ -75,7 +79,9 @@ def test_the_opening_range_needs_no_full_sort(spark, sample_folder):
 
 
 @pytest.mark.parametrize("name", ["points", "recent_notes", "steps"])
-def test_joins_split_a_hot_product_when_nothing_can_be_broadcast(spark, sample_folder, configure, name):
+def test_joins_split_a_hot_product_when_nothing_can_be_broadcast(
+    spark, sample_folder, configure, name
+):
     catalog = read_table(spark, sample_folder, "product_catalog")
     table, operator = {
         "points": ("release_notes", lambda notes: charts.timeline_points(notes, catalog)),

@@ -60,7 +60,9 @@ def test_merge_page_updates(spark, folder):
         if "#" not in (row["hyperlink"] or "")
         or (row["product"], row["hyperlink"].rpartition("#")[0]) not in updates
     ]
-    assert_same_rows(notes.merge_page_updates(spark, folder), kept + by_hand.all_notes(updates.values()))
+    assert_same_rows(
+        notes.merge_page_updates(spark, folder), kept + by_hand.all_notes(updates.values())
+    )
 
 
 def test_refresh_notes_stream(spark, folder):
@@ -72,7 +74,9 @@ def test_stream_new_notes(spark, folder):
     snapshots = by_hand.table(folder, "page_snapshots")
     feed = rows_of(streams.stream_new_notes(spark, folder))
     assert_same_rows([row[:-1] for row in feed], set(by_hand.all_notes(snapshots)))
-    assert set(feed) <= {(*note, row["snapshot_id"]) for row in snapshots for note in by_hand.notes(row)}
+    assert set(feed) <= {
+        (*note, row["snapshot_id"]) for row in snapshots for note in by_hand.notes(row)
+    }
 
 
 def test_replay_triggered_runs(spark, folder):
@@ -81,7 +85,9 @@ def test_replay_triggered_runs(spark, folder):
     for trigger in by_hand.table(folder, "run_triggers"):
         if trigger["topic"] == "timeline":
             moment = trigger["published_at"]
-            used = by_hand.current_fetches([row for row in snapshots if row["received_at"] <= moment])
+            used = by_hand.current_fetches(
+                [row for row in snapshots if row["received_at"] <= moment]
+            )
             found = by_hand.all_notes(used)
             counts = len(used), len(found), len({note[-1] for note in found})
             newest = max((note[0] for note in found), default=None)

@@ -42,7 +42,9 @@ def test_upserts_replace_insert_and_delete_by_key(table, pairs):
 
 def test_a_merge_rewrites_only_the_buckets_of_its_keys(table, pairs):
     before = set(table.read().inputFiles())
-    table.merge(pairs(("a", 5)), lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")))
+    table.merge(
+        pairs(("a", 5)), lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value"))
+    )
     assert_same_rows(table.read(), [("a", 7), ("b", 2), (None, 3)])
     assert len(before - set(table.read().inputFiles())) == 1
 
@@ -87,7 +89,9 @@ def test_a_new_catalog_finds_the_stored_tables_again(spark, warehouse, pairs):
 def test_a_half_written_table_is_not_handed_out(warehouse, pairs):
     warehouse.replace("pairs", pairs(("a", 1)))
     with pytest.raises(SparkRuntimeException):
-        warehouse.replace("pairs", pairs(("b", 2)).where(F.assert_true(F.col("value") < 2).isNull()))
+        warehouse.replace(
+            "pairs", pairs(("b", 2)).where(F.assert_true(F.col("value") < 2).isNull())
+        )
     with pytest.raises(NotReady):
         warehouse.finished("pairs", PAIRS)
 
@@ -99,7 +103,7 @@ def test_table_names_cannot_leave_the_warehouse(warehouse, pairs):
 
 @pytest.mark.parametrize("format", ["json", "parquet"])
 def test_an_export_replaces_only_its_own_data_set_and_loses_nothing(spark, tmp_path, format):
-    texts = [None, "", " padded ", 'a "quote" \\ \r\n  \x00 é \U0001f680', "null"]
+    texts = [None, "", " padded ", 'a "quote" \\ \r\n\u2028 \x00 é \U0001f680', "null"]
     rows = [(text, datetime(2021, 3, 14, 2, 30, 0, 1)) for text in texts]
     frame = spark.createDataFrame(rows, "text string, at timestamp_ntz")
     (tmp_path / "index.html").write_text("The chart.")
