@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 
 class DataFault(ValueError):
-    """A strict run met input that a lenient run would have set aside."""
+    """Input that a job refuses, or that a strict run will not set aside."""
 
 
 class NotReady(RuntimeError):

@@ -9,9 +9,12 @@ KPSS_CRITICAL_VALUE = 0.463
 
 
 def _autocovariances(deviations: str, last_lag: str) -> str:
-    """Autocovariances at lags 0 to ``last_lag``."""
-    products = dot(skip(deviations, "_lag"), deviations)
-    return f"transform(sequence(0, {last_lag}), _lag -> {products} / size({deviations}))"
+    """Autocovariances at lags 0 to ``last_lag``, which must lie within the series."""
+    return f"""transform(sequence(0, {last_lag}), _lag -> aggregate(
+        sequence(_lag, size({deviations}) - 1),
+        0D,
+        (_sum, _t) -> _sum + {deviations}[_t] * {deviations}[_t - _lag]
+    ) / size({deviations}))"""
 
 
 def kpss(values: str) -> str:

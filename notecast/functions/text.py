@@ -59,6 +59,11 @@ def link_address(hyperlink: Column) -> Column:
     return F.left(hyperlink, F.length(hyperlink) - F.length(link_anchor(hyperlink)) - 1)
 
 
+def fingerprint(*columns: str) -> Column:
+    """32 bytes that stand for the values of ``columns``, where whole texts make too wide a key."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def decode_message(payload: Column) -> Column:
     """The UTF-8 text in a Base64 payload; null if either encoding is broken."""
     well_formed = payload.rlike(r"\A[A-Za-z0-9+/]*={0,2}\z") & (F.length(payload) % 4 == 0)

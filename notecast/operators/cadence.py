@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from notecast.functions.dates import day_gap
 from notecast.operators.ordering import number_rows
+from notecast.session import heavy_width
 
 
 def in_date_order() -> WindowSpec:
@@ -26,6 +27,23 @@ def daily_counts(notes: DataFrame, *by: str) -> DataFrame:
     return dated(notes).groupBy("date", "product", *by).agg(F.count("*").alias("releases"))
 
 
+def release_days(notes: DataFrame) -> DataFrame:
+    """The distinct ``(product, date)`` pairs, partitioned by product for heavy work.
+
+    Where counts are not needed, days are shuffled as bits, 64 days to a row. The partition count
+    is explicit because adaptive execution would merge so few bytes into too few tasks.
+    """
+    return (
+        dated(notes)
+        .groupBy("product", F.expr("shiftright(unix_date(date), 6) AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, unix_date(date) & 63)) AS days"))
+        .repartition(heavy_width(notes), "product")
+        .withColumn("day", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(days, day) = 1")
+        .selectExpr("product", "date_from_unix_date(64 * block + day) AS date")
+    )
+
+
 def release_gaps(daily: DataFrame) -> DataFrame:
     """Add ``days_until_next_release``. A gap belongs to its earlier day; the last day has none."""
     next_date = F.lead("date").over(in_date_order())

@@ -1,4 +1,4 @@
-"""Reports on how products release. All start from per-day counts, so no product is hot."""
+"""Reports on how products release. All start from one row per day, so no product is hot."""
 
 import datetime
 
@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from notecast.functions.dates import as_of_date, day_gap
-from notecast.operators.cadence import daily_counts, dated, in_date_order, release_cadence
+from notecast.operators.cadence import (
+    daily_counts,
+    dated,
+    in_date_order,
+    release_days,
+    release_gaps,
+)
 
 GAP = "days_until_next_release"
 
@@ -26,13 +32,17 @@ def cadence_profile(cadence: DataFrame) -> DataFrame:
     )
 
 
+def _gaps_until(notes: DataFrame, today: datetime.date | None) -> DataFrame:
+    return release_gaps(release_days(notes.where(F.col("date") <= as_of_date(today))))
+
+
 def overdue_products(
     notes: DataFrame, today: datetime.date | None = None, percent: int = 90, min_gaps: int = 3
 ) -> DataFrame:
     """Products that have been silent for longer than ``percent`` of their gaps up to today."""
     gaps, waited, usual_max = F.col("gaps"), F.col("waited"), F.col("usual_max")
     return (
-        release_cadence(notes.where(F.col("date") <= as_of_date(today)))
+        _gaps_until(notes, today)
         .groupBy("product")
         .agg(
             F.max("date").alias("last_release"),
@@ -111,13 +121,13 @@ def weekday_profile(cadence: DataFrame) -> DataFrame:
         F.sum("figures.release_days").alias("all_days"),
     )
     figures = F.try_element_at("week", "weekday")
-    release_days = F.zeroifnull(figures["release_days"])
+    days = F.zeroifnull(figures["release_days"])
     return weeks.withColumn("weekday", F.explode(F.sequence(F.lit(1), F.lit(7)))).select(
         "product",
         "weekday",
-        release_days.alias("release_days"),
+        days.alias("release_days"),
         F.zeroifnull(figures["notes"]).alias("notes"),
-        (release_days / F.col("all_days")).alias("share"),
+        (days / F.col("all_days")).alias("share"),
         figures["mean_gap"].alias("mean_gap"),
     )
 
@@ -133,7 +143,7 @@ def release_wait_curve(notes: DataFrame, today: datetime.date | None = None) ->
     at_risk = F.sum("waits").over(everything) - F.zeroifnull(F.sum("waits").over(shorter))
     survival = F.product(1 - F.col("released") / F.col("at_risk")).over(by_length)
     return (
-        release_cadence(notes.where(F.col("date") <= as_of_date(today)))
+        _gaps_until(notes, today)
         .groupBy("product", F.coalesce(GAP, day_gap(as_of_date(today), "date")).alias("days"))
         .agg(F.count(GAP).alias("released"), F.count("*").alias("waits"))
         .withColumn("at_risk", at_risk)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from notecast.functions.frequencies import FREQUENCY_NAMES, add_steps, frequency_for, steps_between
 from notecast.functions.vectors import collect_in_order
-from notecast.operators.cadence import daily_counts, release_gaps
+from notecast.operators.cadence import release_days, release_gaps
 from notecast.operators.formulas import derive, named
-from notecast.session import heavy_width
 
 MIN_POINTS = 3
 
@@ -43,9 +42,7 @@ def training_series(
 
 def gap_points(notes: DataFrame) -> DataFrame:
     """Each product's release days, valued by the days until the next."""
-    # Series are few bytes but much work, so adaptive execution must not merge their partitions.
-    daily = daily_counts(notes).repartition(heavy_width(notes), "product")
-    return training_series(release_gaps(daily))
+    return training_series(release_gaps(release_days(notes)))
 
 
 def infer_frequency(points: DataFrame, products: DataFrame) -> DataFrame:

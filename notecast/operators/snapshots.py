@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from notecast import schemas
 from notecast.functions.dates import day_gap, step_date
-from notecast.functions.text import strip
+from notecast.functions.text import fingerprint, strip
 from notecast.operators.extraction import explode_notes, good_blocks, outline_pages
 from notecast.operators.ordering import count_after, greatest_before, least_after, with_running
 from notecast.session import run_together
@@ -122,11 +122,14 @@ def note_changes(snapshots: DataFrame) -> DataFrame:
 
 def note_history(snapshots: DataFrame) -> DataFrame:
     """One row per page, note and unbroken run of versions that hold the note."""
-    transitions = note_transitions(snapshots).drop("previous_id", "previous_fetched_at")
-    comings_and_goings = materialize(transitions.where(F.least("before", "after") == 0))
+    comings_and_goings = materialize(
+        note_transitions(snapshots)
+        .where(F.least("before", "after") == 0)
+        .withColumn("note", fingerprint("url", *schemas.NOTES.names))
+        .drop("url", "previous_id", "previous_fetched_at")
+    )
     ending = least_after(F.struct("fetched_at", "snapshot_id", "later"), "snapshot_id")
-    note = ["url", *schemas.NOTES.names]
-    runs = with_running(comings_and_goings, note, "fetched_at", ending=ending)
+    runs = with_running(comings_and_goings, ["note"], "fetched_at", ending=ending)
     return runs.where(F.col("before") == 0).select(
         *schemas.NOTES.names,
         F.col("snapshot_id").alias("from_snapshot"),

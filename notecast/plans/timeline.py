@@ -24,7 +24,8 @@ from notecast.sources.warehouse import Warehouse
 def timeline_finished(warehouse: Warehouse, run_id: str | None = None) -> bool:
     """Whether the last timeline run wrote everything and, given ``run_id``, was that run."""
     _, signal = warehouse.signals.latest()
-    return signal.get("timeline") == "finished" and run_id in (None, signal["run_id"])
+    signalled = signal.get("timeline") == "finished" and run_id in (None, signal["run_id"])
+    return signalled and warehouse.is_whole(NOTES_TABLE)
 
 
 def run_timeline(

@@ -5,7 +5,13 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import estimates, rhythm
-from notecast.operators.cadence import daily_counts, order_daily, release_cadence
+from notecast.operators.cadence import (
+    daily_counts,
+    order_daily,
+    release_cadence,
+    release_days,
+    release_gaps,
+)
 from notecast.plans.notes import NOTES_TABLE
 from notecast.plans.training import ensure_cadence_view
 from notecast.queries.context import TODAY
@@ -71,7 +77,7 @@ def issue_to_fix_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme gaps over all products, year by year."""
-    return estimates.gap_quantiles(_cadence(spark, folder))
+    return estimates.gap_quantiles(release_gaps(release_days(scan_notes(spark, folder))))
 
 
 def approx_active_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast.operators import backtests, diagnostics, model_checks, models, pooled_model
-from notecast.operators.cadence import release_cadence
+from notecast.operators.cadence import release_days, release_gaps
 from notecast.operators.forecasting import TARGET_GAPS, forecast
 from notecast.operators.series import gap_points, gap_series
 from notecast.plans import training
@@ -69,7 +69,7 @@ def pooled_gap_model(
     spark: SparkSession, folder: str, training_end: datetime.date = POOLED_TRAINING_END
 ) -> DataFrame:
     """The gaps from ``training_end`` on, as predicted by one stored model for all products."""
-    features = pooled_model.gap_features(release_cadence(scan_notes(spark, folder)))
+    features = pooled_model.gap_features(release_gaps(release_days(scan_notes(spark, folder))))
     weights = pooled_model.train(features, training_end)
     model = Warehouse.scratch(spark).replace("pooled_model", weights)
     return pooled_model.predict(features.where(F.col("date") >= training_end), model)

@@ -46,22 +46,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shares(rows: DataFrame) -> int:
-    """How many shares of heavy work ``rows`` make, by the planner's estimate of their size."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) // HEAVY_SHARE_BYTES + 1
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``; huge where it has none. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def heavy_width(rows: DataFrame) -> int:
+def heavy_width(rows: DataFrame, share_bytes: int = HEAVY_SHARE_BYTES) -> int:
     """A partition count for heavy work on ``rows``: all cores, and more as the input grows."""
     spark = rows.sparkSession
-    return max(spark.sparkContext.defaultParallelism, min(_shares(rows), shuffle_partitions(spark)))
+    shares = min(estimated_bytes(rows) // share_bytes, shuffle_partitions(spark))
+    return max(shares, spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a small input. A large one is split by its files, unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _shares(rows) <= cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * HEAVY_SHARE_BYTES else rows
 
 
 def run_together(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:

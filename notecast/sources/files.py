@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from notecast.errors import DataFault
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it knows it."""
@@ -20,6 +22,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in absolute form, with its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def refuse_overwriting_input(rows: DataFrame, folder: str) -> None:
+    """Raise DataFault if ``rows`` come from ``folder``, which an overwrite would empty first."""
+    spark = rows.sparkSession
+    system, location = _resolve(spark, folder)
+    # Joined in the JVM, as the files would otherwise be fetched one call at a time.
+    inputs = spark._jvm.org.apache.hadoop.util.StringUtils.arrayToString(rows._jdf.inputFiles())
+    uri = system.makeQualified(location).toUri()
+    if f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{uri.getRawPath()}/" in inputs:
+        raise DataFault(f"cannot replace {folder} with rows that are read from it")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

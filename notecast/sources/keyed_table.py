@@ -7,9 +7,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from notecast.session import shuffle_partitions
+from notecast.session import estimated_bytes, shuffle_partitions
 from notecast.sources.files import Ledger
 
+MIN_BUCKETS = 8
+BUCKET_BYTES = 128 << 20
+
+# The slot, 0 or 1, of each bucket that has rows.
+Slots = dict[int, int]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -17,7 +23,8 @@ class KeyedTable:
 
     Each bucket has two slots. A change overwrites the idle slots and then records which slots are
     live. Stopped before that record, it has changed nothing. One writer may run at a time.
-    ``buckets`` counts only when the table is first filled; the default is the shuffle width.
+    The number of buckets is chosen anew whenever all are rewritten: ``buckets`` if given, and
+    otherwise by the table's size.
     """
 
     spark: SparkSession
@@ -56,7 +63,7 @@ class KeyedTable:
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), buckets).cast("int")
 
-    def _scan(self, live: dict[int, int]) -> DataFrame:
+    def _scan(self, live: Slots) -> DataFrame:
         folders = [f"{self.path}/bucket={bucket}/slot={slot}" for bucket, slot in live.items()]
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -65,17 +72,28 @@ class KeyedTable:
     def _rewrite(self, keys: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the buckets of ``keys``, or to all buckets."""
         version, record = self._ledger.latest()
-        buckets = record.get("buckets") or self.buckets or shuffle_partitions(self.spark)
-        live = dict(record.get("live", []))
-        touched = set(live)
+        buckets, live = record.get("buckets"), dict(record.get("live", []))
+        kept = {}
         if keys is not None and live:
-            touched &= set(keys.agg(F.collect_set(self._bucket(buckets))).first()[0])
+            touched = set(keys.agg(F.collect_set(self._bucket(buckets))).first()[0])
+            kept = {bucket: slot for bucket, slot in live.items() if bucket not in touched}
+
+        rows = change(self._scan(dict(live.items() - kept.items())))
+        if not kept:
+            fitting = min(estimated_bytes(rows) // BUCKET_BYTES, shuffle_partitions(self.spark))
+            buckets = self.buckets or max(fitting, MIN_BUCKETS)
+        fresh = self._write_idle_slots(rows, buckets, live)
+        if kept.keys() & fresh.keys():
+            raise ValueError("the new rows have keys that were not among the changed ones")
+        live = sorted((kept | fresh).items())
+        self._ledger.write(version + 1, {"buckets": buckets, "live": live})
 
+    def _write_idle_slots(self, rows: DataFrame, buckets: int, live: Slots) -> Slots:
+        """Write ``rows`` beside the ``live`` slots and return the slots that got any."""
         in_first_slot = {bucket for bucket, slot in live.items() if slot == 0}
         written = Observation()
         (
-            change(self._scan({bucket: live[bucket] for bucket in touched}))
-            .select(*self.schema.names, self._bucket(buckets).alias("bucket"))
+            rows.select(*self.schema.names, self._bucket(buckets).alias("bucket"))
             .withColumn("slot", F.col("bucket").isin(in_first_slot).cast("int"))
             # Rebalancing gathers each bucket into few files but splits one that a hot key swells.
             .hint("rebalance", "bucket")
@@ -83,10 +101,4 @@ class KeyedTable:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, "overwrite", ["bucket", "slot"])
         )
-
-        kept = {bucket: slot for bucket, slot in live.items() if bucket not in touched}
-        fresh = {bucket: int(bucket in in_first_slot) for bucket in written.get["buckets"]}
-        if kept.keys() & fresh.keys():
-            raise ValueError("the new rows have keys that were not among the changed ones")
-        live = sorted((kept | fresh).items())
-        self._ledger.write(version + 1, {"buckets": buckets, "live": live})
+        return {bucket: int(bucket in in_first_slot) for bucket in written.get["buckets"]}

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notecast import schemas
+from notecast.errors import DataFault, NotReady
 from notecast.session import spread
+from notecast.sources.files import exists
 
 INPUT_SCHEMAS = {
     "release_sources": schemas.SOURCES,
@@ -20,7 +22,13 @@ INPUT_SCHEMAS = {
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet files, read with a declared schema."""
+    """A job's input, read with its declared schema; DataFault if the files lack a column.
+
+    Spark would fill such a column with nulls, and the job would replace good data with nothing.
+    """
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise DataFault(f"{path} lacks the columns {sorted(missing)}")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -31,7 +39,7 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return read_parquet(spark, table_path(folder, table), INPUT_SCHEMAS[table])
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(table_path(folder, table))
 
 
 def scan_notes(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +56,8 @@ def stream_table(
     spark: SparkSession, folder: str, table: str, bytes_per_batch: int = 1 << 40
 ) -> DataFrame:
     """An input table as a stream of the files that arrive in it."""
+    if not exists(spark, table_path(folder, table)):
+        raise NotReady(f"{table_path(folder, table)} does not exist")
     return (
         spark.readStream.schema(INPUT_SCHEMAS[table])
         .option("maxBytesPerTrigger", bytes_per_batch)

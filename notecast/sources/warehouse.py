@@ -2,13 +2,12 @@
 
 import re
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notecast.errors import NotReady
-from notecast.sources.files import Ledger, exists, work_folder
+from notecast.sources.files import Ledger, exists, qualified, refuse_overwriting_input, work_folder
 
 
 def _plain(name: str) -> str:
@@ -17,16 +16,17 @@ def _plain(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
 class Warehouse:
     """Tables named ``<namespace>.<table>`` and stored in ``<folder>/<table>``.
 
     The files outlive the catalog, so an application with a new, empty catalog finds them again.
     """
 
-    spark: SparkSession
-    namespace: str
-    folder: str
+    def __init__(self, spark: SparkSession, namespace: str, folder: str):
+        self.spark = spark
+        self.namespace = _plain(namespace)
+        # The catalog would look for a relative path under its own folder.
+        self.folder = qualified(spark, folder)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -40,7 +40,7 @@ class Warehouse:
 
     def name(self, table: str) -> str:
         """The name of a table in the catalog."""
-        return f"{_plain(self.namespace)}.{_plain(table)}"
+        return f"{self.namespace}.{_plain(table)}"
 
     def path(self, table: str) -> str:
         """The folder of a table."""
@@ -49,12 +49,12 @@ class Warehouse:
     def ensure_namespace(self) -> None:
         """Create the namespace if it is missing."""
         self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {_plain(self.namespace)} LOCATION {{folder}}",
-            folder=self.folder,
+            f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {{folder}}", folder=self.folder
         )
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace all its rows, and return it as stored."""
+        refuse_overwriting_input(rows, self.path(table))
         self.ensure_namespace()
         rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
         return self.spark.table(self.name(table))
@@ -65,13 +65,17 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toDDL()}) "
             "USING parquet LOCATION {path}",
-            path=path,
+            path=qualified(self.spark, path),
         )
         return self.name(table)
 
+    def is_whole(self, table: str) -> bool:
+        """Whether the table's last ``replace`` ran to its end."""
+        return exists(self.spark, f"{self.path(table)}/_SUCCESS")
+
     def finished(self, table: str, schema: StructType) -> str:
         """The name of a table written by ``replace``; NotReady if that write did not finish."""
-        if not exists(self.spark, f"{self.path(table)}/_SUCCESS"):
+        if not self.is_whole(table):
             raise NotReady(f"{self.name(table)} is missing or only partly written")
         name = self.attach(table, self.path(table), schema)
         self.spark.catalog.refreshTable(name)

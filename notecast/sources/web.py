@@ -16,6 +16,8 @@ from notecast.session import heavy_width
 RESPONSE = struct(error=STRING, html=STRING, n_bytes=LONG, sha256=STRING)
 # Bodies are handed to Spark in groups of this many, which bounds a task's memory.
 ROWS_PER_GROUP = 256
+# Some thousands of urls, so that a lost task has little to fetch again.
+LIST_BYTES_PER_TASK = 128 << 10
 
 
 def mirror_name(url: Column) -> Column:
@@ -55,7 +57,7 @@ def fetch_pages(
     requests = (
         sources.withColumn("url", strip(url))
         .withColumn("address", address)
-        .repartition(heavy_width(sources))
+        .repartition(heavy_width(sources, LIST_BYTES_PER_TASK))
         .sortWithinPartitions("address")
     )
     fetched = requests.mapInArrow(fetch, struct(requests.drop("address").schema, response=RESPONSE))

@@ -19,6 +19,6 @@ def refresh_cadence(notes: DataFrame, folder: str) -> DataFrame:
     Gaps are derived anew from the stored days, so a late note splits the gap that it falls into.
     """
     table = KeyedTable(notes.sparkSession, f"{folder}/cadence", schemas.CADENCE, ("product",))
-    arrived = arrivals_for(table, dated(notes).select("date", "product"), folder)
+    arrived = arrivals_for(table, dated(notes).select("date", "product"))
     table.merge(arrived.withColumn("releases", F.lit(1)), _recount)
     return table.read()

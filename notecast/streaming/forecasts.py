@@ -62,6 +62,6 @@ def refresh_next_release(steps: DataFrame, folder: str) -> DataFrame:
     """
     table = KeyedTable(steps.sparkSession, f"{folder}/next_release", CURRENT_STEPS, ("product",))
     qualifying = before_cutoff(forecast_rows(steps)).where(is_usable())
-    arrived = arrivals_for(table, qualifying.select("product", *PRECEDENCE), folder)
+    arrived = arrivals_for(table, qualifying.select("product", *PRECEDENCE))
     table.merge(arrived, _most_current)
     return table.read()

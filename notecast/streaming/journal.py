@@ -34,13 +34,13 @@ def drain(stream: DataFrame, path: str, checkpoint: str, *partition_by: str) ->
     return spark.read.schema(stream.schema).parquet(path)
 
 
-def arrivals_for(table: KeyedTable, stream: DataFrame, folder: str) -> DataFrame:
+def arrivals_for(table: KeyedTable, stream: DataFrame) -> DataFrame:
     """Catch up with ``stream`` and return the rows that ``table`` has not taken in yet.
 
     The caller must follow with exactly one change of ``table``. The journal and the stream's
-    checkpoint are kept in ``folder``.
+    checkpoint lie beside the table and are named after it.
     """
     version = table.version() + 1
     stamped = stream.withColumn("for_version", F.lit(version))
-    journal = drain(stamped, f"{folder}/journal", f"{folder}/checkpoint", "for_version")
+    journal = drain(stamped, f"{table.path}_journal", f"{table.path}_checkpoint", "for_version")
     return journal.where(F.col("for_version") == version).drop("for_version")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from notecast import schemas
 from notecast.functions.dates import hour_start
+from notecast.functions.text import fingerprint
 from notecast.operators.extraction import outline_notes, outline_pages
 from notecast.operators.snapshots import PAGE, latest_per_page, successful
 from notecast.schemas import LONG, STRING, TIMESTAMP, struct
@@ -25,7 +26,7 @@ FETCH_WINDOWS = struct(window_start=TIMESTAMP, fetches=LONG, failures=LONG, late
 def refresh_latest_pages(snapshots: DataFrame, folder: str) -> DataFrame:
     """Keep the newest good copy of every page. A failed or older fetch never replaces it."""
     table = KeyedTable(snapshots.sparkSession, f"{folder}/pages", LATEST_PAGES, PAGE)
-    table.merge(arrivals_for(table, successful(snapshots), folder), latest_per_page)
+    table.merge(arrivals_for(table, successful(snapshots)), latest_per_page)
     return table.read()
 
 
@@ -37,7 +38,7 @@ def refresh_notes(snapshots: DataFrame, folder: str) -> DataFrame:
     spark = snapshots.sparkSession
     notes = page_notes_table(spark, f"{folder}/notes")
     versions = KeyedTable(spark, f"{folder}/page_versions", PAGE_VERSIONS, PAGE)
-    arrived = arrivals_for(notes, successful(snapshots), folder)
+    arrived = arrivals_for(notes, successful(snapshots))
     # Merging the same arrivals again changes nothing, so a stop between the tables is harmless.
     versions.merge(arrived.drop("html"), latest_per_page)
     changed = versions.read().join(arrived.select("snapshot_id").distinct(), "snapshot_id", "semi")
@@ -52,10 +53,10 @@ def refresh_note_feed(snapshots: DataFrame, folder: str) -> DataFrame:
     Subscribers can follow ``<folder>/feed`` as a stream. The state holds one digest per note.
     """
     pages = snapshots.select("snapshot_id", "product", "url", "html")
-    identity = F.unhex(F.sha2(F.to_json(F.struct(*schemas.NOTES.names)), 256))
+    identity = fingerprint(*schemas.NOTES.names)
     notes = outline_notes(outline_pages(pages), "snapshot_id").withColumn("identity", identity)
     new_notes = first_seen(notes, "identity").drop("identity")
-    return drain(new_notes, f"{folder}/feed", f"{folder}/checkpoint")
+    return drain(new_notes, f"{folder}/feed", f"{folder}/feed_checkpoint")
 
 
 def refresh_fetch_windows(snapshots: DataFrame, folder: str, late_after: int = 3600) -> DataFrame:
@@ -73,7 +74,7 @@ def refresh_fetch_windows(snapshots: DataFrame, folder: str, late_after: int = 3
         (delay > F.make_dt_interval(secs=F.lit(late_after))).cast("long").alias("late"),
         F.zeroifnull(F.octet_length("html")).cast("long").alias("n_bytes"),
     )
-    arrived = arrivals_for(table, first_seen(figures, "snapshot_id").drop("snapshot_id"), folder)
+    arrived = arrivals_for(table, first_seen(figures, "snapshot_id").drop("snapshot_id"))
     sums = [F.sum(name).alias(name) for name in FETCH_WINDOWS.names[1:]]
     table.merge(arrived, lambda rows: rows.groupBy("window_start").agg(*sums))
     return table.read()

@@ -58,7 +58,7 @@ def refresh_run_log(
     messages = triggers.where(F.col("topic") == topic).select(
         "message_id", "published_at", decode_message(F.col("payload")).alias("message")
     )
-    arrived = arrivals_for(log, messages, folder).distinct()
+    arrived = arrivals_for(log, messages).distinct()
     runs = replay_runs(materialize(arrived.join(log.read(), "message_id", "left_anti")), snapshots)
     log.merge(runs, lambda rows: rows)
     return log.read()

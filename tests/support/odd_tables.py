@@ -119,7 +119,7 @@ NOTES = [
     *notes_on("uneven", [UNEVEN[3] + timedelta(1), UNEVEN[-1] + timedelta(2)], "Issue"),
     *notes_on("workdays", days_after(date(2021, 1, 4), [1, 1, 1, 1, 3] * 24)),
     *notes_on("slowing", days_after(date(2020, 9, 1), [2] * 40 + [6] * 30)),
-    *notes_on("stray", [date(1970, 1, 1), *WEEKLY]),
+    *notes_on("stray", [date(1969, 12, 25), *WEEKLY]),
     *notes_on("month-end", days_after(date(2020, 1, 31), [29, 31, 30, 61, 31, 31])),
     *notes_on("two-buckets", days_after(date(2021, 1, 1), [28, 28, 5])),
     *notes_on("quarterly", days_after(date(2016, 11, 30), [85, 95, 91, 94] * 4)),

@@ -90,6 +90,7 @@ def test_a_strict_timeline_run_fails_before_it_replaces_anything(
     written = run_timeline(crawl_of(tmp_path, "a", [TODAY]), catalog_path, warehouse, export)
     bad_crawls = {
         "faulty page.*a.example": table_path(odd_folder, "release_pages"),
+        "lacks the columns.*html": table_path(odd_folder, "release_notes"),
         "catalog.*unlisted": crawl_of(tmp_path, "unlisted", WEEKLY),
     }
     for complaint, pages in bad_crawls.items():

@@ -1,3 +1,4 @@
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -6,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from notecast import schemas
-from notecast.errors import NotReady
+from notecast.errors import DataFault, NotReady
 from notecast.session import default_settings, run_together
 from notecast.sources.exports import Export
 from notecast.sources.files import Ledger, work_folder
@@ -63,10 +64,14 @@ def test_rows_outside_the_changed_keys_are_refused(table, pairs):
     assert table.version() == 1
 
 
-def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, table, pairs):
-    reopened = KeyedTable(spark, table.path, PAIRS, ("key",), buckets=3)
+def test_buckets_change_only_when_all_are_rewritten(spark, table, pairs):
+    reopened = KeyedTable(spark, table.path, PAIRS, ("key",), buckets=1)
     reopened.upsert(pairs(("a", 5), ("b", 6)))
     assert_same_rows(reopened.read(), [("a", 5), ("b", 6), (None, 3)])
+    assert len(reopened.read().inputFiles()) == 3
+    reopened.merge(pairs(("a", 5), ("b", 6), (None, 4)), lambda rows: rows.distinct())
+    assert_same_rows(reopened.read(), [("a", 5), ("b", 6), (None, 3), (None, 4)])
+    assert len(reopened.read().inputFiles()) == 1
 
 
 def test_a_ledger_record_is_written_once(spark, tmp_path):
@@ -86,6 +91,16 @@ def test_a_new_catalog_finds_the_stored_tables_again(spark, warehouse, pairs):
     assert_same_rows(spark.table(reopened.finished("pairs", PAIRS)), [("b", 2)])
 
 
+def test_a_relative_folder_is_relative_to_the_working_directory(spark, warehouse, pairs, tmp_path):
+    folder = tmp_path / "it's 100% mine"
+    relative = Warehouse(spark, warehouse.namespace, os.path.relpath(folder))
+    relative.replace("pairs", pairs(("a", 1)))
+    assert (folder / "pairs" / "_SUCCESS").exists()
+    assert_same_rows(
+        spark.table(relative.attach("same", relative.path("pairs"), PAIRS)), [("a", 1)]
+    )
+
+
 def test_a_half_written_table_is_not_handed_out(warehouse, pairs):
     warehouse.replace("pairs", pairs(("a", 1)))
     with pytest.raises(SparkRuntimeException):
@@ -96,6 +111,16 @@ def test_a_half_written_table_is_not_handed_out(warehouse, pairs):
         warehouse.finished("pairs", PAIRS)
 
 
+def test_nothing_is_replaced_by_rows_read_from_itself(spark, warehouse, pairs, tmp_path):
+    export = Export(str(tmp_path / "with space"))
+    published = export.publish("pairs", warehouse.replace("pairs", pairs(("a", 1))))
+    with pytest.raises(DataFault, match="read from it"):
+        warehouse.replace("pairs", spark.read.parquet(warehouse.path("pairs")))
+    with pytest.raises(DataFault, match="read from it"):
+        export.publish("pairs", published)
+    assert_same_rows(published.union(spark.table(warehouse.name("pairs"))), [("a", 1)] * 2)
+
+
 def test_table_names_cannot_leave_the_warehouse(warehouse, pairs):
     with pytest.raises(ValueError, match="plain name"):
         warehouse.replace("../pairs", pairs())
