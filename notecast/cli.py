@@ -63,12 +63,12 @@ ARGUMENTS = {
 STORE = ("--warehouse", "--namespace")
 PUBLISH = ("--export", "--format")
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, argparse.Namespace], dict[str, DataFrame]]
 COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*arguments: str) -> Callable[[Command], Command]:
-    """Offer a function as the subcommand of its name. It returns what it stored, if anything."""
+    """Offer a function as the subcommand of its name. It returns what it stored, by name."""
 
     def register(function: Command) -> Command:
         COMMANDS[function] = arguments
@@ -85,33 +85,35 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def crawl(spark, args):
     """Fetch every listed page into the table 'pages'."""
     sources = read_parquet(spark, args.sources, schemas.SOURCES)
-    return crawling.crawl(sources, _warehouse(spark, args), args.timeout, args.mirror)
+    fetches = crawling.crawl(sources, _warehouse(spark, args), args.timeout, args.mirror)
+    return {"pages": fetches, "failed fetches": fetches.dropna(subset="error")}
 
 
 @command("--pages", *STORE, "--strict")
 def validate(spark, args):
     """Check a crawl and quarantine its faulty pages."""
     crawled = spread(read_parquet(spark, args.pages, schemas.PAGES))
-    return crawling.validate_pages(crawled, _warehouse(spark, args), args.strict)
+    checked = crawling.validate_pages(crawled, _warehouse(spark, args), args.strict)
+    return {"page_report": checked, "page_quarantine": checked.where("status != 'ok'")}
 
 
 @command("--saved", "--manifest", *STORE)
 def load_pages(spark, args):
     """Replace the notes table from saved HTML files."""
-    return loads.load_saved_pages(args.saved, args.manifest, _warehouse(spark, args))
+    return {"files": loads.load_saved_pages(args.saved, args.manifest, _warehouse(spark, args))}
 
 
 @command("--notes", *STORE)
 def load_notes(spark, args):
     """Replace the notes table from a full load of notes."""
-    return loads.replace_notes(spark.read.parquet(args.notes), _warehouse(spark, args))
+    return {"notes": loads.replace_notes(spark.read.parquet(args.notes), _warehouse(spark, args))}
 
 
 @command("--pages", "--catalog", *STORE, *PUBLISH, "--strict")
 def timeline(spark, args):
     """Replace the notes table and the timeline chart's data from a crawl."""
     warehouse, export = _warehouse(spark, args), Export(args.export, args.format)
-    return run_timeline(args.pages, args.catalog, warehouse, export, args.strict)["points"]
+    return run_timeline(args.pages, args.catalog, warehouse, export, args.strict)
 
 
 @command("--catalog", *STORE, *PUBLISH, "--today", "--link", "--strict")
@@ -121,7 +123,7 @@ def forecast(spark, args):
     notes_table = warehouse.finished(loads.NOTES_TABLE, schemas.NOTES)
     return run_forecast(
         notes_table, args.catalog, warehouse, export, args.today, args.link, args.strict
-    )["forecast_points"]
+    )
 
 
 @command("--pages", "--catalog", *STORE, *PUBLISH, "--run-id", "--today", "--link", "--strict")
@@ -137,7 +139,7 @@ def run(spark, args):
         args.today,
         args.link,
         args.strict,
-    )["forecast_points"]
+    )
 
 
 @command("--snapshots", "--notes", "--table")
@@ -146,21 +148,23 @@ def merge(spark, args):
     table = page_notes_table(spark, args.table)
     if table.version() == 0:
         table.replace(assign_pages(read_parquet(spark, args.notes, schemas.NOTES)))
-    return loads.merge_page_updates(read_parquet(spark, args.snapshots, schemas.SNAPSHOTS), table)
+    snapshots = read_parquet(spark, args.snapshots, schemas.SNAPSHOTS)
+    return {"notes": loads.merge_page_updates(snapshots, table)}
 
 
 @command("--notes", "--table")
 def retrain(spark, args):
     """Fit and upsert the models that are missing or behind their product's notes."""
     notes = read_parquet(spark, args.notes, schemas.NOTES)
-    return retrain_changed_products(notes, model_table(spark, args.table))
+    models = retrain_changed_products(notes, model_table(spark, args.table))
+    return {"models": models, "newly fitted": models.where("action != 'kept'")}
 
 
 @command("job", "--input", "--state")
 def refresh(spark, args):
     """Take newly arrived files into an incremental job's table."""
     job, table = REFRESHES[args.job]
-    return job(stream_table(spark, args.input, table), args.state)
+    return {args.job: job(stream_table(spark, args.input, table), args.state)}
 
 
 @command("--input", "--state", *STORE, *PUBLISH, "--today")
@@ -168,7 +172,8 @@ def refresh_forecast(spark, args):
     """Take in newly arrived snapshots, retrain and republish the next releases."""
     snapshots = stream_table(spark, args.input, "page_snapshots")
     warehouse, export = _warehouse(spark, args), Export(args.export, args.format)
-    return forecasts.refresh_forecast(snapshots, args.state, warehouse, export, args.today)
+    published = forecasts.refresh_forecast(snapshots, args.state, warehouse, export, args.today)
+    return {"next_releases": published}
 
 
 @command("--input", "--state")
@@ -176,7 +181,7 @@ def replay(spark, args):
     """Log a timeline run for each newly arrived trigger message."""
     messages = stream_table(spark, args.input, "run_triggers")
     snapshots = read_table(spark, args.input, "page_snapshots")
-    return triggers.refresh_run_log(messages, snapshots, args.state)
+    return {"run_log": triggers.refresh_run_log(messages, snapshots, args.state)}
 
 
 @command("query", "--input", "--output", "--format", "--today")
@@ -187,9 +192,9 @@ def report(spark, args):
     today = {"today": args.today or datetime.date.today()} if takes_today else {}
     rows = query(spark, args.input, **today)
     if args.output is not None:
-        return Export(args.output, args.format).publish(args.query, rows)
+        return {args.query: Export(args.output, args.format).publish(args.query, rows)}
     rows.show()
-    return None
+    return {}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -213,6 +218,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (DataFault, NotReady, AnalysisException) as problem:
         print(f"notecast: {problem}", file=sys.stderr)
         return 1
-    if produced is not None:
-        print(f"{produced.count()} rows")
+    for name, rows in produced.items():
+        print(f"{name}: {rows.count()} rows")
     return 0

@@ -54,9 +54,10 @@ def timeline_points(notes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unchartable_notes(notes: DataFrame, catalog: DataFrame) -> DataFrame:
     """The notes that give no point, with the ``reason``."""
-    unknown = dated(notes).join(catalog, "product", "left_anti")
-    undated = notes.where(F.col("date").isNull()).withColumn("reason", F.lit("undated"))
-    return undated.unionByName(unknown.withColumn("reason", F.lit("unknown_product")))
+    known = catalog.select("product", F.lit(True).alias("known"))
+    reason = F.when(F.isnull("date"), "undated").when(F.isnull("known"), "unknown_product")
+    judged = notes.join(known, "product", "left").select(*notes.columns, reason.alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def annotate_forecast(targets: DataFrame, link: str = HELP_LINK) -> DataFrame:

@@ -199,8 +199,12 @@ def current_at(snapshots: DataFrame, moments: DataFrame, time: str) -> DataFrame
         return F.floor(F.unix_date(step_date(timestamp)) / 7)
 
     received, replaced = F.col("received_at"), F.col("replaced_at")
-    fetches = with_page_url(snapshots).where(F.col("html").isNotNull())
-    fetches = fetches.select(*PAGE, "snapshot_id", "fetched_at", "received_at").distinct()
+    fetches = materialize(
+        with_page_url(snapshots)
+        .where(F.col("html").isNotNull())
+        .select(*PAGE, "snapshot_id", "fetched_at", "received_at")
+        .distinct()
+    )
     reigns = with_running(
         fetches, PAGE, "fetched_at", replaced_at=least_after(received, "snapshot_id")
     ).withColumns(

@@ -19,32 +19,33 @@ def _newest_run(spark: SparkSession, folder: str) -> DataFrame:
     return newest_run(read_table(spark, folder, "forecast_steps"))
 
 
-def timeline_job(spark: SparkSession, folder: str) -> DataFrame:
+def timeline_job(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The points that a whole timeline run over the crawled pages publishes."""
     written = run_timeline(
         table_path(folder, "release_pages"),
         table_path(folder, "product_catalog"),
         Warehouse.scratch(spark),
         scratch_export(spark),
+        strict,
     )
     return written["points"]
 
 
-def export_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def export_timeline(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The stored notes as chart points, published as JSON and read back."""
     notes, catalog = scan_notes(spark, folder), _catalog(spark, folder)
     return publishing.export_timeline(
-        notes, catalog, Warehouse.scratch(spark), scratch_export(spark)
+        notes, catalog, Warehouse.scratch(spark), scratch_export(spark, "json"), strict
     )
 
 
 def export_forecast_points(
-    spark: SparkSession, folder: str, link: str = charts.HELP_LINK
+    spark: SparkSession, folder: str, link: str = charts.HELP_LINK, strict: bool = False
 ) -> DataFrame:
     """The newest run's forecasts as chart points, published as JSON and read back."""
     targets, catalog = choose_steps(_newest_run(spark, folder)), _catalog(spark, folder)
     return publishing.export_forecast_points(
-        targets, catalog, Warehouse.scratch(spark), scratch_export(spark), link
+        targets, catalog, Warehouse.scratch(spark), scratch_export(spark, "json"), link, strict
     )
 
 
@@ -59,10 +60,10 @@ def type_axis(spark: SparkSession, folder: str) -> DataFrame:
     return charts.type_domain(scan_notes(spark, folder), forecasts)
 
 
-def product_legend(spark: SparkSession, folder: str) -> DataFrame:
+def product_legend(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Products by most recent release, with name and colour."""
     notes, catalog = scan_notes(spark, folder), _catalog(spark, folder)
-    return publishing.build_legend(notes, catalog, Warehouse.scratch(spark))
+    return publishing.build_legend(notes, catalog, Warehouse.scratch(spark), strict)
 
 
 def chart_ranges(spark: SparkSession, folder: str) -> DataFrame:

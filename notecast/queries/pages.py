@@ -17,9 +17,9 @@ def extract_notes(spark: SparkSession, folder: str) -> DataFrame:
     return Warehouse.scratch(spark).replace(NOTES_TABLE, notes)
 
 
-def validate_pages(spark: SparkSession, folder: str) -> DataFrame:
+def validate_pages(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Each page's status and fault counts, to see what would stop a strict load."""
-    return crawl.validate_pages(read_pages(spark, folder), Warehouse.scratch(spark))
+    return crawl.validate_pages(read_pages(spark, folder), Warehouse.scratch(spark), strict)
 
 
 def extract_elements(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,10 @@ class KeyedTable:
         self._rewrite(None, lambda stored: rows)
 
     def upsert(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
-        """Delete the rows of the keys in ``changed`` (default: in ``rows``) and insert ``rows``."""
+        """Delete the rows of the keys in ``changed`` (default: in ``rows``) and insert ``rows``.
+
+        A key with a null in it matches nothing, so such rows are never deleted.
+        """
         keys = (rows if changed is None else changed).select(*self.keys)
         self._rewrite(
             keys, lambda stored: stored.join(keys, list(self.keys), "left_anti").unionByName(rows)

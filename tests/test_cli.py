@@ -1,5 +1,6 @@
 import json
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 import notecast
 from notecast.cli import main
 from tests.support import by_hand
+from tests.support.odd_tables import SHOWCASE
 
 
 @pytest.fixture
@@ -26,7 +28,9 @@ def run(spark, odd_folder, warehouse, tmp_path, capsys):
         "--mirror": tmp_path.as_uri(),
         "--today": "2021-06-10",
         "--run-id": "first",
-    } | {f"--{name}": str(tmp_path / name) for name in ("export", "output", "state", "table")}
+    }
+    for name in ("export", "output", "state", "table", "saved", "manifest"):
+        values[f"--{name}"] = str(tmp_path / name)
 
     def run_line(line: str) -> tuple[int, str]:
         status = main(
@@ -69,7 +73,15 @@ def test_the_forecast_waits_for_a_timeline_run(run, tmp_path):
 )
 def test_subcommands_produce_rows(run, line):
     status, printed = run(line)
-    assert status == 0 and int(printed.removesuffix(" rows\n")) > 0
+    assert status == 0 and re.match(r"\w+: [1-9]\d* rows", printed)
+
+
+def test_saved_pages_are_loaded(run, tmp_path):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved" / "a.html").write_text(SHOWCASE)
+    entry = {"file": "a.html", "page_id": 1, "product": "a", "url": "https://a.example"}
+    (tmp_path / "manifest").write_text(json.dumps(entry))
+    assert run("load-pages --saved --manifest --warehouse --namespace") == (0, "files: 1 rows\n")
 
 
 def test_executors_need_no_copy_of_the_package(odd_folder, tmp_path):
