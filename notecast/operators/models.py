@@ -128,7 +128,8 @@ def with_short_series(
     models: DataFrame, products: DataFrame, horizon: int = TRAINING_HORIZON
 ) -> DataFrame:
     """``models`` plus a ``too_short`` row for each distinct one of ``products`` that has none."""
-    everyone = products.select("product").distinct().join(models, "product", "left")
+    # Both sides are partitioned by product already, and a broadcast would time out on a long fit.
+    everyone = products.select("product").distinct().join(models.hint("merge"), "product", "left")
     return everyone.fillna({"status": "too_short", "horizon": horizon})
 
 

@@ -9,6 +9,7 @@ import pytest
 
 import notecast
 from notecast.cli import main
+from notecast.queries.index import QUERIES
 from tests.support import by_hand
 from tests.support.odd_tables import SHOWCASE
 
@@ -84,6 +85,11 @@ def test_saved_pages_are_loaded(run, tmp_path):
     assert run("load-pages --saved --manifest --warehouse --namespace") == (0, "files: 1 rows\n")
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_executors_need_no_copy_of_the_package(odd_folder, tmp_path):
     script = f"""
 import sys

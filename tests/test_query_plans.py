@@ -11,6 +11,8 @@ from notecast.operators import charts
 from notecast.operators.extraction import extract_notes
 from notecast.operators.forecast_steps import choose_steps
 from notecast.operators.forecasting import next_release_forecast
+from notecast.operators.models import fit_models, with_short_series
+from notecast.operators.series import gap_series
 from notecast.queries import cadence, forecasts, models
 from notecast.sources.files import materialize
 from notecast.sources.tables import read_table, scan_notes
@@ -54,6 +56,11 @@ def test_the_whole_forecast_reads_two_columns_and_shuffles_only_release_days(spa
     assert found.index("HashAggregate") < found.index("Exchange")
 
 
+def test_fitted_models_are_never_broadcast(spark, sample_folder):
+    notes = scan_notes(spark, sample_folder)
+    assert "Broadcast" not in plan_of(with_short_series(fit_models(gap_series(notes)), notes))
+
+
 def test_a_backtest_is_one_pass(spark, sample_folder):
     found = operators(models.backtest_models(spark, sample_folder))
     assert [found.count(name) for name in ("Scan", "Exchange", "ArrowEvalPython")] == [1, 2, 1]
