@@ -49,19 +49,21 @@ ARGUMENTS = {
     "--table": dict(required=True, help="folder of the table to update"),
     "--state": dict(required=True, help="folder of this job's tables, journal and checkpoint"),
     "--export": dict(required=True, help="folder of the published data"),
-    "--output": dict(help="folder to write the result to; without it the first rows are shown"),
+    "--output": dict(help="folder to write a plain copy of the result to"),
     "--format": dict(default="json", choices=FORMAT_OPTIONS, help="format of what is published"),
     "--today": dict(type=datetime.date.fromisoformat, help="day to work as of, as YYYY-MM-DD"),
     "--run-id": dict(required=True, help="name of the crawl; reuse it to resume a stopped run"),
     "--link": dict(default=HELP_LINK, help="where a click on a forecast point leads"),
     "--timeout": dict(type=float, default=30.0, help="seconds allowed per fetch"),
     "--mirror": dict(help="address of a mirror to fetch from instead of the web"),
+    "--tasks": dict(type=int, help="how many tasks fetch, with four connections each"),
     "--strict": dict(action="store_true", help="fail on faulty input instead of setting it aside"),
     "job": dict(choices=REFRESHES),
     "query": dict(choices=QUERIES, metavar="query", help=f"one of: {', '.join(QUERIES)}"),
 }
 STORE = ("--warehouse", "--namespace")
 PUBLISH = ("--export", "--format")
+COPY = ("--output", "--format")
 
 Command = Callable[[SparkSession, argparse.Namespace], dict[str, DataFrame]]
 COMMANDS: dict[Command, Sequence[str]] = {}
@@ -81,11 +83,20 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.warehouse)
 
 
-@command("--sources", *STORE, "--timeout", "--mirror")
+def _with_copy(args: argparse.Namespace, name: str, rows: DataFrame) -> dict[str, DataFrame]:
+    """Write ``rows`` to ``<output>/<name>`` as well, if ``--output`` was given."""
+    if args.output is None:
+        return {name: rows}
+    return {name: Export(args.output, args.format).publish(name, rows)}
+
+
+@command("--sources", *STORE, "--timeout", "--mirror", "--tasks")
 def crawl(spark, args):
     """Fetch every listed page into the table 'pages'."""
     sources = read_parquet(spark, args.sources, schemas.SOURCES)
-    fetches = crawling.crawl(sources, _warehouse(spark, args), args.timeout, args.mirror)
+    fetches = crawling.crawl(
+        sources, _warehouse(spark, args), args.timeout, args.mirror, args.tasks
+    )
     return {"pages": fetches, "failed fetches": fetches.dropna(subset="error")}
 
 
@@ -142,29 +153,29 @@ def run(spark, args):
     )
 
 
-@command("--snapshots", "--notes", "--table")
+@command("--snapshots", "--notes", "--table", *COPY)
 def merge(spark, args):
     """Replace the notes of freshly fetched pages in a table that starts out as --notes."""
     table = page_notes_table(spark, args.table)
     if table.version() == 0:
         table.replace(assign_pages(read_parquet(spark, args.notes, schemas.NOTES)))
     snapshots = read_parquet(spark, args.snapshots, schemas.SNAPSHOTS)
-    return {"notes": loads.merge_page_updates(snapshots, table)}
+    return _with_copy(args, "notes", loads.merge_page_updates(snapshots, table))
 
 
-@command("--notes", "--table")
+@command("--notes", "--table", *COPY)
 def retrain(spark, args):
     """Fit and upsert the models that are missing or behind their product's notes."""
     notes = read_parquet(spark, args.notes, schemas.NOTES)
     models = retrain_changed_products(notes, model_table(spark, args.table))
-    return {"models": models, "newly fitted": models.where("action != 'kept'")}
+    return _with_copy(args, "models", models) | {"newly fitted": models.where("action != 'kept'")}
 
 
-@command("job", "--input", "--state")
+@command("job", "--input", "--state", *COPY)
 def refresh(spark, args):
     """Take newly arrived files into an incremental job's table."""
     job, table = REFRESHES[args.job]
-    return {args.job: job(stream_table(spark, args.input, table), args.state)}
+    return _with_copy(args, args.job, job(stream_table(spark, args.input, table), args.state))
 
 
 @command("--input", "--state", *STORE, *PUBLISH, "--today")
@@ -176,23 +187,23 @@ def refresh_forecast(spark, args):
     return {"next_releases": published}
 
 
-@command("--input", "--state")
+@command("--input", "--state", *COPY)
 def replay(spark, args):
     """Log a timeline run for each newly arrived trigger message."""
     messages = stream_table(spark, args.input, "run_triggers")
     snapshots = read_table(spark, args.input, "page_snapshots")
-    return {"run_log": triggers.refresh_run_log(messages, snapshots, args.state)}
+    return _with_copy(args, "run_log", triggers.refresh_run_log(messages, snapshots, args.state))
 
 
-@command("query", "--input", "--output", "--format", "--today")
+@command("query", "--input", *COPY, "--today")
 def report(spark, args):
-    """Show or write the result of a ready-made query."""
+    """Show the first rows of a ready-made query, or write all of them to --output."""
     query = QUERIES[args.query]
     takes_today = "today" in inspect.signature(query).parameters
     today = {"today": args.today or datetime.date.today()} if takes_today else {}
     rows = query(spark, args.input, **today)
     if args.output is not None:
-        return {args.query: Export(args.output, args.format).publish(args.query, rows)}
+        return _with_copy(args, args.query, rows)
     rows.show()
     return {}
 

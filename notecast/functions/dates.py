@@ -1,4 +1,4 @@
-"""Expressions over dates and zoneless timestamps. None depends on the session's time zone."""
+"""Expressions over dates and zoneless timestamps. Only today depends on the session's zone."""
 
 import datetime
 

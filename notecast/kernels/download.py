@@ -2,7 +2,7 @@
 
 import hashlib
 import time
-from http.client import HTTPException
+from http.client import HTTPException, IncompleteRead
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -26,12 +26,16 @@ def _read(address: str, seconds: float) -> tuple[bytes, str]:
             if time.monotonic() > deadline:
                 raise TimeoutError(address)
             chunks.append(chunk)
+        if getattr(response, "length", None):
+            raise IncompleteRead(b"".join(chunks), response.length)
         return b"".join(chunks), response.headers.get_content_charset("utf-8")
 
 
 def _describe(failure: Exception) -> str:
     if isinstance(failure, HTTPError):
         return "not_found" if failure.code in (404, 410) else f"http_{failure.code}"
+    if isinstance(failure, IncompleteRead):
+        return "cut_off"
     cause = getattr(failure, "reason", failure)
     if isinstance(cause, FileNotFoundError):
         return "not_found"

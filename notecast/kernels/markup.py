@@ -8,12 +8,14 @@ from html import unescape
 # Elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Start tags that end an open paragraph, as the HTML standard lists them.
+# Start tags that end an open paragraph by the HTML standard.
 BLOCK_TAGS = HEADING_TAGS | frozenset(
     """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption
     figure footer form header hgroup hr li listing main menu nav ol p pre search section summary
-    table ul""".split()
+    table tbody td tfoot th thead tr ul""".split()
 )
+# Only these end tags may close a div or section that was left open inside their element.
+CONTAINER_TAGS = BLOCK_TAGS | {"body", "html"}
 LISTED_TAGS = frozenset(["h2", "div", "p"])
 
 # Splitting at this gives text, tag, text, ...; the tag is None for markup that is no element.
@@ -78,23 +80,27 @@ _TAGS = _Tags()
 def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]:
     """Whether the page has the section, its elements in document order, and its runs of text.
 
-    An end tag closes the nearest open element of its name and all inside it, and is ignored if
-    there is none. A block also closes an open paragraph, and a heading the heading it starts in.
+    An end tag closes the nearest open element of its name and all inside it. It is ignored if there
+    is none, or if it is inline and would close a div or section. A block closes an open paragraph,
+    and a heading the heading that it starts in.
     """
     parts = MARKUP.split(html)
     texts = [_decode(text) if "&" in text else text for text in parts[::2]]
     elements: list[Element] = []
     stack: list[tuple[str, Element | None]] = []
-    open_count: dict[str, int] = defaultdict(int)
+    depths: dict[str, list[int]] = defaultdict(list)
     has_section = False
     section_depth = None
 
+    def holds_block(name: str) -> bool:
+        return max(depths["div"][-1:], depths["section"][-1:]) > depths[name][-1:]
+
     def close(name: str | None, at: int, reason: str) -> None:
         nonlocal section_depth
         popped = ""
         while stack and popped != name:
             popped, element = stack.pop()
-            open_count[popped] -= 1
+            depths[popped].pop()
             if element is not None:
                 element.last_text, element.end = at, len(elements)
                 element.closed_by = reason if name is None or popped == name else "parent_end"
@@ -105,10 +111,11 @@ def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]
         if tag is None:
             continue
         name, is_end, anchor, classes = _TAGS[tag]
-        if is_end and open_count[name]:
-            close(name, at, "end_tag")
+        if is_end and depths[name]:
+            if name in CONTAINER_TAGS or stack[-1][0] == name or not holds_block(name):
+                close(name, at, "end_tag")
             continue
-        if open_count["p"] and name in BLOCK_TAGS and not is_end:
+        if depths["p"] and name in BLOCK_TAGS and not is_end:
             close("p", at, "next_block")
         if name in HEADING_TAGS and stack and stack[-1][0] in HEADING_TAGS:
             close(stack[-1][0], at, "other_heading")
@@ -120,8 +127,8 @@ def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]
             elements.append(element)
         elif name == "section" and not has_section and section_class in (classes or "").split():
             has_section, section_depth = True, len(stack)
+        depths[name].append(len(stack))
         stack.append((name, element))
-        open_count[name] += 1
     close(None, len(texts), "page_end")
     return has_section, elements, texts
 

@@ -5,7 +5,7 @@ make a note, is decided by Spark within the page's own row, so extraction needs
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache, partial, reduce
+from functools import partial, reduce
 from typing import Literal
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType
 from notecast.functions.dates import parse_heading_date
 from notecast.functions.text import TYPE_LABELS, class_tokens, first_class, permalink, recode_type
 from notecast.kernels.markup import outline
+from notecast.operators.formulas import derive
 from notecast.schemas import BOOLEAN, INT, STRING, struct
 
 # The class of the section that holds a page's release notes.
@@ -39,6 +40,14 @@ BLOCK_FAULTS = {
     "description": "no_paragraph",
     "date": "bad_date",
 }
+# What makes a page faulty: in which of its lists to look, and for what.
+PAGE_FAULTS = {
+    "headings_without_id": ("outline.headings", "item.id IS NULL"),
+    "no_heading": ("_blocks", "item.heading_text IS NULL"),
+    "no_class": ("_blocks", "item.raw_type IS NULL"),
+    "no_paragraph": ("_blocks", "item.description IS NULL"),
+    "bad_date": ("_blocks", "item.heading_text IS NOT NULL AND item.date IS NULL"),
+}
 
 
 def parse_html(
@@ -66,14 +75,12 @@ def outline_pages(
     return parse_html(pages, "outline", OUTLINE, parse, keep_html)
 
 
-@cache
 def _headings() -> Column:
     return F.transform(
         "outline.headings", lambda h: h.withField("date", parse_heading_date(h["text"]))
     )
 
 
-@cache
 def _blocks() -> Column:
     """The page's blocks, each with the nearest earlier heading and the next paragraph."""
 
@@ -102,7 +109,6 @@ def _fault(block: Column) -> Column:
     return F.coalesce(*faults)
 
 
-@cache
 def good_blocks() -> Column:
     """The blocks of a page's ``outline`` that make notes; null without html."""
     return F.filter(_blocks(), lambda block: _fault(block).isNull())
@@ -143,32 +149,24 @@ def note_blocks(outlines: DataFrame) -> DataFrame:
     )
 
 
-def _count(items: Column | str, condition: Callable[[Column], Column]) -> Column:
-    return F.zeroifnull(F.array_size(F.filter(items, condition))).cast("long")
+def _count(items: str, condition: str) -> str:
+    return f"nvl(array_size(filter({items}, item -> {condition})), 0L)"
 
 
 def with_page_status(outlines: DataFrame) -> DataFrame:
     """Add each page's ``status`` and its counts of blocks, good notes and faults of each kind."""
-    faults = {
-        "headings_without_id": _count("outline.headings", lambda h: h["id"].isNull()),
-        "no_heading": _count("_blocks", lambda b: b["heading_text"].isNull()),
-        "no_class": _count("_blocks", lambda b: b["raw_type"].isNull()),
-        "no_paragraph": _count("_blocks", lambda b: b["description"].isNull()),
-        "bad_date": _count("_blocks", lambda b: b["heading_text"].isNotNull() & b["date"].isNull()),
-    }
-    status = (
-        F.when(F.col("outline").isNull(), "no_html")
-        .when(~F.col("outline.has_section"), "no_section")
-        .when(F.greatest(*faults) > 0, "faulty")
-        .otherwise("ok")
-    )
+    is_good = " AND ".join(f"item.{part} IS NOT NULL" for part in BLOCK_FAULTS)
     counts = {
-        "blocks": F.zeroifnull(F.array_size("_blocks")).cast("long"),
-        "good_notes": _count("_blocks", lambda block: _fault(block).isNull()),
-        **faults,
+        "blocks": _count("_blocks", "true"),
+        "good_notes": _count("_blocks", is_good),
+        **{name: _count(*fault) for name, fault in PAGE_FAULTS.items()},
     }
-    counted = outlines.withColumn("_blocks", _blocks()).withColumns(counts)
-    return counted.select(*outlines.columns, status.alias("status"), *counts)
+    status = f"""CASE WHEN outline IS NULL THEN 'no_html'
+                      WHEN NOT outline.has_section THEN 'no_section'
+                      WHEN {" + ".join(PAGE_FAULTS)} > 0 THEN 'faulty'
+                      ELSE 'ok' END"""
+    counted = derive(outlines.withColumn("_blocks", _blocks()), counts, {"status": status})
+    return counted.select(*outlines.columns, "status", *counts)
 
 
 def _notes_and_faults(checked: DataFrame, labels: Mapping[str, str]) -> DataFrame:

@@ -12,13 +12,17 @@ from notecast.sources.web import fetch_pages
 
 
 def crawl(
-    sources: DataFrame, warehouse: Warehouse, timeout: float = 30.0, mirror: str | None = None
+    sources: DataFrame,
+    warehouse: Warehouse,
+    timeout: float = 30.0,
+    mirror: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fetch every source into the table ``pages`` and report each fetch.
 
     The table has the columns that the timeline job reads; ``page_id`` is the source's id.
     """
-    fetched = fetch_pages(sources, timeout, mirror=mirror)
+    fetched = fetch_pages(sources, timeout, mirror, tasks)
     pages = warehouse.replace("pages", fetched.withColumnRenamed("source_id", "page_id"))
     return pages.withColumnRenamed("page_id", "source_id").drop("html")
 

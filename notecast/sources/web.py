@@ -14,6 +14,7 @@ from notecast.schemas import LONG, STRING, struct
 from notecast.session import heavy_width
 
 RESPONSE = struct(error=STRING, html=STRING, n_bytes=LONG, sha256=STRING)
+CONNECTIONS_PER_TASK = 4
 # Bodies are handed to Spark in groups of this many, which bounds a task's memory.
 ROWS_PER_GROUP = 256
 # Some thousands of urls, so that a lost task has little to fetch again.
@@ -26,13 +27,14 @@ def mirror_name(url: Column) -> Column:
 
 
 def fetch_pages(
-    sources: DataFrame, timeout: float = 30.0, connections: int = 4, mirror: str | None = None
+    sources: DataFrame, timeout: float = 30.0, mirror: str | None = None, tasks: int | None = None
 ) -> DataFrame:
     """Strip each row's ``url``, fetch it and add ``error``, ``html``, ``n_bytes`` and ``sha256``.
 
-    A task keeps ``connections`` fetches going, each limited to ``timeout`` seconds, and a failure
-    only fills that row's ``error``. Listed urls must be http or https, so that a crawl list cannot
-    read the executors' files. With ``mirror``, pages come from ``<mirror>/<mirror_name(url)>``.
+    A fetch has ``timeout`` seconds, and a failure only fills that row's ``error``. All cores fetch
+    unless ``tasks`` asks for fewer, to spare the sites. Listed urls must be http or https, so that
+    a crawl list cannot read the executors' files. With ``mirror``, pages come from
+    ``<mirror>/<mirror_name(url)>`` instead.
     """
     url = F.col("url")
     if mirror is None:
@@ -48,7 +50,7 @@ def fetch_pages(
         return group.append_column("response", responses).drop_columns("address")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(connections) as pool:
+        with ThreadPoolExecutor(CONNECTIONS_PER_TASK) as pool:
             for batch in batches:
                 for start in range(0, len(batch), ROWS_PER_GROUP):
                     yield fetch_group(batch.slice(start, ROWS_PER_GROUP), pool)
@@ -57,7 +59,7 @@ def fetch_pages(
     requests = (
         sources.withColumn("url", strip(url))
         .withColumn("address", address)
-        .repartition(heavy_width(sources, LIST_BYTES_PER_TASK))
+        .repartition(tasks or heavy_width(sources, LIST_BYTES_PER_TASK))
         .sortWithinPartitions("address")
     )
     fetched = requests.mapInArrow(fetch, struct(requests.drop("address").schema, response=RESPONSE))

@@ -10,7 +10,7 @@ from html.parser import HTMLParser
 import pyarrow.parquet as pq
 
 from notecast.functions.text import TYPE_LABELS
-from notecast.kernels.markup import BLOCK_TAGS, HEADING_TAGS, VOID_TAGS
+from notecast.kernels.markup import BLOCK_TAGS, CONTAINER_TAGS, HEADING_TAGS, VOID_TAGS
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -61,7 +61,9 @@ class _Tree(HTMLParser):
     def handle_endtag(self, tag):
         depths = [depth for depth, node in enumerate(self.path) if node.tag == tag]
         if depths:
-            del self.path[depths[-1] :]
+            inside = {node.tag for node in self.path[depths[-1] :]}
+            if tag in CONTAINER_TAGS or not inside & {"div", "section"}:
+                del self.path[depths[-1] :]
         elif tag in HEADING_TAGS and self.path and self.path[-1].tag in HEADING_TAGS:
             self.path.pop()
 

@@ -66,7 +66,7 @@ def test_the_forecast_waits_for_a_timeline_run(run, tmp_path):
         "run --pages --catalog --warehouse --namespace --export --run-id --today",
         "merge --snapshots --notes --table",
         "retrain --notes --table",
-        "refresh cadence --input --state",
+        "refresh cadence --input --state --output",
         "refresh-forecast --input --state --warehouse --namespace --export --today",
         "replay --input --state",
         "report overdue_products --input --output --today",

@@ -86,6 +86,13 @@ def test_a_body_that_never_ends_runs_out_of_time():
         assert download.download("https://a.example", 0.05).error == "timeout"
 
 
+def test_a_body_shorter_than_announced_is_a_failure():
+    short = response(b"<p>Half")
+    short.length = 100
+    with patch.object(download, "urlopen", return_value=short):
+        assert download.download("https://a.example", 1).error == "cut_off"
+
+
 @pytest.mark.parametrize(("charset", "html"), [("latin-1", "é"), ("unheard-of", "\ufffd")])
 def test_bodies_are_decoded_as_declared(charset, html):
     with patch.object(download, "urlopen", return_value=response(b"\xe9", charset)):

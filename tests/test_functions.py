@@ -45,6 +45,7 @@ def test_types_are_recoded_exactly(evaluate):
 
 
 def test_decode_message(evaluate):
+    # The damaged payloads are made up for the test.
     broken = dict.fromkeys(["/w==", "YQ", "Y Q==", "====", "YQ==YQ==", None])
     evaluate(text.decode_message, "string", {"c2Now7Zu": "schön", "YQ==": "a", "": ""} | broken)
 

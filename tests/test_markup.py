@@ -45,6 +45,9 @@ def test_any_tag_soup_reads_like_a_tree(html):
         ("<p>a</p>b", [("p", "a", "end_tag")]),
         ("<p><b>a<ul><li>b", [("p", "a", "next_block")]),
         ("<li><p>a</li>b", [("p", "a", "parent_end")]),
+        ("<td><p>a<td>b", [("p", "a", "next_block")]),
+        ("<b><p>a</b>b", [("p", "a", "parent_end")]),
+        ("<b><div>a</b>b</div>c", [("div", "ab", "end_tag")]),
         ("<h2>a</h3>b", [("h2", "a", "other_heading")]),
         ("<h2>a<h2>b", [("h2", "a", "other_heading"), ("h2", "b", "page_end")]),
         ("</p><div>a</span>b</div>", [("div", "ab", "end_tag")]),
