@@ -1,8 +1,10 @@
 """Separating spikes, level shifts and seasons from regular series, with windows alone."""
 
+import math
+
 from pyspark.sql import DataFrame
 
-from notecast.functions.frequencies import Frequency, by_frequency
+from notecast.functions.frequencies import FREQUENCIES, by_frequency
 from notecast.functions.statistics import FLAT_VARIANCE
 from notecast.operators.formulas import derive
 from notecast.operators.series import BY_BUCKET, WHOLE_SERIES, buckets
@@ -62,29 +64,23 @@ def with_trend(grid: DataFrame, value: str = "value") -> DataFrame:
     """Add ``period`` and ``trend``, the centred moving mean over one period.
 
     ``period`` is null for a series too short to show a season, and ``trend`` is null then and
-    near either end. The mean is a difference of running sums, so long periods cost no more.
+    near either end.
     """
-    period = by_frequency(lambda step: step.period)
-
-    def spanned(step: Frequency) -> str | None:
-        if step.period is None:
-            return None
-        half = step.period // 2
-        return f"lead(_through, {half}) {BY_BUCKET} - lag(_before, {half}) {BY_BUCKET}"
-
+    # A frame's bounds are constant, so buckets are stretched until half of any period is as long.
+    reach = math.lcm(*[step.period // 2 for step in FREQUENCIES if step.period])
+    stretched = "PARTITION BY product ORDER BY _place"
+    cycle = f"OVER ({stretched} RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
+    everything = f"OVER ({stretched} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    # An even period has no middle, so it spans one value more and both ends count half.
+    excess = f"if(period % 2 = 0, (first({value}) {cycle} + last({value}) {cycle}) / 2, 0D)"
+    is_complete = "bucket BETWEEN period div 2 AND _length - 1 - period div 2"
     return derive(
         grid,
-        {
-            "_length": f"count(*) {buckets(None, None)}",
-            "_running": f"sum({value}) {buckets(None, 0)}",
-        },
-        {
-            "period": f"if(_length >= {MIN_CYCLES} * {period}, {period}, NULL)",
-            # An even period has no middle, so it spans one value more and both ends count half.
-            "_through": f"_running - if({period} % 2 = 0, {value} / 2, 0D)",
-            "_before": f"_running - if({period} % 2 = 0, {value} / 2, {value})",
-        },
-        {"trend": f"{by_frequency(spanned)} / period"},
+        {"period": by_frequency(lambda step: step.period)},
+        {"_place": f"bucket * ({reach} div (period div 2))"},
+        {"_length": f"count(*) {everything}", "_sum": f"sum({value}) {cycle} - {excess}"},
+        {"period": f"if(_length >= {MIN_CYCLES} * period, period, NULL)"},
+        {"trend": f"if({is_complete}, _sum / period, NULL)"},
     )
 
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from notecast.session import default_settings
 from notecast.sources.keyed_table import KeyedTable
 
-# Nothing is dropped for lateness, so state only grows and must not live on the heap.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # Nothing is dropped for lateness, so state only grows and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a batch of a few megabytes, which is many pages, be split over several cores.
+    "spark.sql.files.openCostInBytes": "256KB",
 }
 
 
@@ -25,7 +27,7 @@ def drain(stream: DataFrame, path: str, checkpoint: str, *partition_by: str) ->
     """Append all that the stream has so far to ``path``, exactly once; return the whole of it."""
     spark = stream.sparkSession
     writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", checkpoint)
-    with default_settings(spark, STATE_SETTINGS):
+    with default_settings(spark, STREAM_SETTINGS):
         query = writer.start(path, "parquet", "append", list(partition_by) or None)
     try:
         query.awaitTermination()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from notecast.kernels import arma
 from notecast.operators import backtests, pooled_model
 from notecast.operators.cadence import release_cadence
-from notecast.operators.decomposition import adjust_steps, clean_spikes, decompose
+from notecast.operators.decomposition import adjust_steps, clean_spikes, decompose, with_trend
 from notecast.operators.forecasting import forecast
 from notecast.operators.models import ModelOptions, fit_models
 from notecast.operators.series import regularize_series
@@ -77,6 +77,12 @@ def test_a_sawtooth_keeps_its_jumps(spark):
     assert decompose(grid).where("levelled != cleaned").isEmpty()
 
 
+def test_a_stray_date_centuries_ago_leaves_the_recent_trend_exact(spark):
+    grid = daily_grid(spark, {"stray": [200_000, *[None] * 199_999, *[1 / 3] * 50]})
+    recent = with_trend(grid).where("bucket BETWEEN 200010 AND 200040").collect()
+    assert [row.trend for row in recent] == pytest.approx([1 / 3] * 31, abs=1e-12)
+
+
 def test_known_series_are_continued_exactly(known_grid):
     steps = forecast(fit_models(known_grid)).select("product", "h", "gap", "gap_lower", "gap_upper")
     for product, h, *predicted in steps.collect():

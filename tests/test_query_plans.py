@@ -7,13 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from notecast import session
 from notecast.operators import charts
 from notecast.operators.extraction import extract_notes
 from notecast.operators.forecast_steps import choose_steps
-from notecast.operators.forecasting import next_release_forecast
+from notecast.operators.forecasting import forecast, next_release_forecast
+from notecast.operators.model_checks import usable_models
 from notecast.operators.models import fit_models, with_short_series
 from notecast.operators.series import gap_series
-from notecast.queries import cadence, forecasts, models
+from notecast.queries import cadence, models
 from notecast.sources.files import materialize
 from notecast.sources.tables import read_table, scan_notes
 
@@ -48,6 +50,13 @@ def test_extraction_needs_no_shuffle(spark, sample_folder):
     assert found.count("MapInArrow") == 1 and "Exchange" not in found
 
 
+def test_only_small_inputs_are_shuffled_to_spread_them(spark, sample_folder, monkeypatch):
+    pages = read_table(spark, sample_folder, "release_pages")
+    assert "Exchange" in operators(session.spread(pages))
+    monkeypatch.setattr(session, "HEAVY_SHARE_BYTES", 100)
+    assert "Exchange" not in operators(session.spread(pages))
+
+
 def test_the_whole_forecast_reads_two_columns_and_shuffles_only_release_days(spark, sample_folder):
     frame = next_release_forecast(scan_notes(spark, sample_folder))
     found = operators(frame)
@@ -67,7 +76,7 @@ def test_a_backtest_is_one_pass(spark, sample_folder):
 
 
 def test_stored_models_forecast_without_python_or_shuffle(spark, sample_folder):
-    found = set(operators(forecasts.forecast_stored_models(spark, sample_folder)))
+    found = set(operators(forecast(usable_models(read_table(spark, sample_folder, "gap_models")))))
     assert found <= {"Scan", "ColumnarToRow", "Filter", "Generate", "Project"}
 
 
