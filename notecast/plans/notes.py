@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from notecast import schemas
 from notecast.operators.extraction import good_blocks, outline_notes, outline_pages
 from notecast.operators.snapshots import latest_outlines, note_history
-from notecast.session import run_together
+from notecast.session import default_settings, run_together
 from notecast.sources.files import materialize
 from notecast.sources.keyed_table import KeyedTable
-from notecast.sources.saved_pages import read_manifest, read_saved_pages
+from notecast.sources.saved_pages import SMALL_FILE_SETTINGS, read_manifest, read_saved_pages
 from notecast.sources.warehouse import Warehouse
 
 NOTES_TABLE = "notes"
@@ -39,7 +39,8 @@ def load_saved_pages(folder: str, manifest: str, warehouse: Warehouse) -> DataFr
     """
     spark = warehouse.spark
     saved = outline_pages(read_saved_pages(spark, folder))
-    outlines = materialize(read_manifest(spark, manifest).join(saved, "file", "left"))
+    with default_settings(spark, SMALL_FILE_SETTINGS):
+        outlines = materialize(read_manifest(spark, manifest).join(saved, "file", "left"))
     warehouse.replace(NOTES_TABLE, outline_notes(outlines))
     return outlines.withColumn("dates", good_blocks()["date"]).select(
         "page_id",

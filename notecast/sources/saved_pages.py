@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast import schemas
-from notecast.session import heavy_width
+
+# By default a task gets only a few dozen files, too few to pay for starting it.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "8KB"}
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -14,12 +16,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``file``, ``n_bytes`` and ``html`` of each non-empty file in ``folder`` or below it."""
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Spark reports names percent-encoded, but leaves a plus sign as it is.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    # Spark would give a task only a few dozen files, too few to pay for starting it.
-    return files.coalesce(heavy_width(files)).select(
+    return files.select(
         name.alias("file"),
-        F.col("_metadata.file_size").alias("n_bytes"),
-        F.make_valid_utf8("value").alias("html"),
+        F.col("length").alias("n_bytes"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
