@@ -2,6 +2,48 @@
 
 from notecast.queries.common_sql import CHOSEN, GRID, TODAY, stepped
 
+
+def _continued(series: str, push: str) -> str:
+    """Extend a newest-first list by the value whose d-th difference is AR terms plus ``push``."""
+
+    def carried(at: str) -> str:
+        first, second = (f"coalesce({series}[{at} + {back}], 0)" for back in (1, 2))
+        return f"CASE d WHEN 0 THEN 0 WHEN 1 THEN {first} ELSE 2 * {first} - {second} END"
+
+    terms = f"[a * (coalesce({series}[i], 0) - {carried('i')}) FOR a, i IN ar]"
+    return f"[{carried('0')} + {push} + coalesce(list_sum({terms}), 0)] || {series}"
+
+
+_KNOWN_ERRORS = """coalesce(list_sum(
+    [m * tail_residuals[h - j] FOR m, j IN ma][h + 1:]
+), 0)"""
+
+FORECAST_STORED_MODELS = f"""
+WITH RECURSIVE usable AS (
+    SELECT * FROM gap_models
+    WHERE status = 'ok' AND horizon >= 10 AND d BETWEEN 0 AND 2 AND sigma2 >= 0
+      AND frequency IN ('day', 'week', 'month', 'quarter', 'year')
+      AND origin IS NOT NULL AND n IS NOT NULL AND seasonal IS NOT NULL
+      AND len(ar) = p AND len(ma) = q AND len(tail_values) - d >= p AND len(tail_residuals) >= q
+      AND list_bool_and([
+          coalesce(isfinite(x), false)
+          FOR x IN [constant, sigma2] || ar || ma || seasonal || tail_values || tail_residuals
+      ])
+), paths AS (
+    SELECT product, 0 AS h, list_reverse(tail_values) AS levels, []::DOUBLE[] AS psi FROM usable
+    UNION ALL
+    SELECT product, h + 1, {_continued("levels", "constant + " + _KNOWN_ERRORS)},
+           {_continued("psi", "if(h = 0, 1, coalesce(ma[h], 0))")}
+    FROM paths JOIN usable USING (product) WHERE h < 10
+)
+SELECT product, h, {stepped("n - 1 + h")} AS step_date,
+       levels[1] + coalesce(seasonal[(n - 1 + h) % nullif(len(seasonal), 0) + 1], 0) AS gap,
+       sqrt(sigma2 * list_dot_product(psi, psi)) AS standard_error,
+       gap - 1.2815515655 * standard_error AS gap_lower,
+       gap + 1.2815515655 * standard_error AS gap_upper
+FROM paths JOIN usable USING (product) WHERE h > 0
+"""
+
 NEXT_RELEASE_RANDOM_WALK = f"""
 WITH {GRID}, changes AS (
     SELECT *, value - lag(value) OVER (PARTITION BY product ORDER BY bucket) AS change FROM grid

@@ -1,4 +1,4 @@
-"""DuckDB SQL for the queries of ``series``, but for the partial autocorrelations' recursion."""
+"""DuckDB SQL for the queries of ``series``."""
 
 from notecast.queries.common_sql import GRID, SPACINGS
 
@@ -115,3 +115,25 @@ SELECT product, max(m)::INT AS n, max(kpss) FILTER (times = 0) AS kpss_level,
        CASE WHEN kpss_level <= 0.463 THEN 0 WHEN kpss_diff <= 0.463 THEN 1 ELSE 2 END AS d
 FROM statistics GROUP BY product
 """
+
+GAP_AUTOCORRELATION = f"""
+WITH RECURSIVE {GRID}, series AS (
+    SELECT product, list(value ORDER BY bucket) AS x, avg(value) AS mean, count(*) AS n,
+           var_pop(value) AS variance
+    FROM grid GROUP BY product HAVING variance >= 1e-9
+), deviations AS (SELECT product, n, variance, [v - mean FOR v IN x] AS e FROM series
+), orders AS (
+    SELECT product, 0 AS lag, []::DOUBLE[] AS weights, [
+        list_dot_product(e[k + 1:], e[:n - k]) / (n * variance) FOR k IN range(1, least(11, n))
+    ] AS r
+    FROM deviations
+    UNION ALL
+    SELECT product, lag + 1, [w - pacf * weights[lag + 1 - j] FOR w, j IN weights] || [pacf], r
+    FROM (
+        SELECT *, (r[lag + 1] - coalesce(list_sum([w * r[lag + 1 - j] FOR w, j IN weights]), 0))
+                  / (1 - coalesce(list_sum([w * r[j] FOR w, j IN weights]), 0)) AS pacf
+        FROM orders WHERE lag < len(r)
+    )
+)
+SELECT product, lag, r[lag] AS acf, weights[lag] AS pacf FROM orders WHERE lag > 0
+"""
