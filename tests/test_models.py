@@ -14,7 +14,7 @@ from notecast.operators.cadence import release_cadence
 from notecast.operators.decomposition import adjust_steps, clean_spikes, decompose, with_trend
 from notecast.operators.forecasting import forecast
 from notecast.operators.models import ModelOptions, fit_models
-from notecast.operators.series import regularize_series
+from notecast.operators.series import gap_series, regularize_series
 from notecast.queries import models, series
 from notecast.sources.tables import scan_notes
 from tests.support import by_hand
@@ -149,6 +149,13 @@ def test_fit_models(spark, folder):
     assert sum(gains) >= 0.8 * len(gains)
 
 
+def test_a_model_ignores_other_products_repeats_and_partitioning(spark, sample_folder):
+    notes, chosen = scan_notes(spark, sample_folder), F.col("product") < "k"
+    together = fit_models(gap_series(notes)).where(chosen)
+    apart = fit_models(gap_series(notes.union(notes).where(chosen).repartition(5)))
+    assert sorted(apart.collect()) == sorted(together.collect())
+
+
 def test_order_search_reports_how_each_model_was_chosen(spark, folder):
     tried = models.arima_order_search(spark, folder).toPandas()
     order = ["product", "p", "d", "q", "sigma2"]

@@ -1,6 +1,7 @@
 import os
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -144,6 +145,14 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert folder.is_dir() and folder.parent == Path(shared.removeprefix("file:"))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_folder(cluster)
+
+
 def test_default_settings_respect_the_session_and_do_not_outlast_the_block(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     with default_settings(spark, {chosen: "3", unset: "3"}):
