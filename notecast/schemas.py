@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 from notecast.errors import DataFault
 
 STRING = T.StringType()
+BINARY = T.BinaryType()
 BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()

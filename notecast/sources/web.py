@@ -55,7 +55,7 @@ def fetch_pages(
                 for start in range(0, len(batch), ROWS_PER_GROUP):
                     yield fetch_group(batch.slice(start, ROWS_PER_GROUP), pool)
 
-    # Dealt out evenly, whatever their host; sorted, so that a task fetches a repeated url once.
+    # Dealt out evenly, whatever their host; sorted, so that repeats of a url share a fetch.
     requests = (
         sources.withColumn("url", strip(url))
         .withColumn("address", address)

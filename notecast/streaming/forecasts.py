@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast import schemas
+from notecast.functions.text import fingerprint
+from notecast.operators.cadence import release_days
 from notecast.operators.forecast_steps import (
     TARGET_VALUES,
     before_cutoff,
@@ -14,14 +16,18 @@ from notecast.operators.forecast_steps import (
     with_targets,
 )
 from notecast.operators.forecasting import next_releases
-from notecast.operators.series import gap_series
-from notecast.plans.training import train_models
+from notecast.operators.models import fit_models, with_short_series
+from notecast.operators.series import gap_points, regularize_series
 from notecast.sources.exports import Export
+from notecast.sources.files import materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.warehouse import Warehouse
 from notecast.streaming.journal import arrivals_for
 from notecast.streaming.pages import refresh_notes
 
+# A model with a fingerprint of the release days that it was fitted to, and the last of them.
+FITS = schemas.struct(schemas.MODELS, fitted_to=schemas.BINARY, last_release=schemas.DATE)
+
 # What makes one step more current than another, in order of precedence.
 PRECEDENCE = ["run_date", "time_series_timestamp", *TARGET_VALUES.values()]
 CURRENT_STEPS = schemas.struct(
@@ -30,6 +36,29 @@ CURRENT_STEPS = schemas.struct(
 )
 
 
+def refit_changed(notes: DataFrame, fits: KeyedTable) -> DataFrame:
+    """Bring ``fits`` in line with ``notes`` and return the products for which that took work.
+
+    A model depends on nothing but its product's release days, so the others are still right.
+    """
+    current = (
+        release_days(notes)
+        .groupBy("product")
+        .agg(F.sort_array(F.collect_list("date")).alias("days"))
+        .withColumns({"fitted_to": fingerprint("days"), "last_release": F.array_max("days")})
+    )
+    changed = materialize(
+        current.join(fits.read().selectExpr("product", "fitted_to AS known"), "product", "full")
+        .where("fitted_to IS DISTINCT FROM known")
+        .drop("days", "known")
+    )
+    remaining = changed.dropna(subset="fitted_to")
+    grid = regularize_series(gap_points(notes).join(remaining, "product", "left_semi"))
+    models = with_short_series(fit_models(grid), remaining)
+    fits.upsert(models.join(remaining, "product", "left"), changed)
+    return changed.select("product")
+
+
 def refresh_forecast(
     snapshots: DataFrame,
     folder: str,
@@ -39,12 +68,13 @@ def refresh_forecast(
 ) -> DataFrame:
     """Refresh the notes in ``folder``, then replace the models and the export ``next_releases``.
 
-    Both follow from the notes alone, so the next refresh repairs one that was stopped.
+    Only products whose release days changed are fitted anew. That is judged from the notes
+    themselves, so the next refresh repairs one that was stopped.
     """
-    notes = refresh_notes(snapshots, folder)
-    models = train_models(gap_series(notes), notes, warehouse)
-    last_releases = notes.groupBy("product").agg(F.max("date").alias("last_release"))
-    targets = next_releases(models, today).join(last_releases, "product")
+    fits = KeyedTable(snapshots.sparkSession, f"{folder}/fits", FITS, ("product",))
+    refit_changed(refresh_notes(snapshots, folder), fits)
+    models = warehouse.replace("models", fits.read().select(*schemas.MODELS.names))
+    targets = next_releases(models, today).join(fits.read(), "product")
     return export.publish(
         "next_releases", targets.select("product", "last_release", "match_date", *TARGET_VALUES)
     )
