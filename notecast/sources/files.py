@@ -3,12 +3,17 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.errors import DataFault
 
+_intermediates: ContextVar[list | None] = ContextVar("intermediates", default=None)
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it knows it."""
@@ -58,12 +63,35 @@ def work_folder(spark: SparkSession) -> str:
     return system.makeQualified(location).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a work folder and read them back.
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path for a result that lasts until the enclosing ``intermediates`` block ends."""
+    folder = work_folder(spark)
+    made = _intermediates.get()
+    if made is not None:
+        made.append(_resolve(spark, folder))
+    return f"{folder}/rows"
+
+
+@contextmanager
+def intermediates() -> Iterator[None]:
+    """When the block or decorated function ends, remove what it has materialized."""
+    made = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for system, location in made:
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a work folder, or into the new ``path``, and read them back.
 
     The result survives the loss of any executor, and the planner knows its true size.
     """
-    path = f"{work_folder(rows.sparkSession)}/rows"
+    path = path or intermediate_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
