@@ -1,9 +1,9 @@
 """Removing long repeated byte strings, found by merging Burrows-Wheeler transforms.
 
 No task can hold the transform of a corpus, so texts are first cut into overlapping pieces such
-that equal windows lie in pieces with equal anchors. Pieces are packed by anchor into buckets of
-bounded size, and each bucket is dealt over several shards. One stage transforms the shards. The
-next merges the transforms of each bucket and reads the repeats off their common prefixes.
+that equal windows lie in pieces of one *route*. Routes are packed into buckets of bounded size, and
+each bucket is dealt over several shards. One stage transforms the shards. The next merges the
+transforms of each bucket and reads the repeats off their common prefixes.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,8 @@ from notecast.llm.prefix_sums import with_prefix_sums
 from notecast.llm.steps import digest, pack, store, store_and_sum, stored_step, unpack
 from notecast.session import shuffle_partitions
 
-ANCHOR_BYTES = 64
+# Neighbouring pieces of one route are joined up to about this size.
+PIECE_BYTES = 4096
 # A merge needs about 100 bytes of memory for each byte of its bucket.
 BUCKET_BYTES = 512 << 10
 SHARDS_PER_BUCKET = 4
@@ -49,17 +50,51 @@ def _cuts(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     return strings.mapInArrow(scan, "key binary, start int, size int, anchor long, alone boolean")
 
 
+def _routes(cuts: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The ``route`` of each ``anchor`` that occurs more than once. No other piece can repeat.
+
+    The anchors that have the same leader, the least string that holds them, share a route while it
+    fits into a bucket. A repeated passage then travels in one piece, not in many that overlap.
+    The anchors of a ``crowded`` leader go their own ways, and their pieces stay apart.
+    """
+    shared = store(
+        cuts.groupBy("anchor")
+        .agg(
+            F.min(F.xxhash64("key")).alias("leader"),
+            F.sum("size").alias("load"),
+            ((F.count("*") > 1) | F.bool_or("alone")).alias("shared"),
+        )
+        .where("shared")
+    )
+    leaders = shared.groupBy("leader").agg((F.sum("load") > 2 * bucket_bytes).alias("crowded"))
+    route = F.when(F.col("crowded"), F.col("anchor")).otherwise(F.col("leader")).alias("route")
+    routed = shared.join(store(leaders.where("crowded")), "leader", "left")
+    return routed.select("anchor", route, F.isnotnull("crowded").alias("crowded"))
+
+
 @stored_step
-def _shared_pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, with their ``data``. No other can repeat."""
+def _shared_pieces(
+    strings: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int
+) -> DataFrame:
+    """The pieces of each string that may hold a repeat, with their ``route`` and ``data``."""
     cuts = store(_cuts(strings, window, anchor_bytes))
-    uses = cuts.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("alone")).alias("shared"))
+
+    def continued(before: str, after: str) -> str:
+        return f"""({before}.route = {after}.route AND NOT {after}.crowded
+            AND {after}.start <= {before}.start + {before}.size
+            AND {before}.start DIV {PIECE_BYTES} = {after}.start DIV {PIECE_BYTES})"""
+
+    joined = let(
+        opening=f"filter(cuts, (c, i) -> {continued('get(cuts, i - 1)', 'c')} IS NOT TRUE)",
+        closing=f"filter(cuts, (c, i) -> {continued('c', 'get(cuts, i + 1)')} IS NOT TRUE)",
+        then="""zip_with(opening, closing, (a, b) ->
+            struct(a.start AS start, b.start + b.size - a.start AS size, a.route AS route))""",
+    )
     wanted = (
-        cuts.join(store(uses.where("shared")), "anchor", "left_semi")
-        .select("key", "start", "size", "anchor")
-        .distinct()
+        cuts.join(_routes(cuts, bucket_bytes), "anchor")
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "size", "anchor")).alias("cuts"))
+        .agg(F.expr("sort_array(collect_set(struct(start, size, route, crowded))) AS cuts"))
+        .select("key", F.expr(joined).alias("cuts"))
     )
     texts = strings.groupBy("key").agg(
         F.any_value("data").alias("data"), F.sum("copies").alias("copies")
@@ -67,7 +102,7 @@ def _shared_pieces(strings: DataFrame, window: int, anchor_bytes: int) -> DataFr
     return (
         texts.join(wanted, "key")
         .select("key", "copies", "data", F.inline("cuts"))
-        .selectExpr("key", "copies", "start", "anchor", "substring(data, start + 1, size) AS data")
+        .selectExpr("key", "copies", "start", "route", "substring(data, start + 1, size) AS data")
         .withColumn("piece", digest("data"))
     )
 
@@ -114,13 +149,13 @@ def _merge_buckets(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def _buckets(pieces: DataFrame, bucket_bytes: int) -> DataFrame:
-    """The ``bucket`` of each ``anchor``; null for one with pieces for more than two buckets."""
-    loads = pieces.groupBy("anchor").agg(F.sum("size").alias("load"))
+    """The ``bucket`` of each ``route``; null for one with pieces for more than two buckets."""
+    loads = pieces.groupBy("route").agg(F.sum("size").alias("load"))
     fits = F.col("load") <= 2 * bucket_bytes
     loads = loads.withColumn("bytes", F.when(fits, F.col("load")).otherwise(0))
-    block = F.pmod(F.xxhash64("anchor"), 8 * shuffle_partitions(pieces.sparkSession))
-    return with_prefix_sums(loads, block, ["anchor"], ["bytes"]).select(
-        "anchor", F.when(fits, F.expr(f"bytes_before DIV {bucket_bytes}")).alias("bucket")
+    block = F.pmod(F.xxhash64("route"), 8 * shuffle_partitions(pieces.sparkSession))
+    return with_prefix_sums(loads, block, ["route"], ["bytes"]).select(
+        "route", F.when(fits, F.expr(f"bytes_before DIV {bucket_bytes}")).alias("bucket")
     )
 
 
@@ -131,20 +166,20 @@ def _repeated_ranges(
     """``key``, ``start`` and ``end`` of the bytes under each run of repeated windows.
 
     Each string has a ``key`` that follows from its ``data``, and stands for so many ``copies``.
-    Equal pieces are transformed once and carry their count. The pieces of an anchor that is still
+    Equal pieces are transformed once and carry their count. The pieces of a route that is still
     too large for a bucket are cut again by longer anchors, at last by the windows themselves.
     """
-    uses = _shared_pieces(strings, window, anchor_bytes)
+    uses = _shared_pieces(strings, window, anchor_bytes, bucket_bytes)
     pieces = store(
-        uses.groupBy("anchor", F.col("piece").alias("key"), "data")
+        uses.groupBy("route", F.col("piece").alias("key"), "data")
         .agg(F.sum("copies").alias("copies"))
         .withColumn("size", F.length("data"))
     )
     is_hot = F.col("bucket").isNull()
-    buckets, hot_anchors = store_and_sum(_buckets(pieces, bucket_bytes), is_hot)
-    placed = pieces.join(buckets, "anchor").select("bucket", "key", "data", "copies")
+    buckets, hot_routes = store_and_sum(_buckets(pieces, bucket_bytes), is_hot)
+    placed = pieces.join(buckets, "route").select("bucket", "key", "data", "copies")
     found = _merge_buckets(placed.where(~is_hot), window)
-    if hot_anchors:
+    if hot_routes:
         longer = window - (window - anchor_bytes) // 8
         hot = store(placed.where(is_hot).drop("bucket").hint("rebalance", "key"))
         found = found.unionByName(_repeated_ranges(hot, window, longer, bucket_bytes))
@@ -175,7 +210,7 @@ def dedup_substrings(
         F.col("text").cast("binary").alias("data"),
         F.lit(1).cast("long").alias("copies"),
     )
-    found = _repeated_ranges(strings, min_bytes, min(ANCHOR_BYTES, -(-min_bytes // 2)), bucket_bytes)
+    found = _repeated_ranges(strings, min_bytes, (min_bytes + 1) // 2, bucket_bytes)
     # Ranges never nest, so in sorted order each can only reach into the next.
     spans = let(
         opening="filter(found, (r, i) -> i = 0 OR get(found, i - 1).end < r.start)",
