@@ -20,6 +20,7 @@ WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 # Layout gives up beyond these, so that padding stays in proportion to the text. No text is lost.
 DEEPEST_INDENT = 16
+DEEPEST_TABLE = 8
 WIDEST_COLUMN = 60
 ALIGNED_COLUMNS = 40
 
@@ -76,6 +77,7 @@ class Context(NamedTuple):
     verbatim: bool = False
     markers: Iterator[str] | None = None
     rows: list[list[Cell]] | None = None
+    tables: int = 0
 
 
 def _number(element: Element, name: str, default: int) -> int:
@@ -125,6 +127,8 @@ def _breaks(tag: str, display: str | None, context: Context) -> int:
         return 0
     if tag in SPACED:
         return 1 if tag in LISTS and context.markers else 2
+    if tag in CELLS:
+        return int(context.tables > DEEPEST_TABLE)
     is_block = display in ("block", "flex", "grid", "list-item", "table", "table-row")
     return int(is_block or tag in BLOCKS or tag in ("caption", "option"))
 
@@ -140,7 +144,9 @@ def _inherit(element: Element, style: dict[str, str], context: Context) -> Conte
         numbers = count(_number(element, "start", 1))
         return context._replace(markers=(f"{n}. " if tag == "ol" else "- " for n in numbers))
     if tag == "table":
-        return context._replace(rows=[])
+        return context._replace(rows=[], tables=context.tables + 1)
+    if context.tables > DEEPEST_TABLE:
+        return context
     if tag == "tr":
         context.rows.append([])
     if tag in CELLS:
@@ -172,7 +178,7 @@ def _lay_out(element: Element, outer: Context) -> Iterator[tuple[Element, Contex
                 yield child, context
         elif context.visible and not closed:
             text = child.removeprefix("\n") if place == 0 and tag in VERBATIM else child
-            (page.verbatim if context.verbatim else page.flow)(text)
+            (context.page.verbatim if context.verbatim else context.page.flow)(text)
     if tag == "table":
         page.gap(1)
         page.verbatim("\n".join(_table_lines(context.rows)))
