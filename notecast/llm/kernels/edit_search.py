@@ -49,7 +49,8 @@ class PieceIndex:
     """Patterns cut into one piece more than their budget, so that a match leaves a piece intact.
 
     By the same count, a match leaves some group of ``n`` neighbouring pieces with under ``n``
-    edits. A hit is first checked against its small group, where nearly all chance hits end.
+    edits, and so leaves intact one of any ``n`` scraps of that group. A hit is first checked
+    against the scraps beside it and then against its group, where nearly all chance hits end.
     """
 
     def __init__(self, patterns: Sequence[str], error_rate: float):
@@ -62,7 +63,9 @@ class PieceIndex:
             for first, past in pairwise(groups):
                 group, slack = pattern[cuts[first] : cuts[past]], past - first - 1
                 for start, end in pairwise(cuts[first : past + 1]):
-                    uses[pattern[start:end]].append((number, end, group, cuts[first], slack))
+                    beside = max(pattern[cuts[first] : start], pattern[end : cuts[past]], key=len)
+                    scraps = [beside[a:b] for a, b in pairwise(_even_cuts(len(beside), slack + 1))]
+                    uses[pattern[start:end]].append((number, end, group, cuts[first], scraps))
         self.automaton = ahocorasick.Automaton()
         for piece, places in uses.items():
             self.automaton.add_word(piece, places)
@@ -72,10 +75,12 @@ class PieceIndex:
         """For each pattern with a promising hit, the stretches of ``text`` that may hold it."""
         origins = defaultdict(set)
         for last, places in self.automaton.iter(text):
-            for number, end, group, group_start, slack in places:
-                origin = last + 1 - end
+            for number, end, group, group_start, scraps in places:
+                origin, slack = last + 1 - end, len(scraps) - 1
                 at = origin + group_start
                 near = text[max(at - slack, 0) : at + len(group) + slack]
+                if not any(map(near.__contains__, scraps)):
+                    continue
                 if group in near or least_distance(group, near) <= slack:
                     origins[number].add(origin)
         regions = defaultdict(list)

@@ -1,6 +1,7 @@
 """SentencePiece segmentation of many words at once, over their UTF-8 bytes."""
 
 from collections.abc import Sequence
+from functools import cached_property
 from math import inf
 
 import numpy as np
@@ -13,7 +14,7 @@ FILTER_SHIFT = np.uint64(44)
 # How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 LATTICE_CELLS = 1 << 17
-REMEMBERED_PAIRS = 1 << 19
+REMEMBERED_PAIRS = 500_009
 
 
 def _hash(piece: bytes) -> int:
@@ -50,10 +51,21 @@ class MergeRule(dict):
         stays = self[pair] = self._merge("".join(parts)) == [part for part in parts if part]
         return stays
 
+    @cached_property
+    def _recent(self) -> np.ndarray:
+        """In each slot, twice the pair that last fell there, plus one if it stays."""
+        return np.full(REMEMBERED_PAIRS, -1)
+
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rule for arrays of ids."""
-        pairs, back = np.unique(left * len(self.surfaces) + right, return_inverse=True)
-        return np.fromiter(map(self.__getitem__, pairs.tolist()), bool, len(pairs))[back]
+        pairs = left * len(self.surfaces) + right
+        entries = self._recent[pairs % REMEMBERED_PAIRS]
+        missed = np.flatnonzero(entries >> 1 != pairs)
+        if len(missed):
+            new, back = np.unique(pairs[missed], return_inverse=True)
+            judged = 2 * new + np.fromiter(map(self.__getitem__, new.tolist()), bool)
+            self._recent[new % REMEMBERED_PAIRS], entries[missed] = judged, judged[back]
+        return entries & 1 == 1
 
 
 class PieceCodec:
@@ -100,8 +112,8 @@ class PieceCodec:
 
     def _probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Size, word and id of the pieces among ``hashes``, whose row n is for n + 1 bytes."""
-        rows, words = np.nonzero(self.may_be_key[hashes >> FILTER_SHIFT])
-        wanted = hashes[rows, words]
+        hopeful = np.flatnonzero(self.may_be_key.take((hashes >> FILTER_SHIFT).view(np.int64)))
+        wanted, (rows, words) = hashes.take(hopeful), np.divmod(hopeful, hashes.shape[1])
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         found = (self.keys[at] == wanted) & (self.sizes[self.key_ids[at]] == rows + 1)
         return rows[found] + 1, words[found], self.key_ids[at[found]]
@@ -159,7 +171,7 @@ class PieceCodec:
             data = np.insert(data, offsets[:-1][filled], ord(" "))
             offsets = offsets + offsets_of(filled)
         breaks = np.ones(len(data) + 1, bool)
-        breaks[1:-1] = ~self.joined.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        breaks[1:-1] = ~self.joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         breaks[offsets] = True
         bounds = np.flatnonzero(breaks)
         words = binaries(data, bounds).dictionary_encode()
