@@ -18,23 +18,28 @@ BLOCK_TAGS = HEADING_TAGS | frozenset(
 CONTAINER_TAGS = BLOCK_TAGS | {"body", "html"}
 LISTED_TAGS = frozenset(["h2", "div", "p"])
 
-# Splitting at this gives text, tag, text, ...; the tag is None for markup that is no element.
-# Whatever is unterminated runs to the end of the page, so nothing is scanned more than twice.
+TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+# Splitting at this gives text, plain, tag, text, ...: ``plain`` is a title or textarea, whose
+# content is only text, and both are None for markup that is no element. Whatever is unterminated
+# runs to the end of the page, so nothing is scanned more than a few times.
 MARKUP = re.compile(
-    r"""<(?:
-        script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
+    rf"""<(?:
+        (?:script|style|textarea|title)(?=[\s/]){TAG_REST}(?<=/)>
+      | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
       | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+)>
+      | (textarea(?=[\s/>]).*?(?=</textarea[\s/>]|\Z) | title(?=[\s/>]).*?(?=</title[\s/>]|\Z))
+      | (/?[a-z]{TAG_REST})>
       | /?[a-z].*
       | !--(?:-?>|.*?(?:--!?>|\Z))
       | [!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+START_TAG = re.compile(rf"{TAG_REST}>?", re.ASCII)
 TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# No character has so long a number, and Python refuses to convert a few thousand digits.
-OVERLONG_ENTITY = re.compile(r"&#[0-9]{1000,};?")
+# Python refuses to convert thousands of digits. Eight, after any zeros, are beyond Unicode already.
+LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 REMEMBERED_TAGS = 10_000
 
 
@@ -58,7 +63,7 @@ class Element:
 
 
 def _decode(text: str) -> str:
-    return unescape(OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text))
+    return unescape(LONG_NUMBER.sub(r"&#\1", text))
 
 
 class _Tags(dict):
@@ -85,7 +90,10 @@ def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]
     and a heading the heading that it starts in.
     """
     parts = MARKUP.split(html)
-    texts = [_decode(text) if "&" in text else text for text in parts[::2]]
+    texts = [_decode(text) if "&" in text else text for text in parts[::3]]
+    for at, plain in enumerate(parts[1::3], 1):
+        if plain:
+            texts[at] = _decode(plain[START_TAG.match(plain).end() :]) + texts[at]
     elements: list[Element] = []
     stack: list[tuple[str, Element | None]] = []
     depths: dict[str, list[int]] = defaultdict(list)
@@ -107,7 +115,7 @@ def scan(html: str, section_class: str) -> tuple[bool, list[Element], list[str]]
             elif len(stack) == section_depth:
                 section_depth = None
 
-    for at, tag in enumerate(parts[1::2], 1):
+    for at, tag in enumerate(parts[2::3], 1):
         if tag is None:
             continue
         name, is_end, anchor, classes = _TAGS[tag]

@@ -10,7 +10,16 @@ from html.parser import HTMLParser
 import pyarrow.parquet as pq
 
 from notecast.functions.text import TYPE_LABELS
-from notecast.kernels.markup import BLOCK_TAGS, CONTAINER_TAGS, HEADING_TAGS, VOID_TAGS
+
+# From the HTML standard: the void elements, and the start tags that end an open paragraph.
+VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+HEADING_TAGS = {f"h{level}" for level in range(1, 7)}
+BLOCK_TAGS = HEADING_TAGS.union(
+    "address article aside blockquote center details dialog dir div dl fieldset figcaption".split(),
+    "figure footer header hgroup main menu nav ol p search section summary ul".split(),
+    "pre listing form li dd dt hr table tbody thead tfoot tr td th".split(),
+)
+CONTAINER_TAGS = BLOCK_TAGS | {"body", "html"}
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -56,7 +65,9 @@ class _Tree(HTMLParser):
         if tag not in VOID_TAGS:
             self.path.append(self.nodes[-1])
 
-    handle_startendtag = handle_starttag
+    def handle_startendtag(self, tag, attributes):
+        if tag not in ("script", "style", "textarea", "title"):
+            self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag):
         depths = [depth for depth, node in enumerate(self.path) if node.tag == tag]

@@ -21,6 +21,7 @@ FRAGMENTS = [
     "<!-- <div><p>hidden</p> -->",
     '<script>let tag = "</p><div>";</script>',
     "<style>p > b {}</style>",
+    "<svg><style/></svg>",
     " 1 < 2 \r\n",
 ]
 
@@ -59,6 +60,11 @@ def test_any_tag_soup_reads_like_a_tree(html):
         ("<p>a<di", [("p", "a", "page_end")]),
         ("<p title=it's>a</p>", [("p", "a", "end_tag")]),
         pytest.param(f"<p>&#{'9' * 5000};", [("p", "\ufffd", "page_end")], id="overlong entity"),
+        pytest.param(f"<p>&#{'0' * 5000}65;", [("p", "A", "page_end")], id="zero-padded entity"),
+        ("<svg><style/></svg><script src='a>b' /><p>y</p>", [("p", "y", "end_tag")]),
+        ("<title>a <div> b</title><textarea><p>c</TEXTAREA >", []),
+        ("<div>a<textarea x='>'><p>&lt;</textarea>b</div>", [("div", "a<p><b", "end_tag")]),
+        ("<p>a<textarea><div>b", [("p", "a<div>b", "page_end")]),
         ("<p>&am<b></b>p;</p>", [("p", "&amp;", "end_tag")]),
     ],
 )
@@ -66,8 +72,20 @@ def test_repairs(html, expected):
     assert texts_and_repairs(html) == expected
 
 
+@pytest.mark.parametrize("tag", sorted(by_hand.BLOCK_TAGS | by_hand.VOID_TAGS | {"span"}))
+def test_every_kind_of_tag_nests_as_in_the_tree(tag):
+    html = f"<h2>a<{tag}><h2>b</h2><p>c<{tag}>d</{tag}>e"
+    assert [e[4] for e in list_elements(html, "releases")] == [e[4] for e in by_hand.elements(html)]
+
+
+def test_an_inline_icon_does_not_hide_the_section():
+    page = '<svg><style/></svg><section class="releases"><h2 id="a">T</h2><div class="c"><p>x'
+    assert outline(page, "releases") == (True, [("a", "T", 0)], [("c", False, 3, 1, 0)], [(2, "x")])
+
+
 @pytest.mark.parametrize(
-    "piece", ["<a ", '<a b="', "<!--", "<script>", "<div>", "<b></i>", "<", "<a b= "]
+    "piece",
+    ["<a ", '<a b="', "<!--", "<script>", "<style ", "<title>", "<div>", "<b></i>", "<", "<a b= "],
 )
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
