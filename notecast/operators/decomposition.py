@@ -113,15 +113,16 @@ def decompose_seasonal(
     )
 
 
-def decompose(grid: DataFrame) -> DataFrame:
+def decompose(grid: DataFrame, all_shifts: bool = False) -> DataFrame:
     """Take out spikes, then level shifts, then the season; ``adjusted`` is what is left to model.
 
-    Shifts come out only where that steadies the series. The gaps of a product that releases in
-    bursts jump up and slide down again, and removing just the jumps would leave a steep slope.
+    Unless ``all_shifts`` is set, shifts come out only where that steadies the series. The gaps of a
+    product that releases in bursts jump up and slide down again, and removing just the jumps would
+    leave a steep slope.
     """
     steadier = f"var_pop(levelled) {WHOLE_SERIES} < var_pop(cleaned) {WHOLE_SERIES}"
     levelled = derive(
         adjust_steps(clean_spikes(grid), "cleaned").drop("step_change"),
-        {"levelled": f"if({steadier}, levelled, cleaned)"},
+        {"levelled": "levelled" if all_shifts else f"if({steadier}, levelled, cleaned)"},
     )
     return decompose_seasonal(levelled, "levelled")

@@ -20,8 +20,8 @@ from notecast.functions.statistics import differences_needed, kpss
 from notecast.functions.vectors import EMPTY, collect_in_order, differences, skip
 from notecast.kernels import arma
 from notecast.operators.decomposition import decompose
-from notecast.operators.formulas import derive
-from notecast.operators.series import WHOLE_SERIES, pack_series
+from notecast.operators.formulas import derive, named
+from notecast.operators.series import BY_BUCKET, WHOLE_SERIES, pack_series
 from notecast.schemas import BOOLEAN, DOUBLE, DOUBLES, INT, STRING, struct
 
 # The most steps that a model may forecast, and the steps that a run asks of it.
@@ -48,12 +48,14 @@ class ModelOptions:
 
     ``order`` fixes ``(p, d, q)`` instead of searching for it. ``constant`` allows a mean or, after
     one difference, a drift. ``clean`` takes out spikes, level shifts and the season first.
+    ``all_shifts`` takes out every level shift, not only those whose removal steadies the series.
     """
 
     horizon: int = TRAINING_HORIZON
     order: tuple[int, int, int] | None = None
     constant: bool = True
     clean: bool = True
+    all_shifts: bool = False
 
     def __post_init__(self):
         p, d, q = self.order or (0, 0, 0)
@@ -81,7 +83,8 @@ def _prepare(grid: DataFrame, options: ModelOptions, **carried: str) -> DataFram
     if options.clean:
         first_cycle = collect_in_order("seasonal", "bucket", where="bucket < period")
         season = f"if(any(seasonal != 0), {first_cycle}, {EMPTY})"
-        packed = pack_series(decompose(grid), "adjusted", **carried, seasonal=season)
+        parts = decompose(grid, options.all_shifts)
+        packed = pack_series(parts, "adjusted", **carried, seasonal=season)
     else:
         packed = pack_series(grid, **carried, seasonal=EMPTY)
     tested = differences_needed(kpss("series"), kpss("_once"))
@@ -124,6 +127,22 @@ def fit_models(grid: DataFrame, options: ModelOptions = AUTOMATIC, **carried: st
     return fitted.selectExpr(*schemas.MODELS.names, *carried)
 
 
+def fit_random_walks(grid: DataFrame, horizon: int = TRAINING_HORIZON) -> DataFrame:
+    """ARIMA (0, 1, 0) without a constant for each uncleaned series. It needs no Python."""
+    steps = derive(grid, {"change": f"value - lag(value) {BY_BUCKET}"})
+    fitted = steps.groupBy("product", "frequency").agg(
+        *named(
+            origin="min(step_date)",
+            n="int(count(*))",
+            sigma2="avg(change * change)",
+            tail_values="array(max_by(value, bucket))",
+        )
+    )
+    fixed = dict(status="'ok'", horizon=str(horizon), p="0", d="1", q="0", constant="0D")
+    absent = dict(ar=EMPTY, ma=EMPTY, seasonal=EMPTY, tail_residuals=EMPTY, aicc="double(NULL)")
+    return derive(fitted, fixed | absent).select(*schemas.MODELS.names)
+
+
 def with_short_series(
     models: DataFrame, products: DataFrame, horizon: int = TRAINING_HORIZON
 ) -> DataFrame:

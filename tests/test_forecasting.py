@@ -3,10 +3,13 @@ from datetime import date, datetime, time, timedelta
 import numpy as np
 import pytest
 
-from notecast.operators import forecasting
+from notecast.operators import decomposition, forecasting
 from notecast.operators.forecast_steps import as_run, choose_steps
+from notecast.operators.models import ModelOptions, fit_models
+from notecast.operators.series import gap_series
 from notecast.queries import forecasts, streams
 from notecast.queries.forecasts_sql import FORECAST_ACCURACY
+from notecast.queries.series import clean_spikes
 from notecast.sources.tables import scan_notes
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, run_sql
@@ -84,6 +87,21 @@ def test_explain_forecast(spark, folder):
         assert np.allclose(season[period:], season[:-period]) if period else not season.any()
 
 
+def test_explained_spikes_are_those_of_clean_spikes(spark, sample_folder):
+    history = forecasts.explain_forecast(spark, sample_folder).where("time_series_type = 'history'")
+    spikes = clean_spikes(spark, sample_folder).where("spike != 0").select("product", "spike")
+    assert spikes.count()
+    assert_same_rows(history.where("spikes_and_dips != 0").select("product", "spikes_and_dips"), spikes)
+
+
+def test_every_level_shift_can_be_separated(spark, sample_folder):
+    grid = gap_series(scan_notes(spark, sample_folder))
+    found = decomposition.adjust_steps(decomposition.clean_spikes(grid), "cleaned")
+    models = fit_models(grid, ModelOptions(all_shifts=True), shifted="any(levelled != cleaned)")
+    shifted = found.where("levelled != cleaned").select("product").distinct()
+    assert_same_rows(models.where("shifted").select("product"), shifted)
+
+
 def check_next_releases(rows: list, notes_folder: str, known: set | None = None) -> None:
     """The right products have the right step, with ordered targets that suit their series."""
     grids = series_of(notes_folder)
