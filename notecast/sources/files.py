@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from notecast.errors import DataFault
 
@@ -33,8 +34,8 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def refuse_overwriting_input(rows: DataFrame, folder: str) -> None:
-    """Raise DataFault if ``rows`` come from ``folder``, which an overwrite would empty first."""
+def _refuse_overwriting_input(rows: DataFrame, folder: str) -> None:
+    """Raise DataFault if ``rows`` come from ``folder``: a job must not destroy its input."""
     spark = rows.sparkSession
     system, location = _resolve(spark, folder)
     # Joined in the JVM, as the files would otherwise be fetched one call at a time.
@@ -44,6 +45,34 @@ def refuse_overwriting_input(rows: DataFrame, folder: str) -> None:
         raise DataFault(f"cannot replace {folder} with rows that are read from it")
 
 
+def current_rows(folder: str) -> str:
+    """Where ``replace_rows`` keeps the files of ``folder``."""
+    return f"{folder}/edition=current"
+
+
+def table_files(spark: SparkSession, path: str) -> str:
+    """``current_rows(path)`` if ``replace_rows`` wrote there, and otherwise ``path`` itself."""
+    return current_rows(path) if exists(spark, current_rows(path)) else path
+
+
+def replace_rows(rows: DataFrame, folder: str, format: str = "parquet", **options: str) -> None:
+    """Replace the files at ``current_rows(folder)``, but only once the new ones are whole.
+
+    Spark writes a dynamically overwritten partition beside the old one, and switches to it when
+    every task has succeeded. Without rows there is no such partition, so that takes a second write.
+    """
+    _refuse_overwriting_input(rows, folder)
+    written = Observation()
+    (
+        rows.observe(written, F.count("*").alias("rows"))
+        .withColumn("edition", F.lit("current"))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .save(folder, format, "overwrite", "edition", **options)
+    )
+    if not written.get["rows"]:
+        rows.limit(0).write.save(current_rows(folder), format, "overwrite", **options)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from notecast.errors import NotReady
-from notecast.sources.files import Ledger, exists, qualified, refuse_overwriting_input, work_folder
+from notecast.sources.files import (
+    Ledger,
+    current_rows,
+    exists,
+    qualified,
+    replace_rows,
+    table_files,
+    work_folder,
+)
 
 
 def _plain(name: str) -> str:
@@ -53,28 +61,28 @@ class Warehouse:
         )
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create the table or replace all its rows, and return it as stored."""
-        refuse_overwriting_input(rows, self.path(table))
-        self.ensure_namespace()
-        rows.write.saveAsTable(self.name(table), "parquet", "overwrite", path=self.path(table))
-        return self.spark.table(self.name(table))
+        """Create the table or replace all its rows, and return it. A failure keeps the old rows."""
+        replace_rows(rows, self.path(table))
+        # Only the catalog's entry goes, as its columns may have changed.
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        return self.spark.table(self.attach(table, self.path(table), rows.schema))
 
     def attach(self, table: str, path: str, schema: StructType) -> str:
         """List existing Parquet files as a table, unless the name is taken; return its name."""
         self.ensure_namespace()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) "
             "USING parquet LOCATION {path}",
-            path=qualified(self.spark, path),
+            path=qualified(self.spark, table_files(self.spark, path)),
         )
         return self.name(table)
 
     def is_whole(self, table: str) -> bool:
-        """Whether the table's last ``replace`` ran to its end."""
-        return exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        """Whether any ``replace`` of the table has run to its end."""
+        return exists(self.spark, current_rows(self.path(table)))
 
     def finished(self, table: str, schema: StructType) -> str:
-        """The name of a table written by ``replace``; NotReady if that write did not finish."""
+        """The name of a table written by ``replace``; NotReady if no such write finished."""
         if not self.is_whole(table):
             raise NotReady(f"{self.name(table)} is missing or only partly written")
         name = self.attach(table, self.path(table), schema)
