@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from notecast.session import estimated_bytes, shuffle_partitions
+from notecast.session import estimated_bytes
 from notecast.sources.files import Ledger
 
 MIN_BUCKETS = 8
@@ -23,8 +23,8 @@ class KeyedTable:
 
     Each bucket has two slots. A change overwrites the idle slots and then records which slots are
     live. Stopped before that record, it has changed nothing. One writer may run at a time.
-    The number of buckets is chosen anew whenever all are rewritten: ``buckets`` if given, and
-    otherwise by the table's size.
+    Whenever the buckets have grown to twice ``BUCKET_BYTES``, the table is cut anew by its size,
+    so a change costs the same in a table of any size. ``buckets`` fixes their number instead.
     """
 
     spark: SparkSession
@@ -41,13 +41,16 @@ class KeyedTable:
         """How many changes have been completed."""
         return self._ledger.latest()[0]
 
-    def read(self) -> DataFrame:
-        """The rows after the last completed change. Read anew after further changes."""
-        return self._scan(dict(self._ledger.latest()[1].get("live", [])))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows after the last completed change. Read anew after further changes.
+
+        Given ``near``, only the buckets that its keys fall into are read.
+        """
+        return self._scan(self._touched(self._ledger.latest()[1], near))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._rewrite(None, lambda stored: rows)
+        self._change(None, lambda stored: rows)
 
     def upsert(self, rows: DataFrame, changed: DataFrame | None = None) -> None:
         """Delete the rows of the keys in ``changed`` (default: in ``rows``) and insert ``rows``.
@@ -55,13 +58,13 @@ class KeyedTable:
         A key with a null in it matches nothing, so such rows are never deleted.
         """
         keys = (rows if changed is None else changed).select(*self.keys)
-        self._rewrite(
+        self._change(
             keys, lambda stored: stored.join(keys, list(self.keys), "left_anti").unionByName(rows)
         )
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``combine`` of the stored and the new rows. It must treat each key on its own."""
-        self._rewrite(rows, lambda stored: combine(stored.select(*rows.columns).unionByName(rows)))
+        self._change(rows, lambda stored: combine(stored.select(*rows.columns).unionByName(rows)))
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), buckets).cast("int")
@@ -72,32 +75,44 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _touched(self, record: dict, keys: DataFrame | None) -> Slots:
+        live = dict(record.get("live", []))
+        if keys is None or not live:
+            return live
+        hit = keys.agg(F.collect_set(self._bucket(record["buckets"]))).first()[0]
+        return {bucket: live[bucket] for bucket in hit if bucket in live}
+
     def _rewrite(self, keys: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Apply ``change`` to the buckets of ``keys``, or to all buckets."""
         version, record = self._ledger.latest()
-        buckets, live = record.get("buckets"), dict(record.get("live", []))
-        kept = {}
-        if keys is not None and live:
-            touched = set(keys.agg(F.collect_set(self._bucket(buckets))).first()[0])
-            kept = {bucket: slot for bucket, slot in live.items() if bucket not in touched}
-
-        rows = change(self._scan(dict(live.items() - kept.items())))
-        if not kept:
-            fitting = min(estimated_bytes(rows) // BUCKET_BYTES, shuffle_partitions(self.spark))
-            buckets = self.buckets or max(fitting, MIN_BUCKETS)
-        fresh = self._write_idle_slots(rows, buckets, live)
+        live, touched = dict(record.get("live", [])), self._touched(record, keys)
+        kept, size = dict(live.items() - touched.items()), record.get("bytes", 0)
+        fitting = self.buckets or max(size // BUCKET_BYTES, MIN_BUCKETS)
+        buckets = record["buckets"] if kept else fitting
+
+        stored = self._scan(touched)
+        fresh = self._write_idle_slots(change(stored), buckets, live)
         if kept.keys() & fresh.keys():
             raise ValueError("the new rows have keys that were not among the changed ones")
+        size = (size - estimated_bytes(stored) if kept else 0) + estimated_bytes(self._scan(fresh))
         live = sorted((kept | fresh).items())
-        self._ledger.write(version + 1, {"buckets": buckets, "live": live})
+        self._ledger.write(version + 1, {"buckets": buckets, "bytes": size, "live": live})
+
+    def _change(self, keys: DataFrame | None, change: Callable[[DataFrame], DataFrame]) -> None:
+        self._rewrite(keys, change)
+        _, record = self._ledger.latest()
+        if self.buckets is None and record["bytes"] > 2 * BUCKET_BYTES * record["buckets"]:
+            self._rewrite(None, lambda stored: stored)
 
     def _write_idle_slots(self, rows: DataFrame, buckets: int, live: Slots) -> Slots:
         """Write ``rows`` beside the ``live`` slots and return the slots that got any."""
         in_first_slot = {bucket for bucket, slot in live.items() if slot == 0}
+        # As SQL text, since a list of literals costs one call to the JVM for each.
+        slot = F.expr(f"int(bucket IN ({', '.join(map(str, [-1, *in_first_slot]))}))")
         written = Observation()
         (
             rows.select(*self.schema.names, self._bucket(buckets).alias("bucket"))
-            .withColumn("slot", F.col("bucket").isin(in_first_slot).cast("int"))
+            .withColumn("slot", slot)
             # Rebalancing gathers each bucket into few files but splits one that a hot key swells.
             .hint("rebalance", "bucket")
             .observe(written, F.collect_set("bucket").alias("buckets"))

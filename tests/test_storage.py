@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from notecast import schemas
 from notecast.errors import DataFault, NotReady
 from notecast.session import default_settings, run_together
+from notecast.sources import keyed_table
 from notecast.sources.exports import Export
-from notecast.sources.files import Ledger, work_folder
+from notecast.sources.files import Ledger, intermediates, materialize, work_folder
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows
@@ -75,6 +76,23 @@ def test_buckets_change_only_when_all_are_rewritten(spark, table, pairs):
     assert len(reopened.read().inputFiles()) == 1
 
 
+def test_buckets_follow_the_size_of_the_table_not_the_shuffle_width(spark, tmp_path, monkeypatch):
+    def rows(first: int, past: int):
+        return spark.range(first, past).selectExpr("sha2(string(id), 256) AS key", "id AS value")
+
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 10_000)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",))
+    table.replace(rows(0, 100))
+    assert len(table.read().inputFiles()) == keyed_table.MIN_BUCKETS
+    table.upsert(rows(100, 6000))
+    before = set(table.read().inputFiles())
+    assert len(before) > 30
+    table.upsert(rows(0, 3))
+    assert len(before - set(table.read().inputFiles())) <= 3
+    assert len(table.read(near=rows(0, 1)).inputFiles()) == 1
+    assert_same_rows(table.read(), rows(0, 6000))
+
+
 def test_a_ledger_record_is_written_once(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     assert ledger.latest() == (0, {})
@@ -96,22 +114,40 @@ def test_a_relative_folder_is_relative_to_the_working_directory(spark, warehouse
     folder = tmp_path / "it's 100% mine"
     relative = Warehouse(spark, warehouse.namespace, os.path.relpath(folder))
     relative.replace("pairs", pairs(("a", 1)))
-    assert (folder / "pairs" / "_SUCCESS").exists()
+    assert list((folder / "pairs").rglob("*.parquet"))
     assert_same_rows(
         spark.table(relative.attach("same", relative.path("pairs"), PAIRS)), [("a", 1)]
     )
 
 
-def test_a_half_written_table_is_not_handed_out(warehouse, pairs):
-    warehouse.replace("pairs", pairs(("a", 1)))
+@pytest.fixture
+def doomed(spark):
+    """Rows of which only the last task fails."""
+    rows = spark.range(100, numPartitions=12).selectExpr("string(id) AS key", "id AS value")
+    return rows.where(F.assert_true(F.col("value") < 99).isNull())
+
+
+def test_a_half_written_table_is_not_handed_out(warehouse, doomed):
     with pytest.raises(SparkRuntimeException):
-        warehouse.replace(
-            "pairs", pairs(("b", 2)).where(F.assert_true(F.col("value") < 2).isNull())
-        )
+        warehouse.replace("pairs", doomed)
     with pytest.raises(NotReady):
         warehouse.finished("pairs", PAIRS)
 
 
+def test_a_write_that_fails_midway_leaves_the_last_good_rows(spark, warehouse, export, pairs, doomed):
+    stores = {
+        warehouse.replace: lambda: spark.table(warehouse.finished("pairs", PAIRS)),
+        export.publish: lambda: export.read(spark, "pairs", PAIRS),
+    }
+    for replace, read in stores.items():
+        replace("pairs", pairs(("a", 1)))
+        with pytest.raises(SparkRuntimeException):
+            replace("pairs", doomed)
+        assert_same_rows(read(), [("a", 1)])
+        replace("pairs", pairs())
+        assert_same_rows(read(), [])
+
+
 def test_nothing_is_replaced_by_rows_read_from_itself(spark, warehouse, pairs, tmp_path):
     export = Export(str(tmp_path / "with space"))
     published = export.publish("pairs", warehouse.replace("pairs", pairs(("a", 1))))
@@ -145,6 +181,17 @@ def test_work_folders_lie_in_the_shared_folder(spark):
     assert folder.is_dir() and folder.parent == Path(shared.removeprefix("file:"))
 
 
+def test_a_job_frees_its_own_intermediates_only(spark):
+    def is_there(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = materialize(spark.range(3))
+    with intermediates():
+        own = run_together(spark, rows=lambda: materialize(spark.range(3)))["rows"]
+        assert is_there(own)
+    assert is_there(earlier) and not is_there(own)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
