@@ -43,6 +43,11 @@ def repair_broken_markup(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("repaired", F.col("closed_by") != "end_tag")
 
 
+def salvage_broken_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The notes that damaged pages give after repair, and the ``error`` of each that is lost."""
+    return extraction.extract_notes(read_pages(spark, folder, "broken_pages"), on_error="keep")
+
+
 def note_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every note block as written, with its fault and whether its description is its own."""
     pages = read_pages(spark, folder).select("page_id", "html")

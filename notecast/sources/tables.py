@@ -17,8 +17,11 @@ INPUT_SCHEMAS = {
     "forecast_steps": schemas.FORECAST_STEPS,
     "gap_models": schemas.MODELS,
     "run_triggers": schemas.TRIGGERS,
+    "broken_pages": schemas.PAGES,
     "pages": schemas.WEB_PAGES,
 }
+# By default Spark skips files a week older than the newest, as restored or moved files can be.
+ANY_FILE_AGE = "3650000d"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -29,7 +32,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     missing = set(schema.names) - set(spark.read.parquet(path).columns)
     if missing:
         raise DataFault(f"{path} lacks the columns {sorted(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def table_path(folder: str, table: str) -> str:
@@ -61,6 +64,7 @@ def stream_table(
     return (
         spark.readStream.schema(INPUT_SCHEMAS[table])
         .option("maxBytesPerTrigger", bytes_per_batch)
+        .option("maxFileAge", ANY_FILE_AGE)
         # A stream's plain path must be a folder; a pattern matches a single file as well.
         .parquet(f"{folder}/{{{table}.parquet}}")
     )

@@ -1,10 +1,12 @@
 """Page rules worked out the slow, obvious way on a tree from the standard library's parser."""
 
 import base64
+import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import cache
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -52,6 +54,8 @@ class Node:
 
 
 class _Tree(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
+
     def __init__(self):
         super().__init__()
         self.nodes, self.path = [], []
@@ -66,7 +70,7 @@ class _Tree(HTMLParser):
             self.path.append(self.nodes[-1])
 
     def handle_startendtag(self, tag, attributes):
-        if tag not in ("script", "style", "textarea", "title"):
+        if tag not in self.CDATA_CONTENT_ELEMENTS:
             self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag):
@@ -79,9 +83,15 @@ class _Tree(HTMLParser):
             self.path.pop()
 
     def handle_data(self, data):
-        if not (self.path and self.path[-1].tag in ("script", "style")):
+        inside = self.path[-1].tag if self.path else None
+        if inside not in ("script", "style"):
             for node in self.path:
-                node.text += data
+                node.text += unescape(data) if inside in ("textarea", "title") else data
+
+    def close(self):
+        # A tag or comment that the end of the page cuts off is no text.
+        if not re.match("<[a-zA-Z/!?]", self.rawdata):
+            super().close()
 
 
 @dataclass

@@ -278,6 +278,7 @@ TABLES = {
     "forecast_steps": STEPS,
     "gap_models": MODELS,
     "run_triggers": TRIGGERS,
+    "broken_pages": PAGES,
     "pages": [
         (1, "https://web.example", "</p><div><p>One<p><b>two</div><h2>Three</h3>"),
         (2, None, None),

@@ -90,6 +90,11 @@ def test_repair_broken_markup(spark, folder):
     )
 
 
+def test_salvage_broken_pages(spark, folder):
+    salvaged = pages.salvage_broken_pages(spark, folder).where("error IS NULL").drop("error")
+    assert_same_rows(salvaged, by_hand.all_notes(by_hand.table(folder, "broken_pages")))
+
+
 def test_note_blocks(spark, folder):
     expected = [
         (
