@@ -7,6 +7,8 @@ from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
+from notecast.kernels.encodings import decode_page
+
 
 class Response(NamedTuple):
     """A body with the size and digest of its bytes, or the ``error`` that prevented one."""
@@ -17,7 +19,7 @@ class Response(NamedTuple):
     sha256: str | None = None
 
 
-def _read(address: str, seconds: float) -> tuple[bytes, str]:
+def _read(address: str, seconds: float) -> tuple[bytes, str | None]:
     """The body and its charset. The deadline also ends a body that trickles in without pause."""
     deadline = time.monotonic() + seconds
     with urlopen(address, timeout=seconds) as response:
@@ -28,7 +30,7 @@ def _read(address: str, seconds: float) -> tuple[bytes, str]:
             chunks.append(chunk)
         if getattr(response, "length", None):
             raise IncompleteRead(b"".join(chunks), response.length)
-        return b"".join(chunks), response.headers.get_content_charset("utf-8")
+        return b"".join(chunks), response.headers.get_content_charset()
 
 
 def _describe(failure: Exception) -> str:
@@ -44,16 +46,16 @@ def _describe(failure: Exception) -> str:
     return "bad_url" if isinstance(failure, ValueError) else "unreachable"
 
 
-def download(address: str | None, seconds: float) -> Response:
-    """Fetch ``address`` within about ``seconds``. Failures are returned, not raised."""
+def download(address: str | None, seconds: float, charset: str | None = None) -> Response:
+    """Fetch ``address`` within about ``seconds``. Failures are returned, not raised.
+
+    The body is decoded as the response declares, unless its ``charset`` is known to be another.
+    """
     if address is None:
         return Response("bad_url")
     try:
-        body, charset = _read(address, seconds)
+        body, declared = _read(address, seconds)
     except (OSError, ValueError, HTTPException) as failure:
         return Response(_describe(failure))
-    try:
-        html = body.decode(charset, "replace")
-    except LookupError:
-        html = body.decode("utf-8", "replace")
+    html = decode_page(body, charset or declared).html
     return Response(None, html, len(body), hashlib.sha256(body).hexdigest())

@@ -231,8 +231,8 @@ def heading_index(outlines: DataFrame) -> DataFrame:
     )
 
 
-def tag_product(feed: DataFrame, product: str) -> DataFrame:
-    """Mark all rows of a feed as one product's."""
+def tag_product(feed: DataFrame, product: Column | str) -> DataFrame:
+    """Mark the rows of a feed as those of the product with this name, or named in this column."""
     return feed.withColumn("product", F.lit(product))
 
 

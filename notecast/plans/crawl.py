@@ -1,14 +1,24 @@
 """Getting pages and checking them before they are loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast.errors import require_empty
-from notecast.operators.extraction import outline_pages, with_page_status
+from notecast.functions.text import strip
+from notecast.operators.extraction import (
+    outline_notes,
+    outline_pages,
+    tag_product,
+    union_feeds,
+    with_page_status,
+)
+from notecast.plans.notes import NOTES_TABLE
 from notecast.session import run_together
-from notecast.sources.files import materialize
+from notecast.sources.files import intermediates, materialize
 from notecast.sources.warehouse import Warehouse
-from notecast.sources.web import fetch_pages
+from notecast.sources.web import decode_pages, fetch_pages
 
 
 def crawl(
@@ -27,6 +37,46 @@ def crawl(
     return pages.withColumnRenamed("page_id", "source_id").drop("html")
 
 
+@intermediates()
+def load_sources(
+    crawl_lists: Sequence[DataFrame],
+    warehouse: Warehouse,
+    strict: bool = False,
+    timeout: float = 30.0,
+    mirror: str | None = None,
+    tasks: int | None = None,
+) -> dict[str, DataFrame]:
+    """Fetch every feed of the crawl lists and replace the tables ``notes`` and ``faulty_feeds``.
+
+    A url is fetched and parsed once, and each feed that lists it gets its notes under the feed's
+    own product. A failed fetch or faulty page is set aside with its ``reason``, though its good
+    notes count. With ``strict`` it raises DataFault instead, and nothing is replaced.
+    """
+    feeds = union_feeds(*crawl_lists).select(
+        "source_id", F.col("product").alias("listed_under"), strip("url").alias("url")
+    )
+    fetched = fetch_pages(feeds.select("url").distinct(), timeout, mirror, tasks)
+    pages = materialize(with_page_status(outline_pages(fetched.select("url", "error", "html"))))
+    tagged = tag_product(feeds.join(pages, "url", "left"), F.col("listed_under"))
+    reason = F.coalesce("error", "status", F.lit("bad_url")).alias("reason")
+    faulty = tagged.select("source_id", "product", "url", reason).where("reason != 'ok'")
+    if strict:
+        require_empty(faulty, "faulty feed")
+    return run_together(
+        warehouse.spark,
+        notes=lambda: warehouse.replace(NOTES_TABLE, outline_notes(tagged)),
+        faulty_feeds=lambda: warehouse.replace("faulty_feeds", faulty),
+    )
+
+
+def decode_raw_pages(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Decode ``(page_id, product, url, body)`` rows into the table ``pages``, and report on each."""
+    pages = warehouse.replace("pages", decode_pages(raw))
+    digest = F.sha2("html", 256).alias("sha256")
+    return pages.select("page_id", "n_bytes", "found_by", "encoding", digest)
+
+
+@intermediates()
 def validate_pages(pages: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Store and return ``page_report``, and copy the pages that are not ok to ``page_quarantine``.
 

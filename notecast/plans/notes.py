@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast import schemas
+from notecast.errors import require_empty
 from notecast.operators.extraction import good_blocks, outline_notes, outline_pages
 from notecast.operators.snapshots import latest_outlines, note_history
 from notecast.session import default_settings, run_together
-from notecast.sources.files import materialize
+from notecast.sources.files import intermediates, materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.saved_pages import SMALL_FILE_SETTINGS, read_manifest, read_saved_pages
 from notecast.sources.warehouse import Warehouse
@@ -35,12 +36,15 @@ def replace_notes(notes: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_saved_pages(folder: str, manifest: str, warehouse: Warehouse) -> DataFrame:
     """Replace the notes table from the saved pages that a manifest lists, and report on each.
 
-    A listed file that is missing or empty is reported without a size.
+    A listed file that is missing or empty is reported without a size. If that is true of all,
+    or the manifest is unusable, DataFault is raised and the table stays as it was.
     """
     spark = warehouse.spark
     saved = outline_pages(read_saved_pages(spark, folder))
     with default_settings(spark, SMALL_FILE_SETTINGS):
         outlines = materialize(read_manifest(spark, manifest).join(saved, "file", "left"))
+    if outlines.dropna(subset="n_bytes").isEmpty():
+        require_empty(outlines.select("file"), f"no listed file lies in {folder}")
     warehouse.replace(NOTES_TABLE, outline_notes(outlines))
     return outlines.withColumn("dates", good_blocks()["date"]).select(
         "page_id",
@@ -52,6 +56,7 @@ def load_saved_pages(folder: str, manifest: str, warehouse: Warehouse) -> DataFr
     )
 
 
+@intermediates()
 def merge_page_updates(snapshots: DataFrame, table: KeyedTable) -> DataFrame:
     """In a ``page_notes_table``, replace the notes of each fetched page; return all its notes.
 
@@ -62,6 +67,7 @@ def merge_page_updates(snapshots: DataFrame, table: KeyedTable) -> DataFrame:
     return table.read().select(*schemas.NOTES.names)
 
 
+@intermediates()
 def record_note_history(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table ``note_history``, which tells when each note was on its page."""
     return warehouse.replace("note_history", note_history(snapshots))

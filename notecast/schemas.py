@@ -24,6 +24,7 @@ def struct(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 
 SOURCES = struct(source_id=LONG, product=STRING, url=STRING)
 PAGES = struct(page_id=LONG, product=STRING, url=STRING, html=STRING)
+RAW_PAGES = struct(page_id=LONG, product=STRING, url=STRING, body=BINARY)
 WEB_PAGES = struct(page_id=LONG, url=STRING, html=STRING)
 MANIFEST = struct(file=STRING, page_id=LONG, product=STRING, url=STRING)
 SNAPSHOTS = struct(

@@ -4,23 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast import schemas
+from notecast.errors import require_empty
+from notecast.sources.files import qualified
 
 # By default a task gets only a few dozen files, too few to pay for starting it.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "8KB"}
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """``file``, ``page_id``, ``product`` and ``url`` of each saved page. A broken line fails."""
-    return spark.read.schema(schemas.MANIFEST).json(path, mode="FAILFAST")
+    """``file``, a path relative to the saved folder, with ``page_id``, ``product`` and ``url``.
+
+    A broken line fails. So does a file listed twice, and one that Spark would not see because a
+    name in its path starts with ``_`` or ``.``.
+    """
+    listed = spark.read.schema(schemas.MANIFEST).json(path, mode="FAILFAST")
+    listed = listed.withColumn("file", F.regexp_replace("file", r"^(\./)+", ""))
+    fault = F.when(F.col("count") > 1, "listed twice").when(
+        F.col("file").rlike(r"(^|/)[_.]|\._COPYING_$"), "hidden name"
+    )
+    faults = listed.groupBy("file").count().select("file", fault.alias("fault"))
+    require_empty(faults.dropna(subset="fault"), "unusable manifest entry")
+    return listed
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``file``, ``n_bytes`` and ``html`` of each non-empty file in ``folder`` or below it."""
+    """Relative path ``file``, ``n_bytes`` and ``html`` of each non-empty file below ``folder``."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    root = qualified(spark, folder).rstrip("/") + "/"
     return files.select(
-        name.alias("file"),
+        F.substr("path", F.lit(len(root) + 1)).alias("file"),
         F.col("length").alias("n_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )

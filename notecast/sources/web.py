@@ -10,10 +10,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from notecast.functions.text import strip
 from notecast.kernels.download import download
+from notecast.kernels.encodings import decode_page
 from notecast.schemas import LONG, STRING, struct
 from notecast.session import heavy_width
 
 RESPONSE = struct(error=STRING, html=STRING, n_bytes=LONG, sha256=STRING)
+DECODED = struct(found_by=STRING, encoding=STRING, html=STRING)
 CONNECTIONS_PER_TASK = 4
 # Bodies are handed to Spark in groups of this many, which bounds a task's memory.
 ROWS_PER_GROUP = 256
@@ -34,18 +36,18 @@ def fetch_pages(
     A fetch has ``timeout`` seconds, and a failure only fills that row's ``error``. All cores fetch
     unless ``tasks`` asks for fewer, to spare the sites. Listed urls must be http or https, so that
     a crawl list cannot read the executors' files. With ``mirror``, pages come from
-    ``<mirror>/<mirror_name(url)>`` instead.
+    ``<mirror>/<mirror_name(url)>`` instead, where they are UTF-8 whatever they declare.
     """
     url = F.col("url")
     if mirror is None:
         address = F.when(url.rlike("(?i)^https?://"), url)
     else:
         address = F.concat(F.lit(f"{mirror}/"), mirror_name(url))
-    response_type = to_arrow_type(RESPONSE)
+    response_type, charset = to_arrow_type(RESPONSE), None if mirror is None else "utf-8"
 
     def fetch_group(group: pa.RecordBatch, pool: ThreadPoolExecutor) -> pa.RecordBatch:
         wanted = group["address"].dictionary_encode("encode")
-        answers = pool.map(lambda at: download(at, timeout), wanted.dictionary.to_pylist())
+        answers = pool.map(lambda at: download(at, timeout, charset), wanted.dictionary.to_pylist())
         responses = pa.array(answers, response_type).take(wanted.indices)
         return group.append_column("response", responses).drop_columns("address")
 
@@ -64,3 +66,19 @@ def fetch_pages(
     )
     fetched = requests.mapInArrow(fetch, struct(requests.drop("address").schema, response=RESPONSE))
     return fetched.select(*sources.columns, "response.*")
+
+
+def decode_pages(raw: DataFrame) -> DataFrame:
+    """Replace the bytes in ``body`` by their ``n_bytes``, ``found_by``, ``encoding`` and ``html``.
+
+    Each page is read by its byte-order mark or ``meta`` tag. No content fails; null gives nulls.
+    """
+    decoded_type = to_arrow_type(DECODED)
+
+    @F.arrow_udf(DECODED)
+    def decode(bodies: pa.Array) -> pa.Array:
+        pages = [decode_page(body.as_py()) if body.is_valid else None for body in bodies]
+        return pa.array(pages, decoded_type)
+
+    size = F.length("body").cast("long").alias("n_bytes")
+    return raw.withColumn("page", decode("body")).select(*raw.drop("body").columns, size, "page.*")

@@ -8,13 +8,17 @@ from datetime import date
 from email import message_from_string
 from unittest.mock import patch
 from urllib.error import HTTPError, URLError
+from urllib.parse import quote
 
 import pytest
 
 from notecast import schemas
+from notecast.errors import DataFault
 from notecast.kernels import download
-from notecast.plans.crawl import crawl
+from notecast.kernels.encodings import decode_page
+from notecast.plans.crawl import crawl, decode_raw_pages, load_sources
 from notecast.plans.notes import load_saved_pages
+from notecast.sources.tables import read_parquet
 from notecast.sources.web import fetch_pages
 from tests.support.compare import assert_same_rows
 from tests.support.odd_tables import page_of
@@ -51,7 +55,7 @@ def test_a_crawl_stores_bodies_and_reports_failures(spark, warehouse, tmp_path):
     assert_same_rows(
         report, [(n, "a", u.strip(), *outcomes.get(u.strip(), missing)) for n, _, u in sources]
     )
-    stored = spark.read.schema(schemas.PAGES).parquet(warehouse.path("pages"))
+    stored = read_parquet(spark, warehouse.path("pages"), schemas.PAGES)
     assert_same_rows(stored, [(n, "a", u.strip(), site.get(u.strip())) for n, _, u in sources])
 
 
@@ -93,10 +97,62 @@ def test_a_body_shorter_than_announced_is_a_failure():
         assert download.download("https://a.example", 1).error == "cut_off"
 
 
-@pytest.mark.parametrize(("charset", "html"), [("latin-1", "é"), ("unheard-of", "\ufffd")])
-def test_bodies_are_decoded_as_declared(charset, html):
-    with patch.object(download, "urlopen", return_value=response(b"\xe9", charset)):
-        assert download.download("https://a.example", 1)[:3] == (None, html, 1)
+@pytest.mark.parametrize(
+    ("charset", "body", "html"),
+    [
+        (";charset=latin-1", b"\xe9", "é"),
+        (";charset=utf-8", b"<meta charset=koi8-r>\xe9", "<meta charset=koi8-r>\ufffd"),
+        (";charset=latin-1", "\ufeffé".encode("utf-16be"), "é"),
+        ("", b"<meta charset=windows-1252>caf\xe9", "<meta charset=windows-1252>café"),
+        *[(f";charset={name}", "é".encode(), "é") for name in ("undefined", "idna", "unheard-of")],
+    ],
+)
+def test_bodies_are_decoded_as_declared(charset, body, html):
+    fetched = download.download(f"data:text/html{charset},{quote(body)}", 1)
+    assert fetched[:3] == (None, html, len(body))
+
+
+@pytest.mark.parametrize(
+    ("body", "found_by", "encoding", "last"),
+    [
+        (b"\xef\xbb\xbf<meta charset=big5>\xff", "bom", "utf-8", "\ufffd"),
+        (b"<META content='text/html; Charset=GBK'>\xca\xc0", "meta", "gb18030", "世"),
+        (b"<!-- <meta charset=big5> --><meta charset='koi8-r'>\xd6", "meta", "koi8-r", "ж"),
+        (b"<meta charset=utf-16>\xc3\xa9", "meta", "utf-8", "é"),
+        (b"<meta charset=rot13><meta charset=koi8-r>\xc3\xa9", "default", "utf-8", "é"),
+        (b"<meta charset=\x00\xff>charset=koi8-r\x80", "default", "windows-1252", "€"),
+        (b"", "default", "utf-8", ""),
+    ],
+)
+def test_where_an_encoding_is_found(body, found_by, encoding, last):
+    page = decode_page(body)
+    assert (page.found_by, page.encoding, page.html[-1:]) == (found_by, encoding, last)
+
+
+def test_decoded_pages_are_stored_for_extraction(spark, warehouse):
+    raw = [(1, "a", "u", b"caf\xe9"), (2, "a", "v", None)]
+    report = decode_raw_pages(spark.createDataFrame(raw, schemas.RAW_PAGES), warehouse)
+    assert_same_rows(report, [(1, 4, "default", "windows-1252", sha256("café")), (2, *[None] * 4)])
+    stored = spark.table(warehouse.name("pages")).select(*schemas.PAGES.names)
+    assert_same_rows(stored, [(1, "a", "u", "café"), (2, "a", "v", None)])
+
+
+def test_every_feed_gets_the_notes_of_its_url(spark, warehouse, tmp_path):
+    day = date(2021, 1, 1)
+    site = {"good": "<meta charset=koi8-r>" + page_of((day, "Grüße")), "bare": "<p>Nothing."}
+    for url, body in site.items():
+        (tmp_path / sha256(url)).write_bytes(body.encode())
+    lists = [
+        spark.createDataFrame(rows, schemas.SOURCES)
+        for rows in ([(1, "a", "good"), (2, "a", " good")], [(3, "b", "good"), (4, "b", "bare")], [(5, "c", "dead")])
+    ]
+    written = load_sources(lists, warehouse, mirror=tmp_path.as_uri())
+    with pytest.raises(DataFault, match="not_found"):
+        load_sources(lists[2:], warehouse, strict=True, mirror=tmp_path.as_uri())
+    assert_same_rows(written["notes"], [(day, "Fix", "Grüße", f"good#{day}", p) for p in "aab"])
+    assert_same_rows(
+        written["faulty_feeds"], [(4, "b", "bare", "no_section"), (5, "c", "dead", "not_found")]
+    )
 
 
 def test_saved_pages_are_loaded_whole_and_reported(spark, warehouse, tmp_path):
@@ -109,7 +165,7 @@ def test_saved_pages_are_loaded_whole_and_reported(spark, warehouse, tmp_path):
     for name, html in (files | {"unlisted.html": page_of((old, "Ignored."))}).items():
         (tmp_path / "saved" / "deeper" / name).write_bytes(html.encode())
     listed = [
-        json.dumps({"file": name, "page_id": number, "product": "a", "url": "u"})
+        json.dumps({"file": f"deeper/{name}", "page_id": number, "product": "a", "url": "u"})
         for number, name in enumerate([*files, "missing.html"])
     ]
     (tmp_path / "manifest.json").write_text("\n".join(listed))
@@ -129,3 +185,31 @@ def test_saved_pages_are_loaded_whole_and_reported(spark, warehouse, tmp_path):
         spark.table(warehouse.name("notes")),
         [(new, "Fix", "two\r\nlines", f"u#{new}", "a"), (old, "Fix", "Grüße", f"u#{old}", "a")],
     )
+
+
+def test_saved_pages_are_told_apart_by_path_and_a_bad_manifest_changes_nothing(
+    spark, warehouse, tmp_path
+):
+    def load(*files: str) -> None:
+        entries = [
+            {"file": file, "page_id": number, "product": file.lstrip("./")[0], "url": "u"}
+            for number, file in enumerate(files)
+        ]
+        (tmp_path / "manifest.json").write_text("\n".join(map(json.dumps, entries)))
+        load_saved_pages(f"{tmp_path}/100% saved/", str(tmp_path / "manifest.json"), warehouse)
+
+    for file in ("a/index.html", "b/index.html", "b/_c.html"):
+        path = tmp_path / "100% saved" / file
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(page_of((date(2021, 1, 1), file)))
+    load("a/index.html", "./b/index.html")
+    refused = {
+        "no listed file": ["index.html"],
+        "listed twice": ["a/index.html", "./a/index.html"],
+        "hidden name": ["a/index.html", "b/_c.html"],
+    }
+    for complaint, files in refused.items():
+        with pytest.raises(DataFault, match=complaint):
+            load(*files)
+    stored = spark.table(warehouse.name("notes")).select("product", "description")
+    assert_same_rows(stored, [("a", "a/index.html"), ("b", "b/index.html")])
