@@ -67,9 +67,18 @@ def least_after(value: Column, ties: str) -> Running:
     return Running(value, F.min, F.least, ties, ahead=True)
 
 
+def _add(one: Column, other: Column) -> Column:
+    return F.zeroifnull(one) + F.zeroifnull(other)
+
+
 def count_after(ties: str) -> Running:
     """The number of later rows."""
-    return Running(F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), ties, True)
+    return Running(F.lit(1), F.sum, _add, ties, ahead=True)
+
+
+def sum_before(value: str, ties: str) -> Running:
+    """The sum of the column ``value`` over the earlier rows."""
+    return Running(F.col(value), F.sum, _add, ties, ahead=False)
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], time: str, **columns: Running) -> DataFrame:

@@ -34,11 +34,20 @@ def successful(snapshots: DataFrame) -> DataFrame:
     return fetched.select(*PAGE, "snapshot_id", "fetched_at", "html")
 
 
+def latest_ids(fetches: DataFrame) -> DataFrame:
+    """Each page's ``snapshot_id`` with the greatest ``fetched_at``, ties to the greatest id."""
+    winner = F.max(F.struct("fetched_at", "snapshot_id"))["snapshot_id"]
+    return fetches.groupBy(*PAGE).agg(winner.alias("snapshot_id")).select("snapshot_id")
+
+
+def chosen_fetches(fetches: DataFrame, ids: DataFrame) -> DataFrame:
+    """The row of each ``snapshot_id`` in ``ids``, once however often it was delivered."""
+    return fetches.join(ids, "snapshot_id", "left_semi").select(*fetches.columns).distinct()
+
+
 def latest_per_page(fetches: DataFrame) -> DataFrame:
-    """Each page's row with the greatest ``fetched_at``, ties to the greatest ``snapshot_id``."""
-    rest = [column for column in fetches.columns if column not in PAGE]
-    winner = F.max_by(F.struct(*rest), F.struct("fetched_at", "snapshot_id"))
-    return fetches.groupBy(*PAGE).agg(winner.alias("winner")).select(*PAGE, "winner.*")
+    """Each page's latest row. It is chosen on the narrow columns, so no body is compared."""
+    return chosen_fetches(fetches, materialize(latest_ids(fetches)))
 
 
 def latest_outlines(snapshots: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def latest_outlines(snapshots: DataFrame) -> DataFrame:
     # Stored on their own, these few pages are small enough to broadcast, and no body is shuffled.
     lacking = materialize(newest.where(~has_section).select(*PAGE))
     older = outline_pages(fetches.join(lacking, list(PAGE), "left_semi")).where(has_section)
-    return newest.where(has_section).unionByName(materialize(latest_per_page(older)))
+    return newest.where(has_section).unionByName(latest_per_page(materialize(older)))
 
 
 def _distinct_fetches(snapshots: DataFrame) -> DataFrame:
@@ -186,37 +195,3 @@ def crawl_health(snapshots: DataFrame) -> DataFrame:
         F.max(success["fetched_at"]).alias("last_success"),
         F.count_if(~succeeded & F.col("next_success").isNull()).alias("failing_streak"),
     )
-
-
-def current_at(snapshots: DataFrame, moments: DataFrame, time: str) -> DataFrame:
-    """Each row of ``moments`` with the ``snapshot_id`` of every page's best fetch received by then.
-
-    A fetch reigns from its arrival until a better one arrives. Reigns and moments are matched by
-    the weeks that they touch, which makes the as-of lookup an equi-join.
-    """
-
-    def week(timestamp: Column) -> Column:
-        return F.floor(F.unix_date(step_date(timestamp)) / 7)
-
-    received, replaced = F.col("received_at"), F.col("replaced_at")
-    fetches = materialize(
-        with_page_url(snapshots)
-        .where(F.col("html").isNotNull())
-        .select(*PAGE, "snapshot_id", "fetched_at", "received_at")
-        .distinct()
-    )
-    reigns = with_running(
-        fetches, PAGE, "fetched_at", replaced_at=least_after(received, "snapshot_id")
-    ).withColumns(
-        {
-            "first_week": week(F.greatest(received, moments.agg(F.min(time)).scalar())),
-            "last_week": week(F.least(replaced, moments.agg(F.max(time)).scalar())),
-        }
-    )
-    return (
-        reigns.where(F.col("first_week") <= F.col("last_week"))
-        .withColumn("week", F.explode(F.sequence("first_week", "last_week")))
-        .join(moments.withColumn("week", week(F.col(time))), "week")
-        .where((received <= F.col(time)) & (replaced.isNull() | (F.col(time) < replaced)))
-        .select(*moments.columns, "snapshot_id")
-    )

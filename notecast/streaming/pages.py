@@ -11,39 +11,61 @@ from notecast import schemas
 from notecast.functions.dates import hour_start
 from notecast.functions.text import fingerprint
 from notecast.operators.extraction import outline_notes, outline_pages
-from notecast.operators.snapshots import PAGE, latest_per_page, successful
+from notecast.operators.snapshots import PAGE, chosen_fetches, digest, latest_ids, successful
 from notecast.schemas import LONG, STRING, TIMESTAMP, struct
+from notecast.sources.files import intermediates, materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.page_notes import page_notes_table
 from notecast.streaming.deduplication import first_seen
 from notecast.streaming.journal import arrivals_for, drain
 
-PAGE_VERSIONS = struct(product=STRING, url=STRING, snapshot_id=LONG, fetched_at=TIMESTAMP)
-LATEST_PAGES = struct(PAGE_VERSIONS, html=STRING)
+FETCH = struct(product=STRING, url=STRING, snapshot_id=LONG, fetched_at=TIMESTAMP)
+LATEST_PAGES = struct(FETCH, html=STRING)
+# ``since`` is the version of the notes table for which the page's digest last changed.
+PAGE_VERSIONS = struct(FETCH, digest=STRING, since=LONG)
 FETCH_WINDOWS = struct(window_start=TIMESTAMP, fetches=LONG, failures=LONG, late=LONG, n_bytes=LONG)
 
 
+@intermediates()
 def refresh_latest_pages(snapshots: DataFrame, folder: str) -> DataFrame:
     """Keep the newest good copy of every page. A failed or older fetch never replaces it."""
     table = KeyedTable(snapshots.sparkSession, f"{folder}/pages", LATEST_PAGES, PAGE)
-    table.merge(arrivals_for(table, successful(snapshots)), latest_per_page)
+    arrived = arrivals_for(table, successful(snapshots))
+    stored = table.read(near=arrived)
+    winners = latest_ids(stored.unionByName(arrived)).join(stored, "snapshot_id", "left_anti")
+    winners = materialize(winners)
+    table.upsert(chosen_fetches(arrived, winners), arrived.join(winners, "snapshot_id", "semi"))
     return table.read()
 
 
+def _advance(fetches: DataFrame, version: int) -> DataFrame:
+    """The ``PAGE_VERSIONS`` that follow from the stored ones and arrivals without ``since``."""
+    pages = fetches.groupBy(*PAGE).agg(
+        F.max(F.struct("fetched_at", "snapshot_id", "digest")).alias("newest"),
+        F.max(F.when(F.isnotnull("since"), F.struct("since", "digest"))).alias("stored"),
+    )
+    since = F.when(F.col("newest.digest") == F.col("stored.digest"), F.col("stored.since"))
+    return pages.select(*PAGE, "newest.*", since.otherwise(version).alias("since"))
+
+
+@intermediates()
 def refresh_notes(snapshots: DataFrame, folder: str) -> DataFrame:
     """Keep the notes of every page's newest good copy, so that edits and deletions follow.
 
-    Only the snapshots that become their page's newest are parsed.
+    A page is parsed, and its notes are rewritten, only when its newest html has changed.
     """
     spark = snapshots.sparkSession
     notes = page_notes_table(spark, f"{folder}/notes")
     versions = KeyedTable(spark, f"{folder}/page_versions", PAGE_VERSIONS, PAGE)
-    arrived = arrivals_for(notes, successful(snapshots))
-    # Merging the same arrivals again changes nothing, so a stop between the tables is harmless.
-    versions.merge(arrived.drop("html"), latest_per_page)
-    changed = versions.read().join(arrived.select("snapshot_id").distinct(), "snapshot_id", "semi")
-    winners = latest_per_page(arrived).join(changed, list(PAGE), "semi")
-    notes.upsert(outline_notes(outline_pages(winners), "url"), changed)
+    version = notes.version() + 1
+    arrived = arrivals_for(notes, successful(snapshots).withColumn("digest", digest()))
+    # A page stays marked until the notes reach this version, so a stop in between is harmless.
+    narrow = arrived.drop("html").withColumn("since", F.lit(None).cast("long"))
+    versions.merge(narrow, lambda fetches: _advance(fetches, version))
+    # Stored on their own, few changes are broadcast and the unchanged bodies are not shuffled.
+    changed = materialize(versions.read().where(F.col("since") == version))
+    bodies = chosen_fetches(arrived.select("snapshot_id", *PAGE, "html"), changed)
+    notes.upsert(outline_notes(outline_pages(bodies), "url"), changed)
     return notes.read().select(*schemas.NOTES.names)
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from notecast.functions.text import decode_message
-from notecast.operators.extraction import good_blocks, outline_pages
-from notecast.operators.snapshots import current_at
+from notecast.operators.replay import replay_runs
 from notecast.schemas import DATE, LONG, STRING, TIMESTAMP, struct
-from notecast.sources.files import materialize
+from notecast.sources.files import intermediates, materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.streaming.journal import arrivals_for
 
@@ -22,31 +21,7 @@ RUN_LOG = struct(
 )
 
 
-def replay_runs(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each message with what a run at its ``published_at`` finds in the pages received by then.
-
-    All runs share one plan, in which a snapshot is parsed once however many runs use it.
-    """
-    used = materialize(current_at(snapshots, messages.drop("message"), "published_at"))
-    pages = snapshots.select("snapshot_id", "product", "html").dropDuplicates(["snapshot_id"])
-    contents = (
-        outline_pages(pages.join(used, "snapshot_id", "left_semi"))
-        .withColumn("dates", good_blocks()["date"])
-        .selectExpr("snapshot_id", "product", "size(dates) AS notes", "array_max(dates) AS newest")
-    )
-    runs = (
-        used.join(contents, "snapshot_id")
-        .groupBy("message_id")
-        .agg(
-            F.count("*").alias("pages"),
-            F.sum("notes").alias("notes"),
-            F.count_distinct(F.when(F.col("notes") > 0, F.col("product"))).alias("products"),
-            F.max("newest").alias("newest_date"),
-        )
-    )
-    return messages.join(runs, "message_id", "left").fillna(0, ["pages", "notes", "products"])
-
-
+@intermediates()
 def refresh_run_log(
     triggers: DataFrame, snapshots: DataFrame, folder: str, topic: str = "timeline"
 ) -> DataFrame:
