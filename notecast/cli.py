@@ -15,11 +15,13 @@ from notecast.operators.charts import HELP_LINK
 from notecast.plans import crawl as crawling
 from notecast.plans import notes as loads
 from notecast.plans.forecast import run_forecast, run_timeline_then_forecast
+from notecast.plans.rebuild import rebuild_stores
 from notecast.plans.timeline import run_timeline
 from notecast.plans.training import model_table, retrain_changed_products
 from notecast.queries.index import QUERIES
 from notecast.session import build_session, spread
 from notecast.sources.exports import FORMAT_OPTIONS, Export
+from notecast.sources.files import table_files
 from notecast.sources.page_notes import assign_pages, page_notes_table
 from notecast.sources.tables import read_parquet, read_table, stream_table
 from notecast.sources.warehouse import Warehouse
@@ -38,6 +40,7 @@ REFRESHES = {
 ARGUMENTS = {
     "--sources": dict(required=True, help="Parquet crawl list"),
     "--pages": dict(required=True, help="Parquet table of crawled pages"),
+    "--raw": dict(required=True, help="Parquet table of pages with their bytes in 'body'"),
     "--snapshots": dict(required=True, help="Parquet table of page snapshots"),
     "--notes": dict(required=True, help="Parquet table of notes"),
     "--catalog": dict(required=True, help="Parquet table of product names and colours"),
@@ -83,6 +86,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.warehouse)
 
 
+def _chart_exports(args: argparse.Namespace) -> list[Export]:
+    return [Export(f"{args.export}/{chart}", args.format) for chart in ("timeline", "forecast")]
+
+
 def _with_copy(args: argparse.Namespace, name: str, rows: DataFrame) -> dict[str, DataFrame]:
     """Write ``rows`` to ``<output>/<name>`` as well, if ``--output`` was given."""
     if args.output is None:
@@ -100,6 +107,22 @@ def crawl(spark, args):
     return {"pages": fetches, "failed fetches": fetches.dropna(subset="error")}
 
 
+@command("--sources", *STORE, "--timeout", "--mirror", "--tasks", "--strict")
+def load_sources(spark, args):
+    """Fetch every listed page and replace the notes table from them."""
+    sources = read_parquet(spark, args.sources, schemas.SOURCES)
+    return crawling.load_sources(
+        [sources], _warehouse(spark, args), args.strict, args.timeout, args.mirror, args.tasks
+    )
+
+
+@command("--raw", *STORE)
+def decode(spark, args):
+    """Decode pages that were fetched as bytes into the table 'pages'."""
+    raw = read_parquet(spark, args.raw, schemas.RAW_PAGES)
+    return {"pages": crawling.decode_raw_pages(raw, _warehouse(spark, args))}
+
+
 @command("--pages", *STORE, "--strict")
 def validate(spark, args):
     """Check a crawl and quarantine its faulty pages."""
@@ -117,7 +140,8 @@ def load_pages(spark, args):
 @command("--notes", *STORE)
 def load_notes(spark, args):
     """Replace the notes table from a full load of notes."""
-    return {"notes": loads.replace_notes(spark.read.parquet(args.notes), _warehouse(spark, args))}
+    notes = spark.read.parquet(table_files(spark, args.notes))
+    return {"notes": loads.replace_notes(notes, _warehouse(spark, args))}
 
 
 @command("--pages", "--catalog", *STORE, *PUBLISH, "--strict")
@@ -144,8 +168,7 @@ def run(spark, args):
         args.pages,
         args.catalog,
         _warehouse(spark, args),
-        Export(f"{args.export}/timeline", args.format),
-        Export(f"{args.export}/forecast", args.format),
+        *_chart_exports(args),
         args.run_id,
         args.today,
         args.link,
@@ -153,6 +176,14 @@ def run(spark, args):
     )
 
 
+@command("--notes", "--catalog", *STORE, *PUBLISH)
+def rebuild(spark, args):
+    """Replace the notes table, the models and the timeline's points from a table of notes."""
+    notes = read_parquet(spark, args.notes, schemas.NOTES)
+    catalog = read_parquet(spark, args.catalog, schemas.CATALOG)
+    return rebuild_stores(notes, catalog, _warehouse(spark, args), Export(args.export, args.format))
+
+
 @command("--snapshots", "--notes", "--table", *COPY)
 def merge(spark, args):
     """Replace the notes of freshly fetched pages in a table that starts out as --notes."""
@@ -187,6 +218,28 @@ def refresh_forecast(spark, args):
     return {"next_releases": published}
 
 
+def _republish(spark, args, job: Callable, rows: DataFrame) -> dict[str, DataFrame]:
+    catalog = read_parquet(spark, args.catalog, schemas.CATALOG)
+    stores = args.state, _warehouse(spark, args), *_chart_exports(args)
+    return job(rows, catalog, *stores, today=args.today, link=args.link, strict=args.strict)[1]
+
+
+@command("--input", "--catalog", "--state", *STORE, *PUBLISH, "--today", "--link", "--strict")
+def refresh_charts(spark, args):
+    """Take in newly arrived snapshots, retrain and republish the data of both charts."""
+    snapshots = stream_table(spark, args.input, "page_snapshots")
+    return _republish(spark, args, forecasts.refresh_charts, snapshots)
+
+
+@command("--table", "--catalog", "--state", *STORE, *PUBLISH, "--today", "--link", "--strict")
+def publish(spark, args):
+    """Retrain and republish the data of both charts from a table that 'merge' keeps."""
+    table = page_notes_table(spark, args.table)
+    if table.version() == 0:
+        raise NotReady(f"{args.table} holds no merged notes")
+    return _republish(spark, args, forecasts.republish_charts, table.read().drop("url"))
+
+
 @command("--input", "--state", *COPY)
 def replay(spark, args):
     """Log a timeline run for each newly arrived trigger message."""

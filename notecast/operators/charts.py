@@ -21,6 +21,18 @@ HELP_LINK = "https://help.example/forecast"
 NOTES_IN_VIEW = 101
 
 
+def tally(notes: DataFrame) -> DataFrame:
+    """The number of ``notes`` per product, type and date, nulls included.
+
+    The axis, the legend, the ranges and the unknown products take it in place of the notes.
+    """
+    return notes.groupBy("product", "release_type", "date").agg(F.count("*").alias("notes"))
+
+
+def _count(rows: DataFrame) -> Column:
+    return F.sum("notes") if "notes" in rows.columns else F.count("*")
+
+
 def lookup_product(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows of known products, with ``productname`` and ``colors``."""
     return rows.join(catalog, "product")
@@ -28,7 +40,7 @@ def lookup_product(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def unknown_products(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The products that ``lookup_product`` leaves out, with their number of ``rows``."""
-    counted = rows.groupBy("product").agg(F.count("*").alias("rows"))
+    counted = rows.groupBy("product").agg(_count(rows).alias("rows"))
     unknown = counted.join(catalog, "product", "left_anti")
     return unknown.withColumn("reason", F.lit("unknown_product"))
 
@@ -53,11 +65,14 @@ def timeline_points(notes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unchartable_notes(notes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The notes that give no point, with the ``reason``."""
-    known = catalog.select("product", F.lit(True).alias("known"))
-    reason = F.when(F.isnull("date"), "undated").when(F.isnull("known"), "unknown_product")
-    judged = notes.join(known, "product", "left").select(*notes.columns, reason.alias("reason"))
-    return judged.dropna(subset="reason")
+    """The notes that give no point, with the ``reason``.
+
+    Stored on their own, the unknown products are usually few enough to broadcast even where the
+    catalog is not, and then no note is shuffled.
+    """
+    unknown = materialize(unknown_products(notes, catalog).drop("rows"))
+    undated = notes.where(F.isnull("date")).withColumn("reason", F.lit("undated"))
+    return undated.unionByName(dated(notes).join(unknown, "product"))
 
 
 def annotate_forecast(targets: DataFrame, link: str = HELP_LINK) -> DataFrame:
@@ -96,7 +111,7 @@ def newest_first(notes: DataFrame) -> DataFrame:
 
 def _usage(notes: DataFrame, column: str) -> DataFrame:
     used = dated(notes).where(F.col(column).isNotNull()).groupBy(column)
-    return used.agg(F.count("*").alias("notes"), F.max("date").alias("newest_date"))
+    return used.agg(_count(notes).alias("notes"), F.max("date").alias("newest_date"))
 
 
 def append_forecast_category(types: DataFrame, targets: DataFrame) -> DataFrame:
@@ -124,7 +139,10 @@ def product_domain(notes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def recent_range(notes: DataFrame, in_view: int = NOTES_IN_VIEW) -> DataFrame:
     """One row with ``range_start`` and ``range_end``: the dates that the newest notes span."""
-    newest = dated(notes).select("date").orderBy(F.desc("date")).limit(in_view)
+    newest = dated(notes).orderBy(F.desc("date")).limit(in_view)
+    if "notes" in notes.columns:
+        dates = F.array_repeat("date", F.least("notes", F.lit(in_view)).cast("int"))
+        newest = newest.select(F.explode(dates).alias("date")).orderBy(F.desc("date")).limit(in_view)
     return newest.agg(F.min("date").alias("range_start"), F.max("date").alias("range_end"))
 
 

@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from notecast import schemas
 from notecast.operators import charts
 from notecast.operators.forecast_steps import faulty_steps, step_report
-from notecast.operators.forecasting import next_releases
 from notecast.operators.series import regularize_series, training_series
 from notecast.plans.notes import NOTES_TABLE
-from notecast.plans.publishing import require_known_products, set_aside_unknown_products
+from notecast.plans.publishing import Charts
 from notecast.plans.timeline import run_timeline, timeline_finished
 from notecast.plans.training import ensure_cadence_view, train_models
-from notecast.session import run_together
 from notecast.sources.exports import Export
+from notecast.sources.files import intermediates
 from notecast.sources.tables import read_parquet
 from notecast.sources.warehouse import Warehouse
 
 
+@intermediates()
 def run_forecast(
     notes_table: str,
     catalog_path: str,
@@ -35,33 +35,14 @@ def run_forecast(
     ``product_order`` and ``ranges``. With ``strict``, an unknown product raises DataFault first.
     """
     spark = warehouse.spark
-    notes = spark.table(notes_table)
     catalog = read_parquet(spark, catalog_path, schemas.CATALOG)
-    if strict:
-        require_known_products(notes, catalog)
+    data = Charts.of(spark.table(notes_table), catalog, warehouse, strict)
 
-    def train_and_publish() -> dict[str, DataFrame]:
+    def train() -> DataFrame:
         cadence = ensure_cadence_view(warehouse, notes_table)
-        models = train_models(regularize_series(training_series(cadence)), notes, warehouse)
-        targets = warehouse.replace("next_releases", next_releases(models, today))
-        points = charts.forecast_points(targets, catalog, "match_date", link=link)
-        return {"models": models, "next_releases": targets} | run_together(
-            spark,
-            forecast_points=lambda: export.publish("forecast_points", points),
-            type_order=lambda: export.publish("type_order", charts.type_domain(notes, targets)),
-            ranges=lambda: export.publish("ranges", charts.chart_ranges(notes, targets)),
-        )
+        return train_models(regularize_series(training_series(cadence)), data.tally, warehouse)
 
-    written = run_together(
-        spark,
-        forecast=train_and_publish,
-        points=lambda: export.publish("points", charts.timeline_points(notes, catalog)),
-        product_order=lambda: export.publish(
-            "product_order", charts.product_domain(notes, catalog)
-        ),
-        unknown_products=lambda: set_aside_unknown_products(notes, catalog, warehouse),
-    )
-    return written.pop("forecast") | written
+    return data.publish_forecast(export, train, today, link)
 
 
 def run_timeline_then_forecast(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from notecast import schemas
 from notecast.errors import require_empty
-from notecast.operators import charts
 from notecast.operators.extraction import (
     note_blocks,
     outline_notes,
@@ -13,10 +12,10 @@ from notecast.operators.extraction import (
     with_page_status,
 )
 from notecast.plans.notes import NOTES_TABLE
-from notecast.plans.publishing import require_known_products, set_aside_unknown_products
+from notecast.plans.publishing import Charts, require_known_products
 from notecast.session import run_together, spread
 from notecast.sources.exports import Export
-from notecast.sources.files import materialize
+from notecast.sources.files import intermediates, materialize
 from notecast.sources.tables import read_parquet
 from notecast.sources.warehouse import Warehouse
 
@@ -28,6 +27,7 @@ def timeline_finished(warehouse: Warehouse, run_id: str | None = None) -> bool:
     return signalled and warehouse.is_whole(NOTES_TABLE)
 
 
+@intermediates()
 def run_timeline(
     pages_path: str,
     catalog_path: str,
@@ -56,19 +56,11 @@ def run_timeline(
 
     warehouse.signals.append({"timeline": "started", "run_id": run_id})
     notes = warehouse.replace(NOTES_TABLE, outline_notes(outlines))
-    in_view = F.col("date") >= charts.recent_range(notes).select("range_start").scalar()
-    points = charts.timeline_points(notes, catalog).withColumn("in_view", in_view)
     written = run_together(
         spark,
-        points=lambda: export.publish("points", points),
-        type_order=lambda: export.publish("type_order", charts.type_domain(notes)),
-        product_order=lambda: export.publish(
-            "product_order", charts.product_domain(notes, catalog)
-        ),
-        ranges=lambda: export.publish("ranges", charts.chart_ranges(notes)),
+        chart=lambda: Charts.of(notes, catalog, warehouse).publish_timeline(export),
         faulty_pages=lambda: warehouse.replace("faulty_pages", faulty.drop("outline")),
         faulty_notes=lambda: warehouse.replace("faulty_notes", blocks.dropna(subset="error")),
-        unknown_products=lambda: set_aside_unknown_products(notes, catalog, warehouse),
     )
     warehouse.signals.append({"timeline": "finished", "run_id": run_id})
-    return written | {NOTES_TABLE: notes}
+    return written.pop("chart") | written | {NOTES_TABLE: notes}

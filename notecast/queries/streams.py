@@ -1,8 +1,10 @@
 """Queries that read a table as a stream and return what the incremental job ends up with."""
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from notecast.operators.forecast_steps import TARGET_VALUES
 from notecast.operators.snapshots import digest
@@ -12,6 +14,12 @@ from notecast.sources.tables import read_table, stream_table
 from notecast.sources.warehouse import Warehouse
 from notecast.streaming import cadence, forecasts, pages, triggers
 
+CHART_COLUMNS = [
+    *("part", "position", "product", "productname", "colors"),
+    *("date", "release", "tip", "url", "date_pretty", *TARGET_VALUES),
+    *("date_pretty_target", "date_pretty_lower", "date_pretty_upper"),
+]
+
 
 def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "page_snapshots")
@@ -41,6 +49,36 @@ def refresh_forecast_stream(
     )
 
 
+def refresh_charts_stream(
+    spark: SparkSession, folder: str, today: datetime.date = TODAY, strict: bool = False
+) -> DataFrame:
+    """All that both charts show after the notes were refreshed, as one table of labelled parts."""
+    timeline, forecast = forecasts.refresh_charts(
+        _snapshots(spark, folder),
+        read_table(spark, folder, "product_catalog"),
+        work_folder(spark),
+        Warehouse.scratch(spark),
+        scratch_export(spark, "json"),
+        scratch_export(spark, "json"),
+        today=today,
+        strict=strict,
+    )
+    opening = timeline["ranges"]
+    outlook = forecast["ranges"].where("chart = 'forecast'")
+    parts = {
+        "note": timeline["points"],
+        "forecast": forecast["forecast_points"].withColumnRenamed("match_date", "date"),
+        "type": forecast["type_order"].withColumnRenamed("release_type", "release"),
+        "product": timeline["product_order"],
+        "range_start": opening.selectExpr("date(range_start) AS date"),
+        "timeline_end": opening.selectExpr("date(range_end) AS date"),
+        "forecast_end": outlook.selectExpr("range_end AS target_upper"),
+    }
+    labelled = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    return stacked.select(*CHART_COLUMNS)
+
+
 def stream_new_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of every distinct note that any snapshot held."""
     return pages.refresh_note_feed(_snapshots(spark, folder), work_folder(spark))

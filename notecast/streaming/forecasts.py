@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from notecast import schemas
 from notecast.functions.text import fingerprint
 from notecast.operators.cadence import release_days
+from notecast.operators.charts import HELP_LINK
 from notecast.operators.forecast_steps import (
     TARGET_VALUES,
     before_cutoff,
@@ -17,9 +18,10 @@ from notecast.operators.forecast_steps import (
 )
 from notecast.operators.forecasting import next_releases
 from notecast.operators.models import fit_models, with_short_series
-from notecast.operators.series import gap_points, regularize_series
+from notecast.operators.series import gap_series
+from notecast.plans.publishing import Charts
 from notecast.sources.exports import Export
-from notecast.sources.files import materialize
+from notecast.sources.files import intermediates, materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.warehouse import Warehouse
 from notecast.streaming.journal import arrivals_for
@@ -50,15 +52,25 @@ def refit_changed(notes: DataFrame, fits: KeyedTable) -> DataFrame:
     changed = materialize(
         current.join(fits.read().selectExpr("product", "fitted_to AS known"), "product", "full")
         .where("fitted_to IS DISTINCT FROM known")
-        .drop("days", "known")
+        .drop("known")
     )
-    remaining = changed.dropna(subset="fitted_to")
-    grid = regularize_series(gap_points(notes).join(remaining, "product", "left_semi"))
+    remaining = changed.dropna(subset="fitted_to").drop("days")
+    grid = gap_series(changed.select("product", F.explode("days").alias("date")))
     models = with_short_series(fit_models(grid), remaining)
     fits.upsert(models.join(remaining, "product", "left"), changed)
     return changed.select("product")
 
 
+def _fits(warehouse: Warehouse, folder: str) -> KeyedTable:
+    return KeyedTable(warehouse.spark, f"{folder}/fits", FITS, ("product",))
+
+
+@intermediates()
+def _retrain(notes: DataFrame, fits: KeyedTable, warehouse: Warehouse) -> DataFrame:
+    refit_changed(notes, fits)
+    return warehouse.replace("models", fits.read().select(*schemas.MODELS.names))
+
+
 def refresh_forecast(
     snapshots: DataFrame,
     folder: str,
@@ -71,15 +83,48 @@ def refresh_forecast(
     Only products whose release days changed are fitted anew. That is judged from the notes
     themselves, so the next refresh repairs one that was stopped.
     """
-    fits = KeyedTable(snapshots.sparkSession, f"{folder}/fits", FITS, ("product",))
-    refit_changed(refresh_notes(snapshots, folder), fits)
-    models = warehouse.replace("models", fits.read().select(*schemas.MODELS.names))
+    fits = _fits(warehouse, folder)
+    models = _retrain(refresh_notes(snapshots, folder), fits, warehouse)
     targets = next_releases(models, today).join(fits.read(), "product")
     return export.publish(
         "next_releases", targets.select("product", "last_release", "match_date", *TARGET_VALUES)
     )
 
 
+@intermediates()
+def republish_charts(
+    notes: DataFrame,
+    catalog: DataFrame,
+    folder: str,
+    warehouse: Warehouse,
+    timeline_export: Export,
+    forecast_export: Export,
+    today: datetime.date | None = None,
+    link: str = HELP_LINK,
+    strict: bool = False,
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Publish all that the two batch runs do, from notes that are kept up to date page by page.
+
+    ``notes`` come from ``refresh_notes`` or ``merge_page_updates``. ``folder`` remembers the fits,
+    so only changed products are retrained. Returns what the timeline and the forecast wrote.
+    """
+    charts = Charts.of(notes, catalog, warehouse, strict)
+    timeline = charts.publish_timeline(timeline_export)
+    fits = _fits(warehouse, folder)
+    forecast = charts.publish_forecast(
+        forecast_export, lambda: _retrain(charts.tally, fits, warehouse), today, link
+    )
+    return timeline, forecast
+
+
+def refresh_charts(
+    snapshots: DataFrame, catalog: DataFrame, folder: str, *destinations, **options
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Refresh the notes in ``folder``, then ``republish_charts`` with the remaining arguments."""
+    notes = refresh_notes(snapshots, folder)
+    return republish_charts(notes, catalog, folder, *destinations, **options)
+
+
 def _most_current(steps: DataFrame) -> DataFrame:
     winners = steps.groupBy("product").agg(F.max(F.struct(*PRECEDENCE)).alias("step"))
     return with_targets(winners.select("product", "step.*"))

@@ -64,10 +64,12 @@ def test_the_forecast_waits_for_a_timeline_run(run, tmp_path):
         "validate --pages --warehouse --namespace",
         "load-notes --notes --warehouse --namespace",
         "run --pages --catalog --warehouse --namespace --export --run-id --today",
+        "rebuild --notes --catalog --warehouse --namespace --export",
         "merge --snapshots --notes --table",
         "retrain --notes --table",
         "refresh cadence --input --state --output",
         "refresh-forecast --input --state --warehouse --namespace --export --today",
+        "refresh-charts --input --catalog --state --warehouse --namespace --export --today",
         "replay --input --state",
         "report overdue_products --input --output --today",
     ],
@@ -77,6 +79,14 @@ def test_subcommands_produce_rows(run, line):
     assert status == 0 and re.match(r"\w+: [1-9]\d* rows", printed)
 
 
+def test_merged_notes_are_published(run):
+    publish = "publish --table --catalog --state --warehouse --namespace --export --today"
+    assert run(publish)[0] == 1
+    assert run("merge --snapshots --notes --table")[0] == 0
+    status, printed = run(publish)
+    assert status == 0 and re.search(r"forecast_points: [1-9]", printed)
+
+
 def test_saved_pages_are_loaded(run, tmp_path):
     (tmp_path / "saved").mkdir()
     (tmp_path / "saved" / "a.html").write_text(SHOWCASE)

@@ -15,7 +15,8 @@ from notecast.operators.forecasting import forecast, next_release_forecast
 from notecast.operators.model_checks import usable_models
 from notecast.operators.models import fit_models, with_short_series
 from notecast.operators.series import gap_series
-from notecast.queries import cadence, models
+from notecast.operators.snapshots import latest_per_page, successful
+from notecast.queries import cadence, forecasts, models
 from notecast.sources.files import materialize
 from notecast.sources.tables import read_table, scan_notes
 
@@ -80,6 +81,23 @@ def test_stored_models_forecast_without_python_or_shuffle(spark, sample_folder):
     assert found <= {"Scan", "ColumnarToRow", "Filter", "Generate", "Project"}
 
 
+def test_a_random_walk_needs_no_python(spark, sample_folder):
+    assert "Python" not in plan_of(forecasts.next_release_random_walk(spark, sample_folder))
+
+
+def test_no_body_is_sorted_to_find_the_latest(spark, sample_folder):
+    fetches = successful(read_table(spark, sample_folder, "page_snapshots"))
+    assert "Sort" not in plan_of(latest_per_page(fetches))
+
+
+def test_unchartable_notes_are_found_without_shuffling_notes(spark, sample_folder, configure):
+    catalog = read_table(spark, sample_folder, "product_catalog")
+    configure({"spark.sql.autoBroadcastJoinThreshold": str(session.estimated_bytes(catalog) // 3)})
+    assert "Exchange" not in operators(
+        charts.unchartable_notes(scan_notes(spark, sample_folder), catalog)
+    )
+
+
 def test_filters_reach_the_scan(spark, sample_folder):
     assert "LessThanOrEqual(date,2021-06-10)" in plan_of(
         cadence.overdue_products(spark, sample_folder)

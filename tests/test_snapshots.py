@@ -1,10 +1,16 @@
 from collections import defaultdict
+from datetime import timedelta
 from itertools import groupby, pairwise
 from statistics import median
 
+from notecast import schemas
+from notecast.operators import replay
+from notecast.operators.charts import FORECAST_TYPE
 from notecast.queries import notes, pages, streams
+from notecast.sources.files import materialize
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.odd_tables import ONE, START, page_of, snapshot
 
 
 def versions_by_page(folder):
@@ -94,3 +100,47 @@ def test_replay_triggered_runs(spark, folder):
             message = by_hand.decoded(trigger["payload"])
             expected.add((trigger["message_id"], moment, message, *counts, newest))
     assert_same_rows(streams.replay_triggered_runs(spark, folder), expected)
+
+
+def test_a_replay_grows_with_the_sum_of_messages_and_pages(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(replay, "materialize", counted)
+    days = [ONE[0] - timedelta(n) for n in range(1000)]
+    fetches = [snapshot(n, f"p{n}", n, page_of((day, "Text."))) for n, day in enumerate(days)]
+    fetches += [snapshot(1000 + n, f"p{n}", n + 600, "Gone.") for n in range(1000)]
+    messages = [(n, START + timedelta(hours=n + 1)) for n in range(1000)]
+    runs = replay.replay_runs(
+        spark.createDataFrame(messages, "message_id long, published_at timestamp_ntz"),
+        spark.createDataFrame(fetches, schemas.SNAPSHOTS),
+    )
+    held = [min(n + 1, 600) for n in range(1000)]
+    assert_same_rows(
+        runs, [(n, at, n + 1, held[n], held[n], days[n + 1 - held[n]]) for n, at in messages]
+    )
+    assert max(sizes) <= 2 * len(fetches) + len(messages)
+
+
+def test_refresh_charts_stream(spark, folder):
+    parts = defaultdict(list)
+    for row in streams.refresh_charts_stream(spark, folder).collect():
+        parts[row.part].append(row)
+    found = by_hand.all_notes(by_hand.current_fetches(by_hand.table(folder, "page_snapshots")))
+    found.sort(key=lambda note: (-note[0].toordinal(), note[1]))
+    known = {row["product"] for row in by_hand.table(folder, "product_catalog")}
+
+    points = [(row.date, row.release, row.tip, row.url, row.product) for row in parts["note"]]
+    assert_same_rows(points, [note for note in found if note[4] in known])
+    types = [*dict.fromkeys(note[1] for note in found)] + [FORECAST_TYPE] * bool(parts["forecast"])
+    assert_same_rows([(row.position, row.release) for row in parts["type"]], enumerate(types))
+    assert {row.product for row in parts["product"]} == {note[4] for note in found} & known
+    in_view = [note[0] for note in found[:101]] or [None]
+    ends = parts["range_start"] + parts["timeline_end"]
+    assert [row.date for row in ends] == [in_view[-1], in_view[0]]
+    latest = max((row.target_upper for row in parts["forecast"]), default=None)
+    assert [row.target_upper for row in parts["forecast_end"]] == [latest]
