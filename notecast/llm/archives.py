@@ -91,6 +91,38 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def resolve_revisits(records: DataFrame, label: Column) -> DataFrame:
+    """List the ``records`` of ``read_warc`` by ``label``, with the payload that each stands for.
+
+    Besides ``record_type`` and ``intact`` there are ``payload_bytes`` and ``payload_digest``. For a
+    revisit they are measured on the record that it ``refers_to``, which is named by its label; all
+    three are null if that record is missing.
+    """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    listed = store(
+        records.select(
+            label.alias("label"),
+            F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("holder"),
+            F.struct(
+                label.alias("label"),
+                F.length("payload").cast("long").alias("payload_bytes"),
+                "payload_digest",
+            ).alias("own"),
+            "record_type",
+            "intact",
+        )
+    )
+    holders = store(listed.where(~is_revisit).groupBy("holder").agg(F.min("own").alias("held")))
+    full = F.when(is_revisit, F.col("held")).otherwise(F.col("own"))
+    return listed.join(holders, "holder", "left").select(
+        "label",
+        *(full[name].alias(name) for name in ("payload_bytes", "payload_digest")),
+        "record_type",
+        F.when(is_revisit, F.col("held.label")).alias("refers_to"),
+        "intact",
+    )
+
+
 def write_gzip_records(records: DataFrame, folder: str, extension: str) -> None:
     """Write a table of one binary column to the new ``folder``, each row as its own gzip member.
 
@@ -158,8 +190,9 @@ def _warc_record() -> Column:
     is_response = is_http | F.col("uri").startswith("dns:")
     block = F.when(revisits, F.col("head")).otherwise(F.concat("head", "payload"))
     block_digest = F.when(revisits, F.col("head_digest")).otherwise(F.col("block_digest"))
+    kind = F.when(revisits, "revisit").when(is_response, "response").otherwise("resource")
     fields = {
-        "WARC-Type": F.when(revisits, "revisit").when(is_response, "response").otherwise("resource"),
+        "WARC-Type": kind,
         "WARC-Record-ID": F.col("record_id"),
         "WARC-Date": F.col("warc_date"),
         "WARC-Target-URI": F.col("uri"),
@@ -194,9 +227,9 @@ def convert_to_warc(
     digests alone. A null precedence comes first, and ties go to the least record id.
 
     An empty payload is a payload like any other. A truncated capture is marked as such and takes
-    no part in revisits; rows without a payload only report damage and are skipped. A null or invalid
-    date becomes 1970, a null URL about:blank, and a null address or type is left unstated. A row
-    given twice is written twice. No captures give no records, and other columns are ignored.
+    no part in revisits; rows without a payload only report damage and are skipped. A null or
+    invalid date becomes 1970, a null URL about:blank, and a null address or type is left unstated.
+    A row given twice is written twice. No captures give no records, and other columns are ignored.
     """
     order = F.rpad("date", 14, "0") if precedence is None else precedence
     records = _identified(captures, order)

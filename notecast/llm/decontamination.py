@@ -95,8 +95,8 @@ def find_contamination(
 
     Items that are null or shorter than ``min_chars``, such as "Yes", are no evidence and match
     nothing. Neither does a null or empty text. An id that several items share is listed once, with
-    its least distance; null ids count as one id. Repeated rows get the same result, and empty tables
-    give no matches or no rows. Other columns are kept unless a result replaces them.
+    its least distance; null ids count as one id. Repeated rows get the same result, and empty
+    tables give no matches or no rows. Other columns are kept unless a result replaces them.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be between 0 and 0.5")

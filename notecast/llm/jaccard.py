@@ -50,7 +50,7 @@ def _row_blocks(
 
 
 def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
-    """Replace ``text`` by its set's ``n_shingles``, its digest ``set_key``, and its ``shingles``."""
+    """Replace ``text`` by its set's ``n_shingles``, digest ``set_key`` and ``shingles``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _row_blocks(batches, width):
@@ -87,7 +87,8 @@ def _private_counts(texts: DataFrame, width: int, blocks: int) -> DataFrame:
             bounds = np.append(firsts, len(order))
             # Columns that agree in these 32 bits look shared, which only keeps more rows.
             columns = binaries(shingles.astype(np.uint32)[order], bounds)
-            packed = [block[order[firsts]].astype(np.int32), columns, binaries(owners[order], bounds)]
+            numbers = block[order[firsts]].astype(np.int32)
+            packed = [numbers, columns, binaries(owners[order], bounds)]
             yield pa.record_batch(packed, ["block", "columns", "owners"])
 
     def count(block: pa.Table) -> pa.Table:
@@ -143,7 +144,7 @@ def _linkable_rows(
 
 @stored_step
 def _families(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node``, ``n_shingles`` and ``family`` of the rows that share one of their rarest shingles."""
+    """``node``, ``n_shingles`` and ``family`` of each row that shares a rarest shingle."""
     entries = rows.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(
         F.count("*").alias("uses"), F.min("node").alias("leader")

@@ -84,7 +84,8 @@ def warc_records(content: bytes) -> Iterator[dict]:
                 block, lost = _read(stream, int(length)), False
                 fault = "truncated" if len(block) < int(length) else None
                 is_http = fields.get("content-type", "").startswith("application/http")
-                yield {"offset": offset, "fault": fault, "fields": fields} | _split_block(block, is_http)
+                parts = _split_block(block, is_http)
+                yield parts | {"offset": offset, "fault": fault, "fields": fields}
             elif line.strip() and not lost:
                 lost = True
                 yield {"offset": offset, "fault": "bad_header"}

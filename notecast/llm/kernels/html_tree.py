@@ -23,7 +23,8 @@ ROW_GROUPS = {"tbody", "tfoot", "thead"}
 TABLE_PARTS = {"caption", "col", "colgroup", "tr"} | CELLS | ROW_GROUPS
 BLOCKS = HEADINGS | LISTS | set(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup hr legend li main nav p pre section summary table xmp""".split()
+    figure footer form header hgroup hr legend li main nav p pre section summary table
+    xmp""".split()
 )
 FORMATTING = set("a b big code em font i s small strike strong tt u".split())
 # Elements that a stray or implied end tag inside them cannot get past.
@@ -123,7 +124,7 @@ class _Builder:
 
 def parse(html: str) -> Element:
     """The root of the page. Any string has one: what is left open closes at its end."""
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     tree, at = _Builder(), 0
     while found := MARKUP.search(html, at):
         if found.start() > at:

@@ -186,7 +186,8 @@ class PieceCodec:
         data, ends = flat_bytes(self.surfaces.take(known))
         offsets = ends[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
         if self.leading_space:
-            spaced = (np.diff(offsets) > 0) & (np.append(data, np.uint8(0))[offsets[:-1]] == ord(" "))
+            first_bytes = np.append(data, np.uint8(0))[offsets[:-1]]
+            spaced = (np.diff(offsets) > 0) & (first_bytes == ord(" "))
             data, offsets = np.delete(data, offsets[:-1][spaced]), offsets - offsets_of(spaced)
         rows = pa.array(np.arange(len(lists)), mask=lists.is_null().to_numpy(False))
         return binaries(data, offsets).take(rows)

@@ -29,7 +29,8 @@ def read_codec(model_path: str) -> PieceCodec:
     seen = model.normalize(sample).replace(SPACE_MARK, " ")
     if not all(model.is_byte(byte_ids)) or seen.removeprefix(" ") != sample:
         raise ValueError(f"{model_path} needs byte fallback and no normalization")
-    kinds = zip(model.is_byte(ids), model.is_control(ids), model.is_unknown(ids), model.is_unused(ids))
+    tests = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+    kinds = zip(*(test(ids) for test in tests))
     pieces = [
         "" if any(special) else piece.replace(SPACE_MARK, " ")
         for piece, special in zip(model.id_to_piece(ids), kinds)

@@ -23,7 +23,7 @@ def assign_shards(
 
     Null keys come first. Rows of equal key, repeated rows among them, lie side by side, smallest
     first, and each has its own slot. Shards stay empty if rows are too few or too long to fill
-    them all, and an empty table gives no rows. Other columns are kept unless a result replaces them.
+    them all. An empty table gives no rows. Other columns are kept unless a result replaces them.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

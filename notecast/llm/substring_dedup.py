@@ -134,9 +134,8 @@ def _merge_buckets(pieces: DataFrame, window: int) -> DataFrame:
 
     # Both stages do much work on few bytes, so their partitions must not be coalesced.
     width = shuffle_partitions(pieces.sparkSession)
-    shard_schema = (
-        "bucket long, symbols binary, whole_rows array<long>, keys array<binary>, copies array<long>"
-    )
+    shard_schema = """bucket long, symbols binary, whole_rows array<long>,
+        keys array<binary>, copies array<long>"""
     return (
         pieces.withColumn("shard", F.pmod(F.xxhash64("key"), SHARDS_PER_BUCKET))
         .repartition(width, "bucket", "shard")
@@ -222,7 +221,8 @@ def dedup_substrings(
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
         .select("key", F.expr(spans).alias("spans"))
     )
-    rest = """array_join(zip_with(array(0L) || spans.end, spans.start || array(bigint(length(data))),
+    rest = """array_join(zip_with(
+        array(0L) || spans.end, spans.start || array(bigint(length(data))),
         (a, b) -> string(substring(data, int(a) + 1, int(b - a)))), '')"""
     cut = (
         pack(docs, digest(F.coalesce("text", F.lit(""))).alias("key"))

@@ -16,11 +16,12 @@ CLASHING = [
 def prose(seed: int, words: int) -> str:
     """Words that no other seed repeats at any length."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghé", k=chance.randint(3, 8))) for _ in range(words))
+    letters = (chance.choices("abcdefghé", k=chance.randint(3, 8)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 LONG_TEXT = "\n".join(prose(9000 + line, 20) for line in range(3000))
-ODD_TEXTS = [None, "", " \t\n\r\n ", "x", "é世界🙂   \x00\x1c ẞ", "a" * 3000, LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\n\r\n ", "x", "é世界🙂 \xa0\u2003\x00\x1c ẞ", "a" * 3000, LONG_TEXT]
 
 
 def documents(spark: SparkSession, rows: list) -> DataFrame:

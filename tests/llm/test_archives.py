@@ -9,13 +9,14 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from notecast.llm.archives import convert_to_warc, read_arc
+from notecast.llm.archives import convert_to_warc, read_arc, resolve_revisits
 from notecast.llm.kernels.archives import MEMBER_BYTES, arc_records, gzip_members, warc_records
 from tests.llm import support
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 # Bytes that are no UTF-8, and lines that look like the start of another record.
-TRICKY = bytes(range(256)) + b"\n\nhttp://fake/ 1.1.1.1 20000101000000 text/html 3\nWARC/1.1\r\n\r\n"
+TRICKY = bytes(range(256)) + b"\n\nhttp://x/ 1.1.1.1 20000101000000 text/html 3\nWARC/1.1\r\n\r\n"
+LONG = b"z" * 10**7
 
 
 def record(header: str, block: bytes) -> bytes:
@@ -30,9 +31,9 @@ VERSION_1 = [
 ]
 VERSION_2 = [
     record("filedesc://two.arc 0.0.0.0 19970101000000 text/plain 200 - - 0 two.arc", b"2 0 test\n"),
-    record("http://d.example/ 10.0.0.4 19970102030405 text/html 200 abc - 99 two.arc", HEAD + TRICKY),
+    record("http://d.example/ 10.0.0.4 19970102030405 text/html 200 ab - 9 2.arc", HEAD + TRICKY),
     record("http://e.example/ 10.0.0.5 19970102030406 text/html 200 - - 200 two.arc", HEAD),
-    record("http://f.example/ 10.0.0.6 19970102030407 text/html 200 - - 300 two.arc", HEAD + b"z" * 10**7),
+    record("http://f.example/ 10.0.0.6 19970102030407 text/html 200 - - 300 2.arc", HEAD + LONG),
 ]
 
 
@@ -58,13 +59,14 @@ def test_both_versions_become_equivalent_records(captures, tmp_path):
         "http://c.example/": ("response", "1970-01-01T00:00:00Z", b""),
         "http://d.example/": ("revisit", "1997-01-02T03:04:05Z", b""),
         "http://e.example/": ("revisit", "1997-01-02T03:04:06Z", b""),
-        "http://f.example/": ("response", "1997-01-02T03:04:07Z", b"z" * 10**7),
+        "http://f.example/": ("response", "1997-01-02T03:04:07Z", LONG),
         "http://g.example/": ("response", "1996-11-04T14:21:03Z", b""),
     }
     revisit = rows["http://d.example/"]
     assert revisit.refers_to == rows["http://a.example/x%20y"].record_id
     assert (revisit.head, revisit.fields["warc-payload-digest"]) == (HEAD, f"sha1:{sha1(TRICKY)}")
-    assert [uri for uri, row in rows.items() if "warc-truncated" in row.fields] == ["http://g.example/"]
+    truncated = [uri for uri, row in rows.items() if "warc-truncated" in row.fields]
+    assert truncated == ["http://g.example/"]
     assert all(row.intact and row.fault is None for row in rows.values())
     ids = {uuid.UUID(row.record_id.strip("<>")) for row in rows.values()}
     assert len(ids) == len(rows) and {identifier.version for identifier in ids} == {5}
@@ -88,8 +90,10 @@ def test_files_have_one_gzip_member_per_record_and_are_reproducible(captures, tm
 
 def test_precedence_and_least_size_decide_the_revisits(captures, tmp_path):
     written = convert_to_warc(captures, str(tmp_path / "warc"), 1, -F.col("date").cast("long"))
-    revisits = written.where("record_type = 'revisit'").collect()
-    assert [row.fields["warc-target-uri"] for row in revisits] == ["http://a.example/x%20y"]
+    listed = resolve_revisits(written, F.col("fields")["warc-target-uri"])
+    assert [tuple(row) for row in listed.where("record_type = 'revisit'").collect()] == [
+        ("http://a.example/x%20y", len(TRICKY), sha1(TRICKY), "revisit", "http://d.example/", True)
+    ]
 
 
 def test_null_header_fields_and_repeated_rows(captures, tmp_path):
@@ -113,7 +117,8 @@ def test_damage_is_reported_and_the_rest_is_read():
     assert faults(arc_records(damaged)) == ["bad_header", None, "truncated"]
     cut = b"".join(map(gzip.compress, VERSION_2[:3]))[:-20]
     assert faults(arc_records(cut)) == [None, "bad_gzip"]
-    warc = b"junk\nWARC/1.0\r\nContent-Length: 2\r\n\r\nok\r\n\r\nWARC/1.0\r\nContent-Length: 9\r\n\r\nx"
+    warc = b"junk\nWARC/1.0\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
+    warc += b"WARC/1.0\r\nContent-Length: 9\r\n\r\nx"
     assert faults(warc_records(warc)) == ["bad_header", None, "truncated"]
 
 

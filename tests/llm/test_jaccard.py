@@ -67,7 +67,8 @@ def test_odd_rows(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    kept = drop_near_duplicates(support.with_clashing_columns(documents(spark, odd_rows()))).collect()
+    docs = support.with_clashing_columns(documents(spark, odd_rows()))
+    kept = drop_near_duplicates(docs).collect()
     support.assert_clashing_columns_kept(kept)
     assert_same_rows([(row.doc_id,) for row in kept], zip([*range(10), 15, 17, 50, 50, None]))
 

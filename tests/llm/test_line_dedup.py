@@ -72,11 +72,13 @@ def test_odd_rows(spark):
     head = "\n".join(support.LONG_TEXT.split("\n")[:3])
     rows = [*enumerate(support.ODD_TEXTS), (20, support.LONG_TEXT), (21, f"new\n{head}\n\nend")]
     twice, unnamed, shared_id = (30, "p\nq"), (None, "p\nq\nr"), (30, "s\nt")
-    docs = support.with_clashing_columns(documents(spark, [*rows, twice, twice, unnamed, shared_id]))
+    docs = documents(spark, [*rows, twice, twice, unnamed, shared_id])
+    docs = support.with_clashing_columns(docs)
     result = dedup_lines(docs.withColumn("removed_runs", docs.text)).collect()
     support.assert_clashing_columns_kept(result)
     expected = [*by_brute_force(rows), *[(*twice, 0, 0)] * 2, (None, "r", 2, 1), (*shared_id, 0, 0)]
-    assert_same_rows([(r.doc_id, r.text, r.removed_lines, r.removed_runs) for r in result], expected)
+    found = [(row.doc_id, row.text, row.removed_lines, row.removed_runs) for row in result]
+    assert_same_rows(found, expected)
 
 
 def test_an_empty_table(spark):

@@ -61,10 +61,10 @@ def test_a_host_falls_on_much_evidence_but_not_on_little(spark):
 
 def test_the_prior_recovers_the_spread_of_host_rates(spark):
     chance = random.Random(2)
-    sizes = [chance.randint(2, 80) for _ in range(4000)] + [10**6]
-    hosts = [(n, round(n * 0.9) if n > 80 else None) for n in sizes]
-    rates = [chance.betavariate(2, 8) for _ in hosts]
-    hosts = [(n, f or sum(chance.random() < p for _ in range(n))) for (n, f), p in zip(hosts, rates)]
+    sizes = [chance.randint(2, 80) for _ in range(4000)]
+    rates = [chance.betavariate(2, 8) for _ in sizes]
+    hosts = [(n, sum(chance.random() < rate for _ in range(n))) for n, rate in zip(sizes, rates)]
+    hosts.append((1_000_000, 900_000))
     prior = fit_beta_prior(support.table(spark, hosts, "documents long, failures long"), 1000)
     assert prior == pytest.approx((2, 8), rel=0.12)
 
@@ -80,7 +80,8 @@ def test_the_prior_recovers_the_spread_of_host_rates(spark):
     ],
 )
 def test_the_prior_where_hosts_tell_little(spark, hosts, prior):
-    assert fit_beta_prior(support.table(spark, hosts, "documents long, failures long"), 100) == prior
+    counted = support.table(spark, hosts, "documents long, failures long")
+    assert fit_beta_prior(counted, 100) == prior
 
 
 def test_domains(spark):
@@ -94,5 +95,6 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_sql(spark, sample_folder):
-    result = queries.quality_verdicts(spark, sample_folder).select("doc_id", *MEASURES, "base_failed")
-    assert_matches_sql(result, queries_sql.QUALITY_MEASURES, sample_folder)
+    result = queries.quality_verdicts(spark, sample_folder)
+    measured = result.select("doc_id", *MEASURES, "base_failed")
+    assert_matches_sql(measured, queries_sql.QUALITY_MEASURES, sample_folder)

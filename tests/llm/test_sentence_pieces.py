@@ -77,11 +77,12 @@ def test_decoding_odd_ids(spark, model_path, library):
     word, stray_byte = library.encode("the")[0], library.piece_to_id("<0xC3>")
     rows = [([1, word, None, -4, 10**6, word, 2],), ([stray_byte],), ([],), (None,)]
     decoded = decode_pieces(support.table(spark, rows, "token_ids array<int>"), model_path)
-    assert [row.text for row in decoded.collect()] == ["the the", "�", "", None]
+    assert [row.text for row in decoded.collect()] == ["the the", "\ufffd", "", None]
 
 
 def test_an_empty_table(spark, model_path):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_path)
+    assert decode_pieces(encoded, model_path).collect() == []
 
 
 def test_the_query_matches_the_library(spark, sample_folder, library):

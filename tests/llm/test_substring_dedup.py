@@ -21,6 +21,7 @@ from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 
 strings = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff"]), max_size=30).map(b"".join)
+string_sets = st.lists(strings, min_size=1, max_size=4)
 
 
 def by_brute_force(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
@@ -44,19 +45,21 @@ def assert_like_brute_force(rows: list, texts: list, window: int) -> None:
     assert sorted(found) == sorted(by_brute_force(texts, window))
 
 
-@given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 70))
+@given(st.lists(string_sets, min_size=1, max_size=4), st.integers(1, 70))
 @settings(deadline=None, max_examples=300)
 def test_a_merge_sorts_all_suffixes_and_knows_their_common_prefixes(shards, depth):
     merged = bwt.merge([bwt.transform(*flat_bytes(pa.array(shard))) for shard in shards], depth)
     texts = [text for shard in shards for text in shard]
-    found = [texts[n][len(texts[n]) - size :][:depth] for n, size in zip(merged.string, merged.length)]
+    suffixes = zip(merged.string, merged.length)
+    found = [texts[n][len(texts[n]) - size :][:depth] for n, size in suffixes]
     assert found == sorted(text[at:][:depth] for text in texts for at in range(len(text) + 1))
     assert merged.common.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(found))]
     if depth > max(map(len, texts)):
-        assert merged.symbols.tolist() == bwt.transform(*flat_bytes(pa.array(texts))).symbols.tolist()
+        at_once = bwt.transform(*flat_bytes(pa.array(texts)))
+        assert merged.symbols.tolist() == at_once.symbols.tolist()
 
 
-@given(st.lists(strings, min_size=1, max_size=4), st.integers(1, 14), st.integers(1, 14))
+@given(string_sets, st.integers(1, 14), st.integers(1, 14))
 @settings(deadline=None, max_examples=300)
 def test_equal_windows_get_equal_anchors(texts, window, anchor_bytes):
     texts = [text.ljust(window, b"a") for text in texts]
@@ -68,7 +71,8 @@ def test_equal_windows_get_equal_anchors(texts, window, anchor_bytes):
         assert all(anchors.setdefault(text, anchor) == anchor for text in windows)
         assert recurs or len(set(windows)) == len(windows)
         places += [(number, at) for at in starts]
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    counts = [len(text) - window + 1 for text in texts]
+    assert places == [(n, at) for n, count in enumerate(counts) for at in range(count)]
 
 
 def test_a_hot_passage_is_cut_again_until_every_bucket_is_small(spark, monkeypatch):
@@ -83,7 +87,8 @@ def test_a_hot_passage_is_cut_again_until_every_bucket_is_small(spark, monkeypat
     monkeypatch.setattr(substring_dedup, "_merge_buckets", watched)
     chance = random.Random(3)
     passage = prose(0, 9)
-    texts = [prose(n, 6) + passage[: chance.randint(20, 60)] + prose(-n, 6)[::-1] for n in range(1, 150)]
+    contexts = [prose(n, 6) for n in range(1, 150)]
+    texts = [own + passage[: chance.randint(20, 60)] + own[::-1] for own in contexts]
     rows = dedup_substrings(documents(spark, texts), 40, bucket_bytes=400).collect()
     assert_like_brute_force(rows, texts, 40)
     assert len(loads) > 1 and max(size for load in loads for size in load.values()) <= 3 * 400
@@ -91,14 +96,16 @@ def test_a_hot_passage_is_cut_again_until_every_bucket_is_small(spark, monkeypat
 
 def test_odd_rows(spark):
     middle = support.LONG_TEXT[200_000:200_700]
-    exact = prose(1, 200).encode()[:398].decode(errors="ignore").ljust(390).replace("é", "ee")
-    texts = [*support.ODD_TEXTS, f"<{middle}>", "b" * 400, "c" * 401, "é" + exact * 2, "ũ" + exact * 2]
+    exact = prose(1, 50)
+    texts = [*support.ODD_TEXTS, f"<{middle}>", "b" * 400, "c" * 401]
+    # These two letters end in the same byte.
+    texts += ["é" + exact * 2, "ũ" + exact * 2]
     rows = [*enumerate(texts), *[(None, prose(2, 100))] * 2]
     result = dedup_substrings(support.with_clashing_columns(documents(spark, rows))).collect()
     support.assert_clashing_columns_kept(result)
     assert_like_brute_force(result, [text for _, text in rows], 400)
     kept = {row.doc_id: row.text for row in result}
-    assert [kept[n] for n in (0, 1, 7, 8, 9, 10, None)] == [None, "", "<>", "b" * 400, "", "�", ""]
+    assert [kept[n] for n in (0, 1, 7, 8, 9, 10, None)] == [None, "", "<>", "b" * 400, "", "\ufffd", ""]
 
 
 def test_an_empty_table(spark):

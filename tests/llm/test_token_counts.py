@@ -12,7 +12,7 @@ from tests.llm import support
 from tests.llm.support import documents
 
 EDITS = "doc_id long, text string, changes array<struct<start int, end int, text string>>"
-PARTS = [*" \n\t\r\x1c\x85\xa0 '.,;_。世é1²", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,;_。世é1²", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
 long_texts = st.tuples(texts, st.sampled_from([1, 1, 9, 60])).map(lambda pair: pair[0] * pair[1])
 
@@ -59,7 +59,8 @@ def test_edits_at_every_place_around_a_leaf_boundary(count):
         for size, inserted in [(0, " "), (0, "s"), (1, ""), (2, "\n\n")]:
             tree = TokenTree.build(text, count)
             tree.replace(start, start + size, inserted, count)
-            assert tree.tokens[1] == len(count.encode(text[:start] + inserted + text[start + size :]))
+            edited = text[:start] + inserted + text[start + size :]
+            assert tree.tokens[1] == len(count.encode(edited))
 
 
 def test_stored_trees_make_an_edit_cheap(spark, ranks_path, encode_whole, tmp_path):
@@ -99,7 +100,8 @@ def test_odd_edits(spark, ranks_path, encode_whole):
 def test_a_tree_of_another_text_is_not_trusted(spark, ranks_path, encode_whole):
     counted = count_tokens(support.table(spark, [(1, "the the", None)], EDITS), ranks_path)
     changed = counted.withColumn("text", F.lit("q,z;x.j"))
-    assert apply_edits(changed, F.col("changes"), ranks_path).first().n_tokens == encode_whole("q,z;x.j")
+    edited = apply_edits(changed, F.col("changes"), ranks_path)
+    assert edited.first().n_tokens == encode_whole("q,z;x.j")
 
 
 def test_an_empty_table(spark, ranks_path):
