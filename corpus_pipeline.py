@@ -20,7 +20,7 @@ from notecast.sources.files import intermediate_path, intermediates
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all documents of a ``source`` that mostly fails."""
+    """Drop null, short and repetitive texts, and all of a ``source`` that mostly fails."""
     return drop_low_quality(docs)
 
 
