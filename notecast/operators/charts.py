@@ -142,7 +142,7 @@ def recent_range(notes: DataFrame, in_view: int = NOTES_IN_VIEW) -> DataFrame:
     newest = dated(notes).orderBy(F.desc("date")).limit(in_view)
     if "notes" in notes.columns:
         dates = F.array_repeat("date", F.least("notes", F.lit(in_view)).cast("int"))
-        newest = newest.select(F.explode(dates).alias("date")).orderBy(F.desc("date")).limit(in_view)
+        return recent_range(newest.select(F.explode(dates).alias("date")), in_view)
     return newest.agg(F.min("date").alias("range_start"), F.max("date").alias("range_end"))
 
 

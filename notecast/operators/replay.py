@@ -30,7 +30,7 @@ def _reigns(snapshots: DataFrame) -> DataFrame:
 
 
 def _number_events(moments: DataFrame, reigns: DataFrame) -> DataFrame:
-    """The moments, and the starts and ends of reigns, each with the ``number`` of earlier moments."""
+    """The moments and the two ends of each reign, each with the ``number`` of earlier moments."""
     edges = reigns.select(
         "snapshot_id",
         F.posexplode(F.array("received_at", "replaced")).alias("is_end", "at"),

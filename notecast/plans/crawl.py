@@ -70,7 +70,7 @@ def load_sources(
 
 
 def decode_raw_pages(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Decode ``(page_id, product, url, body)`` rows into the table ``pages``, and report on each."""
+    """Decode ``(page_id, product, url, body)`` rows into the table ``pages``; report on each."""
     pages = warehouse.replace("pages", decode_pages(raw))
     digest = F.sha2("html", 256).alias("sha256")
     return pages.select("page_id", "n_bytes", "found_by", "encoding", digest)

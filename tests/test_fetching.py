@@ -142,10 +142,8 @@ def test_every_feed_gets_the_notes_of_its_url(spark, warehouse, tmp_path):
     site = {"good": "<meta charset=koi8-r>" + page_of((day, "Grüße")), "bare": "<p>Nothing."}
     for url, body in site.items():
         (tmp_path / sha256(url)).write_bytes(body.encode())
-    lists = [
-        spark.createDataFrame(rows, schemas.SOURCES)
-        for rows in ([(1, "a", "good"), (2, "a", " good")], [(3, "b", "good"), (4, "b", "bare")], [(5, "c", "dead")])
-    ]
+    feeds = [(1, "a", "good"), (2, "a", " good")], [(3, "b", "good"), (4, "b", "bare")]
+    lists = [spark.createDataFrame(rows, schemas.SOURCES) for rows in (*feeds, [(5, "c", "dead")])]
     written = load_sources(lists, warehouse, mirror=tmp_path.as_uri())
     with pytest.raises(DataFault, match="not_found"):
         load_sources(lists[2:], warehouse, strict=True, mirror=tmp_path.as_uri())

@@ -91,7 +91,8 @@ def test_explained_spikes_are_those_of_clean_spikes(spark, sample_folder):
     history = forecasts.explain_forecast(spark, sample_folder).where("time_series_type = 'history'")
     spikes = clean_spikes(spark, sample_folder).where("spike != 0").select("product", "spike")
     assert spikes.count()
-    assert_same_rows(history.where("spikes_and_dips != 0").select("product", "spikes_and_dips"), spikes)
+    explained = history.where("spikes_and_dips != 0").select("product", "spikes_and_dips")
+    assert_same_rows(explained, spikes)
 
 
 def test_every_level_shift_can_be_separated(spark, sample_folder):

@@ -134,7 +134,7 @@ def test_a_half_written_table_is_not_handed_out(warehouse, doomed):
         warehouse.finished("pairs", PAIRS)
 
 
-def test_a_write_that_fails_midway_leaves_the_last_good_rows(spark, warehouse, export, pairs, doomed):
+def test_a_failed_write_leaves_the_last_good_rows(spark, warehouse, export, pairs, doomed):
     stores = {
         warehouse.replace: lambda: spark.table(warehouse.finished("pairs", PAIRS)),
         export.publish: lambda: export.read(spark, "pairs", PAIRS),
