@@ -24,7 +24,7 @@ from notecast.llm.components import connected_components
 from notecast.llm.kernels.arrays import binaries, byte_portions, flat_bytes, run_heads
 from notecast.llm.kernels.shingles import Sets, link_roots, overlaps, shingle_sets
 from notecast.llm.prefix_sums import with_prefix_sums
-from notecast.llm.steps import pack, store, store_and_sum, stored_step, unpack
+from notecast.llm.steps import corpus_sized, pack, store, store_and_sum, stored_step, unpack
 from notecast.session import shuffle_partitions
 
 TEXT_BYTES_AT_ONCE = 2 << 20
@@ -133,9 +133,10 @@ def _linkable_rows(
         F.count("*").alias("copies"),
     )
     chosen = store(distinct.join(hopeful, "owner", "left_semi"))
-    sets = _sets(texts.select("owner", "text").join(chosen, "owner", "left_semi"), width, True)
+    needed = texts.select("owner", "text").join(corpus_sized(chosen), "owner", "left_semi")
     return (
-        sets.drop("owner")
+        _sets(needed, width, True)
+        .drop("owner")
         .dropDuplicates(["set_key"])
         .join(chosen.drop("owner"), "set_key")
         .withColumn("node", F.monotonically_increasing_id())

@@ -46,6 +46,15 @@ def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def corpus_sized(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with the texts as one that grows with the corpus.
+
+    It is never broadcast, so the plan is the same at every size, and it is hashed partition by
+    partition, so the texts need no sorting.
+    """
+    return narrow.hint("shuffle_hash")
+
+
 def digest(value: Column | str) -> Column:
     """Twenty bytes that stand for ``value`` in groupings and joins."""
     return F.unhex(F.sha1(value))

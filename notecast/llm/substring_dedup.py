@@ -19,7 +19,15 @@ from notecast.llm.kernels import bwt
 from notecast.llm.kernels.anchors import cut_pieces
 from notecast.llm.kernels.arrays import byte_portions, flat_bytes
 from notecast.llm.prefix_sums import with_prefix_sums
-from notecast.llm.steps import digest, pack, store, store_and_sum, stored_step, unpack
+from notecast.llm.steps import (
+    corpus_sized,
+    digest,
+    pack,
+    store,
+    store_and_sum,
+    stored_step,
+    unpack,
+)
 from notecast.session import shuffle_partitions
 
 # Neighbouring pieces of one route are joined up to about this size.
@@ -226,7 +234,7 @@ def dedup_substrings(
         (a, b) -> string(substring(data, int(a) + 1, int(b - a)))), '')"""
     cut = (
         pack(docs, digest(F.coalesce("text", F.lit(""))).alias("key"))
-        .join(store(removed), "key", "left")
+        .join(corpus_sized(store(removed)), "key", "left")
         .withColumn("data", F.coalesce("row.text", F.lit("")).cast("binary"))
         .withColumn("rest", F.expr(f"if(spans IS NULL, row.text, {rest})"))
     )

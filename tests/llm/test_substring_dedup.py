@@ -105,7 +105,8 @@ def test_odd_rows(spark):
     support.assert_clashing_columns_kept(result)
     assert_like_brute_force(result, [text for _, text in rows], 400)
     kept = {row.doc_id: row.text for row in result}
-    assert [kept[n] for n in (0, 1, 7, 8, 9, 10, None)] == [None, "", "<>", "b" * 400, "", "\ufffd", ""]
+    expected = {0: None, 1: "", 7: "<>", 8: "b" * 400, 9: "", 10: "\ufffd", None: ""}
+    assert expected.items() <= kept.items()
 
 
 def test_an_empty_table(spark):
