@@ -51,7 +51,7 @@ def test_the_forecast_waits_for_a_timeline_run(run, tmp_path):
 
     assert run(f"timeline --pages {options}")[0] == 0
     assert run(f"forecast {options} --today")[0] == 0
-    files = (tmp_path / "export" / "forecast_points").glob("*.json")
+    files = (tmp_path / "export" / "forecast_points" / "edition=current").glob("*.json")
     points = [json.loads(line) for path in files for line in path.read_text().splitlines()]
     shown = {point["product"]: point["date_pretty_target"] for point in points}
     assert shown["weekly"] == "06/17/2021"
