@@ -12,10 +12,12 @@ from operator import add
 
 import tiktoken
 
-# The pre-token pattern of the GPT-2 family of vocabularies.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-token pattern of the GPT-2 family of vocabularies, but for its rule that the last of
+# several blanks goes with what follows. SPACED_WORD applies that rule, because as a lookahead it
+# overflows tiktoken's stack on a million blanks. Unlike Python, tiktoken takes 1C to 1F for text.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+SPACED_WORD = re.compile(r"\s?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])")
 SEAM = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[,.;、。，]")
-SPACED_WORD = re.compile(r"\s*[^ \t\r\n]*\S|\s+")
 LEAF_CHARS = 256
 REMEMBERED_WORDS = 1 << 18
 REMEMBERED_CHARS = 32

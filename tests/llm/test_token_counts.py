@@ -43,24 +43,28 @@ def test_no_token_spans_a_seam(count, encode_whole, text):
 
 @given(text=long_texts, edits=st.lists(st.tuples(st.integers(0), st.integers(0, 700), long_texts)))
 @settings(max_examples=150, deadline=None)
-def test_counts_follow_any_edits(count, text, edits):
+def test_counts_follow_any_edits(count, encode_whole, text, edits):
     tree = TokenTree.build(text, count)
     for place, size, inserted in edits:
         start = place % (len(text) + 1)
         tree.replace(start, min(start + size, len(text)), inserted, count)
         text = text[:start] + inserted + text[start + size :]
-        assert ("".join(tree.leaves), tree.tokens[1]) == (text, len(count.encode(text)))
+        assert ("".join(tree.leaves), tree.tokens[1]) == (text, encode_whole(text))
         tree = TokenTree.restore(text, tree.chars, tree.tokens)
 
 
-def test_edits_at_every_place_around_a_leaf_boundary(count):
+def test_edits_at_every_place_around_a_leaf_boundary(count, encode_whole):
     text = support.prose(1, 100)
     for start in range(LEAF_CHARS - 5, LEAF_CHARS + 15):
         for size, inserted in [(0, " "), (0, "s"), (1, ""), (2, "\n\n")]:
             tree = TokenTree.build(text, count)
             tree.replace(start, start + size, inserted, count)
             edited = text[:start] + inserted + text[start + size :]
-            assert tree.tokens[1] == len(count.encode(edited))
+            assert tree.tokens[1] == encode_whole(edited)
+
+
+def test_over_a_million_blanks(count):
+    assert TokenTree.build(" " * 1_200_000 + "a", count).tokens[1] == 1_200_000
 
 
 def test_stored_trees_make_an_edit_cheap(spark, ranks_path, encode_whole, tmp_path):
