@@ -37,6 +37,23 @@ BUCKET_BYTES = 512 << 10
 SHARDS_PER_BUCKET = 4
 # Few enough for the hashes to stay in the processor's cache.
 SCAN_BYTES = 64 << 10
+DIGEST_BYTES = 20
+
+
+def _strings(docs: DataFrame, window: int) -> DataFrame:
+    """The texts in strings of bounded size that overlap so as to hold each window once.
+
+    A string's ``key`` is the digest of its text followed by the digits of its offset.
+    """
+    strings = let(
+        data="binary(text)",
+        then=f"""transform(sequence(0, length(data) - {window}, {SCAN_BYTES}), at -> struct(
+            text_key || binary(string(at)) AS key,
+            substring(data, at + 1, {SCAN_BYTES + window - 1}) AS data,
+            1L AS copies))""",
+    )
+    texts = docs.where(F.octet_length("text") >= window)
+    return texts.select("text", digest("text").alias("text_key")).selectExpr(f"inline({strings})")
 
 
 def _cuts(strings: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -172,7 +189,7 @@ def _repeated_ranges(
 ) -> DataFrame:
     """``key``, ``start`` and ``end`` of the bytes under each run of repeated windows.
 
-    Each string has a ``key`` that follows from its ``data``, and stands for so many ``copies``.
+    Strings of one ``key`` have the same ``data``, and each stands for so many ``copies``.
     Equal pieces are transformed once and carry their count. The pieces of a route that is still
     too large for a bucket are cut again by longer anchors, at last by the windows themselves.
     """
@@ -212,12 +229,13 @@ def dedup_substrings(
     """
     if not 1 <= min_bytes <= bucket_bytes:
         raise ValueError("min_bytes must be between 1 and bucket_bytes")
-    strings = docs.where(F.octet_length("text") >= min_bytes).select(
-        digest("text").alias("key"),
-        F.col("text").cast("binary").alias("data"),
-        F.lit(1).cast("long").alias("copies"),
+    strings = _strings(docs, min_bytes)
+    shift = f"bigint(string(substring(key, {DIGEST_BYTES + 1})))"
+    found = _repeated_ranges(strings, min_bytes, (min_bytes + 1) // 2, bucket_bytes).selectExpr(
+        f"substring(key, 1, {DIGEST_BYTES}) AS key",
+        f"start + {shift} AS start",
+        f"end + {shift} AS end",
     )
-    found = _repeated_ranges(strings, min_bytes, (min_bytes + 1) // 2, bucket_bytes)
     # Ranges never nest, so in sorted order each can only reach into the next.
     spans = let(
         opening="filter(found, (r, i) -> i = 0 OR get(found, i - 1).end < r.start)",
@@ -229,9 +247,12 @@ def dedup_substrings(
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
         .select("key", F.expr(spans).alias("spans"))
     )
-    rest = """array_join(zip_with(
-        array(0L) || spans.end, spans.start || array(bigint(length(data))),
-        (a, b) -> string(substring(data, int(a) + 1, int(b - a)))), '')"""
+    rest = let(
+        whole="data",
+        then="""array_join(zip_with(
+            array(0L) || spans.end, spans.start || array(bigint(length(whole))),
+            (a, b) -> string(substring(whole, int(a) + 1, int(b - a)))), '')""",
+    )
     cut = (
         pack(docs, digest(F.coalesce("text", F.lit(""))).alias("key"))
         .join(corpus_sized(store(removed)), "key", "left")

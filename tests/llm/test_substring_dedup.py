@@ -95,7 +95,8 @@ def test_a_hot_passage_is_cut_again_until_every_bucket_is_small(spark, monkeypat
 
 
 def test_odd_rows(spark):
-    middle = support.LONG_TEXT[200_000:200_700]
+    seam = 3 * substring_dedup.SCAN_BYTES
+    middle = support.LONG_TEXT.encode()[seam - 200 : seam + 500].decode(errors="ignore")
     exact = prose(1, 50)
     texts = [*support.ODD_TEXTS, f"<{middle}>", "b" * 400, "c" * 401]
     # These two letters end in the same byte.
