@@ -5,8 +5,8 @@ Sets of sizes a and b link only if they share ``t * max(a, b)`` shingles. That b
 nearly all blocks of the product without losing a link:
 
 1. A row is left out if too many of its shingles occur in no other row.
-2. Linked rows share one of their ``(1 - t) * a + 1`` rarest shingles. Rows connected by such
-   shingles form a *family*, and the product is zero, for our purposes, between families.
+2. Linked rows share several of their rarest shingles. Rows connected by such shingles form a
+   *family*, and no block between two families can hold a link.
 3. A family is ordered by size and cut into *tiles* of bounded size. Two tiles are multiplied only
    if their sizes are close enough. Each product yields link counts and a spanning forest.
 """
@@ -145,7 +145,13 @@ def _linkable_rows(
 
 @stored_step
 def _families(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """``node``, ``n_shingles`` and ``family`` of each row that shares a rarest shingle."""
+    """``node``, ``n_shingles`` and ``family`` of each row that shares its rarest shingles.
+
+    Two linked rows have more than ``t / 8`` of the larger size in common among the rarest
+    ``1 - 7 t / 8`` of their shingles. Each may thus pass over ``t / 16`` of its own size, and they
+    still meet at the leader, the least row, of some shingle. A row passes over the leaders that it
+    shares least with, so that phrases shared by chance do not chain all families into one.
+    """
     entries = rows.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(
         F.count("*").alias("uses"), F.min("node").alias("leader")
@@ -156,10 +162,17 @@ def _families(rows: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("node", "n_shingles", "uses", "leader")
         .count()
     )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), F.desc("leader"))
+    row, size = Window.partitionBy("node"), F.col("n_shingles")
+    commonest_first = row.orderBy(F.desc("uses"), F.desc("leader"))
     rarest = store(
         shared.withColumn("remaining", F.sum("count").over(commonest_first))
-        .where(_reaches(F.col("remaining"), F.col("n_shingles"), threshold))
+        .withColumn("in_all", F.sum("count").over(row))
+        .where(_reaches(F.col("in_all"), size, threshold))
+        .where(_reaches(F.col("remaining"), size, threshold * 7 / 8))
+        .groupBy("node", "n_shingles", "leader")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("so_far", F.sum("count").over(row.orderBy("count", "leader")))
+        .where(_reaches(F.col("so_far"), size, threshold / 16))
         .select("node", "n_shingles", "leader")
     )
     roots = connected_components(rarest.select("node", "leader"))

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from notecast.llm import queries
+from notecast.llm import jaccard, queries
 from notecast.llm.components import connected_components
 from notecast.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm import support
@@ -53,6 +53,24 @@ def test_drifting_texts_link_as_by_brute_force(spark, width, threshold, tile_row
     assert_same_rows(result, by_brute_force(rows, width, threshold))
 
 
+def test_shared_phrases_and_boilerplate_do_not_merge_the_blocks(spark, monkeypatch):
+    multiply, blocks = jaccard._multiply, []
+
+    def watched(pairs, threshold):
+        blocks.extend(pairs.selectExpr("size(left)", "right IS NULL").collect())
+        return multiply(pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_multiply", watched)
+    # Each group of three shares a phrase with the next group, and a long footer with all.
+    texts = [
+        f"{prose(group, 150)} {prose(100, 80)} {ending}"
+        for group in range(20)
+        for ending in ("", prose(200 + group, 6), prose(201 + group, 6))
+    ]
+    assert_same_rows(jaccard_join(documents(spark, texts)).select("n_links"), [(2,)] * 60)
+    assert_same_rows(blocks, [(3, True)] * 20)
+
+
 def odd_rows() -> list[tuple]:
     words = prose(1, 14).split()
     at_threshold = [" ".join(words[:size]) for size in (14, 12, 10)]
