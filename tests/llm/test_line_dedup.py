@@ -85,6 +85,7 @@ def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_the_query_matches_brute_force(spark, sample_folder):
+def test_the_query_matches_brute_force(spark, sample_folder, native):
     rows = [(row["doc_id"], row["text"]) for row in by_hand.table(sample_folder, "documents")]
-    assert_same_rows(queries.deduplicated_lines(spark, sample_folder), by_brute_force(rows))
+    result = native(queries.deduplicated_lines(spark, sample_folder))
+    assert_same_rows(result, by_brute_force(rows))

@@ -94,7 +94,7 @@ def test_an_empty_table(spark):
     assert judge_quality(support.table(spark, [], SCHEMA)).collect() == []
 
 
-def test_the_query_matches_sql(spark, sample_folder):
-    result = queries.quality_verdicts(spark, sample_folder)
+def test_the_query_matches_sql(spark, sample_folder, native):
+    result = native(queries.quality_verdicts(spark, sample_folder))
     measured = result.select("doc_id", *MEASURES, "base_failed")
     assert_matches_sql(measured, queries_sql.QUALITY_MEASURES, sample_folder)

@@ -1,3 +1,4 @@
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -8,6 +9,7 @@ from notecast.llm.prefix_sums import with_prefix_sums
 from notecast.llm.sharding import assign_shards, write_shards
 from tests.llm import support
 from tests.llm.support import documents
+from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
 
@@ -59,6 +61,10 @@ def test_prefix_sums_start_anew_in_each_group(spark):
     assert_same_rows(summed, expected)
 
 
-def test_the_query_matches_sql(spark, sample_folder):
-    result = queries.balanced_shards(spark, sample_folder).select("doc_id", "size", "shard", "slot")
-    assert_matches_sql(result, queries_sql.BALANCED_SHARDS, sample_folder)
+def test_the_query_matches_sql(spark, sample_folder, native):
+    result = native(queries.balanced_shards(spark, sample_folder))
+    placed = result.select("doc_id", "size", "shard", "slot")
+    assert_matches_sql(placed, queries_sql.BALANCED_SHARDS, sample_folder)
+    docs = by_hand.table(sample_folder, "documents")
+    checksums = [(doc["doc_id"], zlib.crc32(doc["text"].encode())) for doc in docs]
+    assert_same_rows(result.select("doc_id", "text_crc32"), checksums)
