@@ -7,8 +7,8 @@ nearly all blocks of the product without losing a link:
 1. A row is left out if too many of its shingles occur in no other row.
 2. Linked rows share several of their rarest shingles. Rows connected by such shingles form a
    *family*, and no block between two families can hold a link.
-3. A family is ordered by size and cut into *tiles* of bounded size. Two tiles are multiplied only
-   if their sizes are close enough. Each product yields link counts and a spanning forest.
+3. A family is ordered by size class and cut into *tiles* of bounded size. Two tiles are multiplied
+   only if their sizes are close enough. Each product yields link counts and a spanning forest.
 """
 
 from collections.abc import Iterator
@@ -31,6 +31,7 @@ TEXT_BYTES_AT_ONCE = 2 << 20
 COLUMN_BLOCK_ENTRIES = 1 << 21
 MIN_COLUMN_BLOCKS = 64
 TILE_ROWS = 1024
+SIZE_CLASSES_PER_DOUBLING = 4
 # Rows with more shingles than this take up several places in a tile.
 SHINGLES_PER_PLACE = 512
 
@@ -186,7 +187,8 @@ def _tile_pairs(
     """The ``left`` and ``right`` rows of each block of the product; no right on the diagonal."""
     width = shuffle_partitions(rows.sparkSession)
     sized = families.withColumn("places", F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
-    by_size = F.col("n_shingles") * width + F.pmod(F.xxhash64("node"), width)
+    size_class = F.floor(SIZE_CLASSES_PER_DOUBLING * F.log2("n_shingles"))
+    by_size = size_class * width + F.pmod(F.xxhash64("node"), width)
     placed = with_prefix_sums(sized, by_size, ["node"], ["places"], within=["family"])
     placed = placed.selectExpr("node", "family", f"places_before DIV {tile_rows} AS tile")
     tiles = store(
