@@ -23,6 +23,8 @@ LAST_ID = (1 << 63) - 1
 END = -1
 # Running totals over ranks are cut into blocks of 2 ** BLOCK_BITS.
 BLOCK_BITS = 12
+# Planning costs grow faster than the number of joins in a plan.
+STEPS_PER_PLAN = 3
 
 
 def _document_key() -> list[Column]:
@@ -55,7 +57,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     counts = lines.groupBy("line").agg(F.count("*").alias("size")).where("size > 1")
     block = F.pmod(F.xxhash64("line"), 8 * shuffle_partitions(docs.sparkSession))
     ids = with_prefix_sums(counts, block, ["line"], ["size"])
-    ids = store(ids.select("line", F.col("size_before").alias("rank")))
+    ids = ids.select("line", F.col("size_before").alias("rank"))
 
     position = F.col("position")
     skipped = position - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(position))
@@ -80,18 +82,27 @@ def _with_ahead(suffixes: DataFrame, step: int) -> DataFrame:
     return suffixes.withColumn("ahead", F.when(F.col("length") > step, ahead).otherwise(END))
 
 
-def _splits(suffixes: DataFrame) -> DataFrame:
-    """The ``refined`` rank of each pair of ``rank`` and ``ahead``, for the ranks that split."""
-    pairs = suffixes.groupBy("rank", "ahead").agg(F.count("*").alias("size"))
+def _refine(suffixes: DataFrame, step: int) -> DataFrame:
+    """Rank the suffixes by twice ``step`` lines, given ``rank`` and ``ahead`` by ``step`` lines.
+
+    Where a rank splits, one suffix of each new rank records the ``split``.
+    """
+    tag = F.xxhash64(*DOCUMENT, "position")
+    pairs = (
+        suffixes.where(F.col("length") >= step)
+        .groupBy("rank", "ahead")
+        .agg(F.count("*").alias("size"), F.min(tag).alias("recorder"))
+    )
     block = F.shiftright("ahead", BLOCK_BITS)
     counted = with_prefix_sums(pairs, block, ["ahead"], ["size"], within=["rank"])
-    refined = F.col("rank") + F.col("size_before")
+    refined = F.col("rank") + F.zeroifnull("size_before")
     has_successor = F.col("size_before") + F.col("size") < F.col("size_total")
-    return counted.where("size < size_total").select(
-        "rank",
-        "ahead",
-        refined.alias("refined"),
-        F.when(has_successor, refined + F.col("size")).alias("successor"),
+    successor = F.when(has_successor, refined + F.col("size"))
+    split = F.struct("rank", "ahead", refined.alias("refined"), successor.alias("successor"))
+    return suffixes.join(counted.where("size < size_total"), ["rank", "ahead"], "left").select(
+        *suffixes.drop("rank", "split").columns,
+        F.when(tag == F.col("recorder"), split).alias("split"),
+        refined.alias("rank"),
     )
 
 
@@ -101,19 +112,16 @@ def _sort_suffixes(suffixes: DataFrame) -> tuple[DataFrame, dict[int, DataFrame]
     A rank that does not split stays valid, so a stretch leaves once it is shorter than the step.
     """
     finished, levels, step = [], {}, 1
+    suffixes = store(_with_ahead(suffixes, step))
     while True:
-        suffixes = store(_with_ahead(suffixes, step))
-        splits, count = store_and_sum(_splits(suffixes.where(F.col("length") >= step)), F.lit(1))
-        if not count:
+        doubled = _with_ahead(_refine(suffixes, step), 2 * step)
+        suffixes, splits = store_and_sum(doubled, F.isnotnull("split"))
+        if not splits:
             return reduce(DataFrame.unionByName, finished, suffixes), levels
-        levels[step] = splits
+        levels[step] = suffixes.where(F.isnotnull("split")).select("split.*")
         step *= 2
-        refined = suffixes.join(splits, ["rank", "ahead"], "left").withColumn(
-            "rank", F.coalesce("refined", "rank")
-        )
-        refined = refined.select(*suffixes.columns)
-        finished.append(refined.where(F.col("stretch") < step))
-        suffixes = refined.where(F.col("stretch") >= step)
+        finished.append(suffixes.where(F.col("stretch") < step))
+        suffixes = suffixes.where(F.col("stretch") >= step)
 
 
 def _common_prefixes(levels: dict[int, DataFrame]) -> DataFrame:
@@ -123,7 +131,9 @@ def _common_prefixes(levels: dict[int, DataFrame]) -> DataFrame:
     equal, the step counts and their second halves are compared; otherwise the first halves are.
     """
     pairs = None
-    for step, splits in reversed(levels.items()):
+    for traced, (step, splits) in enumerate(reversed(levels.items())):
+        if traced and traced % STEPS_PER_PLAN == 0:
+            pairs = store(pairs)
         born = splits.where("successor IS NOT NULL").selectExpr(
             "successor AS slot", "refined AS low", "successor AS high", "0 AS lcp"
         )
@@ -150,7 +160,7 @@ def line_suffix_array(docs: DataFrame) -> DataFrame:
     that of the suffix. ``lcp`` counts the lines shared with the next lesser suffix.
     """
     suffixes, levels = _sort_suffixes(_repeated_lines(docs))
-    suffixes = suffixes.drop("ahead", "stretch")
+    suffixes = suffixes.drop("ahead", "stretch", "split")
     if not levels:
         return suffixes.withColumn("lcp", F.lit(0))
     return suffixes.join(_common_prefixes(levels), "rank", "left").fillna({"lcp": 0})
