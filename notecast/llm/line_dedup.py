@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from notecast.functions.vectors import let
 from notecast.llm.prefix_sums import with_prefix_sums
-from notecast.llm.steps import digest, pack, store, store_and_sum, stored_step, unpack
+from notecast.llm.steps import (
+    corpus_sized,
+    digest,
+    pack,
+    store,
+    store_and_sum,
+    stored_step,
+    unpack,
+)
 from notecast.session import shuffle_partitions
 
 BLANKS = " \t\r\f\v"
@@ -225,7 +233,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 200)
     run_starts = "filter(deleted, (p, i) -> i = 0 OR get(deleted, i - 1) < p - 1)"
     return unpack(
         pack(docs, *_document_key())
-        .join(deletions, DOCUMENT, "left")
+        .join(corpus_sized(deletions), DOCUMENT, "left")
         .withColumn("text", F.col("row.text")),
         text=F.expr(f"if(deleted IS NULL, text, {rest})"),
         removed_lines=F.zeroifnull(F.array_size("deleted")).cast("long"),
