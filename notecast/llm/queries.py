@@ -10,6 +10,7 @@ from notecast.llm.line_dedup import dedup_lines
 from notecast.llm.quality import judge_quality
 from notecast.llm.sentence_pieces import encode_pieces
 from notecast.llm.sharding import assign_shards, text_size
+from notecast.llm.steps import store
 from notecast.llm.substring_dedup import dedup_substrings
 from notecast.llm.vocabularies import vocabulary_path
 from notecast.sources.tables import table_path
@@ -55,7 +56,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
     )
-    placed = assign_shards(sized, 8, size=F.col("size"))
+    # Stored, or the texts would be read a second time to sample the range bounds.
+    placed = assign_shards(store(sized), 8, size=F.col("size"))
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
