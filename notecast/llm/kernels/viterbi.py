@@ -1,7 +1,9 @@
 """SentencePiece segmentation of many words at once, over their UTF-8 bytes."""
 
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from math import inf
 
 import numpy as np
@@ -14,6 +16,8 @@ FILTER_SHIFT = np.uint64(44)
 # How far an unknown character scores below the worst piece.
 UNKNOWN_PENALTY = 10.0
 LATTICE_CELLS = 1 << 17
+# Longer words seldom have company of their own length to share the cost of each NumPy step.
+BATCHED_WORD_BYTES = 256
 REMEMBERED_PAIRS = 500_009
 
 
@@ -151,6 +155,41 @@ class PieceCodec:
             ends, words = ends[ends > 0], words[ends > 0]
         return path
 
+    def _pieces_ending(self, word: np.ndarray) -> Iterator[list[tuple[int, int, float]]]:
+        """For each byte: size, id and score of the pieces that end with it, shortest first."""
+        step = LATTICE_CELLS // self.longest
+        for first in range(0, len(word), step):
+            lead = min(first, self.longest)
+            data = word[first - lead : first + step].astype(np.uint64) + np.uint64(1)
+            hashes = np.zeros((self.longest + 1, len(data) + 1), np.uint64)
+            for size in range(self.longest):
+                hashes[size + 1, size + 1 :] = (hashes[size, size:-1] + data[size:]) * HASH_BASE
+            sizes, places, ids = self._probe(hashes[1:, lead + 1 :])
+            order = np.argsort(places, kind="stable")
+            pieces = list(zip(*(part[order].tolist() for part in (sizes, ids, self.scores[ids]))))
+            bounds = offsets_of(np.bincount(places, minlength=len(data) - lead))
+            yield from (pieces[start:stop] for start, stop in pairwise(bounds.tolist()))
+
+    def _viterbi_alone(self, word: np.ndarray) -> np.ndarray:
+        """What ``_viterbi`` gives for one long word. Here its places are probed together."""
+        byte_ids, byte_scores = self.byte_ids.tolist(), self.byte_scores.tolist()
+        best, last = array("d", [0]), array("i", byte_ids[:1])
+        rule, vocabulary = self.rule, len(self.sizes)
+        for byte, pieces in zip(word.tobytes(), self._pieces_ending(word)):
+            top, choice = best[-1] + byte_scores[byte], byte_ids[byte]
+            for size, piece, score in pieces:
+                total = best[-size] + score
+                if total >= top and (rule is None or rule[last[-size] * vocabulary + piece]):
+                    top, choice = total, piece
+            best.append(top)
+            last.append(choice)
+
+        path, end = np.full(len(word), -1, np.int32), len(word)
+        while end:
+            path[end - 1] = last[end]
+            end -= self.sizes[last[end]]
+        return path
+
     def _segment(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. Words of equal length advance together."""
         data, offsets = flat_bytes(words)
@@ -158,6 +197,10 @@ class PieceCodec:
         order = np.argsort(lengths)
         ids = np.empty(len(data), np.int32)
         for alike in np.split(order, np.flatnonzero(run_heads(lengths[order]))[1:]):
+            if len(alike) and lengths[alike[0]] > BATCHED_WORD_BYTES:
+                for start, stop in zip(offsets[alike], offsets[alike + 1]):
+                    ids[start:stop] = self._viterbi_alone(data[start:stop])
+                continue
             for part in portions(lengths[alike], LATTICE_CELLS):
                 places = np.arange(lengths[alike[0]])[:, None] + offsets[alike[part]]
                 ids[places] = self._viterbi(data[places])

@@ -1,4 +1,6 @@
+import random
 from functools import cache
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from notecast.llm import queries
+from notecast.llm.kernels import viterbi
 from notecast.llm.kernels.viterbi import PieceCodec
 from notecast.llm.sentence_pieces import decode_pieces, encode_pieces, read_codec
 from notecast.llm.vocabularies import vocabulary_path
@@ -33,6 +36,12 @@ def library(model_path) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=model_path)
 
 
+def encode_as_long_words(codec: PieceCodec, batch: list[str]) -> pa.ListArray:
+    """The ids when every word counts as long, and is probed five bytes at a time."""
+    with mock.patch.multiple(viterbi, BATCHED_WORD_BYTES=0, LATTICE_CELLS=5 * codec.longest):
+        return codec.encode(pa.array(batch))
+
+
 @given(batch=st.lists(texts, min_size=1, max_size=8))
 @settings(deadline=None, max_examples=200)
 def test_ids_are_the_librarys_and_decode_to_the_text(codec, library, batch):
@@ -40,6 +49,14 @@ def test_ids_are_the_librarys_and_decode_to_the_text(codec, library, batch):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in batch]
     for text, found in zip(batch, ids.to_pylist()):
         assert "▁" in text or found == library.encode(text)
+    assert encode_as_long_words(codec, batch) == ids
+
+
+@pytest.mark.parametrize("letters", ["a", " ", "-", "acgt", "ант"])
+def test_very_long_words_get_the_librarys_ids(codec, library, letters):
+    word = "".join(random.Random(1).choices(letters, k=100_003))
+    batch = [word, "short words", word[:255], word[:256], word[1:257]]
+    assert codec.encode(pa.array(batch)).to_pylist() == library.encode(batch)
 
 
 @given(
@@ -60,6 +77,7 @@ def test_unigram_paths_have_the_greatest_score(longer, batch):
     for text, ids in zip(batch, unigram.encode(pa.array(batch)).to_pylist()):
         assert "".join(pieces[piece] for piece in ids) == text
         assert sum(values[piece] for piece in ids) == pytest.approx(greatest(text))
+    assert encode_as_long_words(unigram, batch) == unigram.encode(pa.array(batch))
 
 
 def test_odd_rows(spark, model_path, library):
