@@ -48,8 +48,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``. Null texts stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the table ``benchmark``, or 8 words in a row of one.
+
+    Parts count because deleting repeated lines may have cut an item up. Null texts stay.
+    """
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window_words=8)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,27 +7,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notecast.llm.kernels.edit_search import PieceIndex, normalize
+from notecast.llm.kernels.edit_search import PieceIndex, normalize, word_windows
 from notecast.llm.prefix_sums import with_prefix_sums
 from notecast.llm.steps import digest, pack, store, stored_step, unpack
 from notecast.session import shuffle_partitions
 
 # The index of a block takes about 100 bytes for each character.
 BLOCK_CHARS = 1 << 20
+# A window of very short words would match by chance, so it takes more words up to this size.
+WINDOW_BYTES = 40
 HITS = pa.schema({"key": pa.binary(), "pattern_key": pa.binary(), "distance": pa.int32()})
 HITS_DDL = "key binary, pattern_key binary, distance int"
 
 
-def _patterns(benchmark: DataFrame, min_chars: int) -> DataFrame:
+def _patterns(benchmark: DataFrame, min_chars: int, window_words: int | None) -> DataFrame:
     """The distinct pairs of ``item_id`` and normalized ``pattern``, with its ``pattern_key``."""
 
     @F.arrow_udf("string")
     def normalized(texts: pa.Array) -> pa.Array:
         return pa.array([normalize(text or "") for text in texts.to_pylist()], pa.string())
 
+    @F.arrow_udf("array<string>")
+    def with_windows(texts: pa.Array) -> pa.Array:
+        parts = [[t, *word_windows(t, window_words, WINDOW_BYTES)] for t in texts.to_pylist()]
+        return pa.array(parts, pa.list_(pa.string()))
+
     items = benchmark.select("item_id", normalized(F.make_valid_utf8("text")).alias("pattern"))
-    usable = items.where(F.length("pattern") >= max(min_chars, 1)).distinct()
-    return usable.withColumn("pattern_key", digest("pattern"))
+    usable = items.where(F.length("pattern") >= max(min_chars, 1))
+    if window_words:
+        usable = usable.select("item_id", F.explode(with_windows("pattern")).alias("pattern"))
+    return usable.distinct().withColumn("pattern_key", digest("pattern"))
 
 
 def _search_block(texts: DataFrame, block: DataFrame, error_rate: float) -> DataFrame:
@@ -53,11 +62,16 @@ def _search_block(texts: DataFrame, block: DataFrame, error_rate: float) -> Data
 
 @stored_step
 def _matches(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    error_rate: float,
+    min_chars: int,
+    block_chars: int,
+    window_words: int | None,
 ) -> DataFrame:
     """The ``matches`` of each distinct text that has any, by its ``key``."""
     spark = docs.sparkSession
-    items = store(_patterns(benchmark, min_chars))
+    items = store(_patterns(benchmark, min_chars, window_words))
     patterns = items.drop("item_id").distinct().withColumn("chars", F.length("pattern"))
     spread = F.pmod(F.xxhash64("pattern_key"), shuffle_partitions(spark))
     placed = with_prefix_sums(patterns, spread, ["pattern_key"], ["chars"])
@@ -85,6 +99,7 @@ def find_contamination(
     error_rate: float = 0.1,
     min_chars: int = 20,
     block_chars: int = BLOCK_CHARS,
+    window_words: int | None = None,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``: ``item_id`` and ``distance`` of each item in ``text``.
 
@@ -93,6 +108,10 @@ def find_contamination(
     deletions and substitutions turn it into a part of the text. The benchmark is broadcast in
     blocks of ``block_chars`` characters plus at most one item, and each block is one pass.
 
+    With ``window_words``, a part of an item counts too: any so many consecutive words, and more
+    where these have under ``WINDOW_BYTES`` bytes, at the same ``error_rate``. ``distance`` is then
+    the least over the item and its windows.
+
     Items that are null or shorter than ``min_chars``, such as "Yes", are no evidence and match
     nothing. Neither does a null or empty text. An id that several items share is listed once, with
     its least distance; null ids count as one id. Repeated rows get the same result, and empty
@@ -100,7 +119,9 @@ def find_contamination(
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be between 0 and 0.5")
-    found = _matches(docs, benchmark, error_rate, min_chars, block_chars)
+    if window_words is not None and window_words < 1:
+        raise ValueError("window_words must be at least 1")
+    found = _matches(docs, benchmark, error_rate, min_chars, block_chars, window_words)
     return unpack(
         pack(docs, digest("text").alias("key")).join(found, "key", "left"),
         contaminated=F.col("matches").isNotNull(),

@@ -1,14 +1,20 @@
 """Finding many patterns in a text, each within its own budget of edits."""
 
+import re
 import string
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice, pairwise
 
 import ahocorasick
+import numpy as np
 
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 PIECES_PER_GROUP = 2
+HITS_AT_ONCE = 1024
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese use no spaces, so each character is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+WORD = re.compile(f"[{UNSPACED}]|[^ {UNSPACED}]+")
 
 
 def normalize(text: str) -> str:
@@ -16,6 +22,17 @@ def normalize(text: str) -> str:
     return b" ".join(text.casefold().encode().translate(PUNCTUATION_TO_SPACE).split()).decode()
 
 
+def word_windows(text: str, words: int, min_bytes: int) -> Iterator[str]:
+    """From each word of a normalized text, the shortest passage of so many words and bytes."""
+    spans = [word.span() for word in WORD.finditer(text)]
+    for first, (start, _) in enumerate(spans):
+        for last in range(first + words - 1, len(spans)):
+            window = text[start : spans[last][1]]
+            if len(window.encode()) >= min_bytes:
+                yield window
+                break
+
+
 def least_distance(pattern: str, text: str) -> int:
     """The fewest edits that turn ``pattern`` into some substring of ``text`` (Myers, 1999).
 
@@ -45,6 +62,11 @@ def _even_cuts(length: int, parts: int) -> list[int]:
     return [length * part // parts for part in range(parts + 1)]
 
 
+def _low_bytes(text: str) -> bytes:
+    """One byte for each character. Equal texts give equal bytes."""
+    return text.encode("utf-32-le")[::4]
+
+
 class PieceIndex:
     """Patterns cut into one piece more than their budget, so that a match leaves a piece intact.
 
@@ -58,31 +80,53 @@ class PieceIndex:
         self.budgets = [int(len(pattern) * error_rate + 1e-9) for pattern in patterns]
         uses = defaultdict(list)
         for number, (pattern, budget) in enumerate(zip(patterns, self.budgets)):
-            cuts = _even_cuts(len(pattern), budget + 1)
+            cuts, low = _even_cuts(len(pattern), budget + 1), _low_bytes(pattern)
             groups = _even_cuts(budget + 1, max((budget + 1) // PIECES_PER_GROUP, 1))
             for first, past in pairwise(groups):
                 group, slack = pattern[cuts[first] : cuts[past]], past - first - 1
                 for start, end in pairwise(cuts[first : past + 1]):
-                    beside = max(pattern[cuts[first] : start], pattern[end : cuts[past]], key=len)
-                    scraps = [beside[a:b] for a, b in pairwise(_even_cuts(len(beside), slack + 1))]
-                    uses[pattern[start:end]].append((number, end, group, cuts[first], scraps))
+                    length, at = max((start - cuts[first], cuts[first]), (cuts[past] - end, end))
+                    place = (number, end, group, cuts[first], slack)
+                    uses[pattern[start:end]] += [
+                        (place, at + a + 1 - end, low[at + a : at + b])
+                        for a, b in pairwise(_even_cuts(length, slack + 1))
+                    ]
         self.automaton = ahocorasick.Automaton()
-        for piece, places in uses.items():
-            self.automaton.add_word(piece, places)
+        for serial, piece in enumerate(uses):
+            self.automaton.add_word(piece, serial)
         self.automaton.make_automaton()
+        self.counts = np.array([len(scraps) for scraps in uses.values()])
+        self.ends = self.counts.cumsum()
+        self.places, offsets, scraps = zip(*chain.from_iterable(uses.values()))
+        self.offsets = np.array(offsets)
+        # The first eight characters of a scrap are compared as one integer.
+        self.codes = np.array(scraps, "S8").view("u8")
+        self.masks = np.array([b"\xff" * len(scrap) for scrap in scraps], "S8").view("u8")
+        reach = max(place[-1] for place in self.places)
+        self.shifts = np.arange(-reach, reach + 1)[:, None]
+
+    def _hits(self, text: str) -> Iterator[tuple[int, tuple]]:
+        """The last character and the place of each piece in ``text`` with a scrap beside it."""
+        codes = np.ndarray(len(text), "u8", _low_bytes(text) + bytes(8), strides=1).copy()
+        found = chain.from_iterable(self.automaton.iter(text))
+        while (hits := np.fromiter(islice(found, 2 * HITS_AT_ONCE), np.int64)).size:
+            counts = self.counts[hits[1::2]]
+            lasts = hits[::2].repeat(counts)
+            uses = (self.ends[hits[1::2]] - counts.cumsum()).repeat(counts) + np.arange(len(lasts))
+            beside = codes.take(lasts + self.offsets[uses] + self.shifts, mode="clip")
+            intact = ((beside & self.masks[uses]) == self.codes[uses]).any(axis=0)
+            places = (self.places[use] for use in uses[intact].tolist())
+            yield from dict.fromkeys(zip(lasts[intact].tolist(), places))
 
     def _regions(self, text: str) -> dict[int, list[list[int]]]:
         """For each pattern with a promising hit, the stretches of ``text`` that may hold it."""
         origins = defaultdict(set)
-        for last, places in self.automaton.iter(text):
-            for number, end, group, group_start, scraps in places:
-                origin, slack = last + 1 - end, len(scraps) - 1
-                at = origin + group_start
-                near = text[max(at - slack, 0) : at + len(group) + slack]
-                if not any(map(near.__contains__, scraps)):
-                    continue
-                if group in near or least_distance(group, near) <= slack:
-                    origins[number].add(origin)
+        for last, (number, end, group, group_start, slack) in self._hits(text):
+            origin = last + 1 - end
+            at = origin + group_start
+            near = text[max(at - slack, 0) : at + len(group) + slack]
+            if group in near or least_distance(group, near) <= slack:
+                origins[number].add(origin)
         regions = defaultdict(list)
         for number, found in origins.items():
             budget, merged = self.budgets[number], regions[number]

@@ -13,11 +13,11 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose(100, 25)
 
 
-def write_tables(spark, folder, rows: list[tuple]) -> str:
+def write_tables(spark, folder, rows: list[tuple], item: str = QUESTION) -> str:
     full = [(doc_id, text, None, "site", text and len(text) or None) for doc_id, text in rows]
     docs = support.with_clashing_columns(support.table(spark, full, SCHEMA))
     docs.write.parquet(f"{folder}/documents.parquet")
-    items = support.table(spark, [(1, QUESTION)], "item_id long, text string")
+    items = support.table(spark, [(1, item)], "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -39,6 +39,14 @@ def test_the_decision_of_every_stage_takes_effect(spark, tmp_path):
     assert_same_rows(decoded.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_an_item_that_lost_its_repeated_lines_is_still_a_leak(spark, tmp_path):
+    # The four-line item is made up for this test. Later copies lose its two inner lines.
+    item = "\n".join(prose(200 + line, 10) for line in range(4))
+    leaks = [(n, f"{prose(10 + n, 40)} {item} {prose(20 + n, 40)}") for n in range(3)]
+    folder = write_tables(spark, tmp_path, [*leaks, (9, prose(30, 40))], item)
+    assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [9]
+
+
 def test_each_stage_takes_odd_rows_and_keeps_its_columns(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [(1, None), (2, ""), (None, None), (3, prose(1, 30))])
     results = ["kept", "n_words", "removed_lines", "component_id", "contaminated", "matches"]
