@@ -20,7 +20,7 @@ HITS = pa.schema({"key": pa.binary(), "pattern_key": pa.binary(), "distance": pa
 HITS_DDL = "key binary, pattern_key binary, distance int"
 
 
-def _patterns(benchmark: DataFrame, min_chars: int, window_words: int | None) -> DataFrame:
+def _patterns(benchmark: DataFrame, min_bytes: int, window_words: int | None) -> DataFrame:
     """The distinct pairs of ``item_id`` and normalized ``pattern``, with its ``pattern_key``."""
 
     @F.arrow_udf("string")
@@ -33,7 +33,7 @@ def _patterns(benchmark: DataFrame, min_chars: int, window_words: int | None) ->
         return pa.array(parts, pa.list_(pa.string()))
 
     items = benchmark.select("item_id", normalized(F.make_valid_utf8("text")).alias("pattern"))
-    usable = items.where(F.length("pattern") >= max(min_chars, 1))
+    usable = items.where(F.octet_length("pattern") >= max(min_bytes, 1))
     if window_words:
         usable = usable.select("item_id", F.explode(with_windows("pattern")).alias("pattern"))
     return usable.distinct().withColumn("pattern_key", digest("pattern"))
@@ -65,13 +65,13 @@ def _matches(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float,
-    min_chars: int,
+    min_bytes: int,
     block_chars: int,
     window_words: int | None,
 ) -> DataFrame:
     """The ``matches`` of each distinct text that has any, by its ``key``."""
     spark = docs.sparkSession
-    items = store(_patterns(benchmark, min_chars, window_words))
+    items = store(_patterns(benchmark, min_bytes, window_words))
     patterns = items.drop("item_id").distinct().withColumn("chars", F.length("pattern"))
     spread = F.pmod(F.xxhash64("pattern_key"), shuffle_partitions(spark))
     placed = with_prefix_sums(patterns, spread, ["pattern_key"], ["chars"])
@@ -97,7 +97,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    min_chars: int = 20,
+    min_bytes: int = 20,
     block_chars: int = BLOCK_CHARS,
     window_words: int | None = None,
 ) -> DataFrame:
@@ -112,16 +112,17 @@ def find_contamination(
     where these have under ``WINDOW_BYTES`` bytes, at the same ``error_rate``. ``distance`` is then
     the least over the item and its windows.
 
-    Items that are null or shorter than ``min_chars``, such as "Yes", are no evidence and match
-    nothing. Neither does a null or empty text. An id that several items share is listed once, with
-    its least distance; null ids count as one id. Repeated rows get the same result, and empty
-    tables give no matches or no rows. Other columns are kept unless a result replaces them.
+    Items that are null or have under ``min_bytes`` bytes of UTF-8 once normalized, such as "Yes",
+    are no evidence and match nothing; bytes, because a few Chinese characters make a question. A
+    null or empty text matches nothing. An id that several items share is listed once, with its
+    least distance; null ids count as one id. Repeated rows get the same result, and empty tables
+    give no matches or no rows. Other columns are kept unless a result replaces them.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be between 0 and 0.5")
     if window_words is not None and window_words < 1:
         raise ValueError("window_words must be at least 1")
-    found = _matches(docs, benchmark, error_rate, min_chars, block_chars, window_words)
+    found = _matches(docs, benchmark, error_rate, min_bytes, block_chars, window_words)
     return unpack(
         pack(docs, digest("text").alias("key")).join(found, "key", "left"),
         contaminated=F.col("matches").isNotNull(),
