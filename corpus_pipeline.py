@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from notecast.llm.decontamination import drop_contaminated
 from notecast.llm.jaccard import drop_near_duplicates
-from notecast.llm.line_dedup import dedup_lines
+from notecast.llm.line_dedup import BOILERPLATE_COPIES, dedup_lines
 from notecast.llm.quality import drop_low_quality
 from notecast.llm.queries import PIECE_MODEL, read_corpus_table
 from notecast.llm.sentence_pieces import encode_pieces
@@ -25,13 +25,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs, and drop the documents that this empties.
+    """Delete later copies of repeated line runs and boilerplate; drop the documents this empties.
 
     ``n_chars`` is counted anew where the text changed. Null and empty texts pass unchanged.
     """
     rows = pack(docs, "doc_id", "text")
     # The text travels beside the other columns, not among them as well.
-    cleaned = dedup_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
+    rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = dedup_lines(rows, frequent_copies=BOILERPLATE_COPIES)
     changed = F.col("removed_lines") > 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:

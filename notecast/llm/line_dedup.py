@@ -33,6 +33,8 @@ END = -1
 BLOCK_BITS = 12
 # Planning costs grow faster than the number of joins in a plan.
 STEPS_PER_PLAN = 3
+# A line that occurs this often is taken for boilerplate, however short it is.
+BOILERPLATE_COPIES = 10
 
 
 def _document_key() -> list[Column]:
@@ -52,7 +54,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The non-blank lines that occur twice or more, each with its ID as ``rank``.
 
     ``position`` counts a document's non-blank lines. ``stretch`` is the number of lines in the
-    line's stretch, and ``length`` the number in the suffix that it starts.
+    line's stretch, and ``length`` the number in the suffix that it starts. ``copies`` says how
+    often the line occurs.
     """
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
     line = F.btrim("line", F.lit(BLANKS))
@@ -65,7 +68,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     counts = lines.groupBy("line").agg(F.count("*").alias("size")).where("size > 1")
     block = F.pmod(F.xxhash64("line"), 8 * shuffle_partitions(docs.sparkSession))
     ids = with_prefix_sums(counts, block, ["line"], ["size"])
-    ids = ids.select("line", F.col("size_before").alias("rank"))
+    ids = ids.select("line", F.col("size_before").alias("rank"), F.col("size").alias("copies"))
 
     position = F.col("position")
     skipped = position - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(position))
@@ -77,6 +80,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
             *DOCUMENT,
             position,
             "chars",
+            "copies",
             "rank",
             F.count("*").over(stretch).alias("stretch"),
             (F.max(position).over(stretch) - position + 1).alias("length"),
@@ -165,7 +169,8 @@ def line_suffix_array(docs: DataFrame) -> DataFrame:
     """One row per repeated line: the suffix that it starts, with its ``rank`` and ``lcp``.
 
     ``doc``, ``version`` and ``position`` locate the line, ``chars`` is its length and ``length``
-    that of the suffix. ``lcp`` counts the lines shared with the next lesser suffix.
+    that of the suffix. ``lcp`` counts the lines shared with the next lesser suffix, and
+    ``copies`` the line's occurrences.
     """
     suffixes, levels = _sort_suffixes(_repeated_lines(docs))
     suffixes = suffixes.drop("ahead", "stretch", "split")
@@ -175,7 +180,9 @@ def line_suffix_array(docs: DataFrame) -> DataFrame:
 
 
 @stored_step
-def _later_copies(docs: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
+def _later_copies(
+    docs: DataFrame, min_lines: int, long_line_chars: int, frequent_copies: int | None
+) -> DataFrame:
     """The sorted positions to be ``deleted`` from each document that has any.
 
     The suffixes that start with the same ``depth`` lines form an interval of the suffix array in
@@ -183,10 +190,13 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line_chars: int) -> Data
     the later copies cover the maximal repeated runs.
     """
     suffixes = line_suffix_array(docs).withColumn("place", F.struct(*DOCUMENT, "position"))
-    slots = suffixes.groupBy("rank", "lcp", "length", "chars").agg(F.min("place").alias("place"))
-    depths = F.array_compact(
-        F.array(F.lit(min_lines), F.when(F.col("chars") >= long_line_chars, 1))
+    alone = F.col("chars") >= long_line_chars
+    if frequent_copies is not None:
+        alone |= F.col("copies") >= frequent_copies
+    slots = suffixes.groupBy("rank", "lcp", "length", alone.alias("alone")).agg(
+        F.min("place").alias("place")
     )
+    depths = F.array_compact(F.array(F.lit(min_lines), F.when(F.col("alone"), 1)))
     slots = slots.withColumn("depth", F.explode(F.array_distinct(depths))).withColumn(
         "opens", (F.col("lcp") < F.col("depth")).cast("int")
     )
@@ -206,13 +216,19 @@ def _later_copies(docs: DataFrame, min_lines: int, long_line_chars: int) -> Data
     )
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 200) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    min_lines: int = 2,
+    long_line_chars: int = 200,
+    frequent_copies: int | None = None,
+) -> DataFrame:
     """Delete later copies of repeated runs from ``text``; add ``removed_lines``, ``removed_runs``.
 
     A run is ``min_lines`` or more consecutive lines of one document, or a single line of at least
     ``long_line_chars`` characters. The copy that starts first, by ``doc_id`` and then by line, is
     the original; copies may overlap and may lie in the same document. Lines are compared without
     their outer white space. Blank lines neither count nor break a run, and go with the line before.
+    With ``frequent_copies``, a single line that occurs at least that often is a run as well.
 
     A null or empty text stays as it is, and a text that loses every line becomes empty. A null id
     comes last. Rows equal in id and text are one document and get the same result; other rows that
@@ -221,7 +237,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 200)
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    deletions = _later_copies(docs, min_lines, long_line_chars)
+    deletions = _later_copies(docs, min_lines, long_line_chars, frequent_copies)
     rest = let(
         lines="split(text, '\\n')",
         filled=_filled("lines"),

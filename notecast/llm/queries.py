@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from notecast.llm.decontamination import find_contamination
 from notecast.llm.html_text import extract_text
 from notecast.llm.jaccard import jaccard_join
-from notecast.llm.line_dedup import dedup_lines
+from notecast.llm.line_dedup import BOILERPLATE_COPIES, dedup_lines
 from notecast.llm.quality import judge_quality
 from notecast.llm.sentence_pieces import encode_pieces
 from notecast.llm.sharding import assign_shards, text_size
@@ -25,8 +25,9 @@ def read_corpus_table(spark: SparkSession, folder: str, table: str = "documents"
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without later copies of repeated line runs, and how much went."""
-    cleaned = dedup_lines(read_corpus_table(spark, folder).select("doc_id", "text"))
+    """Each text without later copies of repeated line runs and boilerplate, and how much went."""
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    cleaned = dedup_lines(docs, frequent_copies=BOILERPLATE_COPIES)
     return cleaned.select("doc_id", "text", "removed_lines", "removed_runs")
 
 

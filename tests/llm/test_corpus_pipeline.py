@@ -47,6 +47,12 @@ def test_an_item_that_lost_its_repeated_lines_is_still_a_leak(spark, tmp_path):
     assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [9]
 
 
+def test_a_frequent_lone_line_stays_only_once(spark, tmp_path):
+    docs = support.documents(spark, [f"page {n}\nShare this" for n in range(10)])
+    result = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert_same_rows(result, [(0, "page 0\nShare this"), *((n, f"page {n}") for n in range(1, 10))])
+
+
 def test_each_stage_takes_odd_rows_and_keeps_its_columns(spark, tmp_path):
     folder = write_tables(spark, tmp_path, [(1, None), (2, ""), (None, None), (3, prose(1, 30))])
     results = ["kept", "n_words", "removed_lines", "component_id", "contaminated", "matches"]

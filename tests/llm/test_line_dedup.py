@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from math import inf
 from os.path import commonprefix
 
 import pytest
@@ -13,14 +14,18 @@ from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 
 
-def by_brute_force(rows: list[tuple], min_lines: int = 2, long_chars: int = 200) -> list[tuple]:
+def by_brute_force(
+    rows: list[tuple], min_lines: int = 2, long_chars: int = 200, frequent: float = inf
+) -> list[tuple]:
     seen, results = set(), []
+    copies = Counter(line.strip(" \t\r\f\v") for row in rows for line in (row[1] or "").split("\n"))
     for doc_id, text in sorted(rows):
         lines = (text or "").split("\n")
         filled = [line.strip(" \t\r\f\v") for line in lines if line.strip(" \t\r\f\v")]
         gone = set()
         for start, line in enumerate(filled):
-            for size in {min_lines, 1 if len(line) >= long_chars else min_lines}:
+            alone = len(line) >= long_chars or copies[line] >= frequent
+            for size in {min_lines, 1 if alone else min_lines}:
                 run = tuple(filled[start : start + size])
                 if len(run) == size:
                     gone |= set(range(start, start + size)) if run in seen else set()
@@ -88,4 +93,12 @@ def test_an_empty_table(spark):
 def test_the_query_matches_brute_force(spark, sample_folder, native):
     rows = [(row["doc_id"], row["text"]) for row in by_hand.table(sample_folder, "documents")]
     result = native(queries.deduplicated_lines(spark, sample_folder))
-    assert_same_rows(result, by_brute_force(rows))
+    assert_same_rows(result, by_brute_force(rows, frequent=10))
+
+
+def test_the_query_deletes_a_lone_line_only_if_it_is_frequent(spark, tmp_path):
+    texts = [f"top {n}\n{'Share this' if n < 10 else 'Yes.'}\nend {n}" for n in range(19)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(n, text, 0, 0) for n, text in enumerate(texts)]
+    expected[1:10] = [(n, f"top {n}\nend {n}", 1, 1) for n in range(1, 10)]
+    assert_same_rows(queries.deduplicated_lines(spark, str(tmp_path)), expected)
