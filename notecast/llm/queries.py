@@ -79,7 +79,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses to repeated 400-byte strings, and a digest of what remains."""
+    """What each document loses to repeated 400-byte strings, and the text that remains."""
     cleaned = dedup_substrings(read_corpus_table(spark, folder).select("doc_id", "text"), 400)
     return cleaned.select(
         "doc_id",
@@ -87,4 +87,6 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        "text",
     )

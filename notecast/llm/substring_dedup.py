@@ -224,8 +224,9 @@ def dedup_substrings(
     ``text`` becomes these bytes, with U+FFFD where a cut went through a character.
 
     A null text stays null and has no bytes; texts shorter than ``min_bytes`` stay as they are.
-    Repeated rows are copies of each other, and ids play no part. An empty table gives no rows.
-    Other columns are kept unless a result replaces them. ``bucket_bytes`` never changes the result.
+    A very long text is searched whole, in overlapping parts. Repeated rows are copies of each
+    other, and ids play no part. An empty table gives no rows. Other columns are kept unless a
+    result replaces them. ``bucket_bytes`` never changes the result.
     """
     if not 1 <= min_bytes <= bucket_bytes:
         raise ValueError("min_bytes must be between 1 and bucket_bytes")

@@ -125,5 +125,6 @@ def test_the_query_matches_brute_force(spark, sample_folder):
     for doc, (spans, kept) in zip(docs, by_brute_force([doc["text"] for doc in docs], 400)):
         size = len(doc["text"].encode())
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
+        rest = bool(spans), kept.decode(errors="replace")
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest, *rest))
     assert_same_rows(queries.deduplicated_substrings(spark, sample_folder), expected)
