@@ -21,6 +21,12 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of ``data`` as one string for each range between ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of the given sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

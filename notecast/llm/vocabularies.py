@@ -4,6 +4,8 @@ import base64
 import os
 from pathlib import Path
 
+from sentencepiece import SentencePieceProcessor
+
 
 def vocabulary_path(name: str) -> str:
     """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -14,3 +16,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """A byte-level BPE vocabulary with one Base64 token and its rank on each line."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+
+
+def byte_level_entries(vocabulary: dict[str, int]) -> list[bytes]:
+    """The bytes of each id of a byte-level vocabulary.
+
+    It shows a visible Latin-1 character as itself, and the other bytes in turn from U+0100 on.
+    """
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    revealed = dict(enumerate(hidden, 256))
+    entries = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        entries[number] = token.translate(revealed).encode("latin-1", "replace")
+    return entries
+
+
+def piece_entries(model: SentencePieceProcessor) -> list[bytes]:
+    """The bytes of each id of a SentencePiece model: U+2581 is a blank and ``<0xHH>`` a byte."""
+    ids = list(range(model.get_piece_size()))
+    return [
+        bytes.fromhex(piece[3:5]) if is_byte else piece.replace("\u2581", " ").encode()
+        for piece, is_byte in zip(model.id_to_piece(ids), model.is_byte(ids))
+    ]
