@@ -1,22 +1,26 @@
 """The corpus operators with production settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from notecast.llm.collocations import mine_collocations
 from notecast.llm.decontamination import find_contamination
 from notecast.llm.html_text import extract_text
 from notecast.llm.jaccard import jaccard_join
 from notecast.llm.line_dedup import BOILERPLATE_COPIES, dedup_lines
 from notecast.llm.quality import judge_quality
+from notecast.llm.secrets import RANDOM, RULES, find_secrets
 from notecast.llm.sentence_pieces import encode_pieces
 from notecast.llm.sharding import assign_shards, text_size
 from notecast.llm.steps import store
 from notecast.llm.substring_dedup import dedup_substrings
+from notecast.llm.token_alignment import align_tokenizers
 from notecast.llm.vocabularies import vocabulary_path
 from notecast.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -90,3 +94,41 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("spans") > 0).alias("has_repeats"),
         "text",
     )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    alignment = align_tokenizers(
+        read_corpus_table(spark, folder),
+        vocabulary_path(BYTE_MODEL),
+        vocabulary_path(PIECE_MODEL),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return alignment.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those of a known shape."""
+
+    def listed(secrets: Column | str) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter("secrets", lambda secret: secret["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
+
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    shaped = F.filter("secrets", lambda secret: secret["kind"] != RANDOM)
+    return find_secrets(docs, keep_text=False).select(
+        "doc_id",
+        *(count(rule.kind) for rule in RULES),
+        F.sha2(listed(shaped), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+        count(RANDOM),
+    )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words that occur ten times or more."""
+    return mine_collocations(read_corpus_table(spark, folder))
