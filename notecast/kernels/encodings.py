@@ -12,7 +12,7 @@ BYTE_ORDER_MARKS = {
 # The encodings of the web. Python has further codecs, such as "undefined", that are none.
 WEB_ENCODINGS = [
     *"utf-8 utf-16le utf-16be gb18030 big5 euc-jp iso-2022-jp shift_jis euc-kr".split(),
-    *"koi8-r koi8-u ibm866 macintosh tis-620".split(),
+    *"koi8-r koi8-u ibm866 macintosh mac-cyrillic tis-620".split(),
     *(f"windows-{page}" for page in range(1250, 1259)),
     *(f"iso-8859-{part}" for part in range(2, 17) if part != 12),
 ]
@@ -23,6 +23,43 @@ NAMES = {codecs.lookup(name).name: name for name in WEB_ENCODINGS} | {
     "gb2312": "gb18030",
     "gbk": "gb18030",
     "utf-16": "utf-16le",
+    "big5hkscs": "big5",
+    "cp950": "big5",
+    "cp932": "shift_jis",
+    "cp949": "euc-kr",
+    "cp874": "tis-620",
+}
+# Labels of the Encoding Standard that Python does not know, even without a leading "x-".
+LABELS = {
+    "unicode-1-1-utf-8": "utf-8",
+    "csgb2312": "gb18030",
+    "gb_2312": "gb18030",
+    "gb_2312-80": "gb18030",
+    "cn-big5": "big5",
+    "x-big5": "big5",
+    "cseucpkdfmtjapanese": "euc-jp",
+    "windows-31j": "shift_jis",
+    "cseuckr": "euc-kr",
+    "ks_c_5601-1989": "euc-kr",
+    "ksc_5601": "euc-kr",
+    "windows-949": "euc-kr",
+    "koi8": "koi8-r",
+    "koi8-ru": "koi8-u",
+    "mac": "macintosh",
+    "mac-ukrainian": "mac-cyrillic",
+    "dos-874": "tis-620",
+    "windows-874": "tis-620",
+    "iso-8859-6-i": "iso-8859-6",
+    "iso-8859-8-i": "iso-8859-8",
+}
+# Pages in these encodings use characters that only a vendor's extension has.
+EXTENSIONS = {
+    "big5": "big5hkscs",
+    "shift_jis": "cp932",
+    "euc-kr": "cp949",
+    "tis-620": "cp874",
+    "iso-8859-9": "cp1254",
+    "iso-8859-11": "cp874",
 }
 COMMENT_OR_META = re.compile(rb"<!--.*?(?:-->|\Z)|<meta[\s/]([^>]*)", re.DOTALL | re.IGNORECASE)
 CHARSET = re.compile(rb"""(?<![\w-])charset\s*=\s*["']?\s*([^\s"';/]*)""", re.IGNORECASE)
@@ -37,12 +74,17 @@ class Decoded(NamedTuple):
 
 
 def _web_name(label: str | None) -> str | None:
+    label = (label or "").lower().removeprefix("x-")
     try:
-        return NAMES.get(codecs.lookup(label).name) if label else None
+        return LABELS.get(label) or NAMES.get(codecs.lookup(label).name)
     except (LookupError, ValueError):
         return None
 
 
+def _decode(body: bytes, found_by: str, name: str) -> Decoded:
+    return Decoded(found_by, name, body.decode(EXTENSIONS.get(name, name), "replace"))
+
+
 def _meta_encoding(body: bytes) -> str | None:
     for tag in COMMENT_OR_META.finditer(body):
         if label := CHARSET.search(tag[1] or b""):
@@ -60,12 +102,12 @@ def decode_page(body: bytes, header_charset: str | None = None) -> Decoded:
     """
     for mark, name in BYTE_ORDER_MARKS.items():
         if body.startswith(mark):
-            return Decoded("bom", name, body[len(mark) :].decode(name, "replace"))
+            return _decode(body[len(mark) :], "bom", name)
     if name := _web_name(header_charset):
-        return Decoded("header", name, body.decode(name, "replace"))
+        return _decode(body, "header", name)
     if name := _meta_encoding(body):
-        return Decoded("meta", name, body.decode(name, "replace"))
+        return _decode(body, "meta", name)
     try:
         return Decoded("default", "utf-8", body.decode())
     except UnicodeDecodeError:
-        return Decoded("default", "windows-1252", body.decode("windows-1252", "replace"))
+        return _decode(body, "default", "windows-1252")

@@ -19,12 +19,14 @@ CONTAINER_TAGS = BLOCK_TAGS | {"body", "html"}
 LISTED_TAGS = frozenset(["h2", "div", "p"])
 
 TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+"""
+# A slash that ends an unquoted value belongs to that value, and closes nothing.
+SELF_CLOSING = r"""[^>=]*+(?:=\s*+(?>"[^"]*+"?|'[^']*+'?|[^\s>]*+(?!>))[^>=]*+)*+(?<=/)>"""
 # Splitting at this gives text, plain, tag, text, ...: ``plain`` is a title or textarea, whose
 # content is only text, and both are None for markup that is no element. Whatever is unterminated
 # runs to the end of the page, so nothing is scanned more than a few times.
 MARKUP = re.compile(
     rf"""<(?:
-        (?:script|style|textarea|title)(?=[\s/]){TAG_REST}(?<=/)>
+        (?:script|style|textarea|title)(?=[\s/]){SELF_CLOSING}
       | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
       | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
       | (textarea(?=[\s/>]).*?(?=</textarea[\s/>]|\Z) | title(?=[\s/>]).*?(?=</title[\s/>]|\Z))

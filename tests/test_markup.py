@@ -20,6 +20,7 @@ FRAGMENTS = [
     "<h2 id>",
     "<!-- <div><p>hidden</p> -->",
     '<script>let tag = "</p><div>";</script>',
+    "<script src=/js/>write('<p>x</p>')</script>",
     "<style>p > b {}</style>",
     "<svg><style/></svg>",
     " 1 < 2 \r\n",
@@ -62,6 +63,9 @@ def test_any_tag_soup_reads_like_a_tree(html):
         pytest.param(f"<p>&#{'9' * 5000};", [("p", "\ufffd", "page_end")], id="overlong entity"),
         pytest.param(f"<p>&#{'0' * 5000}65;", [("p", "A", "page_end")], id="zero-padded entity"),
         ("<svg><style/></svg><script src='a>b' /><p>y</p>", [("p", "y", "end_tag")]),
+        ('<script src=/js/>document.write("<p>x</p>")</script><p>y', [("p", "y", "page_end")]),
+        ("<style a=/><p>x</style><script src=/js/ /><p>y", [("p", "y", "page_end")]),
+        ("<script src='/js/'/><textarea a=b/><p>x</textarea><p>y", [("p", "y", "page_end")]),
         ("<title>a <div> b</title><textarea><p>c</TEXTAREA >", []),
         ("<div>a<textarea x='>'><p>&lt;</textarea>b</div>", [("div", "a<p><b", "end_tag")]),
         ("<p>a<textarea><div>b", [("p", "a<div>b", "page_end")]),
