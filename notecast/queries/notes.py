@@ -5,6 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from notecast.operators import audits
+from notecast.operators.changes import row_changes
+from notecast.operators.extraction import extract_notes
 from notecast.plans import notes as loads
 from notecast.queries.context import TODAY
 from notecast.sources.files import work_folder
@@ -20,6 +22,14 @@ def replace_notes_table(spark: SparkSession, folder: str) -> DataFrame:
     return loads.replace_notes(load, Warehouse.scratch(spark))
 
 
+def edition_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the notes gained and lost when the crawled ones replace the stored ones."""
+    warehouse, table = Warehouse.scratch(spark), loads.NOTES_TABLE
+    warehouse.replace(table, scan_notes(spark, folder))
+    warehouse.replace(table, extract_notes(read_pages(spark, folder), on_error="drop"))
+    return row_changes(warehouse.read(table, 1), warehouse.read(table), "product")
+
+
 def merge_page_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored notes after those of freshly fetched pages were replaced."""
     table = page_notes_table(spark, work_folder(spark))

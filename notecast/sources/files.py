@@ -28,6 +28,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in ``path``; none if it does not exist."""
+    system, location = _resolve(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in absolute form, with its file system."""
     system, location = _resolve(spark, path)
@@ -50,11 +57,6 @@ def current_rows(folder: str) -> str:
     return f"{folder}/edition=current"
 
 
-def table_files(spark: SparkSession, path: str) -> str:
-    """``current_rows(path)`` if ``replace_rows`` wrote there, and otherwise ``path`` itself."""
-    return current_rows(path) if exists(spark, current_rows(path)) else path
-
-
 def replace_rows(rows: DataFrame, folder: str, format: str = "parquet", **options: str) -> None:
     """Replace the files at ``current_rows(folder)``, but only once the new ones are whole.
 
@@ -62,6 +64,8 @@ def replace_rows(rows: DataFrame, folder: str, format: str = "parquet", **option
     every task has succeeded. Without rows there is no such partition, so that takes a second write.
     """
     _refuse_overwriting_input(rows, folder)
+    if "edition" in map(str.lower, rows.columns):
+        raise DataFault(f"the column name 'edition' is taken by the subfolder of {folder}")
     written = Observation()
     (
         rows.observe(written, F.count("*").alias("rows"))
@@ -138,10 +142,17 @@ class Ledger:
         records = system.globStatus(pattern)
         if not records:
             return 0, {}
-        newest = records[len(records) - 1].getPath()
-        stream = system.open(newest)
+        newest = records[len(records) - 1].getPath().getName()
+        return self.read(int(newest.removesuffix(".json")))
+
+    def read(self, number: int) -> tuple[int, dict]:
+        """``number`` and its record, which is empty if there is none."""
+        system, location = _resolve(self.spark, f"{self.folder}/{number:010d}.json")
+        if not system.exists(location):
+            return number, {}
+        stream = system.open(location)
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            return number, json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -157,6 +168,8 @@ class Ledger:
         if system.exists(final) or not system.rename(draft, final):
             raise FileExistsError(f"record {number} already exists in {self.folder}")
 
-    def append(self, record: dict) -> None:
-        """Add a record after the newest."""
-        self.write(self.latest()[0] + 1, record)
+    def append(self, record: dict) -> int:
+        """Add a record after the newest, and return its number."""
+        number = self.latest()[0] + 1
+        self.write(number, record)
+        return number

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from notecast import schemas
 from notecast.errors import DataFault, NotReady
 from notecast.session import spread
+from notecast.sources.editions import table_files
 from notecast.sources.files import exists
 
 INPUT_SCHEMAS = {
@@ -29,6 +30,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     Spark would fill such a column with nulls, and the job would replace good data with nothing.
     """
+    path = table_files(spark, path)
     missing = set(schema.names) - set(spark.read.parquet(path).columns)
     if missing:
         raise DataFault(f"{path} lacks the columns {sorted(missing)}")

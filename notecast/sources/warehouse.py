@@ -1,21 +1,30 @@
-"""A catalog namespace of Parquet tables that runs replace as a whole."""
+"""A catalog namespace of Parquet tables that runs replace as a whole, in one step.
+
+Each edition of a table is an external table of its own, and the table's name is an alias that one
+``ALTER VIEW`` moves on. Unlike a change of location, that also switches columns and buckets, and it
+reaches sessions that have cached the old list of files.
+"""
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from notecast.errors import NotReady
-from notecast.sources.files import (
-    Ledger,
-    current_rows,
-    exists,
-    qualified,
-    replace_rows,
-    table_files,
-    work_folder,
-)
+from notecast.errors import DataFault
+from notecast.sources.editions import Edition, Editions, table_files
+from notecast.sources.files import Ledger, qualified, work_folder
+
+# Older editions lose their catalog entry, though not their files.
+LISTED_EDITIONS = 3
+
+
+class Buckets(NamedTuple):
+    """A layout of ``count`` files, hashed and sorted by ``column``."""
+
+    column: str
+    count: int
 
 
 def _plain(name: str) -> str:
@@ -25,9 +34,10 @@ def _plain(name: str) -> str:
 
 
 class Warehouse:
-    """Tables named ``<namespace>.<table>`` and stored in ``<folder>/<table>``.
+    """Tables named ``<namespace>.<table>`` and stored as ``Editions`` in ``<folder>/<table>``.
 
     The files outlive the catalog, so an application with a new, empty catalog finds them again.
+    One writer may replace a table at a time.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, folder: str):
@@ -54,43 +64,98 @@ class Warehouse:
         """The folder of a table."""
         return f"{self.folder}/{_plain(table)}"
 
+    def editions(self, table: str) -> Editions:
+        """All that a table has held."""
+        return Editions(self.spark, self.path(table))
+
     def ensure_namespace(self) -> None:
         """Create the namespace if it is missing."""
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {{folder}}", folder=self.folder
-        )
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create the table or replace all its rows, and return it. A failure keeps the old rows."""
-        replace_rows(rows, self.path(table))
-        # Only the catalog's entry goes, as its columns may have changed.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        return self.spark.table(self.attach(table, self.path(table), rows.schema))
+        if not self.spark.catalog.databaseExists(self.namespace):
+            create = f"CREATE SCHEMA IF NOT EXISTS {self.namespace} LOCATION {{folder}}"
+            self.spark.sql(create, folder=self.folder)
+
+    def replace(
+        self, table: str, rows: DataFrame, buckets: Buckets | None = None, **details
+    ) -> DataFrame:
+        """Create the table or replace its rows and columns; return the new edition as read back.
+
+        A reader finds the old rows until the new ones are whole, and after a failure. ``rows`` may
+        come from the table itself. ``details`` are kept with the edition.
+        """
+        editions = self.editions(table)
+        draft = editions.draft()
+        self.ensure_namespace()
+        if buckets is None:
+            rows.write.parquet(editions.path(draft))
+        else:
+            # Partitions and buckets use the same hash, so each bucket becomes one sorted file.
+            writer = rows.repartition(buckets.count, buckets.column).write.format("parquet")
+            writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
+            writer.saveAsTable(self.name(f"{table}_{draft}"), path=editions.path(draft))
+        edition = editions.publish(draft, rows.schema, buckets=buckets, **details)
+        return self.spark.table(self._switch(table, edition))
+
+    def restore(self, table: str, number: int) -> DataFrame:
+        """Make edition ``number`` of the table current again, copying nothing, and return it."""
+        return self.spark.table(self._switch(table, self.editions(table).restore(number)))
+
+    def read(self, table: str, number: int | None = None) -> DataFrame:
+        """Edition ``number`` of the table, or the current one. Later runs do not change it."""
+        return self.spark.table(self._list_edition(table, self.editions(table).get(number)))
 
     def attach(self, table: str, path: str, schema: StructType) -> str:
         """List existing Parquet files as a table, unless the name is taken; return its name."""
-        self.ensure_namespace()
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) "
-            "USING parquet LOCATION {path}",
-            path=qualified(self.spark, table_files(self.spark, path)),
-        )
-        return self.name(table)
+        return self._list(table, qualified(self.spark, table_files(self.spark, path)), schema)
 
     def is_whole(self, table: str) -> bool:
         """Whether any ``replace`` of the table has run to its end."""
-        return exists(self.spark, current_rows(self.path(table)))
+        return self.editions(table).current() is not None
 
     def finished(self, table: str, schema: StructType) -> str:
-        """The name of a table written by ``replace``; NotReady if no such write finished."""
-        if not self.is_whole(table):
-            raise NotReady(f"{self.name(table)} is missing or only partly written")
-        name = self.attach(table, self.path(table), schema)
-        self.spark.catalog.refreshTable(name)
-        return name
+        """The name of a table written by ``replace``, made to stand for its current edition.
+
+        NotReady if no such write finished, and DataFault if it lacks a column of ``schema``.
+        """
+        edition = self.editions(table).get()
+        if missing := set(schema.names) - set(edition.schema.names):
+            raise DataFault(f"{self.name(table)} lacks the columns {sorted(missing)}")
+        self._switch(table, edition)
+        return self.name(table)
 
     def ensure_view(self, view: str, query: str) -> DataFrame:
         """Define a view unless it exists, in which case its definition stays; return its rows."""
         self.ensure_namespace()
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name(view)} AS {query}")
         return self.spark.table(self.name(view))
+
+    def _list(self, table: str, path: str, schema: StructType, layout: str = "") -> str:
+        self.ensure_namespace()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toNullable().toDDL()}) "
+            f"USING parquet {layout} LOCATION {{path}}",
+            path=path,
+        )
+        return self.name(table)
+
+    def _list_edition(self, table: str, edition: Edition) -> str:
+        layout = ""
+        if edition.details["buckets"]:
+            column, count = edition.details["buckets"]
+            layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS"
+        return self._list(f"{table}_{edition.name}", edition.path, edition.schema, layout)
+
+    def _switch(self, table: str, edition: Edition) -> str:
+        """Point the table's name at ``edition``, and return the edition's own name."""
+        name, source = self.name(table), self._list_edition(table, edition)
+        catalog = self.spark.catalog
+        kind = catalog.getTable(name).tableType if catalog.tableExists(name) else None
+        if kind == "EXTERNAL":
+            # Files that were attached under this name stay where they are.
+            self.spark.sql(f"DROP TABLE {name}")
+        verb = "ALTER" if kind == "VIEW" else "CREATE"
+        self.spark.sql(f"{verb} VIEW {name} AS SELECT * FROM {source}")
+        if edition.number > LISTED_EDITIONS:
+            *listed, oldest = (e.name for e in self.editions(table).history(LISTED_EDITIONS + 1))
+            if oldest not in listed:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}_{oldest}")
+        return source

@@ -148,14 +148,19 @@ def test_a_failed_write_leaves_the_last_good_rows(spark, warehouse, export, pair
         assert_same_rows(read(), [])
 
 
-def test_nothing_is_replaced_by_rows_read_from_itself(spark, warehouse, pairs, tmp_path):
+def test_no_export_is_replaced_by_rows_read_from_itself(pairs, tmp_path):
     export = Export(str(tmp_path / "with space"))
-    published = export.publish("pairs", warehouse.replace("pairs", pairs(("a", 1))))
-    with pytest.raises(DataFault, match="read from it"):
-        warehouse.replace("pairs", spark.read.parquet(warehouse.path("pairs")))
+    published = export.publish("pairs", pairs(("a", 1)))
     with pytest.raises(DataFault, match="read from it"):
         export.publish("pairs", published)
-    assert_same_rows(published.union(spark.table(warehouse.name("pairs"))), [("a", 1)] * 2)
+    assert_same_rows(published, [("a", 1)])
+
+
+def test_a_column_named_edition_is_kept_or_refused(warehouse, export, pairs):
+    rows = pairs(("a", 1)).withColumnRenamed("key", "Edition")
+    assert_same_rows(warehouse.replace("pairs", rows), [("a", 1)])
+    with pytest.raises(DataFault, match="'edition' is taken"):
+        export.publish("pairs", rows)
 
 
 def test_table_names_cannot_leave_the_warehouse(warehouse, pairs):
