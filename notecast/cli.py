@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notecast import schemas
 from notecast.errors import DataFault, NotReady
+from notecast.operators.changes import row_changes
 from notecast.operators.charts import HELP_LINK
 from notecast.plans import crawl as crawling
 from notecast.plans import notes as loads
@@ -20,9 +21,10 @@ from notecast.plans.timeline import run_timeline
 from notecast.plans.training import model_table, retrain_changed_products
 from notecast.queries.index import QUERIES
 from notecast.session import build_session, spread
+from notecast.sources.editions import table_files
 from notecast.sources.exports import FORMAT_OPTIONS, Export
-from notecast.sources.files import table_files
 from notecast.sources.page_notes import assign_pages, page_notes_table
+from notecast.sources.requests import Manners
 from notecast.sources.tables import read_parquet, read_table, stream_table
 from notecast.sources.warehouse import Warehouse
 from notecast.streaming import cadence, forecasts, pages, triggers
@@ -57,15 +59,24 @@ ARGUMENTS = {
     "--today": dict(type=datetime.date.fromisoformat, help="day to work as of, as YYYY-MM-DD"),
     "--run-id": dict(required=True, help="name of the crawl; reuse it to resume a stopped run"),
     "--link": dict(default=HELP_LINK, help="where a click on a forecast point leads"),
-    "--timeout": dict(type=float, default=30.0, help="seconds allowed per fetch"),
+    "--timeout": dict(type=float, default=Manners.timeout, help="seconds allowed per request"),
+    "--pause": dict(type=float, help="seconds between requests to a host: 1, or 0 with --mirror"),
+    "--attempts": dict(type=int, default=Manners.attempts, help="most requests for one url"),
+    "--backoff": dict(type=float, default=Manners.backoff, help="seconds before the first retry"),
+    "--resume": dict(help="new folder for this crawl's progress; name it again after a stop"),
     "--mirror": dict(help="address of a mirror to fetch from instead of the web"),
-    "--tasks": dict(type=int, help="how many tasks fetch, with four connections each"),
+    "--tasks": dict(type=int, help="how many tasks fetch, each from up to 16 hosts at once"),
     "--strict": dict(action="store_true", help="fail on faulty input instead of setting it aside"),
+    "--keep-editions": dict(action="store_true", help="publish as editions, not at a fixed path"),
+    "--keep": dict(type=int, default=2, help="how many of the newest editions are still needed"),
+    "name": dict(help="name of a stored table, such as notes or models"),
+    "edition": dict(type=int, help="number of an edition"),
     "job": dict(choices=REFRESHES),
     "query": dict(choices=QUERIES, metavar="query", help=f"one of: {', '.join(QUERIES)}"),
 }
 STORE = ("--warehouse", "--namespace")
-PUBLISH = ("--export", "--format")
+FETCH = ("--mirror", "--timeout", "--pause", "--attempts", "--backoff", "--tasks")
+PUBLISH = ("--export", "--format", "--keep-editions")
 COPY = ("--output", "--format")
 
 Command = Callable[[SparkSession, argparse.Namespace], dict[str, DataFrame]]
@@ -86,8 +97,18 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.namespace, args.warehouse)
 
 
+def _manners(args: argparse.Namespace) -> Manners:
+    usual_pause = 0 if args.mirror else Manners.pause
+    limits = {name: getattr(args, name) for name in ("attempts", "backoff", "timeout", "tasks")}
+    return Manners(usual_pause if args.pause is None else args.pause, **limits)
+
+
+def _export(args: argparse.Namespace, *subfolder: str) -> Export:
+    return Export("/".join([args.export, *subfolder]), args.format, args.keep_editions)
+
+
 def _chart_exports(args: argparse.Namespace) -> list[Export]:
-    return [Export(f"{args.export}/{chart}", args.format) for chart in ("timeline", "forecast")]
+    return [_export(args, chart) for chart in ("timeline", "forecast")]
 
 
 def _with_copy(args: argparse.Namespace, name: str, rows: DataFrame) -> dict[str, DataFrame]:
@@ -97,23 +118,19 @@ def _with_copy(args: argparse.Namespace, name: str, rows: DataFrame) -> dict[str
     return {name: Export(args.output, args.format).publish(name, rows)}
 
 
-@command("--sources", *STORE, "--timeout", "--mirror", "--tasks")
+@command("--sources", *STORE, *FETCH, "--resume")
 def crawl(spark, args):
-    """Fetch every listed page into the table 'pages'."""
-    sources = read_parquet(spark, args.sources, schemas.SOURCES)
-    fetches = crawling.crawl(
-        sources, _warehouse(spark, args), args.timeout, args.mirror, args.tasks
-    )
-    return {"pages": fetches, "failed fetches": fetches.dropna(subset="error")}
+    """Fetch every listed page into the table 'pages', and log each request in 'requests'."""
+    sources, warehouse = read_parquet(spark, args.sources, schemas.SOURCES), _warehouse(spark, args)
+    written = crawling.run_crawl(sources, warehouse, _manners(args), args.mirror, args.resume)
+    return written | {"failed fetches": written["pages"].dropna(subset="error")}
 
 
-@command("--sources", *STORE, "--timeout", "--mirror", "--tasks", "--strict")
+@command("--sources", *STORE, *FETCH, "--strict")
 def load_sources(spark, args):
     """Fetch every listed page and replace the notes table from them."""
-    sources = read_parquet(spark, args.sources, schemas.SOURCES)
-    return crawling.load_sources(
-        [sources], _warehouse(spark, args), args.strict, args.timeout, args.mirror, args.tasks
-    )
+    sources, warehouse = read_parquet(spark, args.sources, schemas.SOURCES), _warehouse(spark, args)
+    return crawling.load_sources([sources], warehouse, args.strict, _manners(args), args.mirror)
 
 
 @command("--raw", *STORE)
@@ -147,14 +164,14 @@ def load_notes(spark, args):
 @command("--pages", "--catalog", *STORE, *PUBLISH, "--strict")
 def timeline(spark, args):
     """Replace the notes table and the timeline chart's data from a crawl."""
-    warehouse, export = _warehouse(spark, args), Export(args.export, args.format)
+    warehouse, export = _warehouse(spark, args), _export(args)
     return run_timeline(args.pages, args.catalog, warehouse, export, args.strict)
 
 
 @command("--catalog", *STORE, *PUBLISH, "--today", "--link", "--strict")
 def forecast(spark, args):
     """Retrain on the notes table and replace the forecast chart's data."""
-    warehouse, export = _warehouse(spark, args), Export(args.export, args.format)
+    warehouse, export = _warehouse(spark, args), _export(args)
     notes_table = warehouse.finished(loads.NOTES_TABLE, schemas.NOTES)
     return run_forecast(
         notes_table, args.catalog, warehouse, export, args.today, args.link, args.strict
@@ -181,7 +198,32 @@ def rebuild(spark, args):
     """Replace the notes table, the models and the timeline's points from a table of notes."""
     notes = read_parquet(spark, args.notes, schemas.NOTES)
     catalog = read_parquet(spark, args.catalog, schemas.CATALOG)
-    return rebuild_stores(notes, catalog, _warehouse(spark, args), Export(args.export, args.format))
+    return rebuild_stores(notes, catalog, _warehouse(spark, args), _export(args))
+
+
+@command("name", *STORE, "--keep")
+def editions(spark, args):
+    """List the editions of a table, and the folders that are no longer needed."""
+    stored = _warehouse(spark, args).editions(args.name)
+    for edition in stored.history():
+        print(edition.number, edition.published_at, edition.path)
+    for folder in stored.expendable(args.keep):
+        print("expendable", folder)
+    return {}
+
+
+@command("name", "edition", *STORE)
+def compare(spark, args):
+    """Count the rows that a table has gained and lost since one of its editions."""
+    warehouse = _warehouse(spark, args)
+    row_changes(warehouse.read(args.name, args.edition), warehouse.read(args.name)).show()
+    return {}
+
+
+@command("name", "edition", *STORE)
+def restore(spark, args):
+    """Make an earlier edition of a table current again."""
+    return {args.name: _warehouse(spark, args).restore(args.name, args.edition)}
 
 
 @command("--snapshots", "--notes", "--table", *COPY)

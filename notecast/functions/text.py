@@ -49,6 +49,11 @@ def permalink(url: Column | str, anchor: Column | str) -> Column:
     return F.concat(strip(url), F.lit("#"), anchor)
 
 
+def url_host(url: Column | str) -> Column:
+    """What lies between the first ``://`` and the next slash, in lower case; else empty."""
+    return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/]*)", 1))
+
+
 def link_anchor(hyperlink: Column) -> Column:
     """What follows a link's last ``#``; null if it has none."""
     return F.when(hyperlink.contains("#"), F.substring_index(hyperlink, "#", -1))

@@ -2,6 +2,7 @@
 
 import hashlib
 import time
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPException, IncompleteRead
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -17,10 +18,12 @@ class Response(NamedTuple):
     html: str | None = None
     n_bytes: int | None = None
     sha256: str | None = None
+    http_status: int | None = None
+    retry_after: float | None = None
 
 
-def _read(address: str, seconds: float) -> tuple[bytes, str | None]:
-    """The body and its charset. The deadline also ends a body that trickles in without pause."""
+def _read(address: str, seconds: float) -> tuple[bytes, str | None, int]:
+    """The body, its charset and the status. The deadline also ends a body that trickles in."""
     deadline = time.monotonic() + seconds
     with urlopen(address, timeout=seconds) as response:
         chunks = []
@@ -30,7 +33,8 @@ def _read(address: str, seconds: float) -> tuple[bytes, str | None]:
             chunks.append(chunk)
         if getattr(response, "length", None):
             raise IncompleteRead(b"".join(chunks), response.length)
-        return b"".join(chunks), response.headers.get_content_charset()
+        status = getattr(response, "status", None) or 200
+        return b"".join(chunks), response.headers.get_content_charset(), status
 
 
 def _describe(failure: Exception) -> str:
@@ -46,6 +50,17 @@ def _describe(failure: Exception) -> str:
     return "bad_url" if isinstance(failure, ValueError) else "unreachable"
 
 
+def _retry_after(refusal: HTTPError) -> float | None:
+    """The seconds that a server asks to be left alone, which it may give as a date."""
+    value = (refusal.headers or {}).get("Retry-After", "").strip()
+    if value.isdecimal():
+        return float(value)
+    try:
+        return max(mktime_tz(parsedate_tz(value)) - time.time(), 0)
+    except (TypeError, ValueError, OverflowError):
+        return None
+
+
 def download(address: str | None, seconds: float, charset: str | None = None) -> Response:
     """Fetch ``address`` within about ``seconds``. Failures are returned, not raised.
 
@@ -54,8 +69,11 @@ def download(address: str | None, seconds: float, charset: str | None = None) ->
     if address is None:
         return Response("bad_url")
     try:
-        body, declared = _read(address, seconds)
+        body, declared, status = _read(address, seconds)
+    except HTTPError as refusal:
+        wait = _retry_after(refusal)
+        return Response(_describe(refusal), http_status=refusal.code, retry_after=wait)
     except (OSError, ValueError, HTTPException) as failure:
         return Response(_describe(failure))
     html = decode_page(body, charset or declared).html
-    return Response(None, html, len(body), hashlib.sha256(body).hexdigest())
+    return Response(None, html, len(body), hashlib.sha256(body).hexdigest(), status)

@@ -17,23 +17,38 @@ from notecast.operators.extraction import (
 from notecast.plans.notes import NOTES_TABLE
 from notecast.session import run_together
 from notecast.sources.files import intermediates, materialize
+from notecast.sources.requests import Manners, Transport, host_report, last_responses
 from notecast.sources.warehouse import Warehouse
-from notecast.sources.web import decode_pages, fetch_pages
+from notecast.sources.web import decode_pages, request_pages, with_responses
 
 
-def crawl(
+@intermediates()
+def run_crawl(
     sources: DataFrame,
     warehouse: Warehouse,
-    timeout: float = 30.0,
-    mirror: str | None = None,
-    tasks: int | None = None,
-) -> DataFrame:
-    """Fetch every source into the table ``pages`` and report each fetch.
+    manners: Manners | None = None,
+    mirror: str | Transport | None = None,
+    state: str | None = None,
+) -> dict[str, DataFrame]:
+    """Fetch every source, sparing each host and retrying passing failures; return what was written.
 
-    The table has the columns that the timeline job reads; ``page_id`` is the source's id.
+    ``pages`` has one row per source, with the columns that the timeline job reads; ``page_id`` is
+    the source's id. ``requests`` logs every request with its times, and ``hosts`` sums these up.
+    With a new ``state`` folder for each crawl, one that is stopped can be resumed.
     """
-    fetched = fetch_pages(sources, timeout, mirror, tasks)
-    pages = warehouse.replace("pages", fetched.withColumnRenamed("source_id", "page_id"))
+    log = request_pages(sources, manners, mirror, state)
+    pages = with_responses(sources, log).withColumnRenamed("source_id", "page_id")
+    return run_together(
+        warehouse.spark,
+        pages=lambda: warehouse.replace("pages", pages),
+        requests=lambda: warehouse.replace("requests", log.drop("html")),
+        hosts=lambda: warehouse.replace("hosts", host_report(log)),
+    )
+
+
+def crawl(sources: DataFrame, warehouse: Warehouse, **options) -> DataFrame:
+    """``run_crawl``, reporting only how each source's fetch ended."""
+    pages = run_crawl(sources, warehouse, **options)["pages"]
     return pages.withColumnRenamed("page_id", "source_id").drop("html")
 
 
@@ -42,9 +57,8 @@ def load_sources(
     crawl_lists: Sequence[DataFrame],
     warehouse: Warehouse,
     strict: bool = False,
-    timeout: float = 30.0,
-    mirror: str | None = None,
-    tasks: int | None = None,
+    manners: Manners | None = None,
+    mirror: str | Transport | None = None,
 ) -> dict[str, DataFrame]:
     """Fetch every feed of the crawl lists and replace the tables ``notes`` and ``faulty_feeds``.
 
@@ -55,7 +69,7 @@ def load_sources(
     feeds = union_feeds(*crawl_lists).select(
         "source_id", F.col("product").alias("listed_under"), strip("url").alias("url")
     )
-    fetched = fetch_pages(feeds.select("url").distinct(), timeout, mirror, tasks)
+    fetched = last_responses(request_pages(feeds, manners, mirror))
     pages = materialize(with_page_status(outline_pages(fetched.select("url", "error", "html"))))
     tagged = tag_product(feeds.join(pages, "url", "left"), F.col("listed_under"))
     reason = F.coalesce("error", "status", F.lit("bad_url")).alias("reason")

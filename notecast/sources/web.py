@@ -1,7 +1,7 @@
 """Fetching pages from the executors."""
 
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+import hashlib
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from notecast.functions.text import strip
-from notecast.kernels.download import download
+from notecast.kernels.download import Response, download
 from notecast.kernels.encodings import decode_page
-from notecast.schemas import LONG, STRING, struct
-from notecast.session import heavy_width
+from notecast.schemas import STRING, struct
+from notecast.sources.requests import (
+    RESPONSE,
+    Manners,
+    Request,
+    Transport,
+    last_responses,
+    request_all,
+)
 
-RESPONSE = struct(error=STRING, html=STRING, n_bytes=LONG, sha256=STRING)
 DECODED = struct(found_by=STRING, encoding=STRING, html=STRING)
-CONNECTIONS_PER_TASK = 4
-# Bodies are handed to Spark in groups of this many, which bounds a task's memory.
-ROWS_PER_GROUP = 256
-# Some thousands of urls, so that a lost task has little to fetch again.
-LIST_BYTES_PER_TASK = 128 << 10
 
 
 def mirror_name(url: Column) -> Column:
@@ -28,44 +29,53 @@ def mirror_name(url: Column) -> Column:
     return F.sha2(url, 256)
 
 
-def fetch_pages(
-    sources: DataFrame, timeout: float = 30.0, mirror: str | None = None, tasks: int | None = None
+def from_the_web(request: Request) -> Response:
+    """Fetch an http or https url. With any other, a list could read the executors' files."""
+    is_allowed = re.match("(?i)https?://", request.url or "")
+    return download(request.url if is_allowed else None, request.seconds)
+
+
+def from_mirror(mirror: str) -> Transport:
+    """Fetch ``<mirror>/<mirror_name(url)>``, where pages are UTF-8 whatever they declare."""
+
+    def fetch(request: Request) -> Response:
+        if request.url is None:
+            return Response("bad_url")
+        name = hashlib.sha256(request.url.encode()).hexdigest()
+        response = download(f"{mirror}/{name}", request.seconds, "utf-8")
+        return response._replace(http_status=404) if response.error == "not_found" else response
+
+    return fetch
+
+
+def request_pages(
+    sources: DataFrame,
+    manners: Manners | None = None,
+    mirror: str | Transport | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Strip each row's ``url``, fetch it and add ``error``, ``html``, ``n_bytes`` and ``sha256``.
+    """``request_all`` for the stripped urls of ``sources``.
 
-    A fetch has ``timeout`` seconds, and a failure only fills that row's ``error``. All cores fetch
-    unless ``tasks`` asks for fewer, to spare the sites. Listed urls must be http or https, so that
-    a crawl list cannot read the executors' files. With ``mirror``, pages come from
-    ``<mirror>/<mirror_name(url)>`` instead, where they are UTF-8 whatever they declare.
+    ``mirror`` stands in for the web: an address, or a transport of your own. As it is not the
+    listed hosts, it gets no pauses unless ``manners`` ask for them.
     """
-    url = F.col("url")
-    if mirror is None:
-        address = F.when(url.rlike("(?i)^https?://"), url)
-    else:
-        address = F.concat(F.lit(f"{mirror}/"), mirror_name(url))
-    response_type, charset = to_arrow_type(RESPONSE), None if mirror is None else "utf-8"
-
-    def fetch_group(group: pa.RecordBatch, pool: ThreadPoolExecutor) -> pa.RecordBatch:
-        wanted = group["address"].dictionary_encode("encode")
-        answers = pool.map(lambda at: download(at, timeout, charset), wanted.dictionary.to_pylist())
-        responses = pa.array(answers, response_type).take(wanted.indices)
-        return group.append_column("response", responses).drop_columns("address")
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(CONNECTIONS_PER_TASK) as pool:
-            for batch in batches:
-                for start in range(0, len(batch), ROWS_PER_GROUP):
-                    yield fetch_group(batch.slice(start, ROWS_PER_GROUP), pool)
-
-    # Dealt out evenly, whatever their host; sorted, so that repeats of a url share a fetch.
-    requests = (
-        sources.withColumn("url", strip(url))
-        .withColumn("address", address)
-        .repartition(tasks or heavy_width(sources, LIST_BYTES_PER_TASK))
-        .sortWithinPartitions("address")
-    )
-    fetched = requests.mapInArrow(fetch, struct(requests.drop("address").schema, response=RESPONSE))
-    return fetched.select(*sources.columns, "response.*")
+    transport = from_mirror(mirror) if isinstance(mirror, str) else mirror or from_the_web
+    manners = manners or (Manners() if mirror is None else Manners(pause=0))
+    return request_all(sources.select(strip("url").alias("url")), transport, manners, folder)
+
+
+def with_responses(sources: DataFrame, log: DataFrame) -> DataFrame:
+    """Strip each row's ``url`` and add its last ``error``, ``html``, ``n_bytes`` and ``sha256``."""
+    responses = last_responses(log).withColumnRenamed("url", "_requested")
+    listed = sources.drop(*RESPONSE.names).withColumn("url", strip("url"))
+    return listed.join(responses, F.col("url").eqNullSafe(F.col("_requested"))).drop("_requested")
+
+
+def fetch_pages(
+    sources: DataFrame, manners: Manners | None = None, mirror: str | Transport | None = None
+) -> DataFrame:
+    """``sources`` with their pages. A url is fetched once, and a failure only fills ``error``."""
+    return with_responses(sources, request_pages(sources, manners, mirror))
 
 
 def decode_pages(raw: DataFrame) -> DataFrame:

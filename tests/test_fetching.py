@@ -78,11 +78,27 @@ def test_a_crawl_list_cannot_read_local_files(spark, tmp_path):
     ],
 )
 def test_failures_are_named(failure, error):
+    expected = download.Response(error, http_status=getattr(failure, "code", None))
     with patch.object(download, "urlopen", side_effect=failure) as urlopen:
-        assert download.download("https://a.example", 2.5) == (error, None, None, None)
+        assert download.download("https://a.example", 2.5) == expected
     assert urlopen.call_args.kwargs["timeout"] == 2.5
 
 
+@pytest.mark.parametrize(
+    ("value", "seconds"),
+    [
+        ("120", 120),
+        ("Thu, 01 Jan 1970 00:10:00 GMT", 540),
+        ("Thu, 01 Jan 1970 00:00:00 GMT", 0),
+        *[(nonsense, None) for nonsense in ("", "-1", "soon", "Thu, 01 Jan 99999 00:00:00 GMT")],
+    ],
+)
+def test_a_server_may_ask_for_a_rest(value, seconds):
+    refusal = HTTPError("", 429, "", message_from_string(f"Retry-After: {value}"), None)
+    with patch.object(download, "urlopen", side_effect=refusal), patch("time.time", lambda: 60):
+        assert download.download("https://a.example", 1).retry_after == seconds
+
+
 def test_a_body_that_never_ends_runs_out_of_time():
     endless = response(b"")
     endless.read1 = lambda size: time.sleep(0.01) or b"."
@@ -129,6 +145,24 @@ def test_where_an_encoding_is_found(body, found_by, encoding, last):
     assert (page.found_by, page.encoding, page.html[-1:]) == (found_by, encoding, last)
 
 
+@pytest.mark.parametrize(
+    ("label", "body", "text"),
+    [
+        ("windows-874", b"\xe4\xb7\xc2\x85", "ไทย…"),
+        *[(label, b"\x93\xfa\x87\x40", "日①") for label in ("Windows-31J", "x-sjis", "shift_jis")],
+        ("x-gbk", b"\xca\xc0", "世"),
+        *[(label, b"\xa4\xa4\x9d\xef", "中嘅") for label in ("big5-hkscs", "x-x-big5")],
+        ("iso-8859-8-i", b"\xe0", "א"),
+        ("x-mac-cyrillic", b"\x86", "Ж"),
+        *[(label, b"\x8c\x63", "똠") for label in ("euc-kr", "ks_c_5601-1987", "windows-949")],
+    ],
+)
+def test_labels_mean_what_they_mean_to_a_browser(label, body, text):
+    declaration = f"<meta charset={label}>"
+    page = decode_page(declaration.encode() + body)
+    assert (page.found_by, page.html) == ("meta", declaration + text)
+
+
 def test_decoded_pages_are_stored_for_extraction(spark, warehouse):
     raw = [(1, "a", "u", b"caf\xe9"), (2, "a", "v", None)]
     report = decode_raw_pages(spark.createDataFrame(raw, schemas.RAW_PAGES), warehouse)
