@@ -1,5 +1,7 @@
 """Time-series statistics of one series held as an array, oldest value first, as SQL text."""
 
+from statistics import NormalDist
+
 from notecast.functions.vectors import EMPTY, centred, dot, let, skip, total
 
 # A series whose variance is below this counts as constant.
@@ -8,6 +10,13 @@ FLAT_VARIANCE = 1e-9
 KPSS_CRITICAL_VALUE = 0.463
 
 
+def interval_quantile(confidence_level: float) -> float:
+    """How many standard errors an interval reaches to either side."""
+    if not 0 < confidence_level < 1:
+        raise ValueError("confidence_level must be between 0 and 1")
+    return round(NormalDist().inv_cdf((1 + confidence_level) / 2), 10)
+
+
 def _autocovariances(deviations: str, last_lag: str) -> str:
     """Autocovariances at lags 0 to ``last_lag``, which must lie within the series."""
     return f"""transform(sequence(0, {last_lag}), _lag -> aggregate(

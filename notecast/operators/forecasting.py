@@ -1,13 +1,13 @@
 """Forecasts from model rows. The recursions are array expressions: no Python and no shuffle."""
 
 import datetime
-from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from notecast.functions.dates import add_fractional_days, cutoff_date, midnight
 from notecast.functions.frequencies import add_steps
+from notecast.functions.statistics import interval_quantile
 from notecast.functions.vectors import EMPTY, dot, let, recurrence, skip
 from notecast.operators.formulas import derive
 from notecast.operators.models import (
@@ -55,9 +55,9 @@ def forecast(
     The models must be whole; pass imported ones through ``usable_models``. A model trained for a
     shorter horizon fails the job. Bounds are not clamped.
     """
-    if horizon < 1 or not 0 < confidence_level < 1:
-        raise ValueError("horizon must be positive and confidence_level between 0 and 1")
-    quantile = round(NormalDist().inv_cdf((1 + confidence_level) / 2), 10)
+    if horizon < 1:
+        raise ValueError("horizon must be positive")
+    quantile = interval_quantile(confidence_level)
     refusal = f"'{horizon} steps exceed the horizon of ' || horizon || ' set for ' || product"
     return derive(
         models.where("status = 'ok'").selectExpr(
@@ -77,7 +77,7 @@ def forecast(
 
 def next_releases(
     models: DataFrame,
-    today: datetime.date | None = None,
+    today: Column | datetime.date | None = None,
     horizon: int = FORECAST_HORIZON,
     confidence_level: float = CONFIDENCE_LEVEL,
 ) -> DataFrame:
@@ -99,7 +99,7 @@ def next_releases(
 
 
 def next_release_forecast(
-    notes: DataFrame, today: datetime.date | None = None, options: ModelOptions = AUTOMATIC
+    notes: DataFrame, today: Column | datetime.date | None = None, options: ModelOptions = AUTOMATIC
 ) -> DataFrame:
     """The whole forecast as one plan, from notes to each product's next release."""
     return next_releases(fit_models(gap_series(notes), options), today)
