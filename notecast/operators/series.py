@@ -62,8 +62,10 @@ def infer_frequency(points: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _filled_buckets(points: DataFrame, frequency: str | None) -> DataFrame:
-    """The mean of the points in each bucket that has any."""
+def filled_buckets(points: DataFrame, frequency: str | None = None) -> DataFrame:
+    """The mean of the points in each bucket that has any: a regular series with its holes."""
+    if frequency is not None and frequency not in FREQUENCY_NAMES:
+        raise ValueError(f"frequency must be one of {FREQUENCY_NAMES}, not {frequency!r}")
     placed = derive(
         points,
         {"_spacing": SPACING},
@@ -88,10 +90,8 @@ def regularize_series(points: DataFrame, frequency: str | None = None) -> DataFr
     The step is inferred per product unless ``frequency`` names one. Series of fewer than three
     points are left out.
     """
-    if frequency is not None and frequency not in FREQUENCY_NAMES:
-        raise ValueError(f"frequency must be one of {FREQUENCY_NAMES}, not {frequency!r}")
     bridged = derive(
-        _filled_buckets(points, frequency),
+        filled_buckets(points, frequency),
         {
             "span": f"nvl(lead(bucket) {BY_BUCKET} - bucket, 1)",
             "rise": f"nvl(lead(value) {BY_BUCKET} - value, 0D)",

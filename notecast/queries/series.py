@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from notecast.operators import decomposition, diagnostics, series
+from notecast.operators import cycles, decomposition, diagnostics, eras, local_level, series
+from notecast.operators.cadence import release_days
 from notecast.sources.tables import scan_notes
 
 GRID_ROW = ["product", "bucket", "value"]
 
 
+def _observed(spark: SparkSession, folder: str) -> DataFrame:
+    return series.filled_buckets(series.gap_points(scan_notes(spark, folder)))
+
+
 def infer_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The time step of each product's series, or that it is too short to have one."""
     notes = scan_notes(spark, folder)
@@ -46,3 +51,37 @@ def differencing_order(spark: SparkSession, folder: str) -> DataFrame:
 def gap_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each series depends on its own past."""
     return diagnostics.autocorrelation(regularize_series(spark, folder))
+
+
+def pace_eras(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's history as eras of steady pace, with the dates on which the pace changed."""
+    return eras.pace_eras(release_days(scan_notes(spark, folder)))
+
+
+def level_pace_eras(spark: SparkSession, folder: str) -> DataFrame:
+    """Each release gap with its era, and scaled to the pace of the product's latest era."""
+    return eras.level_eras(release_days(scan_notes(spark, folder)))
+
+
+def find_release_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """The length of each series' strongest cycle, and whether it stands out from noise."""
+    return cycles.strongest_cycles(cycles.periodogram(_observed(spark, folder)))
+
+
+def separate_release_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each observed bucket with its trend line and the cycle that was found in its series."""
+    separated = cycles.separate_cycles(_observed(spark, folder))
+    return separated.select(*GRID_ROW, "line", "period", "cycle", "adjusted")
+
+
+def forecast_sparse_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten steps from a local-level model of each series, in which empty buckets are missing."""
+    models = local_level.fit_local_levels(_observed(spark, folder))
+    steps = local_level.forecast_local_levels(models)
+    fit = "observed", "ratio", "sigma2", "loglik"
+    return steps.select("product", "h", *fit, "gap", "gap_lower", "gap_upper")
+
+
+def smooth_sparse_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' level in every bucket, empty ones too, and how well it is known there."""
+    return local_level.smooth_local_levels(local_level.fit_local_levels(_observed(spark, folder)))

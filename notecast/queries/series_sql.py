@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries of ``series``."""
 
-from notecast.queries.common_sql import GRID, SPACINGS
+from notecast.queries.common_sql import CADENCE, GRID, SPACINGS
 
 INFER_FREQUENCY = f"""
 WITH {SPACINGS}
@@ -137,3 +137,123 @@ WITH RECURSIVE {GRID}, series AS (
 )
 SELECT product, lag, r[lag] AS acf, weights[lag] AS pacf FROM orders WHERE lag > 0
 """
+
+ERAS = f"""{CADENCE},
+gaps AS (
+    SELECT product, date, gap, row_number() OVER (PARTITION BY product ORDER BY date) AS place,
+           3 * ln(count(*) OVER whole) * var_pop(gap) OVER whole AS penalty
+    FROM cadence WHERE gap IS NOT NULL WINDOW whole AS (PARTITION BY product)
+), stretches AS (
+    SELECT product, 1::BIGINT AS head, max(place) AS tail FROM gaps GROUP BY product
+    UNION ALL
+    SELECT product, unnest([head, cut + 1]), unnest([cut, tail])
+    FROM (
+        SELECT product, head, tail, min(place) AS cut
+        FROM (
+            SELECT * FROM (
+                SELECT product, head, tail, place, penalty,
+                       (tail - head + 1) * var_pop(gap) OVER whole
+                       - (place - head + 1) * var_pop(gap) OVER (whole ORDER BY place)
+                       - (tail - place) * var_pop(gap) OVER later AS gain
+                FROM stretches JOIN gaps USING (product) WHERE place BETWEEN head AND tail
+                WINDOW whole AS (PARTITION BY product, head),
+                    later AS (whole ORDER BY place ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+            )
+            WHERE place - head >= 2 AND tail - place >= 3
+            WINDOW whole AS (PARTITION BY product, head)
+            QUALIFY max(gain) OVER whole > penalty + 1e-6 AND gain >= max(gain) OVER whole - 1e-6
+        )
+        GROUP BY product, head, tail
+    )
+), eras AS (
+    SELECT gaps.*, (count(head) OVER (PARTITION BY gaps.product ORDER BY place))::INT AS era
+    FROM gaps LEFT JOIN (SELECT DISTINCT product, head FROM stretches) starts
+        ON starts.product = gaps.product AND head = place
+)"""
+
+PACE_ERAS = f"""
+WITH RECURSIVE {ERAS}
+SELECT product, era, min(date) AS from_date, max(date + gap::INT) AS to_date, count(*) AS gaps,
+       avg(gap) AS mean_gap
+FROM eras GROUP BY product, era
+"""
+
+LEVEL_PACE_ERAS = f"""
+WITH RECURSIVE {ERAS}
+SELECT *, gap / mean_gap * arg_max(mean_gap, date) OVER (PARTITION BY product) AS adjusted
+FROM (
+    SELECT product, date, gap, era, avg(gap) OVER (PARTITION BY product, era) AS mean_gap FROM eras
+)
+"""
+
+PEAKS = f"""{GRID},
+detrended AS (
+    SELECT product, frequency, bucket, value, max(bucket) OVER whole + 1 AS n,
+           regr_intercept(value, bucket) OVER whole + regr_slope(value, bucket) OVER whole * bucket
+               AS line,
+           value - line AS e
+    FROM grid WHERE NOT interpolated WINDOW whole AS (PARTITION BY product)
+), powers AS (
+    SELECT product, k,
+           (sum(e * cos(2 * pi() * k * bucket / n)) ^ 2
+            + sum(e * sin(2 * pi() * k * bucket / n)) ^ 2) / sum(e * e) AS power
+    FROM (SELECT *, unnest(range(3, n // 2 + 1))::INT AS k FROM detrended)
+    GROUP BY product, k HAVING avg(e * e) >= 1e-9
+    QUALIFY power >= max(power) OVER (PARTITION BY product) - 1e-6
+), peaks AS (
+    SELECT product, frequency, n, observed, cycles, n / cycles AS period, power,
+           CASE WHEN power IS NULL THEN false ELSE power > ln(100 * (n // 2 - 2)) END AS periodic
+    FROM (SELECT product, frequency, n, count(*)::INT AS observed FROM detrended GROUP BY ALL)
+    LEFT JOIN (SELECT product, min(k) AS cycles, arg_min(power, k) AS power FROM powers GROUP BY 1)
+        USING (product)
+)"""
+
+FIND_RELEASE_CYCLES = f"WITH {PEAKS} SELECT * FROM peaks"
+
+SEPARATE_RELEASE_CYCLES = f"""
+WITH {PEAKS}, angles AS (
+    SELECT product, bucket, value, line, e, period, 2 * pi() * bucket / period AS angle
+    FROM detrended LEFT JOIN (SELECT product, period FROM peaks WHERE periodic) USING (product)
+), waves AS (
+    -- Shifted by this angle, the two waves are orthogonal over the observed buckets.
+    SELECT *, atan2(sum(sin(2 * angle)) OVER whole, sum(cos(2 * angle)) OVER whole) / 2 AS shift,
+           cos(angle - shift) AS c, sin(angle - shift) AS s
+    FROM angles WINDOW whole AS (PARTITION BY product)
+)
+SELECT product, bucket, value, line, period,
+       coalesce(c * sum(e * c) OVER whole / sum(c * c) OVER whole, 0)
+       + CASE WHEN sum(s * s) OVER whole > 1e-9
+              THEN s * sum(e * s) OVER whole / sum(s * s) OVER whole ELSE 0 END AS cycle,
+       value - cycle AS adjusted
+FROM waves WINDOW whole AS (PARTITION BY product)
+"""
+
+FORECAST_SPARSE_SERIES = f"""
+WITH RECURSIVE {GRID}, seen AS MATERIALIZED (
+    SELECT product, value, bucket - lag(bucket) OVER in_order AS g, rank() OVER in_order AS place,
+           (count(*) OVER whole)::INT AS observed, var_pop(value) OVER whole < 1e-9 AS is_flat
+    FROM filled WINDOW whole AS (PARTITION BY product), in_order AS (whole ORDER BY bucket)
+), states AS (
+    SELECT product, place, pow(10, j / 10) AS ratio, value AS a, 1::DOUBLE AS p,
+           0::DOUBLE AS squares, 0::DOUBLE AS logs
+    FROM seen, range(-40, 41) AS tenths(j) WHERE place = 1 AND (j = 0 OR NOT is_flat)
+    UNION ALL
+    SELECT product, place + 1, ratio, a + (1 - 1 / f) * v, 1 - 1 / f, squares + v * v / f,
+           logs + ln(f)
+    FROM (
+        SELECT states.*, p + g * ratio + 1 AS f, value - a AS v
+        FROM states JOIN seen ON seen.product = states.product AND seen.place = states.place + 1
+    )
+), fits AS (
+    SELECT product, observed, ratio, a, p, if(is_flat, 0, squares / (observed - 1)) AS sigma2,
+           if(is_flat, NULL, -((observed - 1) * (ln(2 * pi() * sigma2) + 1) + logs) / 2) AS loglik
+    FROM states JOIN seen USING (product, place) WHERE place = observed
+    QUALIFY is_flat OR loglik >= max(loglik) OVER (PARTITION BY product) - 1e-6
+), steps AS (
+    SELECT *, 1.2815515655 * sqrt(sigma2 * (p + h * ratio + 1)) AS reach
+    FROM fits, range(1, 11) AS ahead(h) QUALIFY ratio = min(ratio) OVER (PARTITION BY product)
+)
+SELECT product, h::INT AS h, observed, ratio, sigma2, loglik, a AS gap, a - reach AS gap_lower,
+       a + reach AS gap_upper
+FROM steps
+"""

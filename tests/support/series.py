@@ -31,6 +31,24 @@ def series_of(folder: str) -> dict[str, tuple[str, list[date], np.ndarray]]:
     }
 
 
+def daily_buckets(spark, **series: dict[int, float]):
+    """Rows like those of ``filled_buckets``, from each product's values by bucket."""
+    rows = [
+        (product, "day", date(2020, 1, 1), int(bucket), float(value))
+        for product, values in series.items()
+        for bucket, value in values.items()
+    ]
+    schema = "product string, frequency string, origin date, bucket int, value double"
+    return spark.createDataFrame(rows, schema)
+
+
+def with_holes(values: np.ndarray, share: float, seed: int) -> dict[int, float]:
+    """The values by bucket, without about ``share`` of those between the first and the last."""
+    kept = np.random.default_rng(seed).random(len(values)) >= share
+    kept[[0, -1]] = True
+    return dict(zip(np.flatnonzero(kept).tolist(), values[kept].tolist()))
+
+
 def step_after(model: dict, steps: int) -> date | None:
     if model["origin"] is None or model["frequency"] not in STEPS:
         return None

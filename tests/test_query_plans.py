@@ -1,7 +1,5 @@
 """Properties of the physical plans that decide whether a job still works on a large cluster."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -16,9 +14,9 @@ from notecast.operators.model_checks import usable_models
 from notecast.operators.models import fit_models, with_short_series
 from notecast.operators.series import gap_series
 from notecast.operators.snapshots import latest_per_page, successful
-from notecast.queries import cadence, forecasts, models
-from notecast.sources.files import materialize
+from notecast.queries import cadence, forecasts, models, series
 from notecast.sources.tables import read_table, scan_notes
+from tests.support.plans import operators, plan_of, with_hot_product
 
 # Small enough that the sample tables count as large, and their largest partition as skewed.
 LARGE_CLUSTER = {
@@ -30,22 +28,6 @@ LARGE_CLUSTER = {
 }
 
 
-def plan_of(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
-def operators(frame) -> list[str]:
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
-
-
-def with_hot_product(rows):
-    """``rows`` and eight copies of them under one product, in as many files."""
-    hot = rows.withColumn("product", F.explode(F.array_repeat(F.lit("hot"), 8)))
-    return materialize(rows.union(hot).repartition(8))
-
-
 def test_extraction_needs_no_shuffle(spark, sample_folder):
     found = operators(extract_notes(read_table(spark, sample_folder, "release_pages")))
     assert found.count("MapInArrow") == 1 and "Exchange" not in found
@@ -130,3 +112,19 @@ def test_joins_split_a_hot_product_when_nothing_can_be_broadcast(
     frame = operator(rows)
     frame.collect()
     assert "skew=true" in plan_of(frame) and "Broadcast" not in plan_of(frame)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        series.pace_eras,
+        series.level_pace_eras,
+        series.find_release_cycles,
+        series.forecast_sparse_series,
+        series.smooth_sparse_series,
+    ],
+)
+def test_only_release_days_are_shuffled_for_these_analyses(spark, sample_folder, query):
+    found = operators(query(spark, sample_folder))
+    assert found.count("Scan") == 1 and found.count("Exchange") == 2
+    assert not [name for name in found if re.search("Python|Arrow|Pandas", name)]
