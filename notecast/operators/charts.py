@@ -33,9 +33,9 @@ def _count(rows: DataFrame) -> Column:
     return F.sum("notes") if "notes" in rows.columns else F.count("*")
 
 
-def lookup_product(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def lookup_product(rows: DataFrame, catalog: DataFrame, key: str = "product") -> DataFrame:
     """The rows of known products, with ``productname`` and ``colors``."""
-    return rows.join(catalog, "product")
+    return rows.join(catalog, key)
 
 
 def unknown_products(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def select_product(rows: DataFrame, product: Column | str) -> DataFrame:
     return rows.where(F.col("product") == product)
 
 
-def timeline_points(notes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One point per dated note of a known product."""
-    return lookup_product(dated(notes), catalog).select(
+def timeline_points(notes: DataFrame, catalog: DataFrame, key: str = "product") -> DataFrame:
+    """One point per dated note of a known product, which is looked up by ``key``."""
+    return lookup_product(dated(notes), catalog, key).select(
         "date",
         F.col("release_type").alias("release"),
         F.col("description").alias("tip"),

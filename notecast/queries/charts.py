@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from notecast.operators import charts
 from notecast.operators.forecast_steps import before_cutoff, choose_steps, forecast_rows, newest_run
 from notecast.plans import publishing
+from notecast.plans.bucketing import BucketedNotes, bucket_notes
 from notecast.plans.timeline import run_timeline
 from notecast.queries.context import scratch_export
 from notecast.sources.tables import read_table, scan_notes, table_path
@@ -19,6 +20,11 @@ def _newest_run(spark: SparkSession, folder: str) -> DataFrame:
     return newest_run(read_table(spark, folder, "forecast_steps"))
 
 
+def _bucketed(spark: SparkSession, folder: str) -> BucketedNotes:
+    notes, catalog = scan_notes(spark, folder), _catalog(spark, folder)
+    return bucket_notes(notes, catalog, Warehouse.scratch(spark))
+
+
 def timeline_job(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The points that a whole timeline run over the crawled pages publishes."""
     written = run_timeline(
@@ -39,6 +45,21 @@ def export_timeline(spark: SparkSession, folder: str, strict: bool = False) -> D
     )
 
 
+def bucketed_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """All chart points from notes and catalog in matching buckets, joined without an exchange."""
+    return _bucketed(spark, folder).timeline_points()
+
+
+def bucketed_product_points(
+    spark: SparkSession, folder: str, product: str | None = None
+) -> DataFrame:
+    """One product's chart points, read from its buckets alone; by default the busiest one's."""
+    stored = _bucketed(spark, folder)
+    if product is None:
+        product = spark.range(1).select(charts.busiest_product(stored.scan())).first()[0]
+    return stored.only(product).timeline_points()
+
+
 def export_forecast_points(
     spark: SparkSession, folder: str, link: str = charts.HELP_LINK, strict: bool = False
 ) -> DataFrame:

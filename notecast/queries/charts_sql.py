@@ -96,3 +96,10 @@ SELECT *, (sum(notes) OVER (PARTITION BY release_type ORDER BY month))::BIGINT A
        notes / nullif(sum(notes) OVER (PARTITION BY month), 0) AS share
 FROM counted
 """
+
+BUCKETED_TIMELINE = EXPORT_TIMELINE
+
+BUCKETED_PRODUCT_POINTS = f"""
+SELECT * FROM ({EXPORT_TIMELINE})
+WHERE product = (SELECT product FROM release_notes GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+"""
