@@ -48,9 +48,14 @@ def day_gap(end: Column | str, start: Column | str) -> Column:
     return F.datediff(end, start).cast("long")
 
 
+def seconds_between(end: Column, start: Column) -> Column:
+    """Seconds from one timestamp to another, exact to the microsecond."""
+    return (end - start).cast("decimal(20, 6)").cast("double")
+
+
 def fractional_days(end: Column, start: Column) -> Column:
     """Days from one timestamp to another, exact to the microsecond."""
-    return (end - start).cast("decimal(20, 6)").cast("double") / 86400
+    return seconds_between(end, start) / 86400
 
 
 def as_of_date(today: Column | datetime.date | None = None) -> Column:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from notecast.operators.forecast_steps import TARGET_VALUES
+from notecast.operators.handoffs import TIME_LIMIT, answer_runs, handoff_statuses
 from notecast.operators.snapshots import digest
 from notecast.queries.context import TODAY, scratch_export
 from notecast.sources.files import work_folder
 from notecast.sources.tables import read_table, stream_table
 from notecast.sources.warehouse import Warehouse
-from notecast.streaming import cadence, forecasts, pages, triggers
+from notecast.streaming import cadence, forecasts, handoffs, pages, triggers
 
 CHART_COLUMNS = [
     *("part", "position", "product", "productname", "colors"),
@@ -107,3 +108,18 @@ def replay_triggered_runs(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "page_snapshots"),
         work_folder(spark),
     )
+
+
+def stream_run_handoffs(
+    spark: SparkSession, folder: str, limit: datetime.timedelta = TIME_LIMIT
+) -> DataFrame:
+    """Which timeline runs started their forecast run in time, and which forecasts had no cause."""
+    messages = stream_table(spark, folder, "run_triggers")
+    return handoffs.refresh_handoffs(messages, work_folder(spark), limit)
+
+
+def audit_run_handoffs(
+    spark: SparkSession, folder: str, limit: datetime.timedelta = TIME_LIMIT
+) -> DataFrame:
+    """The same in one batch over an archive of messages, with no state to keep."""
+    return handoff_statuses(answer_runs(read_table(spark, folder, "run_triggers"), limit))

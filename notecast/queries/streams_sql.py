@@ -32,3 +32,24 @@ QUALIFY row_number() OVER (
              prediction_interval_lower_bound DESC, prediction_interval_upper_bound DESC
 ) = 1
 """
+
+STREAM_RUN_HANDOFFS = """
+WITH messages AS (SELECT DISTINCT message_id, topic, published_at FROM run_triggers),
+asked AS (
+    SELECT t.message_id, t.published_at,
+           if(f.message_id IS NULL, 'unanswered', 'answered') AS status,
+           f.message_id AS forecast_id,
+           (epoch_us(f.published_at) - epoch_us(t.published_at)) / 1e6 AS delay_seconds
+    FROM messages t
+    LEFT JOIN messages f ON f.topic = 'forecast'
+        AND f.published_at BETWEEN t.published_at AND t.published_at + INTERVAL 240 SECOND
+    WHERE t.topic = 'timeline'
+    QUALIFY row_number() OVER (PARTITION BY t.message_id ORDER BY f.published_at, f.message_id) = 1
+)
+SELECT * FROM asked
+UNION ALL
+SELECT m.message_id, m.published_at, 'unprompted', NULL, NULL
+FROM messages m ANTI JOIN asked ON m.message_id = forecast_id WHERE topic = 'forecast'
+"""
+
+AUDIT_RUN_HANDOFFS = STREAM_RUN_HANDOFFS
