@@ -15,6 +15,8 @@ from notecast.operators.changes import row_changes
 from notecast.operators.charts import HELP_LINK
 from notecast.plans import crawl as crawling
 from notecast.plans import notes as loads
+from notecast.plans.bucketing import BucketedNotes, bucket_notes
+from notecast.plans.calibration import run_calibrated_forecast
 from notecast.plans.forecast import run_forecast, run_timeline_then_forecast
 from notecast.plans.rebuild import rebuild_stores
 from notecast.plans.timeline import run_timeline
@@ -27,7 +29,7 @@ from notecast.sources.page_notes import assign_pages, page_notes_table
 from notecast.sources.requests import Manners
 from notecast.sources.tables import read_parquet, read_table, stream_table
 from notecast.sources.warehouse import Warehouse
-from notecast.streaming import cadence, forecasts, pages, triggers
+from notecast.streaming import cadence, forecasts, handoffs, pages, triggers
 
 # The incremental jobs that need only a stream and a folder, with the table that feeds them.
 REFRESHES = {
@@ -37,6 +39,7 @@ REFRESHES = {
     "fetch-windows": (pages.refresh_fetch_windows, "page_snapshots"),
     "cadence": (cadence.refresh_cadence, "release_notes"),
     "next-release": (forecasts.refresh_next_release, "forecast_steps"),
+    "handoffs": (handoffs.refresh_handoffs, "run_triggers"),
 }
 
 ARGUMENTS = {
@@ -58,6 +61,9 @@ ARGUMENTS = {
     "--format": dict(default="json", choices=FORMAT_OPTIONS, help="format of what is published"),
     "--today": dict(type=datetime.date.fromisoformat, help="day to work as of, as YYYY-MM-DD"),
     "--run-id": dict(required=True, help="name of the crawl; reuse it to resume a stopped run"),
+    "--coverage": dict(type=float, default=0.8, help="share of releases that bounds should hold"),
+    "--buckets": dict(type=int, help="number of buckets; by default it follows that of the notes"),
+    "--product": dict(help="the one product to publish"),
     "--link": dict(default=HELP_LINK, help="where a click on a forecast point leads"),
     "--timeout": dict(type=float, default=Manners.timeout, help="seconds allowed per request"),
     "--pause": dict(type=float, help="seconds between requests to a host: 1, or 0 with --mirror"),
@@ -178,6 +184,32 @@ def forecast(spark, args):
     )
 
 
+@command("--catalog", *STORE, *PUBLISH, "--today", "--coverage", "--strict")
+def calibrate(spark, args):
+    """Publish next releases with bounds that are calibrated on replays of earlier days."""
+    warehouse = _warehouse(spark, args)
+    stores = warehouse.finished(loads.NOTES_TABLE, schemas.NOTES), args.catalog, warehouse
+    return run_calibrated_forecast(
+        *stores, _export(args), args.today, args.coverage, strict=args.strict
+    )
+
+
+@command("--notes", "--catalog", *STORE, "--buckets")
+def bucket(spark, args):
+    """Store notes and catalog in matching buckets."""
+    notes = read_parquet(spark, args.notes, schemas.NOTES)
+    catalog = read_parquet(spark, args.catalog, schemas.CATALOG)
+    return {"notes": bucket_notes(notes, catalog, _warehouse(spark, args), args.buckets).scan()}
+
+
+@command(*STORE, *PUBLISH, "--product")
+def points(spark, args):
+    """Publish the timeline's points, or one product's, from the tables that 'bucket' stored."""
+    stored = BucketedNotes.open(_warehouse(spark, args))
+    chosen = stored if args.product is None else stored.only(args.product)
+    return {"points": _export(args).publish("points", chosen.timeline_points())}
+
+
 @command("--pages", "--catalog", *STORE, *PUBLISH, "--run-id", "--today", "--link", "--strict")
 def run(spark, args):
     """The timeline and then the forecast, published in <export>/timeline and <export>/forecast."""

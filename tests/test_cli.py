@@ -70,6 +70,7 @@ def test_the_forecast_waits_for_a_timeline_run(run, tmp_path):
         "refresh cadence --input --state --output",
         "refresh-forecast --input --state --warehouse --namespace --export --today",
         "refresh-charts --input --catalog --state --warehouse --namespace --export --today",
+        "refresh handoffs --input --state",
         "replay --input --state",
         "report overdue_products --input --output --today",
     ],
@@ -87,6 +88,28 @@ def test_merged_notes_are_published(run):
     assert status == 0 and re.search(r"forecast_points: [1-9]", printed)
 
 
+def test_a_bad_load_is_compared_and_undone(run, spark, warehouse):
+    store = "--warehouse --namespace"
+    assert run(f"load-notes --notes {store}")[0] == 0
+    loaded = spark.table(warehouse.name("notes")).count()
+    assert "notes: 0 rows" in run(f"load-sources --sources --mirror {store}")[1]
+    assert re.search(rf"{loaded}\| +0\| +0\| +{loaded}\|", run(f"compare notes 1 {store}")[1])
+    assert run(f"restore notes 1 {store}") == (0, f"notes: {loaded} rows\n")
+    listing = run(f"editions notes {store} --keep=1")[1]
+    assert [line.split()[0] for line in listing.splitlines()] == ["3", "2", "1", "expendable"]
+    assert run(f"restore notes 7 {store}")[0] == 1
+
+
+def test_calibrated_and_bucketed_results_are_published(run):
+    store = "--warehouse --namespace"
+    assert run(f"points {store} --export")[0] == 1
+    assert run(f"bucket --notes --catalog {store} --buckets=4")[0] == 0
+    assert run(f"points {store} --export --product=weekly") == (0, "points: 31 rows\n")
+    assert run(f"load-notes --notes {store}")[0] == 0
+    printed = run(f"calibrate --catalog {store} --export --today --keep-editions")[1]
+    assert re.match("calibrated_forecasts: [1-9]", printed)
+
+
 def test_saved_pages_are_loaded(run, tmp_path):
     (tmp_path / "saved").mkdir()
     (tmp_path / "saved" / "a.html").write_text(SHOWCASE)
