@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from notecast.llm.kernels.edit_search import PieceIndex, normalize, word_windows
+from notecast.llm.kernels.edit_search import PieceIndex, at_word_ends, normalize, word_windows
 from notecast.llm.prefix_sums import with_prefix_sums
 from notecast.llm.steps import digest, pack, store, stored_step, unpack
 from notecast.session import shuffle_partitions
@@ -20,23 +20,21 @@ HITS = pa.schema({"key": pa.binary(), "pattern_key": pa.binary(), "distance": pa
 HITS_DDL = "key binary, pattern_key binary, distance int"
 
 
-def _patterns(benchmark: DataFrame, min_bytes: int, window_words: int | None) -> DataFrame:
+def _patterns(benchmark: DataFrame, window_words: int | None, window_bytes: int) -> DataFrame:
     """The distinct pairs of ``item_id`` and normalized ``pattern``, with its ``pattern_key``."""
 
-    @F.arrow_udf("string")
-    def normalized(texts: pa.Array) -> pa.Array:
-        return pa.array([normalize(text or "") for text in texts.to_pylist()], pa.string())
+    def patterns_of(item: str) -> list[str]:
+        windows = word_windows(item, window_words, window_bytes) if window_words else ()
+        return [at_word_ends(pattern) for pattern in (item, *windows) if pattern]
 
     @F.arrow_udf("array<string>")
-    def with_windows(texts: pa.Array) -> pa.Array:
-        parts = [[t, *word_windows(t, window_words, WINDOW_BYTES)] for t in texts.to_pylist()]
-        return pa.array(parts, pa.list_(pa.string()))
+    def patterns(texts: pa.Array) -> pa.Array:
+        lists = [patterns_of(normalize(text or "")) for text in texts.to_pylist()]
+        return pa.array(lists, pa.list_(pa.string()))
 
-    items = benchmark.select("item_id", normalized(F.make_valid_utf8("text")).alias("pattern"))
-    usable = items.where(F.octet_length("pattern") >= max(min_bytes, 1))
-    if window_words:
-        usable = usable.select("item_id", F.explode(with_windows("pattern")).alias("pattern"))
-    return usable.distinct().withColumn("pattern_key", digest("pattern"))
+    listed = F.explode(patterns(F.make_valid_utf8("text"))).alias("pattern")
+    items = benchmark.select("item_id", listed).distinct()
+    return items.withColumn("pattern_key", digest("pattern"))
 
 
 def _search_block(texts: DataFrame, block: DataFrame, error_rate: float) -> DataFrame:
@@ -51,7 +49,7 @@ def _search_block(texts: DataFrame, block: DataFrame, error_rate: float) -> Data
             hits = [
                 {"key": key.as_py(), "pattern_key": keys[number], "distance": distance}
                 for key, text in zip(batch["key"], batch["text"])
-                for number, distance in index.search(normalize(text.as_py()))
+                for number, distance in index.search(f" {normalize(text.as_py())} ")
             ]
             yield pa.RecordBatch.from_pylist(hits, HITS)
 
@@ -65,13 +63,13 @@ def _matches(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float,
-    min_bytes: int,
     block_chars: int,
     window_words: int | None,
+    window_bytes: int,
 ) -> DataFrame:
     """The ``matches`` of each distinct text that has any, by its ``key``."""
     spark = docs.sparkSession
-    items = store(_patterns(benchmark, min_bytes, window_words))
+    items = store(_patterns(benchmark, window_words, window_bytes))
     patterns = items.drop("item_id").distinct().withColumn("chars", F.length("pattern"))
     spread = F.pmod(F.xxhash64("pattern_key"), shuffle_partitions(spark))
     placed = with_prefix_sums(patterns, spread, ["pattern_key"], ["chars"])
@@ -83,13 +81,17 @@ def _matches(
         _search_block(texts, blocks.where(F.col("number") == number), error_rate)
         for number in blocks.agg(F.collect_set("number")).first()[0]
     ]
+    size = F.octet_length(F.trim("pattern"))
     return (
         reduce(DataFrame.union, hits or [spark.createDataFrame([], HITS_DDL)])
         .join(items, "pattern_key")
         .groupBy("key", "item_id")
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min("distance").alias("distance"), F.max(size).alias("size"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("matches"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("matches"),
+            F.max("size").alias("matched_bytes"),
+        )
     )
 
 
@@ -97,9 +99,9 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = 0.1,
-    min_bytes: int = 20,
     block_chars: int = BLOCK_CHARS,
     window_words: int | None = None,
+    window_bytes: int = WINDOW_BYTES,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``: ``item_id`` and ``distance`` of each item in ``text``.
 
@@ -109,28 +111,34 @@ def find_contamination(
     blocks of ``block_chars`` characters plus at most one item, and each block is one pass.
 
     With ``window_words``, a part of an item counts too: any so many consecutive words, and more
-    where these have under ``WINDOW_BYTES`` bytes, at the same ``error_rate``. ``distance`` is then
+    where these have under ``window_bytes`` bytes, at the same ``error_rate``. ``distance`` is then
     the least over the item and its windows.
 
-    Items that are null or have under ``min_bytes`` bytes of UTF-8 once normalized, such as "Yes",
-    are no evidence and match nothing; bytes, because a few Chinese characters make a question. A
-    null or empty text matches nothing. An id that several items share is listed once, with its
-    least distance; null ids count as one id. Repeated rows get the same result, and empty tables
-    give no matches or no rows. Other columns are kept unless a result replaces them.
+    Every item with a word is searched. One of under 20 bytes must match with the spaces around it,
+    for which the ends of a text count. ``matched_bytes`` is the UTF-8 size of the longest item or
+    window found, so that a caller can disregard the likes of "Yes".
+
+    A null or empty text matches nothing, and a very long one is searched whole. An id that several
+    items share is listed once, with its least distance; null ids count as one id. Repeated rows get
+    the same result, and empty tables give no matches or no rows. Other columns are kept unless a
+    result replaces them.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be between 0 and 0.5")
     if window_words is not None and window_words < 1:
         raise ValueError("window_words must be at least 1")
-    found = _matches(docs, benchmark, error_rate, min_bytes, block_chars, window_words)
+    found = _matches(docs, benchmark, error_rate, block_chars, window_words, window_bytes)
     return unpack(
         pack(docs, digest("text").alias("key")).join(found, "key", "left"),
         contaminated=F.col("matches").isNotNull(),
         matches=F.coalesce("matches", F.array()),
+        matched_bytes=F.zeroifnull("matched_bytes"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows in which ``find_contamination`` finds nothing, with their own columns."""
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_bytes: int = 1, **options
+) -> DataFrame:
+    """The rows, with their own columns, in which ``find_contamination`` finds no ``min_bytes``."""
     judged = find_contamination(pack(docs, "text"), benchmark, **options)
-    return unpack(judged.where(~F.col("contaminated")))
+    return unpack(judged.where(~F.col("contaminated") | (F.col("matched_bytes") < min_bytes)))

@@ -15,6 +15,8 @@ HITS_AT_ONCE = 1024
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese use no spaces, so each character is a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
 WORD = re.compile(f"[{UNSPACED}]|[^ {UNSPACED}]+")
+# A pattern of fewer bytes could lie inside other words by chance.
+SHORT_BYTES = 20
 
 
 def normalize(text: str) -> str:
@@ -22,6 +24,13 @@ def normalize(text: str) -> str:
     return b" ".join(text.casefold().encode().translate(PUNCTUATION_TO_SPACE).split()).decode()
 
 
+def at_word_ends(pattern: str) -> str:
+    """A short pattern with a space at each end whose script uses spaces; others as they are."""
+    if len(pattern.encode()) >= SHORT_BYTES:
+        return pattern
+    return re.sub(f"^(?![{UNSPACED}])|(?<![{UNSPACED}])$", " ", pattern)
+
+
 def word_windows(text: str, words: int, min_bytes: int) -> Iterator[str]:
     """From each word of a normalized text, the shortest passage of so many words and bytes."""
     spans = [word.span() for word in WORD.finditer(text)]
@@ -77,7 +86,7 @@ class PieceIndex:
 
     def __init__(self, patterns: Sequence[str], error_rate: float):
         self.patterns = patterns
-        self.budgets = [int(len(pattern) * error_rate + 1e-9) for pattern in patterns]
+        self.budgets = [int(len(pattern.strip(" ")) * error_rate + 1e-9) for pattern in patterns]
         uses = defaultdict(list)
         for number, (pattern, budget) in enumerate(zip(patterns, self.budgets)):
             cuts, low = _even_cuts(len(pattern), budget + 1), _low_bytes(pattern)

@@ -50,6 +50,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.col("matches.item_id").alias("item_ids"),
         F.array_min("matches.distance").alias("least_distance"),
+        "matched_bytes",
     )
 
 
