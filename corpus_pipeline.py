@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns that they were given, whatever their names, and an empty table
-passes through every stage as an empty table.
+but the last return the columns that they were given, whatever their names. Every stage reads very
+long texts whole, and an empty table passes through as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +11,34 @@ from pyspark.sql import functions as F
 from notecast.llm.decontamination import drop_contaminated
 from notecast.llm.jaccard import drop_near_duplicates
 from notecast.llm.line_dedup import BOILERPLATE_COPIES, dedup_lines
-from notecast.llm.quality import drop_low_quality
+from notecast.llm.quality import QualityRules, drop_low_quality
 from notecast.llm.queries import PIECE_MODEL, read_corpus_table
 from notecast.llm.sentence_pieces import encode_pieces
 from notecast.llm.steps import pack, store, unpack
 from notecast.llm.vocabularies import vocabulary_path
 from notecast.sources.files import intermediate_path, intermediates
 
+# A benchmark item shorter than this, such as "Yes", turns up in clean documents by chance.
+LEAK_BYTES = 10
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and all of a ``source`` that mostly fails."""
+    """Drop null, short and repetitive texts, and all of a ``source`` that mostly fails.
+
+    Empty texts are short. Repeated rows stay or go together, and a tie with a threshold passes.
+    """
     return drop_low_quality(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs and boilerplate; drop the documents this empties.
+    """Delete later copies of repeated line runs and boilerplate.
 
-    ``n_chars`` is counted anew where the text changed. Null and empty texts pass unchanged.
+    A document goes if that empties it, or takes it below the words that the quality rules ask for.
+    ``n_chars`` is counted anew where the text changed. Null and empty texts pass unchanged. Later
+    means by id and then by line, and rows equal in id and text are treated alike.
     """
-    rows = pack(docs, "doc_id", "text")
+    is_long = F.col("text").rlike(rf"\A(?:\s*+\S++){{{QualityRules.min_words}}}")
+    rows = pack(docs, "doc_id", "text", is_long.alias("was_long"))
     # The text travels beside the other columns, not among them as well.
     rows = rows.withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = dedup_lines(rows, frequent_copies=BOILERPLATE_COPIES)
@@ -37,7 +46,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         results["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpack(cleaned.where(~changed | (F.col("text") != "")), **results)
+    enough_left = F.when(F.col("was_long"), is_long).otherwise(F.col("text") != "")
+    return unpack(cleaned.where(~changed | enough_left), **results)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,15 +59,21 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``, or 8 words in a row of one.
+    """Drop the documents that hold an item of the table ``benchmark``, or a passage of one.
 
-    Parts count because deleting repeated lines may have cut an item up. Null texts stay.
+    A passage has at least 8 words and 40 bytes; deleting repeated lines may have cut an item up.
+    Null and empty texts stay, and repeated rows stay or go together.
     """
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window_words=8)
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(docs, benchmark, LEAK_BYTES, window_words=8, window_bytes=40)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trips``; null gives null ids."""
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and ``round_trips``.
+
+    These replace any columns of the same names. A null text has null ids and an empty one none.
+    Repeated rows are each encoded.
+    """
     return encode_pieces(docs, vocabulary_path(PIECE_MODEL)).drop("text")
 
 
