@@ -47,6 +47,19 @@ def test_an_item_that_lost_its_repeated_lines_is_still_a_leak(spark, tmp_path):
     assert [row.doc_id for row in corpus_pipeline.run(spark, folder).collect()] == [9]
 
 
+def test_a_text_that_line_dedup_leaves_too_short_goes(spark, tmp_path):
+    shared = f"{prose(1, 10)}\n{prose(2, 10)}"
+    docs = support.documents(spark, [f"{prose(n + 3, 21 - n)}\n{shared}" for n in range(3)])
+    result = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert_same_rows(result, [(0, f"{prose(3, 21)}\n{shared}"), (1, prose(4, 20))])
+
+
+def test_the_tokens_replace_columns_of_their_names(spark, tmp_path):
+    names = ["token_ids", "n_tokens", "round_trips"]
+    docs = support.documents(spark, [""]).withColumns(dict.fromkeys(names, F.lit("mine")))
+    assert_same_rows(corpus_pipeline.encode(spark, docs, str(tmp_path)), [(0, [], 0, True)])
+
+
 def test_a_frequent_lone_line_stays_only_once(spark, tmp_path):
     docs = support.documents(spark, [f"page {n}\nShare this" for n in range(10)])
     result = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
