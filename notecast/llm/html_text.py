@@ -16,6 +16,10 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     space. Left out are comments, scripts, styles, titles, templates, closed dialogs and details,
     and whatever the ``hidden`` attribute or an inline style hides. Style sheets are not read.
 
+    So that hostile markup cannot blow a page up with padding, indents stop at 16 levels, and
+    columns line up for cells up to 60 wide, 40 columns and tables 8 deep. Beyond that, cells are
+    still set apart and no text is lost.
+
     Omitted end tags are implied and stray ones ignored, so any string gives a result. A null page
     gives null, and a page with nothing to see gives "". Each row is rendered on its own and whole,
     an empty table gives no rows, and other columns are kept.

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
 
@@ -16,6 +15,11 @@ UNSEEN = set(
 SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table", "xmp"}
 VERBATIM = {"pre", "textarea", "xmp"}
 INDENTED = {"blockquote", "dd"}
+# Inline elements that are drawn in a box of their own, which sets them apart from their neighbours.
+BOXED = {"button", "text"}
+ROMAN_NUMERALS = dict(
+    M=1000, CM=900, D=500, CD=400, C=100, XC=90, L=50, XL=40, X=10, IX=9, V=5, IV=4, I=1
+)
 WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 # Layout gives up beyond these, so that padding stays in proportion to the text. No text is lost.
@@ -69,13 +73,28 @@ class Cell(NamedTuple):
     rows: int
 
 
+class Markers:
+    """The bullets or numbers of one list's items."""
+
+    def __init__(self, element: Element):
+        self.style = element.attributes.get("type", "1") if element.tag == "ol" else None
+        self.step = -1 if "reversed" in element.attributes else 1
+        items = sum(not isinstance(child, str) and child.tag == "li" for child in element.children)
+        self.following = _number(element, "start", items if self.step < 0 else 1)
+
+    def mark(self, item: Element) -> str:
+        number = _number(item, "value", self.following)
+        self.following = number + self.step
+        return "- " if self.style is None else f"{_numeral(number, self.style)}. "
+
+
 class Context(NamedTuple):
     """What an element inherits: where it writes, its style, and its nearest list and table."""
 
     page: Page
     visible: bool = True
     verbatim: bool = False
-    markers: Iterator[str] | None = None
+    markers: Markers | None = None
     rows: list[list[Cell]] | None = None
     tables: int = 0
 
@@ -85,6 +104,20 @@ def _number(element: Element, name: str, default: int) -> int:
     return int(value) if re.fullmatch(r"-?[0-9]{1,9}", value) else default
 
 
+def _numeral(number: int, style: str) -> str:
+    """``number`` in letters or Roman numerals if ``style`` says so and they can; else in digits."""
+    text = ""
+    if style in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("A") + letter) + text
+    elif style in ("i", "I") and 0 < number < 4000:
+        for numeral, value in ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            text += numeral * times
+    return (text.lower() if style.islower() else text) or str(number)
+
+
 def _width(text: str) -> int:
     if text.isascii():
         return len(text)
@@ -141,8 +174,7 @@ def _inherit(element: Element, style: dict[str, str], context: Context) -> Conte
     if tag in VERBATIM or "white-space" in style:
         context = context._replace(verbatim=style.get("white-space", "pre").startswith("pre"))
     if tag in LISTS:
-        numbers = count(_number(element, "start", 1))
-        return context._replace(markers=(f"{n}. " if tag == "ol" else "- " for n in numbers))
+        return context._replace(markers=Markers(element))
     if tag == "table":
         return context._replace(rows=[], tables=context.tables + 1)
     if context.tables > DEEPEST_TABLE:
@@ -167,9 +199,10 @@ def _lay_out(element: Element, outer: Context) -> Iterator[tuple[Element, Contex
     breaks, context = _breaks(tag, style.get("display"), outer), _inherit(element, style, outer)
     page.gap(breaks)
     page.breaks += tag == "br"
+    page.space |= tag in BOXED
     margin = "  " * (tag in INDENTED)
     if tag == "li" and breaks:
-        margin = next(outer.markers) if outer.markers else "- "
+        margin = outer.markers.mark(element) if outer.markers else "- "
     if margin:
         page.margins.append(margin)
     for place, child in enumerate(element.children):
@@ -185,6 +218,7 @@ def _lay_out(element: Element, outer: Context) -> Iterator[tuple[Element, Contex
     if margin:
         page.margins.pop()
     page.gap(breaks)
+    page.space |= tag in BOXED
 
 
 def render(root: Element) -> str:

@@ -32,7 +32,7 @@ FENCES = {"button", "caption", "object", "table", "td", "template", "th"}
 # For a start tag: the open elements that it ends, and the fences that it respects.
 IMPLIED_ENDS = {
     "li": [({"li"}, FENCES | LISTS)],
-    "a": [({"a"}, FENCES | BLOCKS)],
+    "table": [({"table"}, CELLS | {"caption", "template"})],
     "option": [({"option"}, {"select"})],
     **dict.fromkeys(("dd", "dt"), [({"dd", "dt"}, FENCES | {"dl"})]),
     **dict.fromkeys(("rp", "rt"), [({"rp", "rt"}, {"ruby"})]),
@@ -59,6 +59,11 @@ def _decode(text: str) -> str:
     return unescape(LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _closes_itself(rest: str) -> bool:
+    """Whether a tag ends with a slash that is not part of an unquoted value."""
+    return rest.endswith("/") and all(pair.end() < len(rest) for pair in ATTRIBUTE.finditer(rest))
+
+
 class _Builder:
     """The stack of open elements. ``depths`` finds a tag on it without a search."""
 
@@ -83,12 +88,34 @@ class _Builder:
             self._pop_to(depth)
         return reachable
 
+    def _push(self, element: Element) -> None:
+        self.add(element)
+        if element.tag not in VOID:
+            self.depths[element.tag].append(len(self.open))
+            self.open.append(element)
+
+    def _end_link(self) -> None:
+        """End the open link. What is open inside it goes on, with its content so far linked."""
+        depth = self._innermost({"a"})
+        if depth <= self._innermost(FENCES):
+            return
+        link, *inner = self.open[depth:]
+        for parent in self.open[depth:-1]:
+            parent.children.pop()
+        self._pop_to(depth)
+        for element in inner:
+            linked = Element("a", link.attributes)
+            linked.children, element.children = element.children, [linked]
+            self._push(element)
+
     def add(self, child: Element | str) -> None:
         self.open[-1].children.append(child)
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         for tags, fences in IMPLIED_ENDS.get(tag, ()):
             self._close(tags, fences)
+        if tag == "a" and "a" in self.depths:
+            self._end_link()
         if tag in BLOCKS and "p" in self.depths:
             self._close({"p"}, FENCES)
         if tag in HEADINGS and self.open[-1].tag in HEADINGS:
@@ -99,11 +126,7 @@ class _Builder:
             self._pop_to(self._innermost({"table", "tr"} | ROW_GROUPS) + 1)
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr", {})
-        element = Element(tag, attributes)
-        self.add(element)
-        if tag not in VOID:
-            self.depths[tag].append(len(self.open))
-            self.open.append(element)
+        self._push(Element(tag, attributes))
 
     def end(self, tag: str) -> None:
         if tag == "body":
@@ -139,7 +162,7 @@ def parse(html: str) -> Element:
             continue
         pairs = reversed(ATTRIBUTE.findall(rest)) if rest else ()
         tree.start(tag, {key.lower(): _decode(a or b or c) for key, a, b, c in pairs})
-        if rest.endswith("/") and (tag in RAW_TEXT or tree.depths.keys() & {"math", "svg"}):
+        if _closes_itself(rest) and (tag in RAW_TEXT or tree.depths.keys() & {"math", "svg"}):
             tree.end(tag)
         elif tag in RAW_TEXT:
             end = RAW_TEXT_ENDS[tag].search(html, at)
