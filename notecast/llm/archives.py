@@ -6,7 +6,9 @@ Spark reaches, and a lost task leaves no partial file. A task holds one compress
 
 import base64
 import hashlib
+import posixpath
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +27,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 URL_NAMESPACE = "6ba7b8119dad11d180b400c04fd430c8"
 BATCH_BYTES = 4 << 20
 RECORDS_PER_FILE = 10_000
+RENAMES_AT_ONCE = 32
 
 
 def _base32_sha1(*parts: bytes) -> str:
@@ -140,10 +143,14 @@ def write_gzip_records(records: DataFrame, folder: str, extension: str) -> None:
     spark = records.sparkSession
     to_path = spark._jvm.org.apache.hadoop.fs.Path
     system = to_path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in system.listStatus(to_path(folder)):
-        name = status.getPath().toString()
-        if name.endswith(".txt"):
-            system.rename(status.getPath(), to_path(name.removesuffix(".txt") + extension))
+
+    def rename(status) -> None:
+        stem, suffix = posixpath.splitext(status.getPath().toString())
+        if suffix == ".txt" and not system.rename(status.getPath(), to_path(stem + extension)):
+            raise OSError(f"could not rename {stem}{suffix}")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, system.listStatus(to_path(folder))))
 
 
 def _record_id(name: Column) -> Column:
@@ -161,19 +168,18 @@ def _identified(captures: DataFrame, precedence: Column) -> DataFrame:
     valid = F.when(iso.try_cast("timestamp_ntz").isNotNull(), iso).otherwise("1970-01-01T00:00:00")
     name = F.concat_ws(" ", "file", "offset", "url", "date", "block_digest")
     return captures.select(
-        *("ip", "content_type", "fault", "head", "payload"),
+        *("file", "offset", "ip", "content_type", "fault", "head", "payload"),
         *("payload_digest", "head_digest", "block_digest"),
         precedence.alias("precedence"),
         _record_id(name).alias("record_id"),
         F.concat(valid, F.lit("Z")).alias("warc_date"),
         F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\s", "%20").alias("uri"),
-    ).where(F.col("payload").isNotNull())
+    )
 
 
-def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(listed: DataFrame, min_bytes: int) -> DataFrame:
     """The ``original`` of each ``record_id`` whose payload another capture holds."""
-    whole = captures.where(F.col("fault").isNull() & (F.length("payload") >= min_bytes))
-    index = store(whole.select("payload_digest", "precedence", "record_id", "uri", "warc_date"))
+    index = listed.where(F.col("fault").isNull() & (F.col("size") >= min_bytes))
     first = F.min(F.struct("precedence", "record_id", "uri", "warc_date"))
     groups = index.groupBy("payload_digest").agg(first.alias("original"), F.count("*").alias("n"))
     return (
@@ -227,13 +233,27 @@ def convert_to_warc(
     digests alone. A null precedence comes first, and ties go to the least record id.
 
     An empty payload is a payload like any other. A truncated capture is marked as such and takes
-    no part in revisits; rows without a payload only report damage and are skipped. A null or
+    no part in revisits. Rows without a payload only report damage, which ``read_faults`` lists
+    afterwards. A very long payload is written whole, in several gzip members. A null or
     invalid date becomes 1970, a null URL about:blank, and a null address or type is left unstated.
     A row given twice is written twice. No captures give no records, and other columns are ignored.
     """
     order = F.rpad("date", 14, "0") if precedence is None else precedence
     records = _identified(captures, order)
-    revisits = store(_revisits(records, min_revisit_bytes))
-    linked = records.join(revisits, "record_id", "left")
+    listed = store(
+        records.select(
+            *("file", "offset", "fault", F.length("payload").alias("size")),
+            *("payload_digest", "precedence", "record_id", "uri", "warc_date"),
+        )
+    )
+    revisits = store(_revisits(listed, min_revisit_bytes))
+    linked = records.where(F.col("payload").isNotNull()).join(revisits, "record_id", "left")
     write_gzip_records(linked.select(_warc_record().alias("record")), folder, ".warc.gz")
+    faults = listed.select("file", "offset", "fault").dropna(subset="fault")
+    faults.write.parquet(f"{folder}/_faults/rows")
     return read_warc(captures.sparkSession, folder)
+
+
+def read_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """``file``, ``offset`` and ``fault`` of all damage that a conversion into ``folder`` met."""
+    return spark.read.parquet(f"{folder}/_faults/rows")

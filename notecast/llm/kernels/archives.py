@@ -5,6 +5,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 # The header line of a record in each ARC version. Old crawlers left spaces in URLs and in content
@@ -15,15 +16,62 @@ ARC_HEADERS = {
     2: re.compile(rf"{_COMMON} (?:\d{{1,3}}|-) \S+ \S+ \d+ \S+ (?P<length>\d{{1,12}})", re.ASCII),
 }
 HEAD_END = re.compile(rb"\r?\n\r?\n")
-UNREADABLE = (EOFError, gzip.BadGzipFile, zlib.error)
+GZIP_START = b"\x1f\x8b\x08"
+PADDING = re.compile(rb"\0*")
+INFLATE_BYTES = 1 << 14
 READ_BYTES = 1 << 24
 # Below 2 ** 24, so that the length with which a gzip member ends has a zero as its last byte.
 MEMBER_BYTES = (1 << 24) - 1
 
 
+def _inflate(content: bytes) -> Iterator[bytes | None]:
+    """The plain bytes of gzip members, and one None for each damaged stretch among them.
+
+    A member is held back until its checksum is verified, unless it is huge or the file is cut off.
+    """
+    view, start, was_damaged = memoryview(content), 0, False
+    while 0 <= start < len(content):
+        member, at, held = zlib.decompressobj(31), start, bytearray()
+        with suppress(zlib.error):
+            while at < len(content) and not member.eof:
+                held += member.decompress(view[at : at + INFLATE_BYTES])
+                at = min(at + INFLATE_BYTES, len(content)) - len(member.unused_data)
+                if member.eof or at == len(content) or len(held) > READ_BYTES:
+                    yield bytes(held)
+                    held.clear()
+        if not member.eof and not was_damaged:
+            yield None
+        was_damaged = not member.eof
+        after = PADDING.match(content, at).end()
+        start = content.find(GZIP_START, start + 1) if was_damaged else after
+
+
+class _Members(io.RawIOBase):
+    """A gzip file as a stream that raises BadGzipFile at damage, and can then be read on."""
+
+    def __init__(self, content: bytes):
+        self.pieces = (piece for piece in _inflate(content) if piece != b"")
+        self.piece, self.position = io.BytesIO(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.position
+
+    def readinto(self, buffer) -> int:
+        if not (size := self.piece.readinto(buffer)):
+            if (piece := next(self.pieces, b"")) is None:
+                raise gzip.BadGzipFile
+            self.piece = io.BytesIO(piece)
+            size = self.piece.readinto(buffer)
+        self.position += size
+        return size
+
+
 def _open(content: bytes) -> BinaryIO:
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    is_gzip = content.startswith(GZIP_START[:2])
+    return io.BufferedReader(_Members(content)) if is_gzip else io.BytesIO(content)
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:
@@ -48,11 +96,14 @@ def arc_records(content: bytes) -> Iterator[dict]:
     """The captures of an ARC file, plain or gzipped, each with its ``offset`` in the plain bytes.
 
     Damage gives a row with a ``fault``: "truncated" for a capture that ends early, "bad_header" for
-    each stretch that is skipped to find the next header line, "bad_gzip" for an unreadable rest.
+    each stretch that is skipped to find the next header line, and "bad_gzip" for each that is
+    skipped to find the next sound gzip member.
     """
     stream, version, offset, lost = _open(content), 1, 0, False
-    try:
-        while line := stream.readline():
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
             text = line.decode(errors="replace").strip()
             describes_file = text.startswith("filedesc:")
             header = ARC_HEADERS[1 if describes_file else version].fullmatch(text)
@@ -67,15 +118,17 @@ def arc_records(content: bytes) -> Iterator[dict]:
                 yield {"offset": offset, "fault": "bad_header"}
             lost = not header and (lost or bool(text))
             offset += len(line) + len(block)
-    except UNREADABLE:
-        yield {"offset": offset, "fault": "bad_gzip"}
+        except gzip.BadGzipFile:
+            yield {"offset": offset, "fault": "bad_gzip"}
 
 
 def warc_records(content: bytes) -> Iterator[dict]:
     """The records of a WARC file, their ``fields`` by lower-case name. Faults are as for ARC."""
     stream, offset, lost = _open(content), 0, False
-    try:
-        while line := stream.readline():
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
             fields = {}
             while line.startswith(b"WARC/") and (field := stream.readline().strip()):
                 name, _, value = field.decode(errors="replace").partition(":")
@@ -90,8 +143,8 @@ def warc_records(content: bytes) -> Iterator[dict]:
                 lost = True
                 yield {"offset": offset, "fault": "bad_header"}
             offset = stream.tell()
-    except UNREADABLE:
-        yield {"offset": offset, "fault": "bad_gzip"}
+        except gzip.BadGzipFile:
+            yield {"offset": offset, "fault": "bad_gzip"}
 
 
 def gzip_members(record: bytes) -> bytes:

@@ -9,7 +9,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from notecast.llm.archives import convert_to_warc, read_arc, resolve_revisits
+from notecast.llm.archives import convert_to_warc, read_arc, read_faults, resolve_revisits
 from notecast.llm.kernels.archives import MEMBER_BYTES, arc_records, gzip_members, warc_records
 from tests.llm import support
 
@@ -122,6 +122,21 @@ def test_damage_is_reported_and_the_rest_is_read():
     assert faults(warc_records(warc)) == ["bad_header", None, "truncated"]
 
 
+def test_a_damaged_member_costs_only_its_own_capture(spark, tmp_path):
+    header = "http://a.example/{} 10.0.0.4 19970102030405 text/html 200 - - 9 2.arc"
+    members = [gzip.compress(record(header.format(n), HEAD + b"%d" % n)) for n in range(100)]
+    others = [b"%d" % n for n in range(100) if n != 3]
+    for at in (0, *range(10, len(members[3]) - 9), len(members[3]) - 1):
+        flipped = members[3][:at] + bytes([members[3][at] ^ 0x55]) + members[3][at + 1 :]
+        content = b"".join([gzip.compress(VERSION_2[0]), *members[:3], flipped, *members[4:]])
+        assert [found["payload"] for found in arc_records(content) if not found["fault"]] == others
+
+    (tmp_path / "damaged.arc.gz").write_bytes(content + bytes(9))
+    folder = str(tmp_path / "warc")
+    assert convert_to_warc(read_arc(spark, f"{tmp_path}/damaged.arc.gz"), folder).count() == 99
+    assert [row.fault for row in read_faults(spark, folder).collect()] == ["bad_gzip"]
+
+
 @pytest.mark.parametrize("size", [0, 1, MEMBER_BYTES, MEMBER_BYTES + 1])
 def test_members_end_with_a_zero_byte(size):
     packed = gzip_members(b"x" * size)
