@@ -1,9 +1,10 @@
 """A segment tree of character and token counts over the pre-tokens of one text.
 
 Byte-level BPE first splits a text into pre-tokens and never merges across them. Under ``PATTERN``
-a pre-token always ends where white space follows anything else, and where a comma or stop follows
-a letter or digit. Such a *seam* depends on its two neighbouring characters alone, so the text
-between two seams has the same tokens wherever it stands. Leaves reach from seam to seam.
+a pre-token always ends where white space follows anything else, where punctuation follows a letter
+or digit, and between a letter and a digit. Such a *seam* depends on its two neighbouring characters
+alone, so the text between two seams has the same tokens wherever it stands. Leaves reach from seam
+to seam.
 """
 
 import re
@@ -17,7 +18,9 @@ import tiktoken
 # overflows tiktoken's stack on a million blanks. Unlike Python, tiktoken takes 1C to 1F for text.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 SPACED_WORD = re.compile(r"\s?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])")
-SEAM = re.compile(r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[,.;、。，]")
+SEAM = re.compile(
+    r"(?<=\S)[ \t\r\n]|(?<=[^\W_])[!-/:-@\[-`{-~、。，]|(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]"
+)
 LEAF_CHARS = 256
 REMEMBERED_WORDS = 1 << 18
 REMEMBERED_CHARS = 32

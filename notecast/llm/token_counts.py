@@ -72,8 +72,8 @@ def count_tokens(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``n_tokens`` of ``text`` under a byte-level BPE vocabulary, and its ``token_tree``.
 
     Special tokens are ordinary text. A null or empty text has 0 tokens. Each row is counted on its
-    own, whatever its id, and an empty table gives no rows. Other columns are kept unless a result
-    replaces them.
+    own and whole, whatever its id or length, and an empty table gives no rows. Other columns are
+    kept unless a result replaces them.
     """
     inputs = F.struct(F.make_valid_utf8("row.text").alias("text"))
     counted = _per_document(pack(docs), ranks_path, _build, inputs, COUNTED)
@@ -92,7 +92,8 @@ def apply_edits(counted: DataFrame, edits: Column, ranks_path: str) -> DataFrame
     Positions outside the text move to its nearest end. A null ``end``, or one before the start,
     inserts; a null ``text`` deletes; a null array, edit or start changes nothing. A null document
     is edited like an empty one. A tree that is null or belongs to another text is built anew. Rows
-    are independent, and other columns are kept unless a result replaces them.
+    are independent, an empty table gives none, and other columns are kept unless a result replaces
+    them.
     """
     fits = F.col("row.token_tree.text_hash") == F.xxhash64("row.text")
     inputs = F.struct(

@@ -1,3 +1,6 @@
+import base64
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +15,7 @@ from tests.llm import support
 from tests.llm.support import documents
 
 EDITS = "doc_id long, text string, changes array<struct<start int, end int, text string>>"
-PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,;_。世é1²", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+PARTS = [*" \n\t\r\x1c\x85\xa0\u2003'.,;_+。世é1²", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 texts = st.lists(st.sampled_from(PARTS), max_size=40).map("".join)
 long_texts = st.tuples(texts, st.sampled_from([1, 1, 9, 60])).map(lambda pair: pair[0] * pair[1])
 
@@ -63,6 +66,13 @@ def test_edits_at_every_place_around_a_leaf_boundary(count, encode_whole):
             assert tree.tokens[1] == encode_whole(edited)
 
 
+def test_an_edit_in_base64_costs_a_few_leaves(count, encode_whole):
+    text = base64.b64encode(random.Random(1).randbytes(30_000)).decode()
+    tree = TokenTree.build(text, count)
+    assert tree.replace(20_000, 20_001, "x", count) < 3 * LEAF_CHARS
+    assert tree.tokens[1] == encode_whole(f"{text[:20_000]}x{text[20_001:]}")
+
+
 def test_over_a_million_blanks(count):
     assert TokenTree.build(" " * 1_200_000 + "a", count).tokens[1] == 1_200_000
 
