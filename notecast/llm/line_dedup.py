@@ -232,8 +232,8 @@ def dedup_lines(
 
     A null or empty text stays as it is, and a text that loses every line becomes empty. A null id
     comes last. Rows equal in id and text are one document and get the same result; other rows that
-    share an id are ordered by a hash of their text. An empty table gives no rows. Other columns are
-    kept unless a result replaces them.
+    share an id are ordered by a hash of their text. A very long text takes part with all its lines.
+    An empty table gives no rows. Other columns are kept unless a result replaces them.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

@@ -153,9 +153,10 @@ def judge_quality(
     hosts, so a small host is not condemned by one bad page. ``keep_text=False`` leaves the text out
     of the result, and so out of all stored and shuffled rows.
 
-    A null text counts as empty, which is too short. A document with a null host has no rate and is
-    judged alone. Repeated rows each count, a value exactly at a threshold passes, and an empty
-    table gives no rows. Other columns, null or not, are kept unless a result replaces them.
+    A null text counts as empty, which is too short, and a very long one is measured whole. A
+    document with a null host has no rate and is judged alone. Repeated rows each count, a value
+    exactly at a threshold passes, and an empty table gives no rows. Other columns, null or not, are
+    kept unless a result replaces them.
     """
     rows = pack(
         docs,
