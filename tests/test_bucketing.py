@@ -1,6 +1,5 @@
 """Bucketed notes are joined without an exchange, pruned by product and free of hot buckets."""
 
-import re
 from datetime import date
 
 import pytest
@@ -55,13 +54,14 @@ def test_a_product_with_a_third_of_the_notes_swells_no_bucket(stored, tables):
     assert_same_rows(stored.scan(), tables[0])
 
 
-def test_one_product_is_read_from_its_own_buckets(stored, tables):
+def test_one_product_is_read_from_its_own_buckets(stored, tables, configure):
+    # Each file that is read thus gets a task of its own.
+    configure({"spark.sql.files.openCostInBytes": "1GB"})
     notes = tables[0]
     smallest = notes.groupBy("product").count().orderBy("count", "product").first().product
     for product, most in [(smallest, 1), ("hot", stored.shares["hot"]), ("0:hot", 1)]:
         own = stored.only(product).scan()
-        selected = re.search(rf"SelectedBucketsCount: (\d+) out of {BUCKETS}", plan_of(own))
-        assert 1 <= int(selected[1]) <= most
+        assert 1 <= own.rdd.getNumPartitions() <= most < stored.scan().rdd.getNumPartitions()
         assert_same_rows(own, notes.where(F.col("product") == product))
 
 
