@@ -89,9 +89,10 @@ class Editions:
         """
         if keep < 1:
             raise ValueError("the current edition must be kept")
-        kept = {edition.name for edition in self.history(keep)}
-        older = (n for n in subfolders(self.spark, self.folder) if n < max(kept, default=""))
-        return [self.path(name) for name in older if name.startswith(PREFIX) and name not in kept]
+        published = [edition.name for edition in self.history()]
+        newest, kept = max(published, default=""), published[:keep]
+        settled = (name for name in subfolders(self.spark, self.folder) if name <= newest)
+        return [self.path(name) for name in settled if name.startswith(PREFIX) and name not in kept]
 
 
 def table_files(spark: SparkSession, path: str) -> str:

@@ -120,7 +120,8 @@ class Warehouse:
         if missing := set(schema.names) - set(edition.schema.names):
             raise DataFault(f"{self.name(table)} lacks the columns {sorted(missing)}")
         self._switch(table, edition)
-        return self.name(table)
+        was_overtaken = self.editions(table).get().number != edition.number
+        return self.finished(table, schema) if was_overtaken else self.name(table)
 
     def ensure_view(self, view: str, query: str) -> DataFrame:
         """Define a view unless it exists, in which case its definition stays; return its rows."""
