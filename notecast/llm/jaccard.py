@@ -290,7 +290,8 @@ def jaccard_join(
 
     A null, empty or blank text has an empty set and no links. Repeated rows link with each other.
     A row with a null id links like any other, and a component of only such rows has a null id.
-    An empty table gives no rows, other columns are ignored, and ``tile_rows`` changes no result.
+    A very long text takes part with all its shingles. An empty table gives no rows, other columns
+    are ignored, and ``tile_rows`` changes no result.
     """
     return _classes(docs, width, threshold, tile_rows).drop("text_hash", "group")
 

@@ -77,7 +77,8 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Set ``text`` to what ``token_ids`` spell.
 
     A null array gives a null text. Control ids, null ids and ids outside the vocabulary give
-    nothing, and bytes that are no UTF-8 give U+FFFD. Rows are independent; other columns are kept.
+    nothing, and bytes that are no UTF-8 give U+FFFD. Rows are independent and decoded whole, an
+    empty table gives none, and other columns are kept.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(read_codec(model_path))
 

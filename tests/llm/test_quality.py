@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from statistics import fmean, variance
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,19 @@ def test_the_query_matches_sql(spark, sample_folder, native):
     result = native(queries.quality_verdicts(spark, sample_folder))
     measured = result.select("doc_id", *MEASURES, "base_failed")
     assert_matches_sql(measured, queries_sql.QUALITY_MEASURES, sample_folder)
+
+
+def test_the_verdicts_of_the_query_match_plain_arithmetic(spark, tmp_path):
+    hosts = {"a": (1, 40), "b": (9, 30), "c": (45, 50), "d": (2, 3), "e": (0, 20), "f": (1, 2)}
+    rows = [(host, n < failed) for host, (failed, size) in hosts.items() for n in range(size)]
+    docs = [(n, prose(n, 5 if fails else 30), host) for n, (host, fails) in enumerate(rows)]
+    support.table(spark, docs, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+
+    shares = [failed / size for failed, size in hosts.values()]
+    mean, by_chance = fmean(shares), fmean(1 / size for _, size in hosts.values())
+    weight = (1 - by_chance) / (variance(shares) / (mean * (1 - mean)) - by_chance) - 1
+    rates = {h: (failed + mean * weight) / (size + weight) for h, (failed, size) in hosts.items()}
+    expected = [(n, not fails and rates[h] <= 0.5, rates[h]) for n, (h, fails) in enumerate(rows)]
+    verdicts = queries.quality_verdicts(spark, str(tmp_path))
+    assert weight > 1 and rates["c"] > 0.5
+    assert_same_rows(verdicts.select("doc_id", "kept", "host_failure_rate"), expected)

@@ -68,3 +68,16 @@ def test_the_query_matches_sql(spark, sample_folder, native):
     docs = by_hand.table(sample_folder, "documents")
     checksums = [(doc["doc_id"], zlib.crc32(doc["text"].encode())) for doc in docs]
     assert_same_rows(result.select("doc_id", "text_crc32"), checksums)
+
+
+def test_the_query_matches_a_plain_running_sum(spark, sample_folder):
+    docs = sorted(by_hand.table(sample_folder, "documents"), key=lambda doc: doc["doc_id"])
+    sizes = [len(doc["text"].encode()) + 1 for doc in docs]
+    expected, filled, before = [], defaultdict(int), 0
+    for doc, size in zip(docs, sizes):
+        shard = int((before + size / 2) / (sum(sizes) / 8))
+        expected.append((doc["doc_id"], shard, filled[shard]))
+        filled[shard] += 1
+        before += size
+    result = queries.balanced_shards(spark, sample_folder)
+    assert_same_rows(result.select("doc_id", "shard", "slot"), expected)
