@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from notecast import schemas
 from notecast.errors import DataFault, NotReady
-from notecast.operators.changes import row_changes
+from notecast.operators.changes import limit_loss, row_changes
 from notecast.operators.charts import HELP_LINK
 from notecast.plans import crawl as crawling
 from notecast.plans import notes as loads
@@ -54,6 +54,7 @@ ARGUMENTS = {
     "--input": dict(required=True, help="folder of input tables, each named <table>.parquet"),
     "--warehouse": dict(required=True, help="folder of the stored tables"),
     "--namespace": dict(default="notecast", help="catalog namespace of the stored tables"),
+    "--max-loss": dict(type=float, help="refuse new notes that lack over this share of the old"),
     "--table": dict(required=True, help="folder of the table to update"),
     "--state": dict(required=True, help="folder of this job's tables, journal and checkpoint"),
     "--export": dict(required=True, help="folder of the published data"),
@@ -81,6 +82,7 @@ ARGUMENTS = {
     "query": dict(choices=QUERIES, metavar="query", help=f"one of: {', '.join(QUERIES)}"),
 }
 STORE = ("--warehouse", "--namespace")
+LOAD = (*STORE, "--max-loss")
 FETCH = ("--mirror", "--timeout", "--pause", "--attempts", "--backoff", "--tasks")
 PUBLISH = ("--export", "--format", "--keep-editions")
 COPY = ("--output", "--format")
@@ -100,7 +102,9 @@ def command(*arguments: str) -> Callable[[Command], Command]:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.namespace, args.warehouse)
+    max_loss = getattr(args, "max_loss", None)
+    audits = {} if max_loss is None else {loads.NOTES_TABLE: limit_loss(max_loss)}
+    return Warehouse(spark, args.namespace, args.warehouse, audits)
 
 
 def _manners(args: argparse.Namespace) -> Manners:
@@ -132,7 +136,7 @@ def crawl(spark, args):
     return written | {"failed fetches": written["pages"].dropna(subset="error")}
 
 
-@command("--sources", *STORE, *FETCH, "--strict")
+@command("--sources", *LOAD, *FETCH, "--strict")
 def load_sources(spark, args):
     """Fetch every listed page and replace the notes table from them."""
     sources, warehouse = read_parquet(spark, args.sources, schemas.SOURCES), _warehouse(spark, args)
@@ -154,20 +158,20 @@ def validate(spark, args):
     return {"page_report": checked, "page_quarantine": checked.where("status != 'ok'")}
 
 
-@command("--saved", "--manifest", *STORE)
+@command("--saved", "--manifest", *LOAD)
 def load_pages(spark, args):
     """Replace the notes table from saved HTML files."""
     return {"files": loads.load_saved_pages(args.saved, args.manifest, _warehouse(spark, args))}
 
 
-@command("--notes", *STORE)
+@command("--notes", *LOAD)
 def load_notes(spark, args):
     """Replace the notes table from a full load of notes."""
     notes = spark.read.parquet(table_files(spark, args.notes))
     return {"notes": loads.replace_notes(notes, _warehouse(spark, args))}
 
 
-@command("--pages", "--catalog", *STORE, *PUBLISH, "--strict")
+@command("--pages", "--catalog", *LOAD, *PUBLISH, "--strict")
 def timeline(spark, args):
     """Replace the notes table and the timeline chart's data from a crawl."""
     warehouse, export = _warehouse(spark, args), _export(args)
@@ -210,7 +214,7 @@ def points(spark, args):
     return {"points": _export(args).publish("points", chosen.timeline_points())}
 
 
-@command("--pages", "--catalog", *STORE, *PUBLISH, "--run-id", "--today", "--link", "--strict")
+@command("--pages", "--catalog", *LOAD, *PUBLISH, "--run-id", "--today", "--link", "--strict")
 def run(spark, args):
     """The timeline and then the forecast, published in <export>/timeline and <export>/forecast."""
     return run_timeline_then_forecast(
@@ -225,7 +229,7 @@ def run(spark, args):
     )
 
 
-@command("--notes", "--catalog", *STORE, *PUBLISH)
+@command("--notes", "--catalog", *LOAD, *PUBLISH)
 def rebuild(spark, args):
     """Replace the notes table, the models and the timeline's points from a table of notes."""
     notes = read_parquet(spark, args.notes, schemas.NOTES)

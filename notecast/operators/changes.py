@@ -1,8 +1,11 @@
 """What one edition of a table changes against another."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from notecast.errors import require_empty
 from notecast.functions.text import fingerprint
 from notecast.operators.formulas import named
 
@@ -33,3 +36,17 @@ def row_changes(before: DataFrame, after: DataFrame, *by: str) -> DataFrame:
             )
         )
     )
+
+
+def limit_loss(share: float) -> Callable[[DataFrame, DataFrame], None]:
+    """An audit that raises DataFault if over ``share`` of the rows would be removed or changed.
+
+    An outage or a redesigned site gives a crawl without notes, which must not empty the table.
+    """
+
+    def audit(current: DataFrame, candidate: DataFrame) -> None:
+        is_too_much = F.col("removed") > share * F.col("rows_before")
+        problem = f"over {100 * share:g}% of the stored rows would be lost"
+        require_empty(row_changes(current, candidate).where(is_too_much), problem)
+
+    return audit

@@ -7,6 +7,7 @@ reaches sessions that have cached the old list of files.
 
 import re
 import uuid
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from notecast.sources.files import Ledger, qualified, work_folder
 # Older editions lose their catalog entry, though not their files.
 LISTED_EDITIONS = 3
 
+# It gets the current rows and those that were just written, and raises an error to refuse these.
+Audit = Callable[[DataFrame, DataFrame], None]
+
 
 class Buckets(NamedTuple):
     """A layout of ``count`` files, hashed and sorted by ``column``."""
@@ -37,11 +41,19 @@ class Warehouse:
     """Tables named ``<namespace>.<table>`` and stored as ``Editions`` in ``<folder>/<table>``.
 
     The files outlive the catalog, so an application with a new, empty catalog finds them again.
-    One writer may replace a table at a time.
+    One writer may replace a table at a time. ``audits`` name, by table, what a new edition has to
+    pass before it takes the place of an earlier one.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        folder: str,
+        audits: Mapping[str, Audit] | None = None,
+    ):
         self.spark = spark
+        self.audits = audits or {}
         self.namespace = _plain(namespace)
         # The catalog would look for a relative path under its own folder.
         self.folder = qualified(spark, folder)
@@ -92,6 +104,9 @@ class Warehouse:
             writer = rows.repartition(buckets.count, buckets.column).write.format("parquet")
             writer = writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column)
             writer.saveAsTable(self.name(f"{table}_{draft}"), path=editions.path(draft))
+        if table in self.audits and self.is_whole(table):
+            written = self.spark.read.schema(rows.schema).parquet(editions.path(draft))
+            self.audits[table](self.read(table), written)
         edition = editions.publish(draft, rows.schema, buckets=buckets, **details)
         return self.spark.table(self._switch(table, edition))
 

@@ -88,15 +88,17 @@ def test_merged_notes_are_published(run):
     assert status == 0 and re.search(r"forecast_points: [1-9]", printed)
 
 
-def test_a_bad_load_is_compared_and_undone(run, spark, warehouse):
+def test_a_bad_load_is_refused_or_undone(run, spark, warehouse):
     store = "--warehouse --namespace"
     assert run(f"load-notes --notes {store}")[0] == 0
     loaded = spark.table(warehouse.name("notes")).count()
+    status, printed = run(f"load-sources --sources --mirror {store} --max-loss=0.5")
+    assert status == 1 and "over 50% of the stored rows" in printed
     assert "notes: 0 rows" in run(f"load-sources --sources --mirror {store}")[1]
     assert re.search(rf"{loaded}\| +0\| +0\| +{loaded}\|", run(f"compare notes 1 {store}")[1])
     assert run(f"restore notes 1 {store}") == (0, f"notes: {loaded} rows\n")
     listing = run(f"editions notes {store} --keep=1")[1]
-    assert [line.split()[0] for line in listing.splitlines()] == ["3", "2", "1", "expendable"]
+    assert [line.split()[0] for line in listing.splitlines()] == [*"321", *["expendable"] * 2]
     assert run(f"restore notes 7 {store}")[0] == 1
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from notecast import schemas
 from notecast.errors import DataFault, NotReady
-from notecast.operators.changes import row_changes
+from notecast.operators.changes import limit_loss, row_changes
 from notecast.queries import notes
 from notecast.sources.editions import Editions
 from notecast.sources.exports import Export
@@ -103,6 +103,15 @@ def test_a_stop_at_either_step_leaves_whole_rows(spark, warehouse, rows_of_run,
     assert runs_in(spark.table(warehouse.finished("runs", RUNS))) == [run] * 12
 
 
+def test_an_edition_that_fails_its_audit_is_never_seen(spark, warehouse):
+    audited = Warehouse(spark, warehouse.namespace, warehouse.folder, {"ids": limit_loss(0.2)})
+    audited.replace("ids", spark.range(10))
+    with pytest.raises(DataFault, match="over 20%"):
+        audited.replace("ids", spark.range(3, 50))
+    assert spark.table(audited.finished("ids", schemas.struct())).count() == 10
+    assert audited.replace("ids", spark.range(2, 50)).count() == 48
+
+
 def test_only_folders_that_no_one_needs_are_expendable(warehouse, rows_of_run):
     editions = warehouse.editions("runs")
     assert editions.expendable() == []
