@@ -75,13 +75,10 @@ def forecast(
     )
 
 
-def next_releases(
-    models: DataFrame,
-    today: Column | datetime.date | None = None,
-    horizon: int = FORECAST_HORIZON,
-    confidence_level: float = CONFIDENCE_LEVEL,
+def current_steps(
+    steps: DataFrame, today: Column | datetime.date | None = None, horizon: int = FORECAST_HORIZON
 ) -> DataFrame:
-    """Each product's current forecast step, dated ``match_date``, with its three target times.
+    """Of each product's ``horizon`` steps the current one, dated ``match_date``, with its targets.
 
     The current step is the latest before the cutoff, however long ago; a product whose steps all
     lie beyond has none. A target is that step's time, not the last release's, plus a gap.
@@ -90,14 +87,23 @@ def next_releases(
     start = midnight(F.col("match_date"))
     targets = {name: add_fractional_days(start, F.col(gap)) for name, gap in TARGET_GAPS.items()}
     return (
-        forecast(models, horizon, confidence_level)
-        .withColumn("cutoff", cutoff_date(today))
+        steps.withColumn("cutoff", cutoff_date(today))
         .where(f"step_date < cutoff AND ({is_last})")
         .selectExpr("product", "h", "step_date AS match_date", *TARGET_GAPS.values())
         .withColumns(targets)
     )
 
 
+def next_releases(
+    models: DataFrame,
+    today: Column | datetime.date | None = None,
+    horizon: int = FORECAST_HORIZON,
+    confidence_level: float = CONFIDENCE_LEVEL,
+) -> DataFrame:
+    """The ``current_steps`` of each model's forecast."""
+    return current_steps(forecast(models, horizon, confidence_level), today, horizon)
+
+
 def next_release_forecast(
     notes: DataFrame, today: Column | datetime.date | None = None, options: ModelOptions = AUTOMATIC
 ) -> DataFrame:

@@ -73,6 +73,7 @@ def fit_local_levels(buckets: DataFrame) -> DataFrame:
     """
     packed = buckets.groupBy("product", "frequency", "origin").agg(
         *named(
+            n="max(bucket) + 1",
             observed="int(count(*))",
             is_flat=f"var_pop(value) < {FLAT_VARIANCE}",
             seen=collect_in_order("struct(bucket, value)", "bucket"),
@@ -98,17 +99,16 @@ def forecast_local_levels(
         raise ValueError("horizon must be positive")
     quantile = interval_quantile(confidence_level)
     return derive(
-        models,
-        {"_last": "element_at(seen, -1).bucket"},
+        models.drop("seen"),
         {"h": f"explode(sequence(1, {horizon}))"},
         {"_reach": f"{quantile} * sqrt(sigma2 * (variance + h * ratio + 1))"},
         {
-            "step_date": add_steps("origin", "_last + h"),
+            "step_date": add_steps("origin", "n - 1 + h"),
             "gap": "level",
             "gap_lower": "level - _reach",
             "gap_upper": "level + _reach",
         },
-    ).drop("seen")
+    )
 
 
 def smooth_local_levels(models: DataFrame) -> DataFrame:

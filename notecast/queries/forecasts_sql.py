@@ -1,6 +1,7 @@
 """DuckDB SQL for those queries of ``forecasts`` that have a closed form."""
 
 from notecast.queries.common_sql import CHOSEN, GRID, TODAY, stepped
+from notecast.queries.series_sql import FORECAST_SPARSE_SERIES
 
 
 def _continued(series: str, push: str) -> str:
@@ -44,6 +45,13 @@ SELECT product, h, {stepped("n - 1 + h")} AS step_date,
 FROM paths JOIN usable USING (product) WHERE h > 0
 """
 
+_CURRENT_STEPS = f"""
+SELECT *, match_date + to_seconds(round(gap * 86400)) AS target,
+       match_date + to_seconds(round(gap_lower * 86400)) AS target_lower,
+       match_date + to_seconds(round(gap_upper * 86400)) AS target_upper
+FROM steps WHERE match_date < {TODAY} + 7 QUALIFY h = max(h) OVER (PARTITION BY product)
+"""
+
 NEXT_RELEASE_RANDOM_WALK = f"""
 WITH {GRID}, changes AS (
     SELECT *, value - lag(value) OVER (PARTITION BY product ORDER BY bucket) AS change FROM grid
@@ -57,11 +65,15 @@ WITH {GRID}, changes AS (
            gap + 1.2815515655 * sqrt(h * s2) AS gap_upper
     FROM walks
 )
-SELECT *, match_date + to_seconds(round(gap * 86400)) AS target,
-       match_date + to_seconds(round(gap_lower * 86400)) AS target_lower,
-       match_date + to_seconds(round(gap_upper * 86400)) AS target_upper
-FROM steps WHERE match_date < {TODAY} + 7 QUALIFY h = max(h) OVER (PARTITION BY product)
-"""
+{_CURRENT_STEPS}"""
+
+NEXT_RELEASE_LOCAL_LEVEL = f"""
+WITH {GRID}, steps AS (
+    SELECT product, h, {stepped("last_bucket + h")} AS match_date, gap, gap_lower, gap_upper
+    FROM (SELECT product, frequency, origin, max(bucket) AS last_bucket FROM grid GROUP BY ALL)
+    JOIN ({FORECAST_SPARSE_SERIES}) USING (product)
+)
+{_CURRENT_STEPS}"""
 
 CHOOSE_FORECAST_STEP = f"""
 WITH {CHOSEN}
