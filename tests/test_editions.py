@@ -3,6 +3,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -34,11 +35,19 @@ def runs_in(rows) -> list[int]:
 
 
 def assert_polls_see_whole_runs_in_order(read, write) -> None:
+    def keep_writing() -> None:
+        for run in range(1, 7):
+            write(run)
+            polled.clear()
+            polled.wait(10)
+
     write(0)
+    polls, polled = [], Event()
     with ThreadPoolExecutor(1) as pool:
-        writing, polls = pool.submit(lambda: [write(run) for run in range(1, 7)]), []
+        writing = pool.submit(keep_writing)
         while not writing.done():
             polls.append(runs_in(read()))
+            polled.set()
     writing.result()
     polls.append(runs_in(read()))
     assert all(poll == poll[:1] * 12 and poll for poll in polls)

@@ -4,6 +4,7 @@ import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
+from threading import Event
 
 import pytest
 from pyspark.errors import PythonException
@@ -68,9 +69,10 @@ def test_lanes_keep_their_order_and_hold_little(monkeypatch):
 
 
 def test_a_slow_lane_holds_up_no_other():
-    jobs = [("slow", 0.5), ("slow", 0.5), *((lane, 0) for lane in range(100))]
-    done = list(lanes.in_lanes(jobs, lambda seconds: time.sleep(seconds) or seconds, 3))
-    assert done == [0] * 100 + [0.5] * 2
+    last_is_done = Event()
+    slow, last = ("slow", lambda: last_is_done.wait(20)), ("last", last_is_done.set)
+    jobs = [slow, slow, *((lane, list) for lane in range(100)), last]
+    assert list(lanes.in_lanes(jobs, lambda job: job(), 3)).count(True) == 2
 
 
 def test_each_failure_is_retried_or_not_as_its_kind_demands(listed):
