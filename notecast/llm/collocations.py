@@ -36,6 +36,7 @@ STREAM = struct(part=INT, codes=BINARY)
 CODES_PER_ROW = 1 << 12
 RUNS_AT_ONCE = 1 << 21
 RUNS_PER_BUCKET = 1 << 21
+SCORE_CLASSES_PER_DOUBLING = 64
 
 
 def _encode(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -182,6 +183,23 @@ def _greatest_hosts(phrases: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(scored: DataFrame, top: int) -> DataFrame:
+    """The phrases that fewer than ``top`` of their language beat by a whole class of scores."""
+    classed = scored.withColumn(
+        "class", F.floor(SCORE_CLASSES_PER_DOUBLING * F.log2(F.col("score") + 1))
+    )
+    better = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("class")))
+    bars = (
+        classed.groupBy("lang", "class")
+        .count()
+        .withColumn("better", better - F.col("count"))
+        .where(F.col("better") < top)
+        .groupBy("lang")
+        .agg(F.min("class").alias("bar"))
+    )
+    return classed.join(store(bars), "lang").where("class >= bar")
+
+
 def rank_collocations(phrases: DataFrame, top: int = 2000, host_percent: int = 50) -> DataFrame:
     """Each language's ``top`` phrases of several words, from the result of ``count_phrases``.
 
@@ -193,17 +211,21 @@ def rank_collocations(phrases: DataFrame, top: int = 2000, host_percent: int = 5
     """
     stands_alone = 100 * F.col("host") < host_percent * F.col("a")
     best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = (
+    scored = store(
         _weakest_cuts(phrases)
         .join(corpus_sized(_greatest_hosts(phrases)), ["lang", "words"], "left")
         .where(F.isnull("host") | stands_alone)
+        .select("lang", "words", "a", "l", "r", "score")
+    )
+    ranked = (
+        _contenders(scored, top)
         .withColumn("phrase", F.array_join("words", " "))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= top)
         .join(phrases.where("size(words) = 0").selectExpr("lang", "count AS n"), "lang")
         .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
     )
-    # Up to this rank, every task sends on only its own best phrases of each language.
+    # However many contenders tie, a task sends on no more than its own best of each language.
     limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(top)}
     with default_settings(phrases.sparkSession, limit):
         return store(ranked)

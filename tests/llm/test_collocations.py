@@ -92,9 +92,14 @@ def test_scores_are_exact_beyond_64_bits(spark):
 
 
 def test_each_task_sends_on_only_its_best_phrases(spark, monkeypatch):
-    monkeypatch.setattr(steps, "materialize", lambda rows, path: support.plan_of(rows))
-    plan = rank_collocations(support.table(spark, [("en", ["x"], 1)], PHRASES))
-    assert re.search("WindowGroupLimit.*2000, Partial", plan)
+    def planned(rows, path):
+        plans.append(support.plan_of(rows))
+        return materialize(rows, path)
+
+    plans, materialize = [], steps.materialize
+    monkeypatch.setattr(steps, "materialize", planned)
+    rank_collocations(support.table(spark, [("en", ["x"], 1)], PHRASES))
+    assert re.search("WindowGroupLimit.*2000, Partial", plans[-1])
 
 
 def test_odd_rows(spark):
