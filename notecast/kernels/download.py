@@ -1,15 +1,44 @@
 """Fetching one address."""
 
 import hashlib
+import string
 import time
 from email.utils import mktime_tz, parsedate_tz
+from functools import cached_property
 from http.client import HTTPException, IncompleteRead
 from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.request import urlopen
+from urllib.parse import quote, urljoin
+from urllib.request import HTTPRedirectHandler, OpenerDirector, build_opener
 
 from notecast.kernels.encodings import decode_page
 
+REDIRECTS = (301, 302, 303, 307, 308)
+
+
+class _LeaveRedirects(HTTPRedirectHandler):
+    """A redirect is another request, perhaps to another host, and has to wait for its turn."""
+
+    def redirect_request(self, *arguments) -> None:
+        return None
+
+
+class _Opener:
+    """Sends one request for each call. Its TLS settings are slow to load and cannot be pickled."""
+
+    @cached_property
+    def director(self) -> OpenerDirector:
+        return build_opener(_LeaveRedirects)
+
+    def __call__(self, address: str, timeout: float):
+        return self.director.open(address, timeout=timeout)
+
+    def __getstate__(self) -> None:
+        return None
+
+
+urlopen = _Opener()
+
 
 class Response(NamedTuple):
     """A body with the size and digest of its bytes, or the ``error`` that prevented one."""
@@ -20,6 +49,7 @@ class Response(NamedTuple):
     sha256: str | None = None
     http_status: int | None = None
     retry_after: float | None = None
+    location: str | None = None
 
 
 def _read(address: str, seconds: float) -> tuple[bytes, str | None, int]:
@@ -61,6 +91,15 @@ def _retry_after(refusal: HTTPError) -> float | None:
         return None
 
 
+def _location(address: str, refusal: HTTPError) -> str | None:
+    """The absolute address that a redirect leads to."""
+    target = (refusal.headers or {}).get("Location") if refusal.code in REDIRECTS else None
+    try:
+        return urljoin(address, quote(target, string.punctuation, "latin-1")) if target else None
+    except ValueError:
+        return None
+
+
 def download(address: str | None, seconds: float, charset: str | None = None) -> Response:
     """Fetch ``address`` within about ``seconds``. Failures are returned, not raised.
 
@@ -71,8 +110,8 @@ def download(address: str | None, seconds: float, charset: str | None = None) ->
     try:
         body, declared, status = _read(address, seconds)
     except HTTPError as refusal:
-        wait = _retry_after(refusal)
-        return Response(_describe(refusal), http_status=refusal.code, retry_after=wait)
+        advice = dict(retry_after=_retry_after(refusal), location=_location(address, refusal))
+        return Response(_describe(refusal), http_status=refusal.code, **advice)
     except (OSError, ValueError, HTTPException) as failure:
         return Response(_describe(failure))
     html = decode_page(body, charset or declared).html

@@ -2,9 +2,9 @@
 
 All urls of a host go to one task, where they form a *lane*: one request at a time, with a pause
 after each. A task keeps many lanes going. The crawl proceeds in *waves*, each of which is stored
-before the next begins. A wave has a bounded share of each host's urls and the retries from the wave
-before. So no lane stands still for a retry, and however large a host is, no task grows with it and
-a lost executor has little to fetch again.
+before the next begins. A wave has a bounded share of each host's urls, and the retries and
+redirects from the wave before. So no lane stands still for a retry, and however large a host is, no
+task grows with it and a lost executor has little to fetch again.
 """
 
 import time
@@ -27,9 +27,12 @@ from notecast.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from notecast.session import heavy_width
 from notecast.sources.files import Ledger, intermediate_path, materialize
 
-REQUEST = struct(url=STRING, attempt=INT, host=STRING)
+# The listed url, and the address and host that so many redirects have led to.
+REQUEST = struct(url=STRING, attempt=INT, redirects=INT, address=STRING, host=STRING)
 RESPONSE = struct(error=STRING, html=STRING, n_bytes=LONG, sha256=STRING)
-EXCHANGE = struct(REQUEST, RESPONSE, http_status=INT, started_at=TIMESTAMP, ended_at=TIMESTAMP)
+EXCHANGE = struct(
+    REQUEST, RESPONSE, http_status=INT, location=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP
+)
 REQUEST_LOG = struct(EXCHANGE, outcome=STRING)
 # Bodies are handed to Spark in groups of this many, which bounds a task's memory.
 ROWS_PER_GROUP = 256
@@ -42,14 +45,16 @@ class Manners:
     """How hard a crawl may press. Times are in seconds.
 
     ``pause`` lies between two requests to a host, or as long as the host asks for in Retry-After,
-    up to ``longest_pause``. A url gets up to ``attempts`` requests. The first retry waits at least
-    ``backoff``, and each further one twice as long. Each of ``tasks`` tasks, by default enough for
-    all cores, serves up to ``lanes`` hosts at once. A wave has about ``wave_urls`` of one host.
+    up to ``longest_pause``. A url gets up to ``attempts`` requests, besides up to ``redirects``
+    that only lead on. The first retry waits at least ``backoff``, and each further one twice as
+    long. Each of ``tasks`` tasks, by default enough for all cores, serves up to ``lanes`` hosts at
+    once. A wave has about ``wave_urls`` of one listed host.
     """
 
     pause: float = 1.0
     longest_pause: float = 120.0
     attempts: int = 4
+    redirects: int = 10
     backoff: float = 10.0
     timeout: float = 30.0
     lanes: int = 16
@@ -80,23 +85,36 @@ class Request(NamedTuple):
 Transport = Callable[[Request], Response]
 
 
-def _outcome(attempts: int) -> Column:
+def _outcome(manners: Manners) -> Column:
     status = F.col("http_status")
     is_passing = (F.col("error") == "timeout") | (status == 429) | status.between(500, 599)
     return (
         F.when(F.col("html").isNotNull(), "fetched")
-        .when(is_passing & (F.col("attempt") < attempts), "retried")
+        .when(F.isnotnull("location") & (F.col("redirects") < manners.redirects), "redirected")
+        .when(is_passing & (F.col("attempt") - F.col("redirects") < manners.attempts), "retried")
         .when(is_passing, "gave_up")
         .otherwise("failed")
     )
 
 
+def _is_unsettled() -> Column:
+    return F.col("outcome").isin("retried", "redirected")
+
+
+def _follow_ups(log: DataFrame) -> DataFrame:
+    """The next request for each url that a wave left unsettled."""
+    address = F.coalesce("location", "address")
+    redirects = F.col("redirects") + F.isnotnull("location").cast("int")
+    again = "url", F.col("attempt") + 1, redirects, address, url_host(address)
+    return log.where(_is_unsettled()).select(*again).toDF(*REQUEST.names)
+
+
 def _send(requests: DataFrame, transport: Transport, manners: Manners) -> DataFrame:
     """The ``REQUEST_LOG`` of one wave."""
 
     def visit(row: dict) -> dict:
         started = time.time_ns() // 1000
-        response = transport(Request(row["url"], row["attempt"], manners.timeout))
+        response = transport(Request(row["address"], row["attempt"], manners.timeout))
         times = {"started_at": started, "ended_at": time.time_ns() // 1000}
         # The lane is held during the pause, which thus also lies before the next wave.
         time.sleep(manners.pause_after(response))
@@ -116,13 +134,14 @@ def _send(requests: DataFrame, transport: Transport, manners: Manners) -> DataFr
         # Mixes the hosts, so that all lanes fill at once.
         .sortWithinPartitions(F.xxhash64("url"))
         .mapInArrow(send, EXCHANGE)
-        .withColumn("outcome", _outcome(manners.attempts))
+        .withColumn("outcome", _outcome(manners))
     )
 
 
 def _plan_waves(urls: DataFrame, wave_urls: int) -> DataFrame:
     """The first request for each distinct url, and its ``wave``."""
-    first = urls.select("url", F.lit(1), url_host("url")).toDF(*REQUEST.names).distinct()
+    first = urls.select("url").distinct().select("url", F.lit(1), F.lit(0), "url", url_host("url"))
+    first = first.toDF(*REQUEST.names)
     sizes = first.groupBy("host").agg(F.ceil(F.count("*") / wave_urls).alias("waves"))
     placed = first.join(materialize(sizes.where("waves > 1")), "host", "left")
     wave = F.zeroifnull(F.pmod(F.hash("url"), "waves")).cast("int")
@@ -143,7 +162,8 @@ def request_all(
     """Request each distinct ``url`` until it is settled, and return the stored ``REQUEST_LOG``.
 
     ``outcome`` is ``fetched`` with any body. After a timeout or the status 429 or 500 to 599 it is
-    ``retried``, or ``gave_up`` on the last attempt. Anything else has ``failed``. Times are in UTC.
+    ``retried``, or ``gave_up`` on the last attempt. A redirect that is followed is ``redirected``,
+    and anything else has ``failed``. Times are in UTC.
 
     The waves are kept in ``folder``, if one is given. Called with it again, a crawl that was
     stopped goes on with its own list after its last whole wave. A finished one requests nothing.
@@ -162,27 +182,27 @@ def request_all(
         return spark.read.schema(REQUEST_LOG).parquet(*(f"{folder}/{r['name']}" for r in records))
 
     planned = spark.read.schema(struct(REQUEST, wave=INT)).parquet(f"{folder}/{plan['name']}")
-    is_retried = F.col("outcome") == "retried"
-    while len(waves) <= (plan["greatest"] or 0) or waves[-1]["greatest"]:
+    failures = F.expr("if(outcome = 'retried', attempt - redirects, 0)")
+    while len(waves) <= (plan["greatest"] or 0) or waves[-1]["greatest"] is not None:
         due = planned.where(F.col("wave") == len(waves)).drop("wave")
-        if waves and waves[-1]["greatest"]:
-            time.sleep(manners.backoff * 2 ** (waves[-1]["greatest"] - 1))
-            retried = log_of(waves[-1:]).where(is_retried)
-            due = due.union(retried.selectExpr("url", "attempt + 1", "host"))
+        if waves:
+            due = due.union(_follow_ups(log_of(waves[-1:])))
+            if most_failures := waves[-1]["greatest"]:
+                time.sleep(manners.backoff * 2 ** (most_failures - 1))
         sent = _send(due, transport, manners)
-        waves.append(_store(sent, folder, F.when(is_retried, F.col("attempt"))))
+        waves.append(_store(sent, folder, F.when(_is_unsettled(), failures)))
         ledger.append(waves[-1])
     return log_of(waves)
 
 
 def last_responses(log: DataFrame) -> DataFrame:
     """Each ``url`` of a request log with the ``RESPONSE`` that settled it."""
-    return log.where(F.col("outcome") != "retried").select("url", *RESPONSE.names)
+    return log.where(~_is_unsettled()).select("url", *RESPONSE.names)
 
 
 def host_report(log: DataFrame) -> DataFrame:
     """Per host of a request log: its requests by outcome, its bytes, and when it was visited."""
-    outcomes = "fetched", "retried", "gave_up", "failed"
+    outcomes = "fetched", "retried", "redirected", "gave_up", "failed"
     return log.groupBy("host").agg(
         F.count("*").alias("requests"),
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes),

@@ -9,6 +9,8 @@ from email import message_from_string
 from unittest.mock import patch
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
+from urllib.request import HTTPHandler
+from urllib.response import addinfourl
 
 import pytest
 
@@ -99,6 +101,14 @@ def test_a_server_may_ask_for_a_rest(value, seconds):
         assert download.download("https://a.example", 1).retry_after == seconds
 
 
+def test_a_redirect_is_reported_and_not_followed():
+    moved = addinfourl(io.BytesIO(), message_from_string("Location: ../new page"), "", 301)
+    moved.msg = "Moved"
+    with patch.object(HTTPHandler, "do_open", return_value=moved) as connect:
+        found = download.download("http://a.example/x/y", 1)
+    assert (found.location, connect.call_count) == ("http://a.example/new%20page", 1)
+
+
 def test_a_body_that_never_ends_runs_out_of_time():
     endless = response(b"")
     endless.read1 = lambda size: time.sleep(0.01) or b"."

@@ -35,6 +35,9 @@ def scripted_site(seconds: float = 0, journal=None, broken: str | None = None):
                 return Response(None, request.url, len(request.url), None, 200)
             case ["rest", *_]:
                 return Response("http_429", http_status=429, retry_after=3600)
+            case ["moved", *_]:
+                elsewhere = f"http://new/{request.url.removeprefix('http://')}"
+                return Response("http_301", http_status=301, location=elsewhere)
             case [status, *_] if status.isdigit():
                 return Response(f"http_{status}", http_status=int(status))
             case [error, *_]:
@@ -110,6 +113,17 @@ def test_a_host_gets_the_rest_that_it_asks_for_within_reason(listed):
     assert len(rests) == 3 and timedelta(seconds=0.5) <= min(rests) < timedelta(seconds=5)
 
 
+def test_redirects_queue_at_their_target_and_use_up_no_attempt(listed):
+    outcomes = {f"http://h{n}/?moved,503": ["redirected", "retried", "fetched"] for n in range(4)}
+    outcomes["http://loop/?moved,moved,moved"] = ["redirected", "redirected", "failed"]
+    manners = Manners(pause=0.02, backoff=0, attempts=2, redirects=2)
+    log = request_pages(listed(list(outcomes)), manners, scripted_site()).collect()
+    expected = [(url, *step) for url, steps in outcomes.items() for step in enumerate(steps, 1)]
+    assert_same_rows([(request.url, request.attempt, request.outcome) for request in log], expected)
+    assert all((request.host == "new") == (request.attempt > 1) for request in log)
+    assert min(wait for _, wait in waits(log, "host")) >= timedelta(seconds=0.02)
+
+
 def test_a_large_host_is_spread_over_waves(listed, tmp_path):
     urls = [f"http://hot/{n}" for n in range(300)] + [f"http://h{n}" for n in range(20)]
     manners = Manners(pause=0, wave_urls=100)
@@ -141,7 +155,7 @@ def test_each_listing_gets_the_page_of_one_request(listed, warehouse):
     expected = [(n, "a", url.strip(), body) for n, (url, body) in enumerate(zip(urls, bodies))]
     assert_same_rows(written["pages"].select(*schemas.PAGES.names), expected)
     hosts = written["hosts"].drop("first_at", "last_at")
-    assert_same_rows(hosts, [("a", 3, 1, 1, 0, 1, 13), ("", 1, 1, 0, 0, 0, 7)])
+    assert_same_rows(hosts, [("a", 3, 1, 1, 0, 0, 1, 13), ("", 1, 1, 0, 0, 0, 0, 7)])
 
 
 def test_an_empty_list(listed):
