@@ -144,3 +144,38 @@ SELECT day, count(DISTINCT product) FILTER (is_target) AS expected,
        count(DISTINCT product) FILTER (NOT is_target) AS possible
 FROM days GROUP BY day
 """
+
+# The fits have no closed form, so this starts from the table that a calibrated run stores them in.
+CALIBRATED_BOUNDS = f"""
+WITH described AS (
+    SELECT *, least(greatest(gap, 1), 36500) AS pace, 2 ^ round(log2(pace)) AS unit,
+           greatest(last_release + round(pace)::INT, run_date + 1) AS due,
+           (run_date - last_release) / (pace + 2) AS waited,
+           (gap_upper - gap_lower) / 2 / pace AS spread,
+           [(waited >= 1)::INT + (waited >= 3)::INT, (spread >= 0.15)::INT + (spread >= 0.6)::INT,
+            unit::INT] AS traits
+    FROM replayed_forecasts
+), pooled AS (
+    SELECT *, unnest([traits[:k] FOR k IN range(4)]) AS pool FROM described
+), ranked AS (
+    SELECT run_date, product, pool, (actual_date - due) / unit AS error, count(*) OVER own AS n,
+           cume_dist() OVER (own ORDER BY error) AS at_most,
+           cume_dist() OVER (own ORDER BY error DESC) AS at_least
+    FROM pooled WHERE actual_date <= {TODAY} AND {TODAY} - run_date >= least(4 * pace, 182)
+    WINDOW own AS (PARTITION BY pool) QUALIFY n >= if(len(pool) = 0, 9, 40)
+), cut AS (
+    SELECT list(depth ORDER BY depth DESC)[least(ceil(0.8 * (count(*) + 1))::INT, count(*))] AS tail
+    FROM (
+        SELECT arg_max(least(at_most, at_least, 0.5), len(pool)) AS depth
+        FROM ranked GROUP BY run_date, product
+    )
+), bounds AS (
+    SELECT pool, n, min(error) FILTER (at_most >= tail) AS lowest,
+           max(error) FILTER (at_least >= tail) AS highest
+    FROM ranked, cut GROUP BY pool, n
+)
+SELECT product, greatest(due + ceil(unit * lowest)::INT, run_date + 1) AS lower_date,
+       greatest(due + floor(unit * highest)::INT, lower_date) AS upper_date, n AS errors
+FROM pooled JOIN bounds USING (pool) WHERE run_date = {TODAY}
+QUALIFY len(pool) = max(len(pool)) OVER (PARTITION BY product)
+"""
