@@ -234,9 +234,9 @@ def convert_to_warc(
 
     An empty payload is a payload like any other. A truncated capture is marked as such and takes
     no part in revisits. Rows without a payload only report damage, which ``read_faults`` lists
-    afterwards. A very long payload is written whole, in several gzip members. A null or
-    invalid date becomes 1970, a null URL about:blank, and a null address or type is left unstated.
-    A row given twice is written twice. No captures give no records, and other columns are ignored.
+    afterwards. A very long payload is written whole, in several gzip members. A null or invalid
+    date becomes 1970, a null URL about:blank, and a null address or type is left unstated. A row
+    given twice is written twice. No captures give no records, and other columns are ignored.
     """
     order = F.rpad("date", 14, "0") if precedence is None else precedence
     records = _identified(captures, order)

@@ -45,7 +45,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add the ``token_ids`` of ``text``, ``n_tokens``, and whether decoding ``round_trips``.
 
     The ids are those of the SentencePiece library, without start or end marks. The one exception
-    is a literal U+2581, which is spelled in bytes so that it does not come back as a space.
+    is a literal U+2581, which is spelled in bytes so that it does not come back as a space. Of two
+    paths with equal scores, the one whose last piece is longer wins.
 
     A null text has null ids and an empty text none; both have 0 tokens and round-trip. Each row is
     encoded on its own and whole, and an empty table gives no rows. Other columns are kept unless

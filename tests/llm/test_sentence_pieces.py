@@ -80,6 +80,13 @@ def test_unigram_paths_have_the_greatest_score(longer, batch):
     assert encode_as_long_words(unigram, batch) == unigram.encode(pa.array(batch))
 
 
+def test_a_tie_goes_to_the_longer_last_piece():
+    pieces, scores = [""] * 256 + ["a", "aa"], [0] * 256 + [-1, -2]
+    unigram = PieceCodec(pieces, scores, range(256), is_bpe=False, leading_space=False)
+    assert unigram.encode(pa.array(["aaa"])).to_pylist() == [[256, 257]]
+    assert encode_as_long_words(unigram, ["aaa"]).to_pylist() == [[256, 257]]
+
+
 def test_odd_rows(spark, model_path, library):
     docs = documents(spark, [*support.ODD_TEXTS, (None, " a ▁b"), (None, " a ▁b")])
     encoded = encode_pieces(support.with_clashing_columns(docs), model_path)
