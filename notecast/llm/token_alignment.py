@@ -37,7 +37,8 @@ COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 # The index has rows of both kinds, each with nulls in the columns of the other.
 DOCUMENT = struct(slot=INT, **dict.fromkeys(COUNTS, LONG), groups=STRING)
 POSTING = struct(pair=LONG, documents=LONG, links=LONG, cells=BINARY)
-LINKS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 14
+LINKS_AT_ONCE = 1 << 18
 
 
 class Alignment(NamedTuple):
@@ -109,13 +110,14 @@ def _index_block(texts: pa.Array, align: Callable) -> tuple[dict, dict]:
     """The ``DOCUMENT`` and ``POSTING`` columns of a block. Each distinct word is aligned once."""
     words, starts = split_words(texts)
     coded = words.dictionary_encode()
-    aligned, codes = align(coded.dictionary), coded.indices.to_numpy()
+    firsts, codes = range(0, len(coded.dictionary) + 1, WORDS_AT_ONCE), coded.indices.to_numpy()
+    aligned = pa.concat_batches([align(coded.dictionary.slice(at, WORDS_AT_ONCE)) for at in firsts])
     is_intact = np.diff(offsets_of(~aligned["intact"].to_numpy(False)[codes])[starts]) == 0
     codes, sizes = codes[is_intact.repeat(np.diff(starts))], np.diff(starts) * is_intact
     starts, slots = offsets_of(sizes), np.arange(len(texts))
     counts = {name: np.diff(offsets_of(aligned[name].to_numpy()[codes])[starts]) for name in COUNTS}
-    groups = join_strings(aligned["groups"].take(codes), starts, ";")
     postings = _invert(aligned["links"], codes, slots.repeat(sizes))
+    groups = join_strings(aligned["groups"].take(codes), starts, ";")
     return {"slot": slots, **counts, "groups": groups}, postings
 
 
