@@ -4,7 +4,6 @@ import hashlib
 import string
 import time
 from email.utils import mktime_tz, parsedate_tz
-from functools import cached_property
 from http.client import HTTPException, IncompleteRead
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -26,11 +25,10 @@ class _LeaveRedirects(HTTPRedirectHandler):
 class _Opener:
     """Sends one request for each call. Its TLS settings are slow to load and cannot be pickled."""
 
-    @cached_property
-    def director(self) -> OpenerDirector:
-        return build_opener(_LeaveRedirects)
+    director: OpenerDirector | None = None
 
     def __call__(self, address: str, timeout: float):
+        self.director = self.director or build_opener(_LeaveRedirects)
         return self.director.open(address, timeout=timeout)
 
     def __getstate__(self) -> None:

@@ -11,7 +11,7 @@ import notecast
 from notecast.cli import main
 from notecast.queries.index import QUERIES
 from tests.support import by_hand
-from tests.support.odd_tables import SHOWCASE
+from tests.support.odd_tables import NOTES, SHOWCASE
 
 
 @pytest.fixture
@@ -106,7 +106,8 @@ def test_calibrated_and_bucketed_results_are_published(run):
     store = "--warehouse --namespace"
     assert run(f"points {store} --export")[0] == 1
     assert run(f"bucket --notes --catalog {store} --buckets=4")[0] == 0
-    assert run(f"points {store} --export --product=weekly") == (0, "points: 31 rows\n")
+    dated = sum(day is not None and product == "weekly" for day, *_, product in NOTES)
+    assert run(f"points {store} --export --product=weekly") == (0, f"points: {dated} rows\n")
     assert run(f"load-notes --notes {store}")[0] == 0
     printed = run(f"calibrate --catalog {store} --export --today --keep-editions")[1]
     assert re.match("calibrated_forecasts: [1-9]", printed)
