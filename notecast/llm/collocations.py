@@ -102,7 +102,8 @@ def _count_runs(
         lists = pa.ListArray.from_arrays(np.arange(0, runs.size + 1, length), runs.ravel())
         return pa.table({"ids": lists, "count": totals})
 
-    known = (
+    # Stored, so that the shuffle of all words is gone before that of the runs is written.
+    known = store(
         blocks.selectExpr("block AS asked_by", "code", "lang", "word")
         .join(corpus_sized(words.select("lang", "word", "id")), ["lang", "word"])
         .select("asked_by", "code", "id")
@@ -146,7 +147,8 @@ def count_phrases(
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2, and min_count at least 1")
-    blocks, occurrences = store_and_sum(_encode(docs, block_bytes), F.col("count"))
+    with default_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        blocks, occurrences = store_and_sum(_encode(docs, block_bytes), F.col("count"))
     entries, total = blocks.where(F.col("code").isNotNull()), F.sum("count").alias("count")
     frequent = store(entries.groupBy("lang", "word").agg(total).where(F.col("count") >= min_count))
     words = number_rows(frequent, F.desc("count"), F.xxhash64("lang", "word"))
