@@ -1,7 +1,15 @@
-"""Finding benchmark items in documents, verbatim or within a budget of edits."""
+"""Finding benchmark items in documents, verbatim or within a budget of edits.
 
+Pieces of about ten characters hit natural text almost everywhere, so their hits are never shuffled.
+The benchmark goes to the texts instead, in compressed blocks. A task normalizes a portion of its
+texts once, and then unpacks and indexes one block after another to search them.
+"""
+
+import json
+import zlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +22,15 @@ from notecast.session import shuffle_partitions
 
 # The index of a block takes about 100 bytes for each character.
 BLOCK_CHARS = 1 << 20
+# Bounds the broadcast: so many compressed blocks of English take about 60 MB.
+BLOCKS_PER_PASS = 128
+# Searching this much text takes much longer than indexing a block for it.
+TEXT_CHARS_AT_ONCE = 32 << 20
 # A window of very short words would match by chance, so it takes more words up to this size.
 WINDOW_BYTES = 40
-HITS = pa.schema({"key": pa.binary(), "pattern_key": pa.binary(), "distance": pa.int32()})
-HITS_DDL = "key binary, pattern_key binary, distance int"
+HITS_PER_BATCH = 10_000
+HITS = pa.schema({"key": pa.binary(), "pattern_id": pa.int64(), "distance": pa.int32()})
+HITS_DDL = "key binary, pattern_id long, distance int"
 
 
 def _patterns(benchmark: DataFrame, window_words: int | None, window_bytes: int) -> DataFrame:
@@ -37,21 +50,57 @@ def _patterns(benchmark: DataFrame, window_words: int | None, window_bytes: int)
     return items.withColumn("pattern_key", digest("pattern"))
 
 
-def _search_block(texts: DataFrame, block: DataFrame, error_rate: float) -> DataFrame:
-    """The ``HITS`` of one block of patterns, in one pass over the texts and without a shuffle."""
-    rows = [(bytes(row.pattern_key), row.pattern) for row in block.collect()]
-    shared = texts.sparkSession.sparkContext.broadcast(rows)
+def _packed_blocks(patterns: DataFrame, block_chars: int) -> DataFrame:
+    """Each block's ``number``, and its patterns with their ids ``packed`` into one value."""
+
+    def compress(block: pa.Table) -> pa.Table:
+        columns = [block[name].to_pylist() for name in ("pattern_id", "pattern")]
+        packed = zlib.compress(json.dumps(columns, ensure_ascii=False).encode())
+        return pa.table({"number": block["number"][:1], "packed": [packed]})
+
+    return (
+        patterns.selectExpr(f"pattern_id DIV {block_chars} AS number", "pattern_id", "pattern")
+        .groupBy("number")
+        .applyInArrow(compress, "number long, packed binary")
+    )
+
+
+def _normalized(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[dict[bytes, str]]:
+    """Distinct normalized texts by their key, in portions of ``min_chars`` plus at most a text."""
+    texts, chars = {}, 0
+    for batch in batches:
+        for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+            if key not in texts:
+                texts[key] = f" {normalize(text.as_py())} "
+                chars += len(key) + len(texts[key])
+            if chars >= min_chars:
+                yield texts
+                texts, chars = {}, 0
+    if texts:
+        yield texts
+
+
+def _search_blocks(texts: DataFrame, blocks: DataFrame, error_rate: float) -> DataFrame:
+    """The ``HITS`` of all packed ``blocks``, in one pass over the texts and without a shuffle."""
+    shared = texts.sparkSession.sparkContext.broadcast([row.packed for row in blocks.collect()])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, patterns = zip(*shared.value)
-        index = PieceIndex(patterns, error_rate)
-        for batch in batches:
-            hits = [
-                {"key": key.as_py(), "pattern_key": keys[number], "distance": distance}
-                for key, text in zip(batch["key"], batch["text"])
-                for number, distance in index.search(f" {normalize(text.as_py())} ")
-            ]
-            yield pa.RecordBatch.from_pylist(hits, HITS)
+        @lru_cache(maxsize=1)
+        def indexed(block: int) -> tuple[list[int], PieceIndex]:
+            ids, patterns = json.loads(zlib.decompress(shared.value[block]))
+            return ids, PieceIndex(patterns, error_rate)
+
+        # A lone block stays indexed, so its texts need not wait for one another.
+        count = len(shared.value)
+        for portion in _normalized(batches, TEXT_CHARS_AT_ONCE if count > 1 else BLOCK_CHARS):
+            for ids, index in map(indexed, range(count)):
+                hits = (
+                    {"key": key, "pattern_id": ids[number], "distance": distance}
+                    for key, text in portion.items()
+                    for number, distance in index.search(text)
+                )
+                while some := list(islice(hits, HITS_PER_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some, HITS)
 
     hits = store(texts.mapInArrow(search, HITS_DDL))
     shared.unpersist()
@@ -66,6 +115,7 @@ def _matches(
     block_chars: int,
     window_words: int | None,
     window_bytes: int,
+    blocks_per_pass: int,
 ) -> DataFrame:
     """The ``matches`` of each distinct text that has any, by its ``key``."""
     spark = docs.sparkSession
@@ -73,17 +123,20 @@ def _matches(
     patterns = items.drop("item_id").distinct().withColumn("chars", F.length("pattern"))
     spread = F.pmod(F.xxhash64("pattern_key"), shuffle_partitions(spark))
     placed = with_prefix_sums(patterns, spread, ["pattern_key"], ["chars"])
-    blocks = store(placed.withColumn("number", F.expr(f"chars_before DIV {block_chars}")))
+    patterns = store(placed.selectExpr("pattern_key", "pattern", "chars_before AS pattern_id"))
+    blocks = store(_packed_blocks(patterns, block_chars))
+    turn = F.expr(f"number DIV {blocks_per_pass}")
     texts = docs.where(F.col("text").isNotNull()).select(
         digest("text").alias("key"), F.make_valid_utf8("text").alias("text")
     )
     hits = [
-        _search_block(texts, blocks.where(F.col("number") == number), error_rate)
-        for number in blocks.agg(F.collect_set("number")).first()[0]
+        _search_blocks(texts, blocks.where(turn == number), error_rate)
+        for number in blocks.agg(F.collect_set(turn)).first()[0]
     ]
     size = F.octet_length(F.trim("pattern"))
     return (
         reduce(DataFrame.union, hits or [spark.createDataFrame([], HITS_DDL)])
+        .join(patterns.drop("pattern"), "pattern_id")
         .join(items, "pattern_key")
         .groupBy("key", "item_id")
         .agg(F.min("distance").alias("distance"), F.max(size).alias("size"))
@@ -102,13 +155,15 @@ def find_contamination(
     block_chars: int = BLOCK_CHARS,
     window_words: int | None = None,
     window_bytes: int = WINDOW_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``: ``item_id`` and ``distance`` of each item in ``text``.
 
     Texts and items are compared with case folded and ASCII punctuation and white space reduced to
     single spaces. An item of ``n`` characters matches if at most ``error_rate * n`` insertions,
-    deletions and substitutions turn it into a part of the text. The benchmark is broadcast in
-    blocks of ``block_chars`` characters plus at most one item, and each block is one pass.
+    deletions and substitutions turn it into a part of the text. The benchmark is indexed in blocks
+    of ``block_chars`` characters plus at most one item. Up to ``blocks_per_pass`` of them are
+    broadcast together and share one pass over the texts. Neither setting changes the result.
 
     With ``window_words``, a part of an item counts too: any so many consecutive words, and more
     where these have under ``window_bytes`` bytes, at the same ``error_rate``. ``distance`` is then
@@ -127,7 +182,11 @@ def find_contamination(
         raise ValueError("error_rate must be between 0 and 0.5")
     if window_words is not None and window_words < 1:
         raise ValueError("window_words must be at least 1")
-    found = _matches(docs, benchmark, error_rate, block_chars, window_words, window_bytes)
+    if block_chars < 1 or blocks_per_pass < 1:
+        raise ValueError("block_chars and blocks_per_pass must be at least 1")
+    found = _matches(
+        docs, benchmark, error_rate, block_chars, window_words, window_bytes, blocks_per_pass
+    )
     return unpack(
         pack(docs, digest("text").alias("key")).join(found, "key", "left"),
         contaminated=F.col("matches").isNotNull(),
