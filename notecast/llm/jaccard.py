@@ -9,6 +9,11 @@ nearly all blocks of the product without losing a link:
    *family*, and no block between two families can hold a link.
 3. A family is ordered by size class and cut into *tiles* of bounded size. Two tiles are multiplied
    only if their sizes are close enough. Each product yields link counts and a spanning forest.
+
+Only link counts need every such product. For components, overlapping tiles are first multiplied
+with themselves. A family that is still in several parts is then cut anew with connected rows side
+by side, and every block between two parts is multiplied. No component is split, yet a large group
+of near copies costs in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -34,6 +39,11 @@ TILE_ROWS = 1024
 SIZE_CLASSES_PER_DOUBLING = 4
 # Rows with more shingles than this take up several places in a tile.
 SHINGLES_PER_PLACE = 512
+SIZE_BLOCKS_AT_ONCE = 64
+# One in so many rows of a level of overlapping tiles is also in the next level.
+LEVEL_RATIO = 16
+# A tile with many partners is first copied to lanes, so that no task copies it for all of them.
+PARTNERS_PER_LANE = 64
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -181,34 +191,111 @@ def _families(rows: DataFrame, threshold: Fraction) -> DataFrame:
     return nodes.select("node", "n_shingles", F.coalesce("root", "node").alias("family"))
 
 
-def _tile_pairs(
-    rows: DataFrame, families: DataFrame, threshold: Fraction, tile_rows: int
-) -> DataFrame:
-    """The ``left`` and ``right`` rows of each block of the product; no right on the diagonal."""
+def _with_places(families: DataFrame) -> DataFrame:
+    return families.withColumn("places", F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
+
+
+def _in_size_order(items: DataFrame, key: str, size: Column) -> DataFrame:
+    """Add ``places_before`` and ``places_total``, laying out each family by class of ``size``."""
+    width = shuffle_partitions(items.sparkSession)
+    size_class = F.floor(SIZE_CLASSES_PER_DOUBLING * F.log2(size))
+    block = size_class * width + F.pmod(F.xxhash64(key), width)
+    return with_prefix_sums(items, block, [key], ["places"], ["family"], SIZE_BLOCKS_AT_ONCE)
+
+
+def _layout(placed: DataFrame, place: str, first_partner: str, tile_rows: int) -> DataFrame:
+    """Each node's ``tile``, and the ``first`` and ``last`` tile it meets, from SQL for places."""
+    return placed.selectExpr(
+        "node",
+        "part",
+        "family",
+        f"({place}) DIV {tile_rows} AS tile",
+        f"({first_partner}) DIV {tile_rows} AS first",
+        f"(places_total - 1) DIV {tile_rows} AS last",
+    )
+
+
+def _tiles_by_size(families: DataFrame, tile_rows: int) -> DataFrame:
+    """A ``_layout`` in which every two rows of a family meet, each as a part of its own."""
+    placed = _in_size_order(_with_places(families), "node", F.col("n_shingles"))
+    placed = placed.withColumn("part", F.col("node"))
+    return _layout(placed, "places_before", "places_before", tile_rows)
+
+
+def _tiles_by_part(members: DataFrame, tile_rows: int) -> DataFrame:
+    """A ``_layout`` in which each connected ``part`` meets only the later parts of its family."""
+    parts = members.groupBy("family", "part").agg(
+        F.sum("places").alias("places"), F.min("n_shingles").alias("n_shingles")
+    )
+    # Parts of several tiles go last, since only the earlier tile of a block is copied in lanes.
+    size = F.when(F.col("places") > tile_rows, 1 << 32).otherwise(F.col("n_shingles"))
+    spans = store(_in_size_order(parts, "part", size))
+    return _layout(
+        members.select("node", "part").join(spans, "part"),
+        "places_before + pmod(xxhash64(node), places)",
+        "nullif(places_before + places, places_total)",
+        tile_rows,
+    )
+
+
+def _tile(name: str) -> Column:
+    """A group's rows in the order of their ``name``, so that the least of linked rows is root."""
+    return F.sort_array(F.collect_list(F.struct(F.col(name).alias("node"), "copies", "shingles")))
+
+
+def _overlapping_tiles(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Diagonal blocks that connect the dense groups of ``members``, in families of ``tiles``.
+
+    Level 0 deals all rows of a family to its tiles by hash. Each further level deals a share of the
+    rows before to as many fewer tiles, down to a single one.
+    """
+    draw = (F.pmod(F.xxhash64("node"), 1 << 50) + 1) / (1 << 50)
+    ratio = float(LEVEL_RATIO)
+    top = F.least(F.floor(-F.log(ratio, draw)), F.ceil(F.log(ratio, "tiles")))
+    count = F.ceil(F.col("tiles") / F.pow(ratio, "level"))
+    return (
+        rows.join(members.select("node", "family", "tiles"), "node")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), top)))
+        .withColumn("tile", F.pmod(F.xxhash64("node", "level"), count))
+        .repartition(shuffle_partitions(rows.sparkSession), "family", "level", "tile")
+        .groupBy("family", "level", "tile")
+        .agg(_tile("node").alias("left"))
+        .selectExpr("left", "if(false, left, NULL) AS right")
+    )
+
+
+def _tile_pairs(rows: DataFrame, layout: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``left`` and ``right`` rows of each block of a ``_layout``; no right on the diagonal.
+
+    Rows go by the name of their part.
+    """
     width = shuffle_partitions(rows.sparkSession)
-    sized = families.withColumn("places", F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
-    size_class = F.floor(SIZE_CLASSES_PER_DOUBLING * F.log2("n_shingles"))
-    by_size = size_class * width + F.pmod(F.xxhash64("node"), width)
-    placed = with_prefix_sums(sized, by_size, ["node"], ["places"], within=["family"])
-    placed = placed.selectExpr("node", "family", f"places_before DIV {tile_rows} AS tile")
     tiles = store(
-        rows.join(placed, "node")
+        rows.join(layout, "node")
         .groupBy("family", "tile")
         .agg(
-            F.collect_list(F.struct("node", "copies", "shingles")).alias("rows"),
+            _tile("part").alias("rows"),
             F.min("n_shingles").alias("smallest"),
             F.max("n_shingles").alias("largest"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
     )
+    others = tiles.selectExpr("family", "tile AS other", "smallest AS least", "largest AS most")
     crossing = (
-        tiles.select("family", "tile", "largest")
-        .join(tiles.selectExpr("family", "tile AS other", "smallest"), "family")
-        .where(F.col("tile") < F.col("other"))
-        .where(_reaches(F.col("largest"), F.col("smallest"), threshold))
+        tiles.withColumn("other", F.explode(F.sequence("first", "last")))
+        .where("tile < other")
+        .join(others, ["family", "other"])
+        .where(_reaches(F.least("largest", "most"), F.greatest("smallest", "least"), threshold))
+        .groupBy("family", "tile", F.expr(f"other DIV {PARTNERS_PER_LANE} AS lane"))
+        .agg(F.collect_list("other").alias("others"))
         .join(tiles.selectExpr("family", "tile", "rows AS left"), ["family", "tile"])
+        .repartition(width, "family", "tile", "lane")
+        .select("family", "tile", F.explode("others").alias("other"), "left")
         .join(tiles.selectExpr("family", "tile AS other", "rows AS right"), ["family", "other"])
     )
-    diagonal = tiles.selectExpr("family", "tile", "tile AS other", "rows AS left")
+    diagonal = tiles.where("first = tile")
+    diagonal = diagonal.selectExpr("family", "tile", "tile AS other", "rows AS left")
     pairs = diagonal.unionByName(crossing, allowMissingColumns=True)
     return pairs.repartition(width, "family", "tile", "other").select("left", "right")
 
@@ -247,8 +334,41 @@ def _multiply(pairs: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs.mapInArrow(multiply, "node long, root long, links long")
 
 
+def _counted_links(
+    rows: DataFrame, families: DataFrame, threshold: Fraction, tile_rows: int
+) -> DataFrame:
+    """Each linked ``node`` with its number of ``links``, and its ``root`` unless it is one."""
+    pairs = _tile_pairs(rows, _tiles_by_size(families, tile_rows), threshold)
+    found = store(_multiply(pairs, threshold))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return links.join(connected_components(found.select("node", "root")), "node", "left")
+
+
+def _roots(rows: DataFrame, families: DataFrame, threshold: Fraction, tile_rows: int) -> DataFrame:
+    """Each linked ``node`` with its ``root``, which may lack a row, from few of the blocks."""
+    sized = _with_places(families)
+    tiles, is_wide = F.ceil(F.sum("places") / tile_rows).alias("tiles"), F.col("tiles") > 1
+    widths, wide_families = store_and_sum(sized.groupBy("family").agg(tiles), is_wide)
+    members = sized.join(widths, "family")
+    forests = _multiply(_overlapping_tiles(rows, members), threshold)
+    roots = connected_components(forests.select("node", "root"))
+    if not wide_families:
+        return roots
+    members = members.where(is_wide).join(roots, "node", "left")
+    members = members.withColumn("part", F.coalesce("root", "node"))
+    members, parts = store_and_sum(members, F.isnull("root"))
+    if parts == wide_families:
+        return roots
+    between = _multiply(_tile_pairs(rows, _tiles_by_part(members, tile_rows), threshold), threshold)
+    merged = connected_components(between.select("node", "root")).toDF("part", "merged")
+    wide = members.join(merged, "part", "left").select("node", F.coalesce("merged", "part"))
+    return roots.join(members, "node", "left_anti").union(wide)
+
+
 @stored_step
-def _classes(docs: DataFrame, width: int, threshold: float, tile_rows: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, width: int, threshold: float, tile_rows: int, count_links: bool
+) -> DataFrame:
     """Each row's ``doc_id``, ``text_hash`` and results, and the ``group`` key of its component."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -256,44 +376,45 @@ def _classes(docs: DataFrame, width: int, threshold: float, tile_rows: int) -> D
     texts = _keyed_texts(docs)
     members, entries = store_and_sum(_sets(texts, width, False), F.col("n_shingles"))
     rows = _linkable_rows(texts, members, entries, width, bound)
-    found = store(_multiply(_tile_pairs(rows, _families(rows, bound), bound, tile_rows), bound))
+    link = _counted_links if count_links else _roots
     nodes = store(
-        rows.join(connected_components(found.select("node", "root")), "node", "left")
-        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .select(
-            "set_key",
-            "first_id",
-            F.coalesce("root", "node").alias("group"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-        )
+        rows.select("node", "set_key", "first_id", "copies")
+        .join(link(rows, _families(rows, bound), bound, tile_rows), "node", "left")
+        .withColumn("group", F.coalesce("root", "node"))
     )
     firsts = store(nodes.groupBy("group").agg(F.min("first_id").alias("component_id")))
+    n_links = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
     return members.join(nodes.join(firsts, "group"), "set_key", "left").select(
         "doc_id",
         "text_hash",
         "group",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
 def jaccard_join(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    tile_rows: int = TILE_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for each row of ``docs``.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text's set holds its
     distinct runs of ``width`` words, or all its words as one if they are fewer. Two rows link if
     the Jaccard similarity of their sets is ``threshold`` or more. ``component_id`` is the least id
-    that links lead to, the row's own included.
+    that links lead to, the row's own included. Counting links takes time quadratic in a group of
+    distinct near copies; without ``count_links`` the components are the same, with no ``n_links``.
 
     A null, empty or blank text has an empty set and no links. Repeated rows link with each other.
     A row with a null id links like any other, and a component of only such rows has a null id.
     A very long text takes part with all its shingles. An empty table gives no rows, other columns
     are ignored, and ``tile_rows`` changes no result.
     """
-    return _classes(docs, width, threshold, tile_rows).drop("text_hash", "group")
+    return _classes(docs, width, threshold, tile_rows, count_links).drop("text_hash", "group")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -303,10 +424,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     most once, also when they have no words.
     """
     key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    classes = _classes(docs, width, threshold, TILE_ROWS).select("group", key.alias("key"))
+    classes = _classes(docs, width, threshold, TILE_ROWS, False).select("group", key.alias("key"))
     keepers = store(classes.groupBy("group").agg(F.min("key").alias("keeper")))
-    dropped = classes.join(keepers, "group").where("key != keeper")
+    grouped = classes.join(keepers, "group").selectExpr("key", "key != keeper AS dropped")
+    verdicts = grouped.union(classes.where(F.isnull("group")).select("key", F.lit(False)))
+    exceptions = store(verdicts.groupBy("key", "dropped").count().where("dropped OR count > 1"))
     rows = pack(docs, F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    once = rows.select("row", key.alias("key")).withColumn("copy", copy).where("copy = 1")
-    return unpack(once.join(dropped, "key", "left_anti"))
+    rows = rows.select("row", key.alias("key"))
+    kept, repeated = rows.join(exceptions, "key", "left_anti"), exceptions.where("NOT dropped")
+    if not repeated.isEmpty():
+        # Only the texts of repeated rows are sorted, and each task sends on one copy of them.
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        numbered = rows.join(repeated, "key", "left_semi").withColumn("copy", copy)
+        kept = kept.unionByName(numbered.where("copy = 1").drop("copy"))
+    return unpack(kept)

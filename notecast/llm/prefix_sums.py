@@ -12,12 +12,14 @@ def with_prefix_sums(
     order: Sequence[str],
     values: Sequence[str],
     within: Sequence[str] = (),
+    blocks_at_once: int | None = None,
 ) -> DataFrame:
     """Add ``<value>_before`` and ``<value>_total`` for each of ``values``.
 
     Rows are ordered by ``block``, which must not be null, and then by ``order``. The sums start
     anew for each group of ``within``. Blocks are summed in parallel, and only their totals meet
-    in one task.
+    in one task. Where even those are too many, give ``blocks_at_once``: the totals of so many
+    consecutive integer blocks are then summed in parallel first.
     """
 
     def before(value: str, keys: Sequence[str], by: Sequence[str]) -> Column:
@@ -27,11 +29,18 @@ def with_prefix_sums(
     keys = [*within, "block"]
     blocked = rows.withColumn("block", block)
     totals = blocked.groupBy(*keys).agg(*(F.sum(value).alias(value) for value in values))
-    starts = totals.select(
-        *keys,
-        *(before(value, within, ["block"]).alias(f"{value}_start") for value in values),
-        *(F.sum(v).over(Window.partitionBy(*within)).alias(f"{v}_total") for v in values),
-    )
+    if blocks_at_once:
+        inner = totals.withColumnRenamed("block", "inner_block")
+        outer_block = F.floor(F.col("inner_block") / blocks_at_once)
+        summed = with_prefix_sums(inner, outer_block, ["inner_block"], values, within)
+        names = {f"{value}_before": f"{value}_start" for value in values}
+        starts = summed.drop(*values).withColumnsRenamed(names | {"inner_block": "block"})
+    else:
+        starts = totals.select(
+            *keys,
+            *(before(value, within, ["block"]).alias(f"{value}_start") for value in values),
+            *(F.sum(v).over(Window.partitionBy(*within)).alias(f"{v}_total") for v in values),
+        )
     inside = blocked.withColumns({f"{v}_inside": before(v, keys, order) for v in values})
     return inside.join(starts, keys).select(
         *rows.columns,

@@ -79,8 +79,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's component and links at a similarity of 0.85 on 4-word shingles."""
-    return jaccard_join(read_corpus_table(spark, folder), width=4, threshold=0.85)
+    """Each document's component at a similarity of 0.85 on 4-word shingles."""
+    docs = read_corpus_table(spark, folder)
+    return jaccard_join(docs, width=4, threshold=0.85, count_links=False)
 
 
 def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:

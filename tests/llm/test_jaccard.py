@@ -53,6 +53,36 @@ def test_drifting_texts_link_as_by_brute_force(spark, width, threshold, tile_row
     assert_same_rows(result, by_brute_force(rows, width, threshold))
 
 
+@pytest.mark.parametrize("width, threshold, tile_rows", [(4, "0.85", 1), (3, "0.8", 3)])
+def test_skipping_connected_blocks_changes_no_component(spark, width, threshold, tile_rows):
+    # The long texts take several places each, and so leave some tiles empty.
+    long = prose(7, 1800).split()
+    sliding = [" ".join(long[start : start + 1300]) for start in range(0, 500, 80)]
+    rows = list(enumerate(drifting_texts(width) + sliding))
+    result = jaccard_join(documents(spark, rows), width, float(threshold), tile_rows, False)
+    assert_same_rows(result, [row[:3] for row in by_brute_force(rows, width, threshold)])
+
+
+def test_a_group_of_near_copies_costs_in_proportion_to_its_size(spark, monkeypatch):
+    multiply, shipped = jaccard._multiply, []
+
+    def watched(pairs, threshold):
+        sizes = pairs.selectExpr("sum(array_size(left) + zeroifnull(array_size(right)))")
+        shipped[-1] += sizes.first()[0]
+        return multiply(pairs, threshold)
+
+    monkeypatch.setattr(jaccard, "_multiply", watched)
+    # The two outsiders belong to the copies' family, but link only with each other.
+    words = prose(1, 100).split()
+    outsiders = [f"{' '.join(words[14:])} {prose(2, 14)} {ending}" for ending in "ab"]
+    for copies in (2000, 8000):
+        shipped.append(0)
+        texts = outsiders + [f"{' '.join(words)} {n}" for n in range(copies)]
+        result = jaccard_join(documents(spark, texts), tile_rows=256, count_links=False)
+        assert_same_rows(result.groupBy("component_id").count(), [(0, 2), (2, copies)])
+        assert 2 * copies < shipped[-1] < 4 * copies
+
+
 def test_shared_phrases_and_boilerplate_do_not_merge_the_blocks(spark, monkeypatch):
     multiply, blocks = jaccard._multiply, []
 
@@ -93,6 +123,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_components_of_long_chains(spark):
@@ -106,5 +137,8 @@ def test_components_of_long_chains(spark):
 
 def test_the_query_matches_brute_force(spark, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in by_hand.table(sample_folder, "documents")]
+    expected = by_brute_force(rows, 4, "0.85")
     result = queries.near_duplicate_classes(spark, sample_folder)
-    assert_same_rows(result, by_brute_force(rows, 4, "0.85"))
+    assert_same_rows(result, [row[:3] for row in expected])
+    docs = queries.read_corpus_table(spark, sample_folder)
+    assert_same_rows(jaccard_join(docs, 4, 0.85), expected)
