@@ -3,9 +3,12 @@
 import contextlib
 import io
 import re
+from collections import Counter
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from notecast.operators import models
 from notecast.sources.files import materialize
 
 
@@ -23,3 +26,13 @@ def with_hot_product(rows):
     """``rows`` and eight copies of them under one product, in as many files."""
     hot = rows.withColumn("product", F.explode(F.array_repeat(F.lit("hot"), 8)))
     return materialize(rows.union(hot).repartition(8))
+
+
+@contextlib.contextmanager
+def series_per_fitting_task():
+    """A list that afterwards holds the number of series in each task of the block's last fit."""
+    sizes = []
+    with patch.object(models, "decompose", wraps=models.decompose) as decompose:
+        yield sizes
+    firsts = decompose.call_args.args[0].where("bucket = 0").select(F.spark_partition_id())
+    sizes += Counter(firsts.collect()).values()
