@@ -6,9 +6,12 @@ make a note, is decided by Spark within the page's own row, so extraction needs
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
+from itertools import chain
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,6 +25,8 @@ from notecast.schemas import BOOLEAN, INT, STRING, struct
 
 # The class of the section that holds a page's release notes.
 SECTION_CLASS = "releases"
+# As Python objects, parsed pages take several times the room of their html.
+HTML_BYTES_AT_ONCE = 1 << 20
 
 OUTLINE = struct(
     has_section=BOOLEAN,
@@ -50,15 +55,25 @@ PAGE_FAULTS = {
 }
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of ``HTML_BYTES_AT_ONCE`` plus a page at most, with copies side by side."""
+    bodies, places = batch["html"].cast(pa.large_binary()), {}
+    ranks = [places.setdefault(hash(body.as_py()), len(places)) for body in bodies]
+    order = np.argsort(ranks, kind="stable")
+    sizes = pc.binary_length(bodies).fill_null(0).to_numpy()[order]
+    parts = (np.cumsum(sizes) - sizes) // HTML_BYTES_AT_ONCE
+    return map(batch.take, np.split(order, np.flatnonzero(np.diff(parts)) + 1))
+
+
 def parse_html(
     pages: DataFrame, column: str, kind: DataType, parse: Callable, keep_html: bool = False
 ) -> DataFrame:
-    """Replace ``html`` by ``column``, its ``parse`` result. Copies in a batch are parsed once."""
+    """Replace ``html`` by ``column``, its ``parse`` result. Copies in a part are parsed once."""
     arrow_type = to_arrow_type(kind)
     dropped = [] if keep_html else ["html"]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(_portions, batches)):
             bodies = batch["html"].dictionary_encode()
             texts = (str(body.as_buffer(), "utf-8", "replace") for body in bodies.dictionary)
             parsed = pa.array(map(parse, texts), arrow_type)

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from notecast import schemas
 from notecast.operators import elements, extraction
@@ -172,3 +173,22 @@ def test_check_permalinks(spark, folder):
     links = Counter(row["hyperlink"] for row in by_hand.table(folder, "release_notes"))
     expected = [(link, count, status(link)) for link, count in links.items() if link is not None]
     assert_same_rows(note_queries.check_permalinks(spark, folder), expected)
+
+
+def test_few_parsed_pages_are_held_at_once(spark):
+    class Parsed(list):
+        held = 0
+
+        def __init__(self, html: str):
+            Parsed.held += 1
+            super().__init__([int(html), Parsed.held])
+
+        def __del__(self):
+            Parsed.held -= 1
+
+    html = "if(id % 7 = 0, NULL, rpad(string(id % 150), 100000, ' ')) AS html"
+    crawled = spark.range(200, numPartitions=1).selectExpr("id", html)
+    rows = extraction.parse_html(crawled, "parsed", ArrayType(schemas.INT), Parsed).collect()
+    found = sorted((row.id, row.parsed and row.parsed[0]) for row in rows)
+    assert found == [(n, n % 150 if n % 7 else None) for n in range(200)]
+    assert max(row.parsed[1] for row in rows if row.parsed) <= 12
