@@ -12,6 +12,7 @@ from notecast.plans.notes import NOTES_TABLE
 from notecast.plans.publishing import Charts
 from notecast.plans.timeline import run_timeline, timeline_finished
 from notecast.plans.training import ensure_cadence_view, train_models
+from notecast.session import fitting_width
 from notecast.sources.exports import Export
 from notecast.sources.files import intermediates
 from notecast.sources.tables import read_parquet
@@ -40,7 +41,10 @@ def run_forecast(
 
     def train() -> DataFrame:
         cadence = ensure_cadence_view(warehouse, notes_table)
-        return train_models(regularize_series(training_series(cadence)), data.tally, warehouse)
+        # The tally has at least one row for each release day, and is stored already.
+        width = fitting_width(spark, data.tally.count())
+        points = training_series(cadence).repartition(width, "product")
+        return train_models(regularize_series(points), data.tally, warehouse)
 
     return data.publish_forecast(export, train, today, link)
 

@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from notecast import schemas
+from notecast import schemas, session
 from notecast.errors import DataFault
 from notecast.operators.cadence import release_cadence
 from notecast.operators.charts import FORECAST_TYPE
@@ -20,6 +20,7 @@ from notecast.sources.tables import read_table, scan_notes, table_path
 from tests.support import by_hand, odd_tables
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.odd_tables import WEEKLY, page_of, write_rows
+from tests.support.plans import series_per_fitting_task
 from tests.support.stops import stopped_at
 
 TODAY = date(2021, 6, 10)
@@ -149,6 +150,18 @@ def test_the_forecast_run_sets_aside_short_series_and_unknown_products(
     )
 
 
+def test_the_forecast_run_fits_few_series_in_each_task(
+    spark, catalog_path, warehouse, export, monkeypatch
+):
+    history = odd_tables.days_after(date(2021, 1, 4), [7] * 9)
+    rows = [note for n in range(200) for note in odd_tables.notes_on(f"p{n}", history)]
+    warehouse.replace("notes", spark.createDataFrame(rows, schemas.NOTES))
+    monkeypatch.setattr(session, "FITTED_DAYS_PER_TASK", 70, raising=False)
+    with series_per_fitting_task() as sizes:
+        forecast.run_forecast(warehouse.name("notes"), catalog_path, warehouse, export, TODAY)
+    assert sum(sizes) == 200 and max(sizes) <= 16
+
+
 def test_the_cadence_view_keeps_its_definition_and_follows_its_table(spark, odd_folder, warehouse):
     everything = scan_notes(spark, odd_folder)
     warehouse.replace("notes", everything.limit(3))
