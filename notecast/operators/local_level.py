@@ -58,6 +58,32 @@ def _fit(ratio: str) -> str:
     )"""
 
 
+def _loglik(moves: str, ratio: str) -> str:
+    """The ``loglik`` of ``_fit`` alone, in a third of the operations.
+
+    The filter is restated on the ``moves`` between observations: the next spread and surprise
+    follow from the last, with no level. The sums lag one move behind.
+    """
+    squares = "_last.squares + _last.surprise * _last.surprise / _last.spread"
+    logs = "_last.logs + ln(_last.spread)"
+    return f"""aggregate(
+        {skip(moves, 1)},
+        struct(
+            2D + {moves}[0].span * {ratio} AS spread,
+            {moves}[0].rise AS surprise,
+            0D AS squares,
+            0D AS logs
+        ),
+        (_last, _move) -> struct(
+            2D + _move.span * {ratio} - 1D / _last.spread AS spread,
+            _move.rise + _last.surprise / _last.spread AS surprise,
+            {squares} AS squares,
+            {logs} AS logs
+        ),
+        _last -> -((observed - 1) * (ln(2 * pi() * ({squares}) / (observed - 1)) + 1) + {logs}) / 2
+    )"""
+
+
 def _states(seen: str) -> str:
     """The state after each of the observations ``seen``, the last first."""
     step = f"concat(array({_update('_states[0]', '_point', 'ratio')}), _states)"
@@ -79,11 +105,17 @@ def fit_local_levels(buckets: DataFrame) -> DataFrame:
             seen=collect_in_order("struct(bucket, value)", "bucket"),
         )
     )
-    likeliest = let(
-        _fits=f"transform(if(is_flat, array(1D), {RATIOS}), _ratio -> {_fit('_ratio')})",
-        _bar=f"array_max(_fits.loglik) - {LIKELIHOOD_TIE}",
-        then="slice(filter(_fits, _fit -> is_flat OR _fit.loglik >= _bar), 1, 1)",
+    move = """struct(
+        double(_point.bucket - seen[_at].bucket) AS span, _point.value - seen[_at].value AS rise
+    )"""
+    best = let(
+        _moves=f"transform({skip('seen', 1)}, (_point, _at) -> {move})",
+        _ratios=RATIOS,
+        _logliks=f"transform(_ratios, _tried -> {_loglik('_moves', '_tried')})",
+        _bar=f"array_max(_logliks) - {LIKELIHOOD_TIE}",
+        then="slice(filter(_ratios, (_tried, _at) -> _logliks[_at] >= _bar), 1, 1)",
     )
+    likeliest = f"transform(if(is_flat, array(1D), {best}), _ratio -> {_fit('_ratio')})"
     fitted = derive(
         packed.selectExpr("*", f"inline({likeliest})"),
         {"sigma2": "if(is_flat, 0D, sigma2)", "loglik": "if(is_flat, NULL, loglik)"},

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from notecast.operators.local_level import (
+    RATIOS,
+    _loglik,
     fit_local_levels,
     forecast_local_levels,
     smooth_local_levels,
@@ -58,6 +60,16 @@ def test_the_fit_is_the_likeliest_of_the_dense_model(models):
         assert model.loglik >= best - 1e-5 and model.observed == len(values)
 
 
+def test_the_short_likelihood_is_that_of_the_dense_model_at_every_ratio(spark):
+    rows = [(name, np.diff([*seen.items()], axis=0).tolist()) for name, seen in SERIES.items()]
+    schema = "product string, moves array<struct<span: double, rise: double>>"
+    moves = spark.createDataFrame(rows, schema).selectExpr("*", "size(moves) + 1 AS observed")
+    logliks = f"transform({RATIOS}, _tried -> {_loglik('moves', '_tried')})"
+    for name, found in moves.selectExpr("product", logliks).collect():
+        dense = [dense_likelihood(SERIES[name], ratio)[0] for ratio in np.logspace(-4, 4, 81)]
+        assert found == pytest.approx(dense)
+
+
 def test_forecasts_and_smoothed_levels_are_those_of_the_dense_model(models):
     ahead, smoothed = [], []
     for model in models.collect():
