@@ -9,6 +9,7 @@ from notecast.operators.changes import row_changes
 from notecast.operators.extraction import extract_notes
 from notecast.plans import notes as loads
 from notecast.queries.context import TODAY
+from notecast.session import small_batches
 from notecast.sources.files import work_folder
 from notecast.sources.page_notes import assign_pages, page_notes_table
 from notecast.sources.tables import read_pages, read_table, scan_notes, table_path
@@ -26,7 +27,8 @@ def edition_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the notes gained and lost when the crawled ones replace the stored ones."""
     warehouse, table = Warehouse.scratch(spark), loads.NOTES_TABLE
     warehouse.replace(table, scan_notes(spark, folder))
-    warehouse.replace(table, extract_notes(read_pages(spark, folder), on_error="drop"))
+    with small_batches(spark):
+        warehouse.replace(table, extract_notes(read_pages(spark, folder), on_error="drop"))
     return row_changes(warehouse.read(table, 1), warehouse.read(table), "product")
 
 

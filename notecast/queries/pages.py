@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from notecast.operators import elements, extraction, snapshots
 from notecast.plans import crawl
 from notecast.plans.notes import NOTES_TABLE, record_note_history
-from notecast.session import spread
+from notecast.session import small_batches, spread
 from notecast.sources.tables import read_pages, read_table
 from notecast.sources.warehouse import Warehouse
 
@@ -14,7 +14,8 @@ from notecast.sources.warehouse import Warehouse
 def extract_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The good notes of all pages, loaded into a notes table and read back."""
     notes = extraction.extract_notes(read_pages(spark, folder), on_error="drop")
-    return Warehouse.scratch(spark).replace(NOTES_TABLE, notes)
+    with small_batches(spark):
+        return Warehouse.scratch(spark).replace(NOTES_TABLE, notes)
 
 
 def validate_pages(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:

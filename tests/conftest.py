@@ -6,7 +6,7 @@ import pytest
 from notecast.session import build_session
 from notecast.sources.exports import Export
 from notecast.sources.warehouse import Warehouse
-from tests.support import odd_tables
+from tests.support import large_pages, odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +41,12 @@ def empty_folder(tmp_path_factory) -> str:
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"), nothing)
 
 
+@pytest.fixture(scope="session")
+def large_folder(spark, tmp_path_factory) -> str:
+    """Tables whose pages are large."""
+    return large_pages.write_tables(spark, tmp_path_factory.mktemp("large"))
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def folder(request) -> str:
     return request.getfixturevalue(f"{request.param}_folder")
