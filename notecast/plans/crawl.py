@@ -15,7 +15,7 @@ from notecast.operators.extraction import (
     with_page_status,
 )
 from notecast.plans.notes import NOTES_TABLE
-from notecast.session import run_together
+from notecast.session import run_together, small_batches
 from notecast.sources.files import intermediates, materialize
 from notecast.sources.requests import Manners, Transport, host_report, last_responses
 from notecast.sources.warehouse import Warehouse
@@ -98,11 +98,12 @@ def validate_pages(pages: DataFrame, warehouse: Warehouse, strict: bool = False)
     """
     is_faulty = F.col("status") != "ok"
     # Faulty pages keep their bodies here, so that the crawl need not be read and joined again.
-    checked = materialize(
-        with_page_status(outline_pages(pages, keep_html=True))
-        .withColumn("html", F.when(is_faulty, F.col("html")))
-        .drop("outline")
-    )
+    with small_batches(warehouse.spark):
+        checked = materialize(
+            with_page_status(outline_pages(pages, keep_html=True))
+            .withColumn("html", F.when(is_faulty, F.col("html")))
+            .drop("outline")
+        )
     faulty = checked.where(is_faulty).select(*pages.columns, "status")
     written = run_together(
         warehouse.spark,

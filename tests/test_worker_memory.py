@@ -11,6 +11,7 @@ from tests.support.large_pages import only_small_batches, page_count
     [
         ("extract_notes", 1),
         ("edition_changes", 1),
+        ("validate_pages", 1),
     ],
 )
 def test_jobs_hand_over_few_pages_at_once(spark, large_folder, name, rows_per_page):
