@@ -12,7 +12,7 @@ from notecast.functions.dates import day_gap, step_date
 from notecast.functions.text import fingerprint, strip
 from notecast.operators.extraction import explode_notes, good_blocks, outline_pages
 from notecast.operators.ordering import count_after, greatest_before, least_after, with_running
-from notecast.session import run_together
+from notecast.session import run_together, small_batches
 from notecast.sources.files import materialize
 
 PAGE = ("product", "url")
@@ -56,11 +56,13 @@ def latest_outlines(snapshots: DataFrame) -> DataFrame:
     That is nearly always its latest fetch, so older ones are parsed only where it is not.
     """
     fetches, has_section = successful(snapshots), F.col("outline.has_section")
-    newest = materialize(outline_pages(latest_per_page(fetches)))
+    with small_batches(snapshots.sparkSession):
+        newest = materialize(outline_pages(latest_per_page(fetches)))
     # Stored on their own, these few pages are small enough to broadcast, and no body is shuffled.
     lacking = materialize(newest.where(~has_section).select(*PAGE))
     older = outline_pages(fetches.join(lacking, list(PAGE), "left_semi")).where(has_section)
-    return newest.where(has_section).unionByName(latest_per_page(materialize(older)))
+    with small_batches(snapshots.sparkSession):
+        return newest.where(has_section).unionByName(latest_per_page(materialize(older)))
 
 
 def _distinct_fetches(snapshots: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def _distinct_contents(snapshots: DataFrame) -> DataFrame:
     """``digest`` and good ``blocks`` of each distinct body that has the releases section."""
     bodies = snapshots.select("html").dropna().distinct().withColumn("digest", digest())
     outlines = outline_pages(bodies).where(F.col("outline.has_section"))
-    return materialize(outlines.select("digest", good_blocks().alias("blocks")))
+    with small_batches(snapshots.sparkSession):
+        return materialize(outlines.select("digest", good_blocks().alias("blocks")))
 
 
 def _revisions(versions: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from tests.support.large_pages import only_small_batches, page_count
         ("extract_notes", 1),
         ("edition_changes", 1),
         ("validate_pages", 1),
+        ("note_changes", 0),
+        ("note_history", 1),
+        ("merge_page_updates", 2),
     ],
 )
 def test_jobs_hand_over_few_pages_at_once(spark, large_folder, name, rows_per_page):
