@@ -8,7 +8,7 @@ from notecast.operators.series import gap_series
 from notecast.plans.notes import NOTES_TABLE
 from notecast.plans.publishing import export_timeline
 from notecast.plans.training import FITTING_SETTINGS, train_models
-from notecast.session import default_settings, run_together
+from notecast.session import default_settings, run_together, small_batches
 from notecast.sources.exports import Export
 from notecast.sources.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def rebuild_stores(
     All three writes are attempted. One that fails leaves its store as it was and raises its error
     here, and running the job again is all the repair that it needs.
     """
-    with default_settings(warehouse.spark, FITTING_SETTINGS):
+    with default_settings(warehouse.spark, FITTING_SETTINGS), small_batches(warehouse.spark):
         return run_together(
             warehouse.spark,
             notes=lambda: warehouse.replace(NOTES_TABLE, notes),
