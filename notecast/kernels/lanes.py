@@ -23,7 +23,8 @@ def in_lanes(
 
     def start(lane: Hashable) -> None:
         future = pool.submit(work, waiting[lane].popleft())
-        future.add_done_callback(lambda _: finished.put((lane, future)))
+        # A callback that named its own future would keep the result until cycles are collected.
+        future.add_done_callback(lambda done: finished.put((lane, done)))
 
     def next_result() -> Any:
         lane, future = finished.get()

@@ -11,7 +11,6 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from notecast.functions.text import url_host
 from notecast.kernels.download import Response
+from notecast.kernels.groups import sized_groups
 from notecast.kernels.lanes import in_lanes
 from notecast.schemas import INT, LONG, STRING, TIMESTAMP, struct
 from notecast.session import heavy_width
@@ -34,8 +34,9 @@ EXCHANGE = struct(
     REQUEST, RESPONSE, http_status=INT, location=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP
 )
 REQUEST_LOG = struct(EXCHANGE, outcome=STRING)
-# Bodies are handed to Spark in groups of this many, which bounds a task's memory.
+# Bodies are handed to Spark in groups that end at either limit, which bounds a task's memory.
 ROWS_PER_GROUP = 256
+CHARS_PER_GROUP = 2 << 20
 # Some thousands of urls, so that a lost task has little to fetch again.
 LIST_BYTES_PER_TASK = 128 << 10
 
@@ -120,12 +121,15 @@ def _send(requests: DataFrame, transport: Transport, manners: Manners) -> DataFr
         time.sleep(manners.pause_after(response))
         return row | response._asdict() | times
 
+    def size(row: dict) -> int:
+        return max(len(row["html"] or ""), CHARS_PER_GROUP // ROWS_PER_GROUP)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if TaskContext.get().attemptNumber():
             time.sleep(manners.pause)
         jobs = ((row["host"], row) for batch in batches for row in batch.to_pylist())
         visits = in_lanes(jobs, visit, manners.lanes)
-        while group := list(islice(visits, ROWS_PER_GROUP)):
+        for group in sized_groups(visits, size, CHARS_PER_GROUP):
             yield pa.RecordBatch.from_pylist(group, schema)
 
     schema = to_arrow_schema(EXCHANGE)

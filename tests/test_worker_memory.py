@@ -2,7 +2,9 @@
 
 import pytest
 
+from notecast.kernels.download import Response
 from notecast.queries.index import QUERIES
+from notecast.sources.requests import Manners, request_all
 from tests.support.large_pages import only_small_batches, page_count
 
 
@@ -21,3 +23,24 @@ from tests.support.large_pages import only_small_batches, page_count
 def test_jobs_hand_over_few_pages_at_once(spark, large_folder, name, rows_per_page):
     with only_small_batches():
         assert QUERIES[name](spark, large_folder).count() == rows_per_page * page_count(spark)
+
+
+def test_few_large_bodies_are_held_while_fetching(spark):
+    class Body(str):
+        held = 0
+
+        def __init__(self, text: str):
+            Body.held += 1
+
+        def __del__(self):
+            Body.held -= 1
+
+    def transport(request):
+        # A made-up response, whose status tells how many bodies the worker holds.
+        return Response(None)._replace(html=Body("x" * (1 << 20)), http_status=Body.held)
+
+    urls = spark.range(20).selectExpr("'https://docs.example/' || id AS url")
+    log = request_all(urls, transport, Manners(pause=0, tasks=1))
+    rows = log.selectExpr("length(html) AS size", "http_status AS held").collect()
+    assert [row.size for row in rows] == [1 << 20] * 20
+    assert max(row.held for row in rows) <= 8
