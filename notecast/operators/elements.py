@@ -24,6 +24,11 @@ ELEMENTS = ArrayType(
 )
 
 
+def _text_chars(elements: list[tuple] | None) -> int:
+    text = ELEMENTS.elementType.names.index("text")
+    return sum(len(element[text]) for element in elements or ())
+
+
 def extract_elements(pages: DataFrame, section_class: str = SECTION_CLASS) -> DataFrame:
     """One row per ``h2``, ``div`` and ``p`` of each page, after the page's columns but ``html``.
 
@@ -31,7 +36,7 @@ def extract_elements(pages: DataFrame, section_class: str = SECTION_CLASS) -> Da
     ``next_block``, ``other_heading``, ``parent_end`` or ``page_end``.
     """
     parse = partial(list_elements, section_class=section_class)
-    parsed = parse_html(pages, "elements", ELEMENTS, parse)
+    parsed = parse_html(pages, "elements", ELEMENTS, parse, chars=_text_chars)
     flat = parsed.select(*pages.drop("html").columns, F.inline("elements"))
     return flat.withColumn("classes", class_tokens("classes"))
 

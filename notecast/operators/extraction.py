@@ -6,7 +6,7 @@ make a note, is decided by Spark within the page's own row, so extraction needs
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, groupby
 from typing import Literal
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 from notecast.functions.dates import parse_heading_date
 from notecast.functions.text import TYPE_LABELS, class_tokens, first_class, permalink, recode_type
+from notecast.kernels.groups import sized_groups
 from notecast.kernels.markup import outline
 from notecast.operators.formulas import derive
 from notecast.schemas import BOOLEAN, INT, STRING, struct
@@ -27,6 +28,8 @@ from notecast.schemas import BOOLEAN, INT, STRING, struct
 SECTION_CLASS = "releases"
 # As Python objects, parsed pages take several times the room of their html.
 HTML_BYTES_AT_ONCE = 1 << 20
+# Each of many nested elements has the text inside it, so little html can give much text.
+PARSED_CHARS_AT_ONCE = 2 << 20
 
 OUTLINE = struct(
     has_section=BOOLEAN,
@@ -65,19 +68,36 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return map(batch.take, np.split(order, np.flatnonzero(np.diff(parts)) + 1))
 
 
+def _parse_each(bodies: pa.Array, parse: Callable) -> Iterator:
+    """The ``parse`` result of each body, None for null. Copies side by side share theirs."""
+    for body, copies in groupby(bodies.cast(pa.large_binary()).to_pylist()):
+        parsed = None if body is None else parse(body.decode("utf-8", "replace"))
+        yield from (parsed for _ in copies)
+
+
 def parse_html(
-    pages: DataFrame, column: str, kind: DataType, parse: Callable, keep_html: bool = False
+    pages: DataFrame,
+    column: str,
+    kind: DataType,
+    parse: Callable,
+    keep_html: bool = False,
+    chars: Callable = lambda parsed: 0,
 ) -> DataFrame:
-    """Replace ``html`` by ``column``, its ``parse`` result. Copies in a part are parsed once."""
+    """Replace ``html`` by ``column``, its ``parse`` result. Copies in a part are parsed once.
+
+    Where a result can be far larger than its html, ``chars`` must count its characters.
+    """
     arrow_type = to_arrow_type(kind)
     dropped = [] if keep_html else ["html"]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chain.from_iterable(map(_portions, batches)):
-            bodies = batch["html"].dictionary_encode()
-            texts = (str(body.as_buffer(), "utf-8", "replace") for body in bodies.dictionary)
-            parsed = pa.array(map(parse, texts), arrow_type)
-            yield batch.append_column(column, parsed.take(bodies.indices)).drop_columns(dropped)
+            results, rest = _parse_each(batch["html"], parse), batch
+            for group in sized_groups(results, chars, PARSED_CHARS_AT_ONCE):
+                rows, rest = rest[: len(group)], rest[len(group) :]
+                yield rows.append_column(column, pa.array(group, arrow_type)).drop_columns(dropped)
+                # Or its results would last until the next group is whole.
+                group.clear()
 
     return pages.mapInArrow(parse_batches, struct(pages.drop(*dropped).schema, **{column: kind}))
 

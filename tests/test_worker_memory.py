@@ -3,6 +3,8 @@
 import pytest
 
 from notecast.kernels.download import Response
+from notecast.kernels.markup import list_elements
+from notecast.operators import elements
 from notecast.queries.index import QUERIES
 from notecast.sources.requests import Manners, request_all
 from tests.support.large_pages import only_small_batches, page_count
@@ -44,3 +46,30 @@ def test_few_large_bodies_are_held_while_fetching(spark):
     rows = log.selectExpr("length(html) AS size", "http_status AS held").collect()
     assert [row.size for row in rows] == [1 << 20] * 20
     assert max(row.held for row in rows) <= 8
+
+
+@pytest.mark.parametrize("name, tables", [("repair_broken_markup", 2)])
+def test_few_deeply_nested_pages_are_held_at_once(spark, tmp_path, monkeypatch, name, tables):
+    class Listed(list):
+        held = 0
+
+        def __init__(self, html: str, section_class: str):
+            Listed.held += 1
+            found = list_elements(html, section_class)
+            super().__init__((pos, tag, str(Listed.held), *rest) for pos, tag, _, *rest in found)
+
+        def __del__(self):
+            Listed.held -= 1
+
+    # Broken markup made up for the test: 9 kB of html whose elements hold 1.2 MB of text.
+    html = "repeat('<div>', 200) || rpad(string(id), 6000, '.') AS html"
+    count = 6 * spark.sparkContext.defaultParallelism
+    for number, table in enumerate(["release_pages", "pages"]):
+        ids = spark.range(number * count, (number + 1) * count, numPartitions=1)
+        ids.selectExpr("id AS page_id", html).write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(elements, "list_elements", Listed)
+    found = QUERIES[name](spark, str(tmp_path))
+    is_whole = "text = rpad(string(page_id), 6000, '.')"
+    [(whole, held)] = found.selectExpr(f"count_if({is_whole})", "max(int(id))").collect()
+    assert whole == 200 * count * tables
+    assert held <= 4
