@@ -48,7 +48,7 @@ def test_few_large_bodies_are_held_while_fetching(spark):
     assert max(row.held for row in rows) <= 8
 
 
-@pytest.mark.parametrize("name, tables", [("repair_broken_markup", 2)])
+@pytest.mark.parametrize("name, tables", [("repair_broken_markup", 2), ("element_context", 1)])
 def test_few_deeply_nested_pages_are_held_at_once(spark, tmp_path, monkeypatch, name, tables):
     class Listed(list):
         held = 0
