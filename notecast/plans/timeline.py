@@ -13,7 +13,7 @@ from notecast.operators.extraction import (
 )
 from notecast.plans.notes import NOTES_TABLE
 from notecast.plans.publishing import Charts, require_known_products
-from notecast.session import run_together, spread
+from notecast.session import run_together, small_batches, spread
 from notecast.sources.exports import Export
 from notecast.sources.files import intermediates, materialize
 from notecast.sources.tables import read_parquet
@@ -47,7 +47,8 @@ def run_timeline(
     pages = spread(read_parquet(spark, pages_path, schemas.PAGES))
     catalog = read_parquet(spark, catalog_path, schemas.CATALOG)
 
-    outlines = materialize(with_page_status(outline_pages(pages)))
+    with small_batches(spark):
+        outlines = materialize(with_page_status(outline_pages(pages)))
     faulty = outlines.where(F.col("status") != "ok")
     blocks = note_blocks(faulty.select("page_id", "product", "url", "outline"))
     if strict:
