@@ -7,7 +7,7 @@ from notecast import schemas
 from notecast.errors import require_empty
 from notecast.operators.extraction import good_blocks, outline_notes, outline_pages
 from notecast.operators.snapshots import latest_outlines, note_history
-from notecast.session import default_settings, run_together
+from notecast.session import default_settings, run_together, small_batches
 from notecast.sources.files import intermediates, materialize
 from notecast.sources.keyed_table import KeyedTable
 from notecast.sources.saved_pages import SMALL_FILE_SETTINGS, read_manifest, read_saved_pages
@@ -41,7 +41,7 @@ def load_saved_pages(folder: str, manifest: str, warehouse: Warehouse) -> DataFr
     """
     spark = warehouse.spark
     saved = outline_pages(read_saved_pages(spark, folder))
-    with default_settings(spark, SMALL_FILE_SETTINGS):
+    with default_settings(spark, SMALL_FILE_SETTINGS), small_batches(spark):
         outlines = materialize(read_manifest(spark, manifest).join(saved, "file", "left"))
     if outlines.dropna(subset="n_bytes").isEmpty():
         require_empty(outlines.select("file"), f"no listed file lies in {folder}")
