@@ -20,6 +20,7 @@ from notecast.operators.forecasting import next_releases
 from notecast.operators.models import fit_models, with_short_series
 from notecast.operators.series import gap_series
 from notecast.plans.publishing import Charts
+from notecast.session import small_batches
 from notecast.sources.exports import Export
 from notecast.sources.files import intermediates, materialize
 from notecast.sources.keyed_table import KeyedTable
@@ -57,7 +58,8 @@ def refit_changed(notes: DataFrame, fits: KeyedTable) -> DataFrame:
     remaining = changed.dropna(subset="fitted_to").drop("days")
     grid = gap_series(changed.select("product", F.explode("days").alias("date")))
     models = with_short_series(fit_models(grid), remaining)
-    fits.upsert(models.join(remaining, "product", "left"), changed)
+    with small_batches(notes.sparkSession):
+        fits.upsert(models.join(remaining, "product", "left"), changed)
     return changed.select("product")
 
 

@@ -21,6 +21,8 @@ from tests.support.large_pages import only_small_batches, page_count
         ("merge_page_updates", 2),
         ("stream_new_notes", 1),
         ("timeline_job", 1),
+        ("refresh_notes_stream", 1),
+        ("refresh_forecast_stream", 0),
     ],
 )
 def test_jobs_hand_over_few_pages_at_once(spark, large_folder, name, rows_per_page):
