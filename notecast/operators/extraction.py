@@ -26,6 +26,8 @@ from notecast.schemas import BOOLEAN, INT, STRING, struct
 
 # The class of the section that holds a page's release notes.
 SECTION_CLASS = "releases"
+# Spark ends an Arrow batch at 10,000 rows. At one row for so many bytes, that is 2 MB of html.
+HTML_BYTES_PER_ROW = 200
 # As Python objects, parsed pages take several times the room of their html.
 HTML_BYTES_AT_ONCE = 1 << 20
 # Each of many nested elements has the text inside it, so little html can give much text.
@@ -58,6 +60,19 @@ PAGE_FAULTS = {
 }
 
 
+def _padded(pages: DataFrame) -> DataFrame:
+    """Each row as a ``page``, followed by a null for every ``HTML_BYTES_PER_ROW`` of its html.
+
+    Spark's own limit on a batch's bytes is a session setting, which a lazy result cannot carry.
+    """
+    nulls = F.expr(f"array_repeat(NULL, int(nvl(octet_length(html), 0) DIV {HTML_BYTES_PER_ROW}))")
+    return pages.select(F.explode(F.concat(F.array(F.struct("*")), nulls)).alias("page"))
+
+
+def _unpadded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(batch["page"].drop_null())
+
+
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The rows in parts of ``HTML_BYTES_AT_ONCE`` plus a page at most, with copies side by side."""
     bodies, places = batch["html"].cast(pa.large_binary()), {}
@@ -85,13 +100,14 @@ def parse_html(
 ) -> DataFrame:
     """Replace ``html`` by ``column``, its ``parse`` result. Copies in a part are parsed once.
 
+    A worker is handed about 2 MB of html plus one page at a time, however large its task is.
     Where a result can be far larger than its html, ``chars`` must count its characters.
     """
     arrow_type = to_arrow_type(kind)
     dropped = [] if keep_html else ["html"]
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chain.from_iterable(map(_portions, batches)):
+        for batch in chain.from_iterable(map(_portions, map(_unpadded, batches))):
             results, rest = _parse_each(batch["html"], parse), batch
             for group in sized_groups(results, chars, PARSED_CHARS_AT_ONCE):
                 rows, rest = rest[: len(group)], rest[len(group) :]
@@ -99,7 +115,8 @@ def parse_html(
                 # Or its results would last until the next group is whole.
                 group.clear()
 
-    return pages.mapInArrow(parse_batches, struct(pages.drop(*dropped).schema, **{column: kind}))
+    schema = struct(pages.drop(*dropped).schema, **{column: kind})
+    return _padded(pages).mapInArrow(parse_batches, schema)
 
 
 def outline_pages(

@@ -1,11 +1,15 @@
 """What a Python worker holds at once does not grow with the input of its task."""
 
+from collections import Counter
+
 import pytest
 
 from notecast.kernels.download import Response
 from notecast.kernels.markup import list_elements
 from notecast.operators import elements
+from notecast.operators.extraction import parse_html
 from notecast.queries.index import QUERIES
+from notecast.schemas import INT
 from notecast.sources.requests import Manners, request_all
 from tests.support.large_pages import only_small_batches, page_count
 
@@ -30,6 +34,34 @@ def test_jobs_hand_over_few_pages_at_once(spark, large_folder, name, rows_per_pa
         assert QUERIES[name](spark, large_folder).count() == rows_per_page * page_count(spark)
 
 
+@pytest.mark.parametrize(
+    "name, rows_per_page",
+    [
+        ("element_context", 3),
+        ("extract_elements", 3),
+        ("note_blocks", 1),
+        ("heading_index", 1),
+        ("check_permalinks", 1),
+    ],
+)
+def test_reports_hand_over_few_pages_at_once(spark, large_folder, name, rows_per_page):
+    settings = spark.conf.getAll
+    with only_small_batches():
+        rows = QUERIES[name](spark, large_folder).collect()
+    assert len(rows) == rows_per_page * page_count(spark)
+    assert spark.conf.getAll == settings
+
+
+def test_blank_repeated_and_huge_pages_each_give_one_row(spark):
+    huge = "é" * (3 << 20)
+    rows = [(None, None), (None, None), (1, ""), (2, huge), (3, "x" * 999), (3, "x" * 999)]
+    pages = spark.createDataFrame(rows, "page int, html string").coalesce(1)
+    parsed = parse_html(pages, "chars", INT, len, keep_html=True)
+    assert parsed.columns == ["page", "html", "chars"]
+    expected = [(page, html, None if html is None else len(html)) for page, html in rows]
+    assert Counter(map(tuple, parsed.collect())) == Counter(expected)
+
+
 def test_few_large_bodies_are_held_while_fetching(spark):
     class Body(str):
         held = 0
