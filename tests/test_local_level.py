@@ -43,7 +43,9 @@ def dense_levels(values: dict[int, float], ratio: float, length: int):
     """The mean and variance of the level in each of ``length`` buckets."""
     steps = np.diff(np.eye(length), axis=0)
     is_seen = np.isin(np.arange(length), list(values))
-    covariance = np.linalg.inv(steps.T @ steps / ratio + np.diag(is_seen))
+    precision = steps.T @ steps / ratio + np.diag(is_seen)
+    # With OpenBLAS 0.3.30, ``inv`` of a large matrix deadlocks after the fork that starts Spark.
+    covariance = np.linalg.pinv(precision, rcond=0, hermitian=True)
     return covariance @ [values.get(bucket, 0) for bucket in range(length)], np.diag(covariance)
 
 
